@@ -9,6 +9,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
 
+# Characters that a SQL string literal cannot hold as they are. A dollar sign could start a variable.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
 
 def quote(name: str) -> str:
     """Refer to a column, whatever characters its name holds."""
@@ -29,8 +32,7 @@ def number_array(values: Iterable[float]) -> str:
 
 
 def text_array(values: Iterable[str]) -> str:
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return "CAST(array(" + ", ".join(f"'{value}'" for value in escaped) + ") AS array<string>)"
+    return "CAST(array(" + ", ".join(f"'{value.translate(_ESCAPES)}'" for value in values) + ") AS array<string>)"
 
 
 def double_array(names: Iterable[str]) -> str:

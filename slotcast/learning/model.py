@@ -86,7 +86,7 @@ class Model:
         """Apply one pass: finish the oldest tree, deepen the others and plant a new one; or stop."""
         settings, errors = self.fit.settings, self.errors
         if _ERROR in decisions:
-            errors = (*errors, decisions[_ERROR])
+            errors = (*errors[: len(self.trees)], decisions[_ERROR])
             best = int(np.argmin(errors))
             if not self.growing or len(self.trees) - best >= settings.patience:
                 return replace(self, trees=self.trees[:best], growing=(), errors=errors, finished=True)

@@ -12,11 +12,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions.sql import quote, text_array, with_columns
+from slotcast.functions.sql import number, quote, text_array, with_columns
 from slotcast.session import concurrently
-from slotcast.storage import checkpoint, measured_checkpoint
+from slotcast.storage import checkpoint
 
 _POINTS_PER_TASK = 100_000
+_MAX_EXTRA_COPIES = 1000
 _CENTROIDS_PER_PASS = 4096
 
 
@@ -28,14 +29,16 @@ def fit_centres(
     ``point`` and ``weight`` are SQL expressions. Centres are ordered by the smallest ``key`` among
     their members, and points are laid out by key, so the result does not depend on the stored order.
     """
-    points, n_points = measured_checkpoint(
-        rows.selectExpr(f"{quote(key)} AS key", f"{point} AS point", f"double({weight}) AS weight")
-    )
+    points = checkpoint(rows.selectExpr(f"{quote(key)} AS key", f"{point} AS point", f"double({weight}) AS weight"))
+    n_points, total_weight = points.selectExpr("count(*)", "sum(weight)").first()
     if not n_points:
         return []
+    # MLlib picks its starting centres without regard to weight, so a heavy point is split into lighter copies.
+    copies = f"int(ceil(weight / {number(max(1, total_weight / _MAX_EXTRA_COPIES))}))"
     vectors = checkpoint(
         points.repartition(math.ceil(n_points / _POINTS_PER_TASK), "key")
         .sortWithinPartitions("key")
+        .selectExpr("point", f"explode(array_repeat(weight / {copies}, {copies})) AS weight")
         .select(array_to_vector(F.col("point")).alias("features"), "weight")
     )
 

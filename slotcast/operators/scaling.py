@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from slotcast.functions.sql import number, quote
+from slotcast.functions.sql import double_array, number, number_array, quote
 
 
 @dataclass(frozen=True)
@@ -18,15 +20,21 @@ class Scaler:
     deviations: tuple[float, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str = "1") -> Scaler:
-        """Fit on rows that each count ``weight`` times. A constant column is centred but not scaled."""
-        values = [f"coalesce(double({quote(name)}), 0D)" for name in columns]
-        centres = [f"if(min({x}) = max({x}), min({x}), sum({weight} * {x}) / sum({weight}))" for x in values]
-        means = [mean or 0.0 for mean in rows.selectExpr(*centres).first()]
-        spreads = [
-            f"sqrt(sum({weight} * pow({x} - {number(mean)}, 2)) / sum({weight}))" for x, mean in zip(values, means)
-        ]
-        return cls(tuple(columns), tuple(means), tuple(spread or 1.0 for spread in rows.selectExpr(*spreads).first()))
+    def fit(cls, rows: DataFrame, columns: Sequence[str], weight: str = "1", keep_constants: bool = False) -> Scaler:
+        """Fit on rows that each count ``weight`` times.
+
+        A constant column scores 0 for any value or, with ``keep_constants``, is centred but not scaled.
+        """
+        if not columns:
+            return cls((), (), ())
+        cells = rows.selectExpr(f"{weight} AS weight", f"posexplode({double_array(columns)}) AS (position, x)").fillna(0, "x")
+        centre = F.expr("if(min(x) = max(x), min(x), sum(weight * x) / sum(weight))")
+        found = dict(cells.groupBy("position").agg(centre).collect())
+        means = [found.get(position, 0.0) for position in range(len(columns))]
+        spread = F.expr(f"sqrt(sum(weight * pow(x - {number_array(means)}[position], 2)) / sum(weight))")
+        found = dict(cells.groupBy("position").agg(spread).collect())
+        deviations = [found.get(position) or (1.0 if keep_constants else math.inf) for position in range(len(columns))]
+        return cls(tuple(columns), tuple(means), tuple(deviations))
 
     @property
     def scores(self) -> dict[str, str]:

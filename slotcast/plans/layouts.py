@@ -85,7 +85,7 @@ def training_traits(train: DataFrame, layouts: DataFrame) -> tuple[DataFrame, Sc
     traits = [name for name in GROUP_TRAITS if name in derived.columns]
     weights = train.groupBy(LAYOUT).count().withColumnRenamed("count", TRAIN_ROWS)
     weighted = checkpoint(weights.join(derived.select(LAYOUT, *traits), LAYOUT, "left"))
-    return weighted, Scaler.fit(weighted, traits, TRAIN_ROWS)
+    return weighted, Scaler.fit(weighted, traits, TRAIN_ROWS, keep_constants=True)
 
 
 @dataclass(frozen=True)

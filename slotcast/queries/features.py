@@ -22,7 +22,8 @@ _SERIES_PREFIXES = tuple(f"{signal}_{kind}" for signal in SIGNALS for kind in ("
 _TIME = (history.TIME_INDEX, history.CUMULATIVE_INFLOW, f"{history.CUMULATIVE_INFLOW}_lag1")
 _FIRST_COLUMNS = ("measures", "layout_inputs", TYPE_CODE, "series_inputs")
 
-# The view's column order. Up to version 9 it is the order in which the versions brought their features in.
+# The views' column orders. A family of inputs is shown as an array where the order names it.
+_BASELINE_COLUMN_ORDER = ("measures", *catalogue.INTERACTION)
 _COLUMN_ORDER = (
     *_FIRST_COLUMNS,
     *catalogue.PATHS,
@@ -52,7 +53,7 @@ _FINAL_COLUMN_ORDER = (
 
 def features_v1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Interactions, lags and scenario statistics, with no layout data."""
-    return _feature_tables(recipes.FEATURES_V1, spark, data_dir, output_dir)
+    return _feature_tables(recipes.FEATURES_V1, spark, data_dir, output_dir, _BASELINE_COLUMN_ORDER)
 
 
 def features_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,18 +94,19 @@ def _feature_tables(
     order: Sequence[str] = _COLUMN_ORDER,
 ) -> DataFrame:
     tables = Warehouse(spark, data_dir)
-    layouts = tables.layouts if recipe.layout_formulas else None
     with scratch_folder(spark) as scratch:
-        model, inputs = fit_features(recipe, tables.train, tables.test, layouts, scratch)
+        model, inputs = fit_features(recipe, tables.train, tables.test, tables.layouts_if_any, scratch)
         written = write_feature_tables(model, inputs, output_dir or new_folder(spark, "features"))
 
-    names = sorted(model.imputer.medians)
+    names = list(model.imputer.medians)
     families = {
-        "measures": [name for name in names if name in model.measures],
+        "measures": model.measures,
         "layout_inputs": [name for name in names if name in (*LAYOUT_ATTRIBUTES, *catalogue.DENSITY)],
         "series_inputs": [name for name in names if name.startswith(_SERIES_PREFIXES)],
     }
-    columns = {name: quote(name) for name in names if not any(name in family for family in families.values())}
-    columns |= {family: f"{double_array(members)} AS {family}" for family, members in families.items() if members}
+    arrays = {family: sorted(members) for family, members in families.items() if family in order}
+    columns = {name: quote(name) for name in names if not any(name in members for members in arrays.values())}
+    columns |= {family: f"{double_array(members)} AS {family}" for family, members in arrays.items()}
     ordered = [columns[name] for name in dict.fromkeys([*order, *columns]) if name in columns]
-    return written.selectExpr(SPLIT, ID, *ordered, f"size(array_remove(array({listed(model.imputer.flags)}), 0Y)) AS flags_set")
+    flags = f"CAST(array({listed(model.imputer.flags)}) AS array<tinyint>)"
+    return written.selectExpr(SPLIT, ID, *ordered, f"size(array_remove({flags}, 0Y)) AS flags_set")

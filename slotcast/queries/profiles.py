@@ -81,7 +81,8 @@ def derived_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     """Lag and rolling features and their sources, ranked by correlation with the delay."""
     train = Warehouse(spark, data_dir).train
     derived = with_history(scenario_panel(train), lagged=LAGGED_SIGNALS, rolled=SIGNALS).rows
-    return rank_by_correlation(derived, [name for name in derived.columns if name.startswith(SIGNALS)], TARGET)
+    ranking = rank_by_correlation(derived, [name for name in derived.columns if name.startswith(SIGNALS)], TARGET)
+    return ranking.select("feature", "n_pairs", "correlation", "corr_rank")
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
 
 def header_lines(files: DataFrame) -> DataFrame:
     """Add each file's first line, without a byte order mark, as ``header``."""
-    return files.selectExpr("*", r"regexp_extract(body, r'(?s)^﻿?+(.*?)(\r?\n|\z)', 1) AS header")
+    return files.selectExpr("*", r"regexp_extract(body, r'(?s)^\ufeff?+(.*?)(\r?\n|\z)', 1) AS header")
 
 
 def line_chunks(files: DataFrame) -> DataFrame:

@@ -71,6 +71,10 @@ class Warehouse:
     def layouts(self) -> DataFrame:
         return self.table("layout_info")
 
+    @property
+    def layouts_if_any(self) -> DataFrame | None:
+        return self.layouts if exists(self.spark, self.path("layout_info")) else None
+
     @cached_property
     def slots(self) -> DataFrame:
         return stack_splits(self.train, self.test)

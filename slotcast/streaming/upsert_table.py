@@ -62,8 +62,8 @@ class UpsertTable:
             self._write(self.read(), "snapshots", version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
-        writer = rows.selectExpr(*self.schema.names, removed, f"{version}L AS {_VERSION}").write
+        removed = f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"
+        writer = rows.selectExpr(*self.schema.names, f"{removed} AS {REMOVED}", f"{version}L AS {_VERSION}").write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{kind}/{version}", mode="overwrite")
 
