@@ -31,6 +31,8 @@ from slotcast.operators.summaries import Summaries, reduce_summaries
 _SCORES = "scores"
 # Tasks replay the trees added since the rows' scores were last stored, so the scores are stored this often.
 _PASSES_PER_CHECKPOINT = 32
+# Residuals are measured in this fraction of the range that holds the middle 90% of the targets.
+_UNITS_PER_SPREAD = 200
 
 
 def boost(data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
@@ -55,7 +57,8 @@ def untrained_models(data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     for fit in fits:
         at = dict(zip(probabilities, quantiles[views.index((fit.settings.scale, fit.holdout))].tolist()))
         has_rows = not np.isnan(at[0.05])
-        model = Model(fit, at[fit.settings.quantile], (at[0.95] - at[0.05] or 1.0) / 200) if has_rows else Model(fit, 0.0, 1.0)
+        start, spread = (at[fit.settings.quantile], at[0.95] - at[0.05]) if has_rows else (0.0, 0.0)
+        model = Model(fit, start, unit=(spread or 1.0) / _UNITS_PER_SPREAD)
         learnable = has_rows and len(model.usable_inputs(data.binning))
         models.append(model if learnable else replace(model, growing=(), finished=True))
     return models
@@ -99,6 +102,7 @@ def train(
 def _run_pass(blocks: DataFrame, binning: Binning, models: Mapping[int, Model]) -> dict[int, dict]:
     candidates = {index: model.candidate_inputs(binning) for index, model in models.items()}
     is_category = np.array([name in binning.categorical for name in binning.names])
+    deciders = {index: model.deciders(candidates[index], is_category) for index, model in models.items()}
 
     def count(batch: pa.RecordBatch) -> Summaries:
         for block, scores in _scored_blocks(batch, models):
@@ -108,7 +112,7 @@ def _run_pass(blocks: DataFrame, binning: Binning, models: Mapping[int, Model])
 
     def decide(key: tuple[int, int], counts: np.ndarray) -> object:
         index, part = key
-        return models[index].decide(part, counts, candidates[index], is_category)
+        return deciders[index][part](counts)
 
     decisions = {index: {} for index in models}
     for (index, part), decision in reduce_summaries(blocks, count, add_counts, decide).items():

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -13,7 +14,7 @@ from slotcast.functions.target import TargetScale
 from slotcast.learning.binning import Binning
 from slotcast.learning.settings import Fit, Settings
 from slotcast.learning.training_set import Block
-from slotcast.learning.tree import Tree, best_splits, count_residuals, count_sides, residual_quantiles
+from slotcast.learning.tree import Frontier, Tree, best_splits, count_residuals, count_sides, residual_quantiles
 
 # The part of a pass that measures the held-out error; the other parts are numbered like their trees.
 _ERROR = -1
@@ -53,11 +54,18 @@ class Model:
         return np.flatnonzero([name in allowed and len(cuts) > 0 for name, cuts in zip(binning.names, binning.points)])
 
     def candidate_inputs(self, binning: Binning) -> dict[int, np.ndarray]:
-        """Draw the inputs that each growing tree may split on. The draw is fixed by seed, fold and tree."""
+        """Draw the inputs that each growing tree may split on in this pass. Seed and fold fix all draws.
+
+        A tree keeps its share of the inputs for life. Where that exceeds ``max_inputs``, all trees of
+        a pass prefer the same ones, so that they can be counted together.
+        """
         settings, usable = self.fit.settings, self.usable_inputs(binning)
-        count = min(math.ceil(settings.input_share * len(usable)), settings.max_inputs or len(usable))
-        draws = {tree.number: [settings.seed, self.fit.holdout or 0, tree.number] for tree in self.growing}
-        return {number: np.sort(np.random.default_rng(draw).permutation(usable)[:count]) for number, draw in draws.items()}
+        candidates = {}
+        for tree in self.growing:
+            share = self._random(tree.number).permutation(usable)[: math.ceil(settings.input_share * len(usable))]
+            preference = self._random(tree.number + tree.depth, 1).permutation(len(binning.names))
+            candidates[tree.number] = np.sort(share[np.argsort(preference[share])][: settings.max_inputs])
+        return candidates
 
     def count(self, block: Block, scores: np.ndarray, candidates: Mapping[int, np.ndarray]) -> Iterator[tuple]:
         """Count in one block what the next step needs: the held-out error, and one histogram per growing tree."""
@@ -66,21 +74,29 @@ class Model:
         if settings.patience is not None and held_out.any():
             ticks = np.rint(np.abs(residuals[held_out]) * _ERROR_TICKS).sum()
             yield _ERROR, np.array([int(ticks), int(held_out.sum())], dtype=object)
+        frontiers = {}
         for tree in self.growing:
-            fitted = ~held_out & self._row_sample(block, tree)
             if tree.depth < settings.depth:
-                yield tree.number, count_sides(tree, block.bins, candidates[tree.number], residuals > 0, fitted)
+                frontiers[tree.number] = self._frontier(block, tree, candidates[tree.number])
             else:
+                fitted = ~held_out & self._row_sample(block, tree)
                 yield tree.number, count_residuals(tree, block.bins, residuals, fitted)
-
-    def decide(self, part: int, counts: np.ndarray, candidates: Mapping[int, np.ndarray], is_category: np.ndarray) -> Any:
-        """Turn the total of one part of ``count`` into an error, a level of splits or leaf values."""
-        settings = self.fit.settings
-        if part == _ERROR:
-            return counts[0] / counts[1] / _ERROR_TICKS * self.unit
-        if next(tree.depth for tree in self.growing if tree.number == part) < settings.depth:
-            return best_splits(counts, candidates[part], is_category[candidates[part]], settings.min_leaf_rows)
-        return settings.learning_rate * self.unit * residual_quantiles(counts, settings.quantile)
+        sides = count_sides(list(frontiers.values()), block.bins, residuals > 0, ~held_out)
+        for number, counts in zip(frontiers, sides):
+            yield number, counts if settings.row_share == 1 else counts[:, :-1]
+
+    def deciders(self, candidates: Mapping[int, np.ndarray], is_category: np.ndarray) -> dict[int, Callable]:
+        """Per part of ``count``, what turns its total into an error, a level of splits or leaf values."""
+        settings, step = self.fit.settings, self.fit.settings.learning_rate * self.unit
+        deciders = {_ERROR: partial(_mean_error, unit=self.unit)}
+        for tree in self.growing:
+            inputs = candidates[tree.number]
+            deciders[tree.number] = (
+                partial(best_splits, inputs=inputs, is_category=is_category[inputs], min_rows=settings.min_leaf_rows)
+                if tree.depth < settings.depth
+                else partial(_leaf_values, quantile=settings.quantile, step=step)
+            )
+        return deciders
 
     def advance(self, decisions: Mapping[int, Any]) -> Model:
         """Apply one pass: finish the oldest tree, deepen the others and plant a new one; or stop."""
@@ -107,7 +123,7 @@ class Model:
     def from_document(cls, document: dict) -> Model:
         def trees(stored: list[dict]) -> tuple[Tree, ...]:
             types = {"inputs": np.int64, "right_bins": np.int64, "gains": float, "leaves": float}
-            return tuple(Tree(each["number"], *(np.array(each[name], types[name]) for name in types)) for each in stored)
+            return tuple(Tree(tree["number"], *(np.array(tree[key], types[key]) for key in types)) for tree in stored)
 
         settings, holdout, inputs = (document["fit"][name] for name in ("settings", "holdout", "inputs"))
         fit = Fit(
@@ -118,9 +134,28 @@ class Model:
         progress = trees(document["trees"]), trees(document["growing"]), tuple(document["errors"]), document["finished"]
         return cls(fit, document["start"], document["unit"], *progress)
 
+    def _random(self, *purpose: int) -> np.random.Generator:
+        return np.random.default_rng([self.fit.settings.seed, self.fit.holdout or 0, *purpose])
+
+    def _frontier(self, block: Block, tree: Tree, inputs: np.ndarray) -> Frontier:
+        """Route a block's rows. Those outside the tree's row sample go to one further leaf."""
+        leaves, n_leaves = tree.route(block.bins), 2**tree.depth
+        if self.fit.settings.row_share == 1:
+            return Frontier(leaves, n_leaves, inputs)
+        return Frontier(np.where(self._row_sample(block, tree), leaves, n_leaves), n_leaves + 1, inputs)
+
     def _row_sample(self, block: Block, tree: Tree) -> np.ndarray | bool:
         settings = self.fit.settings
         if settings.row_share == 1:
             return True
         multiplier = np.random.default_rng([settings.seed, tree.number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
         return block.row_hash.view(np.uint64) * multiplier < np.uint64(settings.row_share * 2**64)
+
+
+def _mean_error(totals: np.ndarray, unit: float) -> float:
+    ticks, rows = totals
+    return ticks / rows / _ERROR_TICKS * unit
+
+
+def _leaf_values(counts: np.ndarray, quantile: float, step: float) -> np.ndarray:
+    return step * residual_quantiles(counts, quantile)

@@ -15,9 +15,10 @@ MEDIAN = 0.5
 class Settings:
     """Boosted trees under pinball loss at ``quantile``; the median gives absolute loss.
 
-    Each tree sees a random ``input_share`` of the inputs, at most ``max_inputs``, and a random
-    ``row_share`` of the rows. With a ``patience``, boosting stops once that many trees in a row have not
-    lowered the held-out error, and the best model is kept. Without one, held-out targets play no part.
+    Each tree sees a random ``input_share`` of the inputs and a random ``row_share`` of the rows, and each
+    of its levels tries at most ``max_inputs`` of those inputs. With a ``patience``, boosting stops once
+    that many trees in a row have not lowered the held-out error, and the best model is kept. Without
+    one, held-out targets play no part.
     """
 
     quantile: float = MEDIAN

@@ -7,7 +7,10 @@ totals in any order. That is why a fit does not depend on how the rows are parti
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +20,10 @@ from slotcast.learning.binning import N_BINS
 _RESIDUAL_CELLS = 513
 _RESIDUAL_STEP = 0.05
 _CATEGORY_PRIOR_ROWS = 10
+# Up to this many nodes, testing every row against each is faster than looking up each row's own node.
+_FEW_NODES = 16
+# Trees are counted together while their leaves have no more combinations than fit the processor's cache.
+_JOINT_LEAVES = 64
 
 
 @dataclass(frozen=True)
@@ -51,24 +58,69 @@ class Tree:
 
     def route(self, bins: np.ndarray) -> np.ndarray:
         """Return the leaf, from 0, that each row of an inputs-by-rows array reaches."""
-        rows = np.arange(bins.shape[1])
-        starts, nodes = self.inputs * len(rows), np.zeros_like(rows)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + 1 + (self.right_bins.take(nodes) >> bins.take(starts.take(nodes) + rows) & 1)
-        return nodes - len(self.inputs)
+        nodes = np.zeros(bins.shape[1], np.min_scalar_type(2**self.depth))
+        for depth in range(self.depth):
+            level = slice(2**depth - 1, 2 ** (depth + 1) - 1)
+            nodes = nodes + nodes + _goes_right(bins, nodes, self.inputs[level], self.right_bins[level]).view(np.uint8)
+        return nodes
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.leaves.take(self.route(bins))
 
 
-def count_sides(tree: Tree, bins: np.ndarray, inputs: np.ndarray, above: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-    """Count the ``fitted`` rows by input, leaf, side of their prediction and bin."""
-    groups = 2 << tree.depth
-    offsets = (np.where(fitted, 2 * tree.route(bins) + above, groups) * N_BINS).astype(np.uint32)
-    counts = np.empty((len(inputs), (groups + 1) * N_BINS), np.min_scalar_type(len(offsets)))
+def _goes_right(bins: np.ndarray, nodes: np.ndarray, inputs: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Apply one level's splits to rows that have reached the given ``nodes`` of that level."""
+    if len(masks) > _FEW_NODES:
+        own_bins = bins.take((inputs * len(nodes)).take(nodes) + np.arange(len(nodes)))
+        return masks.take(nodes) >> own_bins & 1 == 1
+    right = np.zeros(len(nodes), bool)
+    for node, (index, mask) in enumerate(zip(inputs.tolist(), masks.tolist())):
+        threshold = N_BINS - mask.bit_count()
+        if mask == 2**N_BINS - 2**threshold:
+            right |= (nodes == node) & (bins[index] >= threshold)
+        else:
+            right |= (nodes == node) & (np.uint32(mask) >> bins[index] & 1 == 1)
+    return right
+
+
+class Frontier(NamedTuple):
+    """Where a growing tree stands in a block: each row's leaf, and the inputs that it may split on next."""
+
+    leaves: np.ndarray
+    n_leaves: int
+    inputs: np.ndarray
+
+
+def count_sides(
+    frontiers: Sequence[Frontier], bins: np.ndarray, above: np.ndarray, fitted: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each frontier, count the ``fitted`` rows by input, leaf, side of their prediction and bin."""
+    together: list[Frontier] = []
+    for frontier in frontiers:
+        if together and frontier.n_leaves * math.prod(each.n_leaves for each in together) > _JOINT_LEAVES:
+            yield from _count_together(together, bins, above, fitted)
+            together = []
+        together.append(frontier)
+    if together:
+        yield from _count_together(together, bins, above, fitted)
+
+
+def _count_together(
+    frontiers: Sequence[Frontier], bins: np.ndarray, above: np.ndarray, fitted: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Count the rows once, by their combination of leaves, and sum that table down to each frontier."""
+    shape = (*(each.n_leaves for each in frontiers), 2)
+    combination = np.ravel_multi_index((*(each.leaves for each in frontiers), above), shape)
+    # Rows that are not fitted go to one further combination, which is cut off.
+    offsets = (np.where(fitted, combination, math.prod(shape)) * N_BINS).astype(np.uint32)
+    inputs = np.unique(np.concatenate([each.inputs for each in frontiers]))
+    counts = np.empty((len(inputs), math.prod(shape) * N_BINS), np.min_scalar_type(len(offsets)))
     for row, index in zip(counts, inputs):
-        row[:] = np.bincount(offsets + bins[index], minlength=len(row))
-    return counts[:, :-N_BINS].reshape(len(inputs), groups // 2, 2, N_BINS)
+        row[:] = np.bincount(offsets + bins[index], minlength=len(row))[: len(row)]
+    for each in frontiers:
+        counts = counts.reshape(len(inputs), each.n_leaves, -1, 2, N_BINS)
+        yield counts.sum(axis=2, dtype=counts.dtype)[np.searchsorted(inputs, each.inputs)]
+        counts = counts.sum(axis=1, dtype=counts.dtype)
 
 
 def best_splits(
@@ -103,7 +155,8 @@ def count_residuals(tree: Tree, bins: np.ndarray, residuals: np.ndarray, fitted:
     """Count the ``fitted`` rows by leaf and residual cell."""
     middle = _RESIDUAL_CELLS // 2
     cells = np.rint(np.arcsinh(residuals) / _RESIDUAL_STEP).clip(-middle, middle).astype(np.int64) + middle
-    counts = np.bincount((tree.route(bins) * _RESIDUAL_CELLS + cells)[fitted], minlength=_RESIDUAL_CELLS << tree.depth)
+    cells += tree.route(bins) * np.int64(_RESIDUAL_CELLS)
+    counts = np.bincount(cells[fitted], minlength=_RESIDUAL_CELLS << tree.depth)
     return counts.astype(np.min_scalar_type(len(residuals))).reshape(-1, _RESIDUAL_CELLS)
 
 

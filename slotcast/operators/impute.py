@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from slotcast.functions.sql import listed, quote
+from slotcast.functions.sql import quote
 from slotcast.operators.lookup import lookup
-from slotcast.operators.matrix import VALUES, Matrix, to_arrays, to_block
+from slotcast.operators.matrix import VALUES, Matrix, from_bytes, to_arrays, to_block, to_bytes
 from slotcast.operators.panel import ALL_ROWS, EARLIER_ROWS, Panel, window
 from slotcast.operators.quantiles import column_quantiles
 from slotcast.operators.segments import OWN, SEGMENT
 from slotcast.operators.summaries import Summaries, reduce_summaries
+from slotcast.session import concurrently
+from slotcast.storage import checkpoint
 
+FILLED = "_filled"
 GAPS = "_gaps"
 FLAG_SUFFIX = "_is_missing"
 
@@ -28,50 +31,32 @@ def fill_within_series(panel: Panel, values: str, names: Sequence[str], keep: Se
     """Give each null the nearest earlier value in its series or, failing that, the nearest later one.
 
     ``values`` is SQL for an array that holds the named columns. The result's frame has the ``keep``
-    columns, and records in ``GAPS`` one bit for each value that was null.
+    columns, and records in ``GAPS`` one bit for each value that was null. Each segment of a long series
+    is first filled on its own, and its leading gaps afterwards from the other segments.
     """
-    frame = panel.frame.selectExpr("*", f"{values} AS {VALUES}")
-    needed = [*keep, VALUES, "_opens"]
-    if panel.segmented:
-        frame = frame.where(OWN)
-        frame = lookup(frame, _opening_values(frame, panel), SEGMENT)
-        needed.append("_opening")
+    segmented = panel.segmented
+    passed = list(dict.fromkeys([*keep, *panel.partition] if segmented else keep))
     ordered = (
-        frame.selectExpr("*", f"row_number() {panel.over()} = 1 AS _opens")
+        (panel.frame.where(OWN) if segmented else panel.frame)
+        .selectExpr("*", f"{values} AS {VALUES}", f"row_number() {panel.over()} = 1 AS _opens")
         .sortWithinPartitions(*panel.partition, *panel.order)
-        .selectExpr(*map(quote, needed))
+        .selectExpr(*map(quote, passed), VALUES, "_opens")
     )
+    schema = StructType([ordered.schema[name] for name in passed]).add(GAPS, "binary").add(FILLED, "binary")
+    if segmented:
+        schema.add("_first", ArrayType(DoubleType())).add("_last", ArrayType(DoubleType()))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_series(batches):
-            block = to_block(batch[VALUES])
+            block, opens = np.require(to_block(batch[VALUES]), requirements="W"), np.asarray(batch["_opens"])
             gaps = np.isnan(block)
-            bits = pa.array(map(bytes, np.packbits(gaps, axis=1)), pa.binary())
-            filled = to_arrays(_fill_block(block, gaps, batch))
-            yield pa.record_batch([*(batch[name] for name in keep), filled, bits], names=[*keep, VALUES, GAPS])
+            leading = _fill_stretches(block, gaps, opens)
+            edges = _reopen_segments(block, leading, opens, np.asarray(batch[SEGMENT]) != 0) if segmented else []
+            added = [to_bytes(np.packbits(gaps, axis=1)), to_bytes(block), *edges]
+            yield pa.record_batch([*(batch[name] for name in passed), *added], names=schema.names)
 
-    schema = StructType([ordered.schema[name] for name in (*keep, VALUES)]).add(GAPS, "binary")
-    return Matrix(ordered.mapInArrow(fill, schema), tuple(names))
-
-
-def _opening_values(frame: DataFrame, panel: Panel) -> DataFrame:
-    """Find what fills the leading gaps of each segment of a long series.
-
-    That is the last value of the earlier segments or, if they have none, the first of the series.
-    """
-    position = f"struct({listed(panel.order)})"
-    column = [*panel.keys, "_column"]
-    earlier = f"last(_last, true) {window(column, [SEGMENT], EARLIER_ROWS)}"
-    first = f"first(_first, true) {window(column, [SEGMENT], ALL_ROWS)}"
-    return (
-        frame.where(f"{SEGMENT} != 0")
-        .selectExpr(*map(quote, panel.partition), f"{position} AS _at", f"posexplode_outer({VALUES}) AS (_column, _x)")
-        .groupBy(*column, SEGMENT)
-        .agg(F.expr("min_by(_x, nvl2(_x, _at, NULL)) AS _first"), F.expr("max_by(_x, nvl2(_x, _at, NULL)) AS _last"))
-        .selectExpr(SEGMENT, f"struct(_column, coalesce({earlier}, {first}) AS value) AS cell")
-        .groupBy(SEGMENT)
-        .agg(F.expr("sort_array(collect_list(cell)).value AS _opening"))
-    )
+    filled = Matrix(ordered.mapInArrow(fill, schema), tuple(names), (FILLED,), _filled_values)
+    return _fill_across_segments(filled, panel.keys, keep) if segmented else filled
 
 
 def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,38 +72,70 @@ def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(unfinished)
 
 
-def _fill_block(block: np.ndarray, gaps: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    opens = batch["_opens"].to_numpy(zero_copy_only=False)
-    if "_opening" in batch.schema.names:
-        continued = np.flatnonzero(opens & np.asarray(batch["_opening"].is_valid()))
-        if len(continued):
-            block = block.copy()
-            opening = to_block(batch["_opening"].take(continued))
-            block[continued] = np.where(gaps[continued], opening, block[continued])
-    closes = np.r_[opens[1:], True]
-    return _carry_down(_carry_down(block, opens)[::-1], closes[::-1])[::-1]
+def _fill_stretches(block: np.ndarray, gaps: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Fill each stretch of gaps from the row before it or, if it ``opens`` a series, from the row after it.
+
+    Returns the rows and the columns of the cells in those opening stretches.
+    """
+    columns, rows = np.nonzero(gaps.T)
+    begins, closes = opens[rows] | ~gaps[rows - 1, columns], np.roll(opens, -1)
+    first, last = rows[begins], rows[np.roll(begins, -1)]
+    source = np.where(opens[first], np.where(closes[last], last, last + 1), first - 1)
+    block[rows, columns] = np.repeat(block[source, columns[begins]], last - first + 1)
+    return np.stack([rows, columns])[:, np.repeat(opens[first], last - first + 1)]
+
+
+def _reopen_segments(block: np.ndarray, leading: np.ndarray, opens: np.ndarray, is_cut: np.ndarray) -> list[pa.Array]:
+    """Empty the ``leading`` cells of cut series again, and return each segment's first and last values.
+
+    Both are arrays on the segment's first row, and null on all other rows.
+    """
+    firsts = opens & is_cut
+    owners = pa.array(np.cumsum(firsts) - 1, mask=~firsts)
+    edges = [to_arrays(block[rows]).take(owners) for rows in (firsts, np.roll(opens, -1) & is_cut)]
+    block[tuple(leading[:, is_cut[leading[0]]])] = np.nan
+    return edges
+
+
+def _fill_across_segments(filled: Matrix, keys: Sequence[str], keep: Sequence[str]) -> Matrix:
+    """Give each segment's leading gaps the last value of the earlier segments, or else the first of the series."""
+    stored, column = checkpoint(filled.frame), [*keys, "_column"]
+    earlier = f"last(edge._last, true) {window(column, [SEGMENT], EARLIER_ROWS)}"
+    first = f"first(edge._first, true) {window(column, [SEGMENT], ALL_ROWS)}"
+    openings = (
+        stored.selectExpr(*map(quote, keys), SEGMENT, "posexplode(arrays_zip(_first, _last)) AS (_column, edge)")
+        .selectExpr(SEGMENT, f"struct(_column, coalesce({earlier}, {first}) AS value) AS cell")
+        .groupBy(SEGMENT)
+        .agg(F.expr("sort_array(collect_list(cell)).value AS _opening"))
+    )
+
+    def complete(block: np.ndarray, batch: pa.RecordBatch) -> list[pa.Array]:
+        block, rows = block.copy(), np.flatnonzero(batch["_opening"].is_valid())
+        if len(rows):
+            block[rows] = np.where(np.isnan(block[rows]), to_block(batch["_opening"].take(rows)), block[rows])
+        return [to_bytes(block)]
+
+    joined = replace(filled, frame=lookup(stored, openings, SEGMENT))
+    return replace(filled, frame=joined.map_blocks(complete, {FILLED: pa.binary()}, [*keep, GAPS], ["_opening"]))
 
 
-def _carry_down(block: np.ndarray, barriers: np.ndarray) -> np.ndarray:
-    """Replace each NaN by the value above it, but carry nothing into a barrier row."""
-    rows = np.arange(len(block), dtype=np.int32)[:, None]
-    sources = np.maximum.accumulate(rows * (barriers[:, None] | ~np.isnan(block)), axis=0)
-    return np.take_along_axis(block, sources, axis=0)
+def _filled_values(batch: pa.RecordBatch) -> np.ndarray:
+    return from_bytes(batch[FILLED])
 
 
 def _original_gaps(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    packed = np.frombuffer(b"".join(batch[GAPS].to_pylist()), np.uint8).reshape(len(batch), (width + 7) // 8)
-    return np.unpackbits(packed, axis=1, count=width)
+    return np.unpackbits(from_bytes(batch[GAPS], np.uint8), axis=1, count=width)
 
 
 def count_gaps(filled: DataFrame, width: int) -> np.ndarray:
     """For rows from ``fill_within_series``, count each column's gaps before the fill and after it."""
 
     def summarise(batch: pa.RecordBatch) -> Summaries:
-        gaps = _original_gaps(batch, width), np.isnan(to_block(batch[VALUES]))
+        gaps = _original_gaps(batch, width), np.isnan(_filled_values(batch))
         yield "gaps", np.stack([each.sum(axis=0, dtype=np.int64) for each in gaps])
 
-    return reduce_summaries(filled.select(GAPS, VALUES), summarise, np.add).get("gaps", np.zeros((2, width), np.int64))
+    found = reduce_summaries(filled.select(GAPS, FILLED), summarise, np.add)
+    return found.get("gaps", np.zeros((2, width), np.int64))
 
 
 def _had_gaps(filled: Matrix) -> list[str]:
@@ -141,11 +158,11 @@ class Imputer:
     @classmethod
     def fit(cls, train: Matrix, flags: bool = True, rank_error: float = 0.0) -> Imputer:
         """Learn from training rows that ``fill_within_series`` has filled."""
-        medians = column_quantiles(train, [0.5], rank_error)[:, 0]
-        return cls(
-            {name: None if np.isnan(median) else float(median) for name, median in zip(train.names, medians)},
-            _had_gaps(train) if flags else [],
+        medians, flagged = concurrently(
+            train.frame.sparkSession,
+            [lambda: column_quantiles(train, [0.5], rank_error)[:, 0], lambda: _had_gaps(train) if flags else []],
         )
+        return cls({name: None if np.isnan(each) else float(each) for name, each in zip(train.names, medians)}, flagged)
 
     @property
     def flags(self) -> list[str]:
@@ -158,8 +175,10 @@ class Imputer:
         width, flagged = len(filled.names), [filled.names.index(name) for name in self.flagged]
 
         def read(batch: pa.RecordBatch) -> np.ndarray:
-            values = read_values(batch)
-            return np.hstack([np.where(np.isnan(values), medians, values), _original_gaps(batch, width)[:, flagged]])
+            block = np.hstack([read_values(batch), _original_gaps(batch, width).take(flagged, axis=1)])
+            values = block[:, : len(medians)]
+            np.copyto(values, medians, where=np.isnan(values))
+            return block
 
         return Matrix(filled.frame, (*self.medians, *self.flags), (*filled.payload, GAPS), read)
 

@@ -32,6 +32,20 @@ def to_arrays(block: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(block.ravel(), from_pandas=True))
 
 
+def to_bytes(block: np.ndarray) -> pa.BinaryArray:
+    """Turn a block into an Arrow column that holds each row's bytes, which Spark stores without decoding them."""
+    offsets = np.arange(len(block) + 1, dtype=np.int32) * block.shape[1] * block.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(offsets), pa.py_buffer(block.ravel())])
+
+
+def from_bytes(rows: pa.BinaryArray, dtype: type = np.float64) -> np.ndarray:
+    """View a non-empty column that ``to_bytes`` made as a read-only block."""
+    rows = rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[rows.offset, rows.offset + len(rows)]]
+    return np.frombuffer(data[start:end], dtype).reshape(len(rows), -1)
+
+
 def _read_values(batch: pa.RecordBatch) -> np.ndarray:
     return to_block(batch[VALUES])
 

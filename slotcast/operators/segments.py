@@ -6,11 +6,12 @@ rows are processed, never what is computed.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.sql import listed
+from slotcast.functions.sql import listed, quote
 
 SEGMENT = "_segment"
 OWN = "_own"
@@ -27,6 +28,14 @@ _EXACT_TIMES = {
 }
 
 
+class _Cuts(NamedTuple):
+    """The sorted cuts as a constant array, their number, and a hash of each series that has any."""
+
+    array: Column
+    size: int
+    series_hashes: list[int]
+
+
 def segment_rows(spark: SparkSession, total_rows: int) -> int:
     """The length that segments aim for. A series is cut only if some series is over twice as long."""
     smallest = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
@@ -44,16 +53,16 @@ def split_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     if cuts is None:
         return None
     series, position = _series(keys), f"struct({listed(order)})"
-    place = f"named_struct('series', {series}, 'position', {position})"
-    strides = ", ".join(str(2**power) for power in range(_MAX_SEGMENTS.bit_length(), -1, -1))
-    cuts_passed = (
-        f"aggregate(array({strides}), 0, (n, stride) -> if(get(_cuts, n + stride - 1).at <= {place}, n + stride, n))"
-    )
-    follows_cut = f"get(_cuts, _passed - 1).at.series = {series}"
-    precedes_cut = f"get(_cuts, _passed).at.series = {series}"
+    # A binary search for the number of cuts at or before the row, which rows of uncut series skip.
+    strides = ", ".join(str(2**power) for power in reversed(range(cuts.size.bit_length())))
+    step = f"if(get(_cuts, n + stride - 1).at <= struct({listed([*keys, *order])}), n + stride, n)"
+    search = f"aggregate(array({strides}), 0, (n, stride) -> {step})"
+    may_be_cut = f"hash({series}) IN ({', '.join(map(str, cuts.series_hashes))})"
+    follows_cut = f"get(_cuts, _passed - 1).series = {series}"
+    precedes_cut = f"get(_cuts, _passed).series = {series}"
     return (
-        rows.withColumn("_cuts", cuts)
-        .selectExpr("*", f"{cuts_passed} AS _passed")
+        rows.withColumn("_cuts", cuts.array)
+        .selectExpr("*", f"if({may_be_cut}, {search}, NULL) AS _passed")
         .selectExpr(
             "*",
             f"CASE WHEN {follows_cut} THEN _passed WHEN {precedes_cut} THEN -1 - _passed ELSE 0 END AS _home",
@@ -65,8 +74,8 @@ def split_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     )
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> Column | None:
-    """Return the sorted cuts as a constant array: where a segment starts, and where its history does."""
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> _Cuts | None:
+    """Find ``at`` which row each further segment of a long series starts, and where its history does."""
     total, longest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
     length = max(segment_rows(rows.sparkSession, total or 0), reach + 1)
     if not total or longest <= 2 * length:
@@ -74,17 +83,24 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rea
 
     # Between a cut and the sampled row ``reach`` places before it lie at least ``reach`` rows.
     spacing = min(length, max(_SAMPLES_PER_SEGMENT, 8 * reach))
-    window = "OVER (PARTITION BY series ORDER BY position)"
+    window = f"OVER (PARTITION BY {_series(keys)} ORDER BY {listed(order)})"
     cuts = (
-        rows.selectExpr(f"{_series(keys)} AS series", f"struct({listed(order)}) AS position")
+        rows.select(*map(quote, [*keys, *order]))
         .sample(spacing / length, seed=0)
-        .selectExpr("*", f"lag(position, {reach}) {window} AS history_from", f"row_number() {window} AS place")
+        .selectExpr(
+            f"struct({listed([*keys, *order])}) AS at",
+            f"{_series(keys)} AS series",
+            f"lag(struct({listed(order)}), {reach}) {window} AS history_from",
+            f"row_number() {window} AS place",
+        )
         .where(f"place % {spacing} = 0")
-        .selectExpr("sort_array(collect_list(struct(struct(series, position) AS at, history_from))) AS cuts")
+        .selectExpr("sort_array(collect_list(struct(at, series, history_from))) AS cuts")
     )
-    text = cuts.select(F.to_json("cuts", _EXACT_TIMES)).first()[0]
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
+    hashes = F.expr("array_distinct(transform(cuts, cut -> hash(cut.series)))")
+    text, size, series_hashes = cuts.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts"), hashes).first()
+    array = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
+    return _Cuts(array, size, series_hashes) if size else None
 
 
 def _series(keys: Sequence[str]) -> str:
-    return f"struct({listed(keys)})" if keys else "0"
+    return f"struct({listed(keys)})" if keys else "true"

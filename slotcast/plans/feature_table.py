@@ -22,9 +22,17 @@ from slotcast.operators.lookup import lookup, small_table
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.panel import Panel
 from slotcast.plans import history
-from slotcast.plans.layouts import CLUSTER, GROUP, TYPE_CODE, LayoutClusters, describe_layouts, layout_factors, with_layouts
+from slotcast.plans.layouts import (
+    CLUSTER,
+    GROUP,
+    TYPE_CODE,
+    LayoutClusters,
+    describe_layouts,
+    layout_factors,
+    with_layouts,
+)
 from slotcast.plans.recipes import FeatureRecipe
-from slotcast.schema import CONGESTION, ID, IS_TEST, IS_TRAIN, LAYOUT, SCENARIO, SLOT_KEYS, SPLIT, TARGET, TEST
+from slotcast.schema import CONGESTION, ID, IS_TRAIN, LAYOUT, SCENARIO, SLOT_KEYS, SPLIT, TARGET, TEST, TRAIN
 from slotcast.session import concurrently
 from slotcast.sources.score_files import write_feature_lists
 from slotcast.sources.tables import stack_splits, with_split
@@ -55,7 +63,7 @@ class FeatureModel:
         """Build the inputs of slots to score. A measure that they lack altogether is treated as missing."""
         absent = {name: "double(NULL)" for name in (*self.measures, *self.texts) if name not in slots.columns}
         slots = with_columns(slots, absent)
-        return self.imputer.complete(self._derive(slots if SPLIT in slots.columns else with_split(slots, TEST)))
+        return self.imputer.complete(self.derive(slots if SPLIT in slots.columns else with_split(slots, TEST)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         tables = {"layouts": self.layouts, "scenarios": self.scenarios, "peers": self.encoder and self.encoder.peers}
@@ -91,7 +99,7 @@ class FeatureModel:
             Imputer(**state["imputer"]),
         )
 
-    def _derive(self, slots: DataFrame, folds: DataFrame | None = None) -> Matrix:
+    def derive(self, slots: DataFrame, folds: DataFrame | None = None) -> Matrix:
         """Compute every input from unfilled values, then fill within scenarios."""
         recipe = self.recipe
         codes = {name: f"shiftright(xxhash64({quote(name)}), 12)" for name in self.texts}
@@ -147,39 +155,52 @@ def fit_features(
     reserved = {SPLIT, *SLOT_KEYS, TARGET, *recipe.history}
     measures = numeric_columns(slots, excluding=reserved)
     texts = [name for name, kind in slots.dtypes if recipe.text_inputs and kind == "string" and name not in reserved]
-    model = FeatureModel(recipe, measures, texts)
 
-    if recipe.layout_formulas and layouts is not None and LAYOUT in slots.columns:
-        model = _fit_layouts(model, train, layouts)
+    uses_layouts = recipe.layout_formulas and layouts is not None and LAYOUT in slots.columns
+    fold_group = SCENARIO if SCENARIO in slots.columns else ID
+    (layout_inputs, unlisted), folds = concurrently(
+        train.sparkSession,
+        [
+            lambda: _fit_layouts(recipe, train, layouts) if uses_layouts else (None, None),
+            lambda: dealt_folds(train, fold_group) if with_folds or recipe.encoding else None,
+        ],
+    )
+    model = FeatureModel(recipe, measures, texts, layout_inputs, unlisted)
     if SCENARIO in slots.columns and (summarised := [name for name in recipe.summarised if name in measures]):
         model = replace(model, scenarios=history.scenario_stats(train, [SCENARIO], summarised))
-    folds = None
-    if with_folds or recipe.encoding:
-        folds = dealt_folds(train, SCENARIO if SCENARIO in slots.columns else ID)
     if recipe.encoding:
         model = _fit_encoder(model, train, folds)
 
-    filled = model._derive(slots, folds).transform(lambda frame: write_table(frame, f"{work_dir}/series_filled"))
+    path = f"{work_dir}/series_filled"
+    filled = model.derive(slots, folds).transform(lambda frame: write_table(frame, path, dictionaries=False))
     imputer = Imputer.fit(filled.where(IS_TRAIN), recipe.flags, recipe.median_rank_error)
     return replace(model, imputer=imputer), imputer.complete(filled)
 
 
-def _fit_layouts(model: FeatureModel, train: DataFrame, layouts: DataFrame) -> FeatureModel:
-    """Gather all per-layout inputs in one table, so that the slots are joined only once."""
-    recipe = model.recipe
-    table = described = describe_layouts(layouts, recipe.layout_formulas)
-    for source, names in ((layouts, recipe.raw_factors), (described, recipe.derived_factors)):
-        if names:
-            table = table.join(layout_factors(source, names), LAYOUT)
-    clusterings = {}
-    if recipe.n_clusters:
-        clusterings[CLUSTER] = LayoutClusters.of_sites(layouts, recipe.n_clusters)
-    if recipe.n_groups:
-        clusterings[GROUP] = LayoutClusters.of_training_rows(train, layouts, recipe.n_groups)
-    clusterings = {name: clusters for name, clusters in clusterings.items() if clusters.centres}
+def _fit_layouts(recipe: FeatureRecipe, train: DataFrame, layouts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Gather all per-layout inputs in one table, so that the slots are joined only once.
+
+    Also returns the cluster and the group of a layout that the table does not list.
+    """
+
+    def describe() -> DataFrame:
+        table = described = describe_layouts(layouts, recipe.layout_formulas)
+        for source, names in ((layouts, recipe.raw_factors), (described, recipe.derived_factors)):
+            if names:
+                table = table.join(layout_factors(source, names), LAYOUT)
+        return table
+
+    def cluster() -> dict[str, LayoutClusters]:
+        found = {}
+        if recipe.n_clusters:
+            found[CLUSTER] = LayoutClusters.of_sites(layouts, recipe.n_clusters)
+        if recipe.n_groups:
+            found[GROUP] = LayoutClusters.of_training_rows(train, layouts, recipe.n_groups)
+        return {name: clusters for name, clusters in found.items() if clusters.centres}
+
+    table, clusterings = concurrently(train.sparkSession, [describe, cluster])
     table = with_columns(table, {name: f"{clusters.nearest}.centre" for name, clusters in clusterings.items()})
-    unlisted = {name: clusters.of_unlisted for name, clusters in clusterings.items()}
-    return replace(model, layouts=checkpoint(table), unlisted=unlisted)
+    return checkpoint(table), {name: clusters.of_unlisted for name, clusters in clusterings.items()}
 
 
 def _fit_encoder(model: FeatureModel, train: DataFrame, folds: DataFrame) -> FeatureModel:
@@ -202,11 +223,16 @@ def write_feature_tables(model: FeatureModel, inputs: Matrix, output_dir: str) -
     types = {name: kind for name, kind in _WHOLE_NUMBERS.items() if name not in model.measures}
     types |= dict.fromkeys(model.imputer.flags, pa.int8())
     listing = small_table(spark, enumerate(inputs.names), "position int, feature string")
+
+    def write(split: str, keep: list[str]) -> DataFrame:
+        table = inputs.where(f"{SPLIT} = '{split}'").to_columns(keep, types)
+        return write_table(table, f"{output_dir}/{split}", dictionaries=False)
+
     train, test, _ = concurrently(
         spark,
         [
-            lambda: write_table(inputs.where(IS_TRAIN).to_columns([*keys, TARGET], types), f"{output_dir}/train"),
-            lambda: write_table(inputs.where(IS_TEST).to_columns(keys, types), f"{output_dir}/test"),
+            lambda: write(TRAIN, [*keys, TARGET]),
+            lambda: write(TEST, keys),
             lambda: write_feature_lists(listing, "position", f"{output_dir}/inputs"),
         ],
     )

@@ -1,6 +1,7 @@
 """Flagging and filling the gaps in the measures."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from slotcast.operators.lookup import small_table
 from slotcast.operators.profiling import missing_counts
 from slotcast.plans.feature_table import fit_features, write_feature_tables
 from slotcast.plans.recipes import FILLED_MEASURES
-from slotcast.schema import ID, IS_TEST, IS_TRAIN, MEASURES, SPLIT
+from slotcast.schema import ID, IS_TEST, IS_TRAIN, MEASURES, SPLIT, TEST, TRAIN
 from slotcast.session import concurrently
 from slotcast.sources.tables import Warehouse, stack_splits
 from slotcast.storage import new_folder, scratch_folder, write_table
@@ -22,18 +23,17 @@ def missing_flags(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables, output_dir = Warehouse(spark, data_dir), output_dir or new_folder(spark, "missing_flags")
     measures = [name for name in MEASURES if name in tables.slots.columns]
     flagged = [row.column_name for row in missing_counts(tables.train, measures).where("n_missing > 0").collect()]
-    train, test = concurrently(
-        spark,
-        [
-            lambda: write_table(add_missing_flags(tables.train, flagged), f"{output_dir}/train"),
-            lambda: write_table(add_missing_flags(tables.test, flagged), f"{output_dir}/test"),
-        ],
-    )
+
+    def write(slots: DataFrame, split: str) -> DataFrame:
+        return write_table(add_missing_flags(slots, flagged), f"{output_dir}/{split}", dictionaries=False)
+
+    train, test = concurrently(spark, [partial(write, tables.train, TRAIN), partial(write, tables.test, TEST)])
     names = ", ".join(f"if({flag} = 1, '{flag}', NULL)" for flag in sorted(name + FLAG_SUFFIX for name in flagged))
+    summary = f"{len(flagged)} AS n_flags", "size(names) AS flags_set", "array_join(names, ',') AS flag_names"
     return (
         stack_splits(train, test)
         .selectExpr(SPLIT, ID, f"array_compact(CAST(array({names}) AS array<string>)) AS names")
-        .selectExpr(SPLIT, ID, f"{len(flagged)} AS n_flags", "size(names) AS flags_set", "array_join(names, ',') AS flag_names")
+        .selectExpr(SPLIT, ID, *summary)
     )
 
 

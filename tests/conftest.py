@@ -2,6 +2,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,10 @@ from slotcast.session import apply_defaults
 from tests.odd_warehouse import write_odd_warehouse
 from tests.support import settings_changed
 
+# Every example runs Spark jobs, so shrinking a failure would take minutes.
+hypothesis.settings.register_profile("spark", phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate])
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
