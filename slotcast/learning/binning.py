@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.quantiles import column_quantiles
+from slotcast.session import concurrently
 
 N_BINS = 32
 
@@ -28,26 +29,38 @@ class Binning:
     @classmethod
     def fit(cls, inputs: Matrix, categorical: Iterable[str] = ()) -> Binning:
         """Cut numbers at their quantiles, and keep each category's most frequent codes."""
-        categorical = [name for name in categorical if name in inputs.names]
-        cuts = column_quantiles(inputs, np.linspace(0, 1, N_BINS).tolist(), rank_error=1 / N_BINS)
-        points = {name: np.unique(row[row < row[-1]]).tolist() for name, row in zip(inputs.names, cuts)}
-        if categorical:
-            points |= _frequent_codes(inputs.select(categorical))
-        return cls(list(points), list(points.values()), categorical)
+        cuts, codes = concurrently(
+            inputs.frame.sparkSession,
+            [
+                lambda: column_quantiles(inputs, np.linspace(0, 1, N_BINS).tolist(), rank_error=1 / N_BINS),
+                lambda: frequent_codes(inputs, categorical),
+            ],
+        )
+        points = {name: np.unique(row[row < row[-1]]).tolist() for name, row in zip(inputs.names, cuts)} | codes
+        return cls(list(points), list(points.values()), list(codes))
 
     def apply(self, block: np.ndarray, needed: Iterable[int] | None = None) -> np.ndarray:
         """Bin a rows-by-inputs block into an inputs-by-rows array. Inputs that are not ``needed`` stay 0."""
         bins = np.zeros(block.shape[::-1], np.uint8)
         for index in range(len(self.names)) if needed is None else needed:
-            values, points = np.ascontiguousarray(block[:, index]), np.array(self.points[index])[:, None]
+            values, points = np.ascontiguousarray(block[:, index]), self.points[index]
             if self.names[index] in self.categorical:
-                bins[index] = np.arange(1, len(points) + 1) @ (values == points)
+                bins[index] = category_bins(values, points)
             else:
-                bins[index] = (values > points).sum(axis=0, dtype=np.uint8)
+                bins[index] = (values > np.array(points)[:, None]).sum(axis=0, dtype=np.uint8)
         return bins
 
 
-def _frequent_codes(categories: Matrix) -> dict[str, list[float]]:
+def category_bins(values: np.ndarray, codes: Sequence[float]) -> np.ndarray:
+    """Number the values that are among ``codes`` from 1, and give all others 0."""
+    return np.arange(1, len(codes) + 1) @ (values == np.array(codes)[:, None])
+
+
+def frequent_codes(inputs: Matrix, categorical: Iterable[str]) -> dict[str, list[float]]:
+    """List, for each of the ``categorical`` names that is an input, the codes frequent enough for a bin."""
+    categories = inputs.select([name for name in categorical if name in inputs.names])
+    if not categories.names:
+        return {}
     leading = (
         categories.partial_value_counts()
         .dropna()

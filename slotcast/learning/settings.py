@@ -47,6 +47,9 @@ class Settings:
         return replace(self, learning_rate=0.3, depth=4, max_rounds=20, patience=patience, max_inputs=80)
 
 
+QUICK = Settings().quick()
+
+
 @dataclass(frozen=True)
 class Fit:
     """One model: fitted on all folds but ``holdout``, and on all inputs unless ``inputs`` names some."""
@@ -59,4 +62,5 @@ class Fit:
 def fold_fits(settings: Settings, seeds: Sequence[int] = (), inputs: Sequence[str] | None = None) -> list[Fit]:
     """One fit per seed and fold. Seeds vary the learner, never the folds."""
     chosen = None if inputs is None else tuple(inputs)
-    return [Fit(replace(settings, seed=seed), fold, chosen) for seed in seeds or [settings.seed] for fold in range(N_FOLDS)]
+    seeded = [replace(settings, seed=seed) for seed in seeds] or [settings]
+    return [Fit(each, fold, chosen) for each in seeded for fold in range(N_FOLDS)]

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.catalogue import FORMULAS, cyclic_hour
-from slotcast.functions.sql import double_array, numeric_columns, quote, with_columns
+from slotcast.functions.sql import double_array, nan_to_null, numeric_columns, quote, with_columns
 from slotcast.operators.encoding import PEERS, TargetEncoder
 from slotcast.operators.folds import FOLD, dealt_folds
 from slotcast.operators.impute import Imputer, fill_within_series
 from slotcast.operators.lookup import lookup, small_table
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.panel import Panel
+from slotcast.operators.series import stat_aggregates
 from slotcast.plans import history
 from slotcast.plans.layouts import (
     CLUSTER,
@@ -62,7 +63,7 @@ class FeatureModel:
     def transform(self, slots: DataFrame) -> Matrix:
         """Build the inputs of slots to score. A measure that they lack altogether is treated as missing."""
         absent = {name: "double(NULL)" for name in (*self.measures, *self.texts) if name not in slots.columns}
-        slots = with_columns(slots, absent)
+        slots = with_columns(nan_to_null(slots), absent)
         return self.imputer.complete(self.derive(slots if SPLIT in slots.columns else with_split(slots, TEST)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -117,15 +118,19 @@ class FeatureModel:
         return fill_within_series(panel, f"concat(_own_inputs, {double_array(derived)})", own + derived, keep)
 
     def _with_scenario_columns(self, panel: Panel, slots: DataFrame, folds: DataFrame | None) -> Panel:
-        """Attach the fitted statistics, the fold and the series' own mean congestion in one join."""
-        relative = history.RELATIVE_CONGESTION in self.recipe.history and {CONGESTION, SCENARIO} <= {*slots.columns}
-        if not relative and self.scenarios is None and folds is None:
+        """Attach the scenario statistics, the fold and the series' own mean congestion in one join."""
+        recipe, has_scenarios = self.recipe, SCENARIO in slots.columns
+        relative = has_scenarios and history.RELATIVE_CONGESTION in recipe.history and CONGESTION in slots.columns
+        own = [F.avg(CONGESTION).alias("_own_mean")] if relative else []
+        if has_scenarios and recipe.own_summaries:
+            own += stat_aggregates(panel.present(recipe.summarised), label="scenario")
+        if not own and self.scenarios is None and folds is None:
             return panel
-        table = slots.groupBy(*panel.keys).agg(F.avg(CONGESTION if relative else F.lit(0)).alias("_own_mean"))
+        table = slots.groupBy(*panel.keys).agg(*own) if own else slots.select(*panel.keys).distinct()
         if self.scenarios is not None:
             table = table.join(self.scenarios, SCENARIO, "left")
         if folds is not None:
-            table = with_columns(table.join(folds, folds.columns[0], "left"), {FOLD: f"if({IS_TRAIN}, {FOLD}, NULL)"})
+            table = table.join(with_split(folds, TRAIN), list(panel.keys), "left")
         ratio = {history.RELATIVE_CONGESTION: history.relative_congestion("_own_mean")} if relative else {}
         return panel.join_series(table).with_columns(ratio)
 
@@ -166,7 +171,8 @@ def fit_features(
         ],
     )
     model = FeatureModel(recipe, measures, texts, layout_inputs, unlisted)
-    if SCENARIO in slots.columns and (summarised := [name for name in recipe.summarised if name in measures]):
+    summarised = [name for name in recipe.summarised if name in measures]
+    if summarised and SCENARIO in slots.columns and not recipe.own_summaries:
         model = replace(model, scenarios=history.scenario_stats(train, [SCENARIO], summarised))
     if recipe.encoding:
         model = _fit_encoder(model, train, folds)

@@ -1,14 +1,17 @@
 """The whole forecast job: build features, cross-validate, select inputs, retrain and submit."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from slotcast.learning.boosting import boost
 from slotcast.learning.ensemble import PREDICTION, Ensemble, mean_absolute_errors
 from slotcast.learning.permutation import permutation_scores
+from slotcast.learning.resume import boost_resumably
 from slotcast.learning.settings import fold_fits
 from slotcast.learning.training_set import training_set
 from slotcast.operators import selection
@@ -18,9 +21,9 @@ from slotcast.operators.matrix import Matrix
 from slotcast.operators.selection import RANK
 from slotcast.plans.feature_table import FeatureModel, fit_features
 from slotcast.plans.importance_report import SECTIONS
-from slotcast.plans.recipes import FeatureRecipe, ForecastRecipe, Selection
+from slotcast.plans.recipes import FILLED_MEASURES, FeatureRecipe, ForecastRecipe, Selection
 from slotcast.plans.serving import Forecaster
-from slotcast.schema import ID, IS_TEST, LAYOUT, SPLIT, TARGET, TRAIN
+from slotcast.schema import ID, IS_TEST, LAYOUT, SCENARIO, SPLIT, TARGET, TRAIN
 from slotcast.sources.score_files import write_feature_lists, write_score_files
 from slotcast.sources.submissions import stamped, write_submission
 from slotcast.sources.tables import with_split
@@ -49,17 +52,22 @@ def run_forecast(
     layouts: DataFrame | None,
     output_dir: str,
     save_model: bool = False,
+    resumable: bool = False,
 ) -> Forecast:
-    """Run a recipe, and write its predictions, submission, importance files and report to ``output_dir``."""
+    """Run a recipe, and write its predictions, submission, importance files and report to ``output_dir``.
+
+    A ``resumable`` run also stores its models there as they grow, and a rerun after a stop goes on from them.
+    """
     spark = train.sparkSession
+    train_models = partial(boost_resumably, folder=f"{output_dir}/fits") if resumable else boost
     with scratch_folder(spark) as scratch:
         features, inputs = inputs_with_folds(recipe.features, recipe.fold_group, train, test, layouts, scratch)
         with training_set(inputs, ID, TARGET, features.categorical) as data:
-            ensemble = Ensemble(data.binning, boost(data, fold_fits(recipe.settings, recipe.seeds)))
+            ensemble = Ensemble(data.binning, train_models(data, fold_fits(recipe.settings, recipe.seeds)))
             importance = _ranked_importance(ensemble, recipe, inputs)
             chosen = _choose_inputs(recipe, ensemble, importance, inputs, output_dir)
             if len(chosen) < len(inputs.names):
-                ensemble = Ensemble(data.binning, boost(data, fold_fits(recipe.settings, recipe.seeds, chosen)))
+                ensemble = Ensemble(data.binning, train_models(data, fold_fits(recipe.settings, recipe.seeds, chosen)))
         predictions = write_table(ensemble.predict(inputs, [SPLIT, ID, FOLD, TARGET]), f"{output_dir}/predictions")
 
     # After a top-n selection the first ranking is the one that explains it; after pruning, the last is current.
@@ -103,6 +111,14 @@ def inputs_with_folds(
     return features, inputs
 
 
+@contextmanager
+def filled_measures(train: DataFrame, test: DataFrame | None = None, fold_group: str = SCENARIO) -> Iterator[Matrix]:
+    """Provide the slots' own measures, filled and with folds, for as long as the context is open."""
+    with scratch_folder(train.sparkSession) as scratch:
+        _, inputs = inputs_with_folds(FILLED_MEASURES, fold_group, train, test, None, scratch)
+        yield inputs
+
+
 def _ranked_importance(ensemble: Ensemble, recipe: ForecastRecipe, inputs: Matrix) -> DataFrame:
     per_fit = ensemble.importance(inputs.frame.sparkSession).withColumnRenamed(recipe.importance, "score")
     return selection.rank_features(selection.average_scores(per_fit))

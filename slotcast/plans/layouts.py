@@ -11,7 +11,7 @@ from slotcast.functions.catalogue import DENSITY, FORMULAS
 from slotcast.functions.sql import numeric_columns, with_columns
 from slotcast.operators.clustering import fit_centres, nearest_centre, nearest_index
 from slotcast.operators.components import with_components
-from slotcast.operators.encoding import with_label_codes
+from slotcast.operators.encoding import NULL_CODE, with_label_codes
 from slotcast.operators.lookup import lookup
 from slotcast.operators.scaling import Scaler
 from slotcast.schema import IS_TRAIN, LAYOUT, LAYOUT_TYPE
@@ -62,6 +62,12 @@ def describe_layouts(layouts: DataFrame, formulas: Collection[str]) -> DataFrame
     return with_label_codes(derived, LAYOUT_TYPE, TYPE_CODE).drop(LAYOUT_TYPE)
 
 
+def with_type_code(slots: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Attach the code of each slot's layout type. Null types and unlisted layouts share one code."""
+    codes = with_label_codes(layouts, LAYOUT_TYPE, TYPE_CODE).select(LAYOUT, TYPE_CODE)
+    return lookup(slots, codes, LAYOUT).fillna(NULL_CODE, TYPE_CODE)
+
+
 def with_layouts(slots: DataFrame, layouts: DataFrame, unlisted: Mapping[str, int | None]) -> DataFrame:
     """Attach per-layout columns to slots. Slots of an unlisted layout take the ``unlisted`` group and cluster.
 
@@ -70,7 +76,8 @@ def with_layouts(slots: DataFrame, layouts: DataFrame, unlisted: Mapping[str, in
     fallbacks = {name: str(code) for name, code in unlisted.items() if code is not None}
     if CLUSTER in fallbacks:
         fallbacks[CLUSTER] = f"if({IS_TRAIN}, NULL, {fallbacks[CLUSTER]})"
-    return with_columns(lookup(slots, layouts, LAYOUT), {name: f"coalesce({name}, {fallbacks[name]})" for name in fallbacks})
+    completed = {name: f"coalesce({name}, {fallback})" for name, fallback in fallbacks.items()}
+    return with_columns(lookup(slots, layouts, LAYOUT), completed)
 
 
 def layout_factors(layouts: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -58,6 +58,8 @@ class FeatureRecipe:
     rolled: tuple[str, ...] = ()
     spans: tuple[int, ...] = ()
     summarised: tuple[str, ...] = ()
+    # Summaries come from the training slots, so a new scenario gets medians, unless each table has its own.
+    own_summaries: bool = False
     # Out-of-fold target encoding: the key, the name of its encoding and the smoothing.
     encoding: tuple[str, str, float] | None = None
     # Gaps.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.learning.ensemble import PREDICTION, Ensemble
 from slotcast.plans.feature_table import FeatureModel
-from slotcast.schema import SLOT_KEYS, SPLIT
+from slotcast.schema import SLOT_KEYS, SPLIT, TARGET
 from slotcast.sources.submissions import write_submission
 from slotcast.storage import read_document, write_document
 
@@ -19,8 +19,8 @@ class Forecaster:
     ensemble: Ensemble
 
     def predict(self, slots: DataFrame) -> DataFrame:
-        """Forecast each slot in minutes. A forecast depends only on the slots of its own scenario."""
-        keep = [name for name in (SPLIT, *SLOT_KEYS) if name in slots.columns]
+        """Forecast each slot in minutes, beside its keys and any target. Only its own scenario affects a slot."""
+        keep = [name for name in (SPLIT, *SLOT_KEYS, TARGET) if name in slots.columns]
         return self.ensemble.predict(self.features.transform(slots), keep)
 
     def save(self, spark: SparkSession, folder: str) -> None:

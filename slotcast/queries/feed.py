@@ -7,8 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.learning.settings import Settings
-from slotcast.queries.learning import QUICK
+from slotcast.learning.settings import QUICK, Settings
 from slotcast.sources.tables import Warehouse
 from slotcast.storage import new_folder
 from slotcast.streaming import jobs, slot_views
