@@ -8,14 +8,15 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from slotcast import queries
 from slotcast.plans.forecast import run_forecast
 from slotcast.plans.importance_report import run_importance_report
 from slotcast.plans.profile_report import run_profile_report
-from slotcast.plans.recipes import FORECASTS
+from slotcast.plans.recipes import FORECASTS, ForecastRecipe
 from slotcast.plans.serving import score_slots
 from slotcast.session import get_session
 from slotcast.sources.raw_text import read_raw_files
@@ -23,7 +24,7 @@ from slotcast.sources.slot_exports import ingest_exports
 from slotcast.sources.tables import Warehouse, read_table
 from slotcast.storage import write_table
 
-_OPTIONS = {
+_LOCATIONS = {
     "data": "folder of tables, each NAME.parquet or NAME.csv",
     "slots": "slot table, as Parquet or headered CSV",
     "model": "folder that 'forecast --save-model' wrote",
@@ -31,74 +32,96 @@ _OPTIONS = {
     "output": "folder to write to",
 }
 
+# The fields of ``Settings`` that a forecast can be given in place of its version's own.
+_BUDGET = {"max_rounds": int, "depth": int, "learning_rate": float, "patience": int}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Find the functions of ``slotcast.queries`` that take a session and a data folder."""
-    modules = (importlib.import_module(f"{queries.__name__}.{each.name}") for each in pkgutil.iter_modules(queries.__path__))
+    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+def forecast(args: argparse.Namespace) -> None:
     """Build features, cross-validate a version of the forecast and write its submission."""
-    recipe, tables = FORECASTS[args.version], Warehouse(spark, args.data)
-    recipe = recipe.quick() if args.quick else recipe
-    result = run_forecast(recipe, tables.train, tables.test, tables.layouts_if_any, args.output, args.save_model)
+    tables = Warehouse(get_session(), args.data)
+    inputs = tables.train, tables.test, tables.layouts_if_any
+    result = run_forecast(_recipe(args), *inputs, args.output, save_model=args.save_model, resumable=args.resumable)
     print(json.dumps(result.report, indent=2))
 
 
-def score(spark: SparkSession, args: argparse.Namespace) -> None:
+def score(args: argparse.Namespace) -> None:
     """Forecast raw slots with a saved model."""
-    score_slots(args.model, read_table(spark, args.slots), f"{args.output}/submission.csv")
+    score_slots(args.model, read_table(get_session(), args.slots), f"{args.output}/submission.csv")
 
 
-def profile(spark: SparkSession, args: argparse.Namespace) -> None:
+def profile(args: argparse.Namespace) -> None:
     """Write the profile reports of a training table."""
-    run_profile_report(read_table(spark, args.slots), args.output)
+    run_profile_report(read_table(get_session(), args.slots), args.output)
 
 
-def importance(spark: SparkSession, args: argparse.Namespace) -> None:
+def importance(args: argparse.Namespace) -> None:
     """Report the leading features and feature families of score files."""
-    report = run_importance_report(spark, args.files, args.output)
+    report = run_importance_report(get_session(), args.files, args.output)
     report.where("section = 'top10'").orderBy("file_name", "score_rank").show(truncate=False)
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def ingest(args: argparse.Namespace) -> None:
     """Load raw CSV slot exports into a typed table, and quarantine their bad lines."""
-    ingest_exports(read_raw_files(spark, args.files), args.output)
+    ingest_exports(read_raw_files(get_session(), args.files), args.output)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
+def query(args: argparse.Namespace) -> None:
     """Run a named query, and write its result and any files of its own."""
     function = named_queries()[args.name]
     options = {"output_dir": args.output} if "output_dir" in inspect.signature(function).parameters else {}
-    write_table(function(spark, args.data, **options), f"{args.output}/result").show(5)
+    write_table(function(get_session(), args.data, **options), f"{args.output}/result").show(5)
+
+
+def catalogue(_: argparse.Namespace) -> None:
+    """List the named queries and what each returns."""
+    for name, function in named_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
+def _recipe(args: argparse.Namespace) -> ForecastRecipe:
+    recipe = FORECASTS[args.version].quick() if args.quick else FORECASTS[args.version]
+    budget = {field: getattr(args, field) for field in _BUDGET if getattr(args, field) is not None}
+    features = replace(recipe.features, own_summaries=args.own_summaries)
+    return replace(recipe, features=features, settings=replace(recipe.settings, **budget))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slotcast", description="Warehouse delay forecasting on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(job: Callable, *options: str) -> argparse.ArgumentParser:
+    def command(job: Callable, *locations: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
-        for option in (*options, "output"):
-            sub.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
+        for location in locations:
+            sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return sub
 
-    training = command(forecast, "data")
+    training = command(forecast, "data", "output")
     training.add_argument("version", choices=FORECASTS)
     training.add_argument("--quick", action="store_true", help="boost a few shallow trees instead of thousands")
     training.add_argument("--save-model", action="store_true", help="also save the model, as OUTPUT/model")
-    command(score, "model", "slots")
-    command(profile, "slots")
-    command(importance, "files")
-    command(ingest, "files")
-    command(query, "data").add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
+    training.add_argument("--resumable", action="store_true", help="store growing models, and go on from stored ones")
+    training.add_argument("--own-summaries", action="store_true", help="summarise test scenarios from their own slots")
+    for field, kind in _BUDGET.items():
+        training.add_argument(f"--{field.replace('_', '-')}", type=kind, help="override the version's own value")
+    command(score, "model", "slots", "output")
+    command(profile, "slots", "output")
+    command(importance, "files", "output")
+    command(ingest, "files", "output")
+    named = command(query, "data", "output")
+    named.add_argument("name", choices=named_queries(), metavar="NAME", help="a query that 'catalogue' lists")
+    command(catalogue)
     return parser
 
 
@@ -107,6 +130,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("slotcast").setLevel(logging.INFO)
     try:
-        args.job(get_session(), args)
+        args.job(args)
     except FileNotFoundError as error:
         sys.exit(f"slotcast: {error}")

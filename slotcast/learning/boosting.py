@@ -10,9 +10,11 @@ splits. Rows never move. Two things keep the number of passes near the number of
   splits therefore see slightly older residuals, while leaf values always see the current ones.
 """
 
+import logging
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 
 import numpy as np
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame
 from slotcast.learning.binning import Binning
 from slotcast.learning.model import Model
 from slotcast.learning.settings import Fit
-from slotcast.learning.training_set import BLOCK, Block, TrainingSet, keep_in_memory, read_blocks
+from slotcast.learning.training_set import BLOCK, Block, TrainingSet, cached_table, read_blocks
 from slotcast.learning.tree import add_counts
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.quantiles import column_quantiles
 from slotcast.operators.summaries import Summaries, reduce_summaries
 
+log = logging.getLogger(__name__)
+
 _SCORES = "scores"
 # Tasks replay the trees added since the rows' scores were last stored, so the scores are stored this often.
 _PASSES_PER_CHECKPOINT = 32
@@ -75,18 +79,20 @@ def train(
     models, blocks = list(models), data.blocks
     stored_trees: dict[int, int] = defaultdict(int)
     passes = 0
-    try:
+    with ExitStack() as stored_scores:
         while active := {
             index: replace(model, trees=model.trees[stored_trees[index] :])
             for index, model in enumerate(models)
             if not model.finished
         }:
             if passes == _PASSES_PER_CHECKPOINT or any(len(model.trees) > passes for model in active.values()):
-                outdated, blocks = blocks, _store_scores(blocks, active)
-                _release(outdated, data)
+                # The earlier scores are released only once the new ones are written.
+                with stored_scores.pop_all():
+                    blocks = stored_scores.enter_context(cached_table(_with_scores(blocks, active)))
                 for index in active:
                     stored_trees[index] = len(models[index].trees)
                     on_progress(models[index])
+                log.info("%d models are unfinished, with up to %d trees", len(active), max(stored_trees.values()))
                 passes = 0
                 continue
             for index, decisions in _run_pass(blocks, data.binning, active).items():
@@ -94,8 +100,6 @@ def train(
                 if models[index].finished:
                     on_progress(models[index])
             passes += 1
-    finally:
-        _release(blocks, data)
     return models
 
 
@@ -127,15 +131,10 @@ def _scored_blocks(batch: pa.RecordBatch, models: Mapping[int, Model]) -> Iterat
         yield block, {index: model.score(block.bins, stored.get(index)) for index, model in models.items()}
 
 
-def _store_scores(blocks: DataFrame, models: Mapping[int, Model]) -> DataFrame:
+def _with_scores(blocks: DataFrame, models: Mapping[int, Model]) -> DataFrame:
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array([pickle.dumps(scores) for _, scores in _scored_blocks(batch, models)], pa.binary())
             yield pa.record_batch([batch[BLOCK], scores], names=[BLOCK, _SCORES])
 
-    return keep_in_memory(blocks.mapInArrow(rescore, f"{BLOCK} binary, {_SCORES} binary"))
-
-
-def _release(blocks: DataFrame, data: TrainingSet) -> None:
-    if blocks is not data.blocks:
-        blocks.unpersist()
+    return blocks.mapInArrow(rescore, f"{BLOCK} binary, {_SCORES} binary")

@@ -28,7 +28,9 @@ class Ensemble:
     models: Sequence[Model]
 
     @classmethod
-    def fit(cls, inputs: Matrix, key: str, target: str, fits: Sequence[Fit], categorical: Iterable[str] = ()) -> Ensemble:
+    def fit(
+        cls, inputs: Matrix, key: str, target: str, fits: Sequence[Fit], categorical: Iterable[str] = ()
+    ) -> Ensemble:
         """Train all fits together on the rows of ``inputs`` that have a target."""
         with training_set(inputs, key, target, categorical) as data:
             return cls(data.binning, boost(data, fits))
@@ -87,6 +89,8 @@ class Ensemble:
         return cls(Binning(**document["binning"]), [Model.from_document(each) for each in document["models"]])
 
 
-def mean_absolute_errors(rows: DataFrame, target: str, predictions: Sequence[str] = (PREDICTION,)) -> list[float | None]:
+def mean_absolute_errors(
+    rows: DataFrame, target: str, predictions: Sequence[str] = (PREDICTION,)
+) -> list[float | None]:
     """Pool each prediction column's absolute error over the rows that have a target."""
     return list(rows.selectExpr(*(f"avg(abs({quote(target)} - {quote(name)}))" for name in predictions)).first())

@@ -17,10 +17,17 @@ from slotcast.learning.binning import Binning
 from slotcast.operators.folds import fold_or_none
 from slotcast.operators.matrix import Matrix
 from slotcast.session import parallelism
-from slotcast.storage import checkpoint
+from slotcast.storage import scratch_folder
 
 BLOCK = "block"
 
+# A block takes megabytes, so Parquet has to weigh its pages after every few rows.
+_LARGE_CELLS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
+
 
 class Block(NamedTuple):
     """A few thousand rows: inputs-by-rows bins, and each row's target, fold and hash of its id."""
@@ -52,19 +59,27 @@ def training_set(inputs: Matrix, key: str, target: str, categorical: Iterable[st
     """
     fold = fold_or_none(inputs.frame)
     parts = {"_target": f"double({quote(target)})", "_fold": f"smallint({fold})", "_hash": f"xxhash64({quote(key)})"}
-    labelled = inputs.transform(lambda frame: with_columns(frame, parts)).where("NOT isnan(_target) AND isnotnull(_target)")
+    labelled = inputs.transform(lambda frame: with_columns(frame, parts).dropna(subset="_target"))
     binning = Binning.fit(labelled, categorical)
 
     def pack(block: np.ndarray, batch: pa.RecordBatch) -> list[list[bytes]]:
         return [[pickle.dumps((binning.apply(block), *(batch[name].to_numpy() for name in parts)), protocol=5)]]
 
-    blocks = keep_in_memory(labelled.map_blocks(pack, {BLOCK: pa.binary()}, using=list(parts)))
-    try:
+    with cached_table(labelled.map_blocks(pack, {BLOCK: pa.binary()}, using=list(parts))) as blocks:
         yield TrainingSet(blocks, binning)
-    finally:
-        blocks.unpersist()
 
 
-def keep_in_memory(blocks: DataFrame) -> DataFrame:
-    """Cache blocks in few, large partitions, on top of a checkpoint that replaces any that are lost."""
-    return checkpoint(blocks).coalesce(parallelism(blocks.sparkSession)).persist()
+@contextmanager
+def cached_table(blocks: DataFrame) -> Iterator[DataFrame]:
+    """Cache blocks in few, large partitions, on top of a written table that replaces any that are lost.
+
+    Cache and table both go when the context closes.
+    """
+    spark = blocks.sparkSession
+    with scratch_folder(spark) as scratch:
+        blocks.write.options(**_LARGE_CELLS).parquet(f"{scratch}/blocks")
+        cached = spark.read.schema(blocks.schema).parquet(f"{scratch}/blocks").coalesce(parallelism(spark)).persist()
+        try:
+            yield cached
+        finally:
+            cached.unpersist()

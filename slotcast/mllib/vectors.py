@@ -34,9 +34,9 @@ def to_vectors(
         "numeric": [{"idx": index, "name": name} for index, name in enumerate(names) if name not in codes],
         "nominal": [{"idx": names.index(name), "name": name, "num_vals": len(codes[name]) + 1} for name in codes],
     }
-    metadata = {"ml_attr": {"attrs": {kind: each for kind, each in attributes.items() if each}, "num_attrs": len(names)}}
+    described = {"attrs": {kind: each for kind, each in attributes.items() if each}, "num_attrs": len(names)}
     arrays = inputs.map_blocks(encode, {VALUES: pa.list_(pa.float64())}, keep)
-    return arrays.select(*keep, array_to_vector(F.col(VALUES)).alias(column, metadata=metadata))
+    return arrays.select(*keep, array_to_vector(F.col(VALUES)).alias(column, metadata={"ml_attr": described}))
 
 
 def from_vectors(rows: DataFrame, column: str = FEATURES) -> Matrix:

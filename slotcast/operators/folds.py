@@ -31,7 +31,8 @@ def packed_folds(rows: DataFrame, group: str, n_folds: int = N_FOLDS) -> DataFra
     groups there are of each size, and n rows allow at most sqrt(2n) different sizes. So only that
     tally is collected, and the groups themselves find their folds by a join.
     """
-    ranked = with_position(rows.groupBy(group).count().withColumnRenamed("count", "size"), ["size"], [group], "position")
+    sizes = rows.groupBy(group).count().withColumnRenamed("count", "size")
+    ranked = with_position(sizes, ["size"], [quote(group)], "position")
     tally = ranked.groupBy("size").count().collect()
     runs = small_table(
         rows.sparkSession, _packing_runs(tally, n_folds), "size long, first long, end long, turns array<int>"

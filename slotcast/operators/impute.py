@@ -1,140 +1,34 @@
-"""Fill gaps from within each series, then with training medians, and flag where the gaps were."""
+"""Fill the gaps that a series cannot fill with training medians, and flag where gaps were."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from slotcast.functions.sql import quote
-from slotcast.operators.lookup import lookup
-from slotcast.operators.matrix import VALUES, Matrix, from_bytes, to_arrays, to_block, to_bytes
-from slotcast.operators.panel import ALL_ROWS, EARLIER_ROWS, Panel, window
+from slotcast.operators.fill import GAPS, original_gaps
+from slotcast.operators.matrix import Matrix
 from slotcast.operators.quantiles import column_quantiles
-from slotcast.operators.segments import OWN, SEGMENT
 from slotcast.operators.summaries import Summaries, reduce_summaries
 from slotcast.session import concurrently
-from slotcast.storage import checkpoint
 
-FILLED = "_filled"
-GAPS = "_gaps"
 FLAG_SUFFIX = "_is_missing"
 
 
-def fill_within_series(panel: Panel, values: str, names: Sequence[str], keep: Sequence[str]) -> Matrix:
-    """Give each null the nearest earlier value in its series or, failing that, the nearest later one.
-
-    ``values`` is SQL for an array that holds the named columns. The result's frame has the ``keep``
-    columns, and records in ``GAPS`` one bit for each value that was null. Each segment of a long series
-    is first filled on its own, and its leading gaps afterwards from the other segments.
-    """
-    segmented = panel.segmented
-    passed = list(dict.fromkeys([*keep, *panel.partition] if segmented else keep))
-    ordered = (
-        (panel.frame.where(OWN) if segmented else panel.frame)
-        .selectExpr("*", f"{values} AS {VALUES}", f"row_number() {panel.over()} = 1 AS _opens")
-        .sortWithinPartitions(*panel.partition, *panel.order)
-        .selectExpr(*map(quote, passed), VALUES, "_opens")
-    )
-    schema = StructType([ordered.schema[name] for name in passed]).add(GAPS, "binary").add(FILLED, "binary")
-    if segmented:
-        schema.add("_first", ArrayType(DoubleType())).add("_last", ArrayType(DoubleType()))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_series(batches):
-            block, opens = np.require(to_block(batch[VALUES]), requirements="W"), np.asarray(batch["_opens"])
-            gaps = np.isnan(block)
-            leading = _fill_stretches(block, gaps, opens)
-            edges = _reopen_segments(block, leading, opens, np.asarray(batch[SEGMENT]) != 0) if segmented else []
-            added = [to_bytes(np.packbits(gaps, axis=1)), to_bytes(block), *edges]
-            yield pa.record_batch([*(batch[name] for name in passed), *added], names=schema.names)
-
-    filled = Matrix(ordered.mapInArrow(fill, schema), tuple(names), (FILLED,), _filled_values)
-    return _fill_across_segments(filled, panel.keys, keep) if segmented else filled
-
-
-def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move batch boundaries so that none falls inside a series, or a segment of a long one."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        starts = np.flatnonzero(batch["_opens"])
-        if len(starts) and (unfinished or starts[-1]):
-            yield pa.concat_batches([*unfinished, batch.slice(0, starts[-1])])
-            unfinished, batch = [], batch.slice(starts[-1])
-        unfinished.append(batch)
-    if unfinished:
-        yield pa.concat_batches(unfinished)
-
-
-def _fill_stretches(block: np.ndarray, gaps: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """Fill each stretch of gaps from the row before it or, if it ``opens`` a series, from the row after it.
-
-    Returns the rows and the columns of the cells in those opening stretches.
-    """
-    columns, rows = np.nonzero(gaps.T)
-    begins, closes = opens[rows] | ~gaps[rows - 1, columns], np.roll(opens, -1)
-    first, last = rows[begins], rows[np.roll(begins, -1)]
-    source = np.where(opens[first], np.where(closes[last], last, last + 1), first - 1)
-    block[rows, columns] = np.repeat(block[source, columns[begins]], last - first + 1)
-    return np.stack([rows, columns])[:, np.repeat(opens[first], last - first + 1)]
-
-
-def _reopen_segments(block: np.ndarray, leading: np.ndarray, opens: np.ndarray, is_cut: np.ndarray) -> list[pa.Array]:
-    """Empty the ``leading`` cells of cut series again, and return each segment's first and last values.
-
-    Both are arrays on the segment's first row, and null on all other rows.
-    """
-    firsts = opens & is_cut
-    owners = pa.array(np.cumsum(firsts) - 1, mask=~firsts)
-    edges = [to_arrays(block[rows]).take(owners) for rows in (firsts, np.roll(opens, -1) & is_cut)]
-    block[tuple(leading[:, is_cut[leading[0]]])] = np.nan
-    return edges
-
-
-def _fill_across_segments(filled: Matrix, keys: Sequence[str], keep: Sequence[str]) -> Matrix:
-    """Give each segment's leading gaps the last value of the earlier segments, or else the first of the series."""
-    stored, column = checkpoint(filled.frame), [*keys, "_column"]
-    earlier = f"last(edge._last, true) {window(column, [SEGMENT], EARLIER_ROWS)}"
-    first = f"first(edge._first, true) {window(column, [SEGMENT], ALL_ROWS)}"
-    openings = (
-        stored.selectExpr(*map(quote, keys), SEGMENT, "posexplode(arrays_zip(_first, _last)) AS (_column, edge)")
-        .selectExpr(SEGMENT, f"struct(_column, coalesce({earlier}, {first}) AS value) AS cell")
-        .groupBy(SEGMENT)
-        .agg(F.expr("sort_array(collect_list(cell)).value AS _opening"))
-    )
-
-    def complete(block: np.ndarray, batch: pa.RecordBatch) -> list[pa.Array]:
-        block, rows = block.copy(), np.flatnonzero(batch["_opening"].is_valid())
-        if len(rows):
-            block[rows] = np.where(np.isnan(block[rows]), to_block(batch["_opening"].take(rows)), block[rows])
-        return [to_bytes(block)]
-
-    joined = replace(filled, frame=lookup(stored, openings, SEGMENT))
-    return replace(filled, frame=joined.map_blocks(complete, {FILLED: pa.binary()}, [*keep, GAPS], ["_opening"]))
-
-
-def _filled_values(batch: pa.RecordBatch) -> np.ndarray:
-    return from_bytes(batch[FILLED])
-
-
-def _original_gaps(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    return np.unpackbits(from_bytes(batch[GAPS], np.uint8), axis=1, count=width)
-
-
-def count_gaps(filled: DataFrame, width: int) -> np.ndarray:
-    """For rows from ``fill_within_series``, count each column's gaps before the fill and after it."""
+def count_gaps(filled: Matrix) -> np.ndarray:
+    """For a result of ``fill_within_series``, count each column's gaps before the fill and after it."""
+    read, width = filled.read, len(filled.names)
 
     def summarise(batch: pa.RecordBatch) -> Summaries:
-        gaps = _original_gaps(batch, width), np.isnan(_filled_values(batch))
+        gaps = original_gaps(batch, width), np.isnan(read(batch))
         yield "gaps", np.stack([each.sum(axis=0, dtype=np.int64) for each in gaps])
 
-    found = reduce_summaries(filled.select(GAPS, FILLED), summarise, np.add)
+    found = reduce_summaries(filled.frame.select(GAPS, *filled.payload), summarise, np.add)
     return found.get("gaps", np.zeros((2, width), np.int64))
 
 
@@ -142,7 +36,7 @@ def _had_gaps(filled: Matrix) -> list[str]:
     width = len(filled.names)
 
     def summarise(batch: pa.RecordBatch) -> Summaries:
-        yield "any", _original_gaps(batch, width).any(axis=0)
+        yield "any", original_gaps(batch, width).any(axis=0)
 
     found = reduce_summaries(filled.frame.select(GAPS), summarise, np.logical_or)
     return list(compress(filled.names, found.get("any", [])))
@@ -175,7 +69,7 @@ class Imputer:
         width, flagged = len(filled.names), [filled.names.index(name) for name in self.flagged]
 
         def read(batch: pa.RecordBatch) -> np.ndarray:
-            block = np.hstack([read_values(batch), _original_gaps(batch, width).take(flagged, axis=1)])
+            block = np.hstack([read_values(batch), original_gaps(batch, width).take(flagged, axis=1)])
             values = block[:, : len(medians)]
             np.copyto(values, medians, where=np.isnan(values))
             return block

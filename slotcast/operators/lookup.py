@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StringType, StructField, StructType
 
 from slotcast.functions.sql import quote
 from slotcast.storage import measured_checkpoint
@@ -14,6 +14,9 @@ from slotcast.storage import measured_checkpoint
 BROADCAST_LIMIT_SETTING = "spark.slotcast.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
+# Reading this many files costs less than the two jobs that find out which of them to skip.
+_FEW_FILES = 64
+
 
 def join_side(table: DataFrame) -> DataFrame:
     """Compute a table once, measure it, and mark it for broadcast only if it proves small.
@@ -31,6 +34,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFr
     return rows.join(join_side(table), on if isinstance(on, str) else list(on), "left")
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that match a row of ``keys``, a table of distinct keys.
+
+    If the rows come from many files, the range of each whole-number key is also pushed into the scan.
+    A table that grows with its ids then skips its old files.
+    """
+    if len(rows.inputFiles()) > _FEW_FILES:
+        keys = join_side(keys)
+        for name in (field.name for field in keys.schema if isinstance(field.dataType, IntegralType)):
+            rows = rows.where(rows[name].between(*keys.select(F.min(name), F.max(name)).first()))
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn schema-sized or model-sized rows into a table that costs no job to read. NaN becomes null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -69,11 +69,14 @@ def window(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
 
 @dataclass(frozen=True)
 class Panel:
+    """A table's series. None has more than ``longest`` rows, and if ``segmented`` the long ones are cut."""
+
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     reach: int
-    segmented: bool
+    longest: int
+    segmented: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0) -> Panel:
@@ -82,15 +85,19 @@ class Panel:
         ``order`` must be unique within a series, and ``reach`` is the furthest that ``lag`` and
         ``recent`` may look back. The keys are scanned once to find long series.
         """
-        segments = split_long_series(rows, keys, order, reach)
-        return cls(rows if segments is None else segments, tuple(keys), tuple(order), reach, segments is not None)
+        lengths = rows.groupBy(*keys).count()
+        total, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        whole = cls(rows, tuple(keys), tuple(order), reach, longest)
+        length = max(segment_rows(rows.sparkSession, total), reach + 1)
+        segments = split_long_series(rows, keys, order, reach, length) if longest > 2 * length else None
+        return whole if segments is None else replace(whole, frame=segments, segmented=True)
 
     @classmethod
     def stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0) -> Panel:
         """Like ``of``, for rows that are too costly to compute twice."""
         rows, count = measured_checkpoint(rows)
         if count <= 2 * segment_rows(rows.sparkSession, count):
-            return cls(rows, tuple(keys), tuple(order), reach, segmented=False)
+            return cls(rows, tuple(keys), tuple(order), reach, longest=count)
         return cls.of(rows, keys, order, reach)
 
     @property

@@ -27,7 +27,8 @@ class Scaler:
         """
         if not columns:
             return cls((), (), ())
-        cells = rows.selectExpr(f"{weight} AS weight", f"posexplode({double_array(columns)}) AS (position, x)").fillna(0, "x")
+        cells = rows.selectExpr(f"{weight} AS weight", f"posexplode({double_array(columns)}) AS (position, x)")
+        cells = cells.fillna(0, "x")
         centre = F.expr("if(min(x) = max(x), min(x), sum(weight * x) / sum(weight))")
         found = dict(cells.groupBy("position").agg(centre).collect())
         means = [found.get(position, 0.0) for position in range(len(columns))]

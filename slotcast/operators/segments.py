@@ -36,20 +36,22 @@ class _Cuts(NamedTuple):
     series_hashes: list[int]
 
 
-def segment_rows(spark: SparkSession, total_rows: int) -> int:
-    """The length that segments aim for. A series is cut only if some series is over twice as long."""
+def segment_rows(spark: SparkSession, total_rows: int = 0) -> int:
+    """The length that segments aim for in a table of ``total_rows``."""
     smallest = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     return max(smallest, math.ceil(total_rows / _MAX_SEGMENTS))
 
 
-def split_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame | None:
-    """Add ``SEGMENT`` and ``OWN`` to the rows, or return None if every series is short.
+def split_long_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, length: int
+) -> DataFrame | None:
+    """Cut series into segments of about ``length`` rows: add ``SEGMENT`` and ``OWN``, or return None if none is cut.
 
     ``SEGMENT`` is 0 in an uncut series. Every other value names one segment of one series, and
     increases along that series. Each segment also receives copies of at least the ``reach`` rows
     before it, as history for its first rows; ``OWN`` is false in these copies.
     """
-    cuts = _choose_cuts(rows, keys, order, reach)
+    cuts = _choose_cuts(rows, keys, order, reach, length)
     if cuts is None:
         return None
     series, position = _series(keys), f"struct({listed(order)})"
@@ -74,13 +76,8 @@ def split_long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     )
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> _Cuts | None:
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, length: int) -> _Cuts | None:
     """Find ``at`` which row each further segment of a long series starts, and where its history does."""
-    total, longest = rows.groupBy(*keys).count().selectExpr("sum(count)", "max(count)").first()
-    length = max(segment_rows(rows.sparkSession, total or 0), reach + 1)
-    if not total or longest <= 2 * length:
-        return None
-
     # Between a cut and the sampled row ``reach`` places before it lie at least ``reach`` rows.
     spacing = min(length, max(_SAMPLES_PER_SEGMENT, 8 * reach))
     window = f"OVER (PARTITION BY {_series(keys)} ORDER BY {listed(order)})"

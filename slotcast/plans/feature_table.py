@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from slotcast.functions.catalogue import FORMULAS, cyclic_hour
 from slotcast.functions.sql import double_array, nan_to_null, numeric_columns, quote, with_columns
 from slotcast.operators.encoding import PEERS, TargetEncoder
+from slotcast.operators.fill import fill_within_series
 from slotcast.operators.folds import FOLD, dealt_folds
-from slotcast.operators.impute import Imputer, fill_within_series
+from slotcast.operators.impute import Imputer
 from slotcast.operators.lookup import lookup, small_table
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.panel import Panel

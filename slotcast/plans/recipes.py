@@ -162,7 +162,10 @@ FORECASTS = {
     recipe.name: recipe
     for recipe in (
         ForecastRecipe(
-            "v1", FEATURES_V1, replace(_MEDIAN, learning_rate=0.03, max_rounds=1500, patience=100), keeps_submissions=False
+            "v1",
+            FEATURES_V1,
+            replace(_MEDIAN, learning_rate=0.03, max_rounds=1500, patience=100),
+            keeps_submissions=False,
         ),
         ForecastRecipe("v2", FEATURES_V2, _MEDIAN, Selection.USED_FLAGS, report_sections=("top40", "layout")),
         ForecastRecipe("v3", FEATURES_V3, _ABOVE_MEDIAN, Selection.USED_FLAGS),

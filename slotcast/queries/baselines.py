@@ -44,7 +44,8 @@ def fold_scheme_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def errors(scheme: str) -> DataFrame:
         make_folds, group = _FOLD_SCHEMES[scheme]
-        return layout_mean_errors(lookup(train, make_folds(train, group), group)).selectExpr(f"'{scheme}' AS scheme", "*")
+        folded = lookup(train, make_folds(train, group), group)
+        return layout_mean_errors(folded).selectExpr(f"'{scheme}' AS scheme", "*")
 
     by_scenario, by_layout = concurrently(spark, [partial(errors, scheme) for scheme in _FOLD_SCHEMES])
     return by_scenario.union(by_layout)

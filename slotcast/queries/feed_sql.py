@@ -11,7 +11,8 @@ _BY_FEATURE = f"UNPIVOT INCLUDE NULLS (reading FOR feature IN ({each('@', FEED_M
 
 STREAM_SLOT_UPSERT = f"""
 WITH {CURRENT_SLOTS}
-SELECT id, * EXCLUDE (id) FROM current_slots JOIN (SELECT id, count(*) AS n_messages FROM messages GROUP BY id) USING (id)
+SELECT id, * EXCLUDE (id)
+FROM current_slots JOIN (SELECT id, count(*) AS n_messages FROM messages GROUP BY id) USING (id)
 """
 
 STREAM_ENRICHED_FEATURES = f"""

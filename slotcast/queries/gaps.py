@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.operators.fill import filled_matrix
 from slotcast.operators.impute import FLAG_SUFFIX, add_missing_flags, count_gaps
 from slotcast.operators.lookup import small_table
 from slotcast.operators.profiling import missing_counts
@@ -51,8 +52,9 @@ def approx_median_impute(spark: SparkSession, data_dir: str, output_dir: str | N
     with scratch_folder(spark) as scratch:
         model, filled = fit_features(recipe, tables.train, tables.test, None, scratch)
         write_feature_tables(model, filled, output_dir)
-        train_gaps, train_left = count_gaps(filled.frame.where(IS_TRAIN), len(filled.names))
-        test_gaps, test_left = count_gaps(filled.frame.where(IS_TEST), len(filled.names))
+        before_medians = filled_matrix(filled.frame, filled.names)
+        train_gaps, train_left = count_gaps(before_medians.where(IS_TRAIN))
+        test_gaps, test_left = count_gaps(before_medians.where(IS_TEST))
     from_series = train_gaps + test_gaps - train_left - test_left
     return small_table(
         spark,

@@ -6,7 +6,9 @@ from slotcast.schema import MEASURES
 MISSING_FLAGS = f"""
 WITH {SLOTS},
 gaps AS (SELECT split, id, list_distinct([{each("if(@ IS NULL, '@_is_missing', NULL)", MEASURES)}]) AS own FROM slots),
-flags AS (SELECT coalesce(list(DISTINCT flag), []) AS known FROM (SELECT unnest(own) AS flag FROM gaps WHERE split = 'train'))
+flags AS (
+    SELECT coalesce(list(DISTINCT flag), []) AS known FROM (SELECT unnest(own) AS flag FROM gaps WHERE split = 'train')
+)
 SELECT split, id, len(known)::INT AS n_flags, len(list_intersect(own, known))::INT AS flags_set,
     coalesce(array_to_string(list_sort(list_intersect(own, known)), ','), '') AS flag_names
 FROM gaps, flags

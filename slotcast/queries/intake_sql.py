@@ -14,7 +14,10 @@ names AS (
 data_lines AS (
     SELECT file_name, line_no::INT AS line_no, line, line = header AS repeats_header,
         len(string_split(line, ',')) = len(string_split(header, ',')) AS fits
-    FROM (SELECT file_name, lines[1] AS header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
+    FROM (
+        SELECT file_name, lines[1] AS header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        FROM files
+    )
     WHERE line_no > 1 AND line != ''
 ),
 cells AS (

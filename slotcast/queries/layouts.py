@@ -54,7 +54,8 @@ def weighted_layout_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = LayoutClusters.of_training_rows(tables.train, tables.layouts, FEATURES_V2.n_groups)
     layouts = _layouts_of(tables.slots, FORMULAS.derive(tables.layouts, DENSITY))
     assigned = layouts.selectExpr(LAYOUT, f"{groups.nearest} AS nearest")
-    return _per_slot(tables, assigned.selectExpr(LAYOUT, f"nearest.centre AS {GROUP}", "nearest.distance AS sq_distance"))
+    named = assigned.selectExpr(LAYOUT, f"nearest.centre AS {GROUP}", "nearest.distance AS sq_distance")
+    return _per_slot(tables, named)
 
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:

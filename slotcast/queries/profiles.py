@@ -133,7 +133,8 @@ def critical_state_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = Warehouse(spark, data_dir).train.select(*banded.values(), TARGET).dropna()
     readings = complete.unpivot([], list(banded.values()), "measure", "reading")
     quartiles = {f"cut_{n}": Quantile(n / 4, interpolated=False) for n in (1, 2, 3)}
-    cuts = {measure: found for measure, *found in group_quantiles(readings, ["measure"], "reading", quartiles).collect()}
+    per_measure = group_quantiles(readings, ["measure"], "reading", quartiles).collect()
+    cuts = {measure: found for measure, *found in per_measure}
     bands = [
         " + ".join(["0", *(f"int({measure} > {number(cut)})" for cut in cuts.get(measure, ()))]) + f" AS {band}"
         for band, measure in banded.items()

@@ -52,7 +52,8 @@ def select_with_backfill(spark: SparkSession, data_dir: str, output_dir: str | N
     scores = _run_scores(spark, data_dir, PERMUTATION), _run_scores(spark, data_dir)
     chosen = checkpoint(selection.select_and_top_up(*scores, keys=[RUN]))
     write_feature_lists(chosen, "list_rank", f"{output_dir}/selected_features", [RUN])
-    return chosen.selectExpr(RUN, "feature", f"if(topped_up, '{IMPORTANCE}', '{PERMUTATION}') AS chosen_by", "list_rank")
+    metric = f"if(topped_up, '{IMPORTANCE}', '{PERMUTATION}')"
+    return chosen.selectExpr(RUN, "feature", f"{metric} AS chosen_by", "list_rank")
 
 
 def watchlist_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ FROM importances WHERE n_fits > 0 AND feature IN {WATCHLIST}
 """
 
 IMPORTANCE_REPORT = rf"""
-WITH lines AS (SELECT file_name, string_split(unnest(regexp_split_to_array(body, '\r?\n')[2:]), ',') AS cells FROM score_files),
+WITH lines AS (
+    SELECT file_name, string_split(unnest(regexp_split_to_array(body, '\r?\n')[2:]), ',') AS cells FROM score_files
+),
 ranked AS (
     SELECT file_name, cells[1] AS feature, max(try_cast(cells[2] AS DOUBLE)) AS score,
         (row_number() OVER (PARTITION BY file_name ORDER BY score DESC, feature))::INT AS score_rank

@@ -83,7 +83,8 @@ def audit_exports(files: DataFrame) -> DataFrame:
     """Per file, count its good and rejected lines and compare its header with the slot schema."""
     counts = {"n_good": "reason IS NULL"} | {f"n_{reason}": f"reason = '{reason}'" for reason in REJECTION_REASONS}
     lines = parse_lines(files).groupBy("file_name", "reason").count()
-    totals = lines.groupBy("file_name").agg(*(F.expr(f"sum(if({counts[name]}, count, 0)) AS {name}") for name in counts))
+    sums = [F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counts.items()]
+    totals = lines.groupBy("file_name").agg(*sums)
     headers = (
         header_lines(files)
         .selectExpr("file_name", "body != '' AS has_header", _NAMES)

@@ -29,7 +29,8 @@ def refresh_by_day(feed: DataFrame, view: View, folder: str) -> DataFrame:
     pending = sorted(day for day, size in sizes.items() if read_document(spark, record(day)) != {"messages": size})
     with scratch_folder(spark) as scratch:
         # One pass sorts the pending messages into days, so that no increment scans the whole feed.
-        messages.where(messages.day.isin(pending)).hint("rebalance", "day").write.partitionBy("day").parquet(f"{scratch}/feed")
+        by_day = messages.where(messages.day.isin(pending)).hint("rebalance", "day")
+        by_day.write.partitionBy("day").parquet(f"{scratch}/feed")
         for day in pending:
             stored.apply(spark.read.schema(stored.slots.schema).parquet(f"{scratch}/feed/day={day}"))
             write_document(spark, record(day), {"messages": sizes[day]})

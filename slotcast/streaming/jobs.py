@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slotcast.functions.catalogue import FORMULAS
-from slotcast.functions.sql import text_array
 from slotcast.learning.settings import Settings
 from slotcast.operators.lookup import lookup
 from slotcast.operators.profiling import missing_counts
@@ -80,7 +79,9 @@ def keep_view(feed: DataFrame, view: View, folder: str) -> StreamJob:
     return StreamJob(writer, StoredView(feed.sparkSession, view, folder).table.read)
 
 
-def enrich_messages(feed: DataFrame, layouts: DataFrame, folder: str, formulas: Collection[str] = LOAD_FORMULAS) -> StreamJob:
+def enrich_messages(
+    feed: DataFrame, layouts: DataFrame, folder: str, formulas: Collection[str] = LOAD_FORMULAS
+) -> StreamJob:
     """Append each message once, with formulas over its readings and its layout."""
     listed = lookup(distinct_messages(feed), layouts.selectExpr("*", "true AS layout_listed"), LAYOUT)
     enriched = FORMULAS.derive(listed.fillna(False, "layout_listed"), formulas)
@@ -105,11 +106,11 @@ def monitor_gaps(feed: DataFrame, train: DataFrame, folder: str) -> StreamJob:
     ``unflagged_gap`` marks gaps in a measure that had none in training, for which models have no flag.
     """
     in_training = missing_counts(train, FEED_MEASURES).toDF("feature", "train_missing", "train_missing_pct")
-    gaps = ", ".join(f"count_if({name} IS NULL)" for name in FEED_MEASURES)
+    gaps = ", ".join(f"'{name}', count_if({name} IS NULL)" for name in FEED_MEASURES)
     hourly = (
         distinct_messages(feed.select(*RECENCY, *FEED_MEASURES))
         .groupBy(F.window("sent_at", "1 hour").start.alias("hour_start"))
-        .agg(F.count("*").alias("n_messages"), F.expr(f"map_from_arrays({text_array(FEED_MEASURES)}, array({gaps})) AS gaps"))
+        .agg(F.count("*").alias("n_messages"), F.expr(f"map({gaps}) AS gaps"))
         .selectExpr("hour_start", "n_messages", "explode(gaps) AS (feature, n_missing)")
     )
     compared = lookup(hourly, in_training, "feature").selectExpr(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.operators.lookup import small_table
+from slotcast.operators.lookup import keep_keys, small_table
 from slotcast.operators.panel import Panel
 from slotcast.operators.series import stat_aggregates
 from slotcast.plans import history
@@ -54,12 +54,15 @@ class StoredView:
     def _merge_slots(self, messages: DataFrame) -> None:
         columns = self.slots.schema.names
         incoming = messages.selectExpr(*columns, "false AS stored")
-        stored = self.slots.history().join(incoming.select(ID).distinct(), ID, "left_semi")
+        stored = keep_keys(self.slots.history(), incoming.select(ID).distinct())
         slot, recency = f"struct({', '.join(columns)})", f"struct({', '.join(RECENCY)})"
         changes = (
             incoming.union(stored.selectExpr(*columns, "true AS stored"))
             .groupBy(ID)
-            .agg(F.expr(f"max_by({slot}, {recency}) AS new"), F.expr(f"max_by({slot}, if(stored, {recency}, NULL)) AS old"))
+            .agg(
+                F.expr(f"max_by({slot}, {recency}) AS new"),
+                F.expr(f"max_by({slot}, if(stored, {recency}, NULL)) AS old"),
+            )
             .where(f"NOT (new.{MESSAGE} <=> old.{MESSAGE})")
             .selectExpr("posexplode(array_compact(array(new, old))) AS (age, slot)")
             .selectExpr("slot.*", f"age > 0 AS {REMOVED}")
@@ -70,7 +73,7 @@ class StoredView:
         view = self.view
         changes = view.assign(self.slots.changes_after(self.table.version))
         touched = changes.select(*view.groups).distinct()
-        members = latest(view.assign(self.slots.history()).join(touched, list(view.groups), "left_semi"), [*view.groups, ID])
+        members = latest(keep_keys(view.assign(self.slots.history()), touched), [*view.groups, ID])
         vacated = changes.where(REMOVED).select(*view.keys, REMOVED).distinct()
         self.table.commit(view.compute(members).unionByName(vacated, allowMissingColumns=True), self.slots.version)
 
@@ -113,11 +116,31 @@ def _layout_windows(slots: DataFrame) -> DataFrame:
     )
 
 
-LAG_FEATURES = View([SCENARIO, SLOT_TIME, *LAGGED_SIGNALS], [SCENARIO], [ID], _timed_slots, _lag_features)
-SERIES_FEATURES = View([SCENARIO, SLOT_TIME, INFLOW, CONGESTION], [SCENARIO], [ID], _timed_slots, _series_features)
+LAG_FEATURES = View(
+    columns=[SCENARIO, SLOT_TIME, *LAGGED_SIGNALS],
+    groups=[SCENARIO],
+    keys=[ID],
+    assign=_timed_slots,
+    compute=_lag_features,
+)
+SERIES_FEATURES = View(
+    columns=[SCENARIO, SLOT_TIME, INFLOW, CONGESTION],
+    groups=[SCENARIO],
+    keys=[ID],
+    assign=_timed_slots,
+    compute=_series_features,
+)
 SCENARIO_STATS = View(
-    [SCENARIO, SLOT_TIME, *SIGNALS], [SCENARIO], [SCENARIO], lambda slots: slots.dropna(subset=SCENARIO), _scenario_stats
+    columns=[SCENARIO, SLOT_TIME, *SIGNALS],
+    groups=[SCENARIO],
+    keys=[SCENARIO],
+    assign=lambda slots: slots.dropna(subset=SCENARIO),
+    compute=_scenario_stats,
 )
 LAYOUT_WINDOWS = View(
-    [LAYOUT, SLOT_TIME, INFLOW, CONGESTION], [LAYOUT, "window_start"], [LAYOUT, "window_start"], _half_hours, _layout_windows
+    columns=[LAYOUT, SLOT_TIME, INFLOW, CONGESTION],
+    groups=[LAYOUT, "window_start"],
+    keys=[LAYOUT, "window_start"],
+    assign=_half_hours,
+    compute=_layout_windows,
 )

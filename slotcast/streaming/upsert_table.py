@@ -22,6 +22,7 @@ class UpsertTable:
 
     A folder counts only once Spark has marked it as successfully written, and is never written again
     after that. A job that is stopped, or that repeats a version, therefore leaves the table intact.
+    Folders numbered below the last snapshot but one are never read again, and may be left to expire.
     """
 
     spark: SparkSession
@@ -59,7 +60,8 @@ class UpsertTable:
         self._write(changes, "changes", version)
         snapshot = max(self._finished("snapshots"), default=NO_VERSION)
         if sum(each > snapshot for each in stored) + 1 >= _CHANGES_PER_SNAPSHOT:
-            self._write(self.read(), "snapshots", version)
+            # Sorted, so that a scan for a range of keys can skip most files.
+            self._write(self.read().orderBy(*self.keys), "snapshots", version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         removed = f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"

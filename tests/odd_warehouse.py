@@ -20,14 +20,17 @@ _INSTANT = pa.timestamp("us", "UTC")
 
 SLOT_FILES = {
     "plain.csv": "ID,layout_id,scenario_id,battery_mean\n1,2,3,4.5\n2,2,3,\n\n2,2,3,.5\n",
-    "windows.csv": f"\ufeffScenario_ID, id ,LAYOUT_ID,{TARGET},note\r\n3, 1 ,+2,-1e2,x\r\n3,7,2, NA ,7\r\n\r\n3,8,2,1.,null",
+    "windows.csv": "\r\n".join(
+        [f"\ufeffScenario_ID, id ,LAYOUT_ID,{TARGET},note", "3, 1 ,+2,-1e2,x", "3,7,2, NA ,7", "", "3,8,2,1.,null"]
+    ),
     "Zebra.csv": "id,layout_id,scenario_id,battery_mean,battery_mean,,\n1,2,3,9,junk,,\n1,2,3,10,junk,,\n",
     "junk.csv": "\n".join(
         [
             "id,layout_id,scenario_id,robot_idle",
             "id,layout_id,scenario_id,robot_idle",
             *("10,1,1", "10,1,1,1,1", " ", "1.0,1,1,1", ",1,1,1", "9223372036854775808,1,1,1", "١,1,1,1", "NaN,1,1,x"),
-            *(f"11,1,1,{cell}" for cell in ("1e999", "inf", "1d", "0x10", "1_0", "١", "\t1", "1\r\r", ".", "-", "1e", "NULL")),
+            *(f"11,1,1,{cell}" for cell in ("1e999", "inf", "1d", "0x10", "1_0", "١")),
+            *(f"11,1,1,{cell}" for cell in ("\t1", "1\r\r", ".", "-", "1e", "NULL")),
             "-9223372036854775808,1,1,1E-400",
             "0000000000000000000012,1,1,nan",
         ]
@@ -41,7 +44,9 @@ SLOT_FILES = {
 }
 
 SCORE_FILES = {
-    "plain.csv": ",importance\r\ntime_idx,3\r\nbattery_risk, 3.0 \r\n\r\nTime_idx,3\r\n time_idx,-1e1,extra\r\ntime_idx,2",
+    "plain.csv": "\r\n".join(
+        [",importance", "time_idx,3", "battery_risk, 3.0 ", "", "Time_idx,3", " time_idx,-1e1,extra", "time_idx,2"]
+    ),
     "junk.csv": "charger_load,5\n,4\nno_score\nempty,\ntext,x\nhuge,1e999\nnan,NaN\nzero,0\nminus_zero,-0\né,.5\n",
     "long.csv": ",mae_increase\n" + "".join(f"input_{n},{n % 50}\n" for n in range(600)) + "layout_group,-1\n",
     "header only.csv": ",importance\n",
@@ -66,8 +71,11 @@ def write_odd_warehouse(folder: Path) -> None:
         pq.write_table(table.take(rng.permutation(len(table))), folder / f"{name}.parquet")
 
 
-def _with_gaps(rng: np.random.Generator, values: np.ndarray, share: float = 0.15, also: np.ndarray | bool = False) -> pa.Array:
-    return pa.array(np.where(rng.random(len(values)) < share / 3, np.nan, values), mask=(rng.random(len(values)) < share) | also)
+def _with_gaps(
+    rng: np.random.Generator, values: np.ndarray, share: float = 0.15, also: np.ndarray | bool = False
+) -> pa.Array:
+    with_nan = np.where(rng.random(len(values)) < share / 3, np.nan, values)
+    return pa.array(with_nan, mask=(rng.random(len(values)) < share) | also)
 
 
 def _slots(rng: np.random.Generator, lengths: dict[int, int], labelled: bool) -> pa.Table:
@@ -126,7 +134,8 @@ def _feed(rng: np.random.Generator) -> pa.Table:
 def _outcomes(rng: np.random.Generator) -> pa.Table:
     size = 260
     observed = pa.array(_START + rng.integers(0, 4, size) * 40 * _QUARTER, _INSTANT)
-    table = pa.table({"id": rng.integers(10, 150, size), "observed_at": observed, TARGET: _with_gaps(rng, rng.random(size))})
+    ids = rng.integers(10, 150, size)
+    table = pa.table({"id": ids, "observed_at": observed, TARGET: _with_gaps(rng, rng.random(size))})
     return pa.concat_tables([table, table.slice(0, 20)])
 
 

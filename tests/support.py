@@ -50,7 +50,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    types = dict(zip(table.column_names, table.schema.types))
+    exact = [name for name, kind in types.items() if not (pa.types.is_floating(kind) or pa.types.is_list(kind))]
     return table.sort_by([(name, "ascending") for name in exact])
 
 
@@ -71,7 +72,7 @@ def settings_changed(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

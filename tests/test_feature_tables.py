@@ -38,7 +38,12 @@ EXACT_PARTS = (
 @cache
 def _unfilled_inputs(spark, folder: str) -> pd.DataFrame:
     exact = [run_sql(statement, folder).to_pandas().set_index(KEY) for statement in EXACT_PARTS]
-    fitted = [layouts.weighted_layout_groups, layouts.layout_pca_raw, layouts.layout_pca_derived, encodings.cluster_target_encoding]
+    fitted = [
+        layouts.weighted_layout_groups,
+        layouts.layout_pca_raw,
+        layouts.layout_pca_derived,
+        encodings.cluster_target_encoding,
+    ]
     parts = pd.concat([*exact, *(to_pandas(query(spark, folder).drop("layout_id"), KEY) for query in fitted)], axis=1)
     fifteen = to_pandas(layouts.layout_clusters(spark, folder).where("k = 15"), "layout_id").layout_cluster_id
     return parts.assign(of_fifteen=parts.layout_id.map(fifteen).where(parts.layout_cluster_id.notna())).sort_index()
@@ -63,12 +68,14 @@ def _assert_equal_to_parts(spark, query, folder: str, output, n_inputs: int) ->
     for split, target in (("train", [TARGET]), ("test", [])):
         written = pd.read_parquet(output / split).sort_values("id")
         assert written.columns.tolist() == [*SLOT_KEYS, *target, *names]
-        np.testing.assert_allclose(written[names].astype(float), expected.loc[split].astype(float), rtol=1e-9, atol=1e-9)
+        got, wanted = written[names].astype(float), expected.loc[split].astype(float)
+        np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9)
     np.testing.assert_array_equal(view.flags_set, flags.sum(axis=1))
     np.testing.assert_allclose(np.stack(view.measures), expected[list(MEASURES)])
     scalars = view.columns.intersection(inputs)
     np.testing.assert_allclose(view[scalars], expected[scalars], rtol=1e-9, atol=1e-9)
-    in_series = sorted(name for name in set(inputs) - set(scalars) if any(kind in name for kind in ("_lag", "_diff", "_roll", "_scenario_")))
+    series_kinds = ("_lag", "_diff", "_roll", "_scenario_")
+    in_series = sorted(name for name in set(inputs) - set(scalars) if any(kind in name for kind in series_kinds))
     per_layout = sorted(set(inputs) - {*scalars, *MEASURES, *in_series})
     np.testing.assert_allclose(np.stack(view.series_inputs), expected[in_series], rtol=1e-9, atol=1e-9)
     np.testing.assert_allclose(np.stack(view.layout_inputs), expected[per_layout])
@@ -90,7 +97,8 @@ def test_recipes_on_cut_series(spark, odd_dir, tmp_path, as_if_large, query, n_i
 
 def test_medians_are_taken_after_the_series_fill_and_only_from_training(spark, tmp_path):
     schema = f"id long, scenario_id long, x double, full double, {TARGET} double"
-    train = [(n, scenario, x, 5, 0) for n, (scenario, x) in enumerate([(1, 1), (1, None), (1, None), (2, 9), (3, None)])]
+    readings = [(1, 1), (1, None), (1, None), (2, 9), (3, None)]
+    train = [(n, scenario, x, 5, 0) for n, (scenario, x) in enumerate(readings)]
     test = [(0, 1, None, None, 0), (1, 4, 100, 7, 0)]
     tables = small_table(spark, train, schema), small_table(spark, test, schema)
     _, inputs = fit_features(recipes.FeatureRecipe(), *tables, None, str(tmp_path))
@@ -104,8 +112,9 @@ def test_medians_are_taken_after_the_series_fill_and_only_from_training(spark, t
 @pytest.mark.parametrize("keys", [("id", "scenario_id"), ("id", "layout_id")])
 def test_features_without_their_source_columns_are_skipped(spark, odd_dir, tmp_path, recipe, keys):
     tables = Warehouse(spark, odd_dir)
-    train, test = tables.train.select(*keys, "battery_mean", "robot_idle", TARGET), tables.test.select(*keys, "battery_mean")
-    _, inputs = fit_features(recipe, train, test, tables.layouts.select("layout_id", "ceiling_height_m"), str(tmp_path), True)
+    train = tables.train.select(*keys, "battery_mean", "robot_idle", TARGET)
+    test, sites = tables.test.select(*keys, "battery_mean"), tables.layouts.select("layout_id", "ceiling_height_m")
+    _, inputs = fit_features(recipe, train, test, sites, str(tmp_path), with_folds=True)
     assert ("battery_mean_lag1" in inputs.names) == ("scenario_id" in keys)
     assert ("ceiling_height_m" in inputs.names) == ("layout_id" in keys)
     assert not {"robot_idle", "battery_stress", "layout_cluster_id", "fold", TARGET, *keys} & set(inputs.names)

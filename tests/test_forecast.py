@@ -84,7 +84,8 @@ def test_from_csv_files_with_text_ids_to_a_saved_model_and_reports(spark, tiny_d
     np.testing.assert_allclose(scored, submitted[scored.index])
 
     cli.main(f"importance --files {run}/feature_importance.csv --output {run}".split())
-    assert pd.read_parquet(run / "importance_report").section.value_counts()[["top40", "top10", "time"]].tolist() == [40, 10, 3]
+    sections = pd.read_parquet(run / "importance_report").section.value_counts()
+    assert sections[["top40", "top10", "time"]].tolist() == [40, 10, 3]
 
     cli.main(f"profile --slots {tmp_path}/train.csv --output {tmp_path}/profile".split())
     reports = {path.name: len(pd.read_parquet(path)) for path in (tmp_path / "profile").iterdir()}
@@ -92,6 +93,22 @@ def test_from_csv_files_with_text_ids_to_a_saved_model_and_reports(spark, tiny_d
     assert reports == {"missing": 30, "histogram": 60, "density": 200, "correlation": 20, "matrix": 1225}
 
 
+def test_a_resumable_forecast_reuses_its_finished_fits(spark, odd_dir, tmp_path, capsys, caplog):
+    options = "--max-rounds 2 --depth 1 --resumable --own-summaries"
+    reports = []
+    for finished in (0, 5):
+        cli.main(f"forecast v1 {options} --data {odd_dir} --output {tmp_path}".split())
+        reports.append(json.loads(capsys.readouterr().out))
+        assert f"{finished} of 5 fits are finished already" in caplog.text
+    assert reports[0] == reports[1] and max(reports[0]["trees_per_model"]) <= 2
+
+
+def test_the_catalogue_describes_every_query(capsys):
+    cli.main(["catalogue"])
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == cli.named_queries().keys() and all(described.values())
+
+
 def test_the_command_line_ingests_files_and_runs_named_queries(spark, tiny_dir, tmp_path):
     (tmp_path / "export.csv").write_text("ID,scenario_id,layout_id\n1,2,3\n4,5\n")
     cli.main(f"ingest --files {tmp_path}/*.csv --output {tmp_path}/loaded".split())

@@ -45,7 +45,8 @@ def test_only_the_best_hour_column_is_encoded():
 @pytest.mark.parametrize("scale", TargetScale)
 def test_target_scales_clip_and_invert(spark, scale):
     np.testing.assert_allclose(scale.inverse(scale.forward(np.array([-2.0, 0, 9]))), [0, 0, 9])
-    rows = small_table(spark, [(-2.0,), (9.0,), (None,)], "y double").selectExpr(scale.inverse_sql(scale.forward_sql("y")))
+    targets = small_table(spark, [(-2.0,), (9.0,), (None,)], "y double")
+    rows = targets.selectExpr(scale.inverse_sql(scale.forward_sql("y")))
     assert [row[0] for row in rows.collect()] == [0, pytest.approx(9), None]
 
 

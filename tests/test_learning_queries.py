@@ -85,7 +85,8 @@ def test_both_importances_lead_with_a_correlated_measure(spark, data_dir, tmp_pa
 
 
 def test_seeds_differ_and_a_second_run_returns_the_same_rows(spark, data_dir, delay, tmp_path):
-    first, second = (to_pandas(learning.resumable_seed_ensemble(spark, data_dir, str(tmp_path)), ["split", "id"]) for _ in range(2))
+    runs = (learning.resumable_seed_ensemble(spark, data_dir, str(tmp_path)) for _ in range(2))
+    first, second = (to_pandas(run, ["split", "id"]) for run in runs)
     assert first.equals(second) and len(list((tmp_path / "fits").glob("*.json"))) == 15
     seeds = first.filter(like="prediction_")
     assert (seeds.nunique(axis=1) == 3).all()

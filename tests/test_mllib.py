@@ -44,7 +44,8 @@ def _vectors(rows: DataFrame, names: list[str]) -> DataFrame:
 
 
 def test_vectors_name_their_inputs_and_renumber_categories(spark):
-    table = small_table(spark, [(1, 0.5, -1.0), (2, None, 7.0), (3, 2.0, 3.5), (4, 2.0, None)], "id int, x double, k double")
+    cells = [(1, 0.5, -1.0), (2, None, 7.0), (3, 2.0, 3.5), (4, 2.0, None)]
+    table = small_table(spark, cells, "id int, x double, k double")
     vectors = to_vectors(Matrix.pack(table, ["x", "k"], ["id"]), ["id"], {"k": [-1.0, 0.0, 7.0]})
     assert [list(row.features) for row in sorted(vectors.collect())] == [[0.5, 1], [0, 3], [2, 0], [2, 0]]
     assert (from_vectors(vectors).names, category_positions(vectors)) == (("x", "k"), [1])
@@ -55,7 +56,7 @@ def test_one_split_of_either_learner_separates_unordered_categories(rows):
     stump = DecisionTreeRegressor(labelCol="stepped", maxDepth=1).fit(vectors)
     assert stump.transform(vectors).where("prediction != stepped").isEmpty()
 
-    indexed = [StringIndexer(inputCol="kind", outputCol="code"), VectorAssembler(inputCols=["code"], outputCol="inputs")]
+    indexed = StringIndexer(inputCol="kind", outputCol="code"), VectorAssembler(inputCols=["code"], outputCol="inputs")
     booster = QuantileBoosting(featuresCol="inputs", labelCol="stepped", maxDepth=1, maxIter=1, stepSize=1.0)
     found = to_pandas(Pipeline(stages=[*indexed, booster]).fit(rows).transform(rows).select("stepped", "prediction"))
     np.testing.assert_allclose(found.prediction, found.stepped, rtol=0.03)

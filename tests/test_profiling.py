@@ -41,7 +41,9 @@ def test_distributions_of_a_constant_and_of_nothing(spark):
 
 
 def test_a_column_that_is_constant_only_on_shared_rows_has_no_correlation(spark, as_if_large):
-    rows = spark.range(500).selectExpr("if(id % 2 = 0, 0.1D, 1e9 + id) AS x", "if(id % 2 = 0, id, NULL) AS y", "nvl2(y, NULL, -id) AS z")
+    rows = spark.range(500).selectExpr(
+        "if(id % 2 = 0, 0.1D, 1e9 + id) AS x", "if(id % 2 = 0, id, NULL) AS y", "nvl2(y, NULL, -id) AS z"
+    )
     found = to_pandas(pairwise_correlations(rows, ["x"], ["y", "z"]), "column_b")
     np.testing.assert_allclose(found.correlation, [np.nan, -1])
     assert found.n_pairs.tolist() == [250, 250]
@@ -63,7 +65,8 @@ def test_measure_profile_is_within_its_error_bounds(spark, folder):
 def test_delay_quantiles_are_within_their_error_bounds(spark, folder):
     found = to_pandas(profiles.approx_layout_delay_quantiles(spark, folder), ["scope", "layout_id"])
     train = read_pandas(folder, "train_slots")
-    groups = {("layout", key): delays for key, delays in train.groupby("layout_id")[TARGET]} | {("all", -1): train[TARGET]}
+    groups = {("layout", key): delays for key, delays in train.groupby("layout_id")[TARGET]}
+    groups["all", -1] = train[TARGET]
     assert set(found.index) == set(groups)
     for key, delays in groups.items():
         np.testing.assert_allclose(found.loc[key][:3], [len(delays), delays.count(), delays.mean()])
@@ -106,6 +109,7 @@ def test_the_plotting_sample_holds_complete_rows_of_the_leading_features(spark,
     leading = run_sql(profiles_sql.TARGET_CORRELATION, folder).sort_by("corr_rank")["feature"].to_pylist()[:5]
     eligible = read_pandas(folder, "train_slots").set_index("id")[[*leading, TARGET]].dropna()
     assert found.groupby("corr_rank").feature.first().tolist() == leading
-    wide = found.pivot(index="id", columns="feature", values="reading")[leading].join(found.groupby("id").target.first())
+    wide = found.pivot(index="id", columns="feature", values="reading")[leading]
+    wide = wide.join(found.groupby("id").target.first())
     assert len(wide) == min(5000, len(eligible))
     np.testing.assert_array_equal(wide, eligible.loc[wide.index])

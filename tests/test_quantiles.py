@@ -46,7 +46,11 @@ def test_no_rows_give_no_quantiles(spark):
 
 def test_group_quantiles_are_exact(spark, either_size):
     rows = spark.range(200).selectExpr("id", "least(id % 7, 3) AS key", "if(id % 5 = 0, NULL, hash(id) % 40 / 2) AS x")
-    wanted = {"median": Quantile(), "of_even": Quantile(where="id % 2 = 0"), "quartile": Quantile(0.25, interpolated=False)}
+    wanted = {
+        "median": Quantile(),
+        "of_even": Quantile(where="id % 2 = 0"),
+        "quartile": Quantile(0.25, interpolated=False),
+    }
     found, table = to_pandas(group_quantiles(rows, ["key"], "x", wanted), "key"), to_pandas(rows).dropna()
     assert found["median"].equals(table.groupby("key").x.median())
     assert found.of_even.equals(table[table.id % 2 == 0].groupby("key").x.median())

@@ -24,11 +24,13 @@ def test_a_short_top_list_is_raised_to_fifty(spark):
 
 def test_only_weak_flags_are_dropped(spark):
     pairs = [("a_is_missing", 9.9), ("b_is_missing", 10), ("c_is_missing", None), ("d", 0)]
-    assert to_pandas(selection.keep_used_flags(_scores(spark, pairs)), "feature").kept.tolist() == [False, True, False, True]
+    decided = to_pandas(selection.keep_used_flags(_scores(spark, pairs)), "feature")
+    assert decided.kept.tolist() == [False, True, False, True]
 
 
 def test_a_selection_is_topped_up_without_repeats(spark):
-    preferred, fallback = _scores(spark, [("b", -1), ("z", None)]), _scores(spark, [("b", 9), ("d", 1), ("c", 1), ("a", 0)])
+    preferred = _scores(spark, [("b", -1), ("z", None)])
+    fallback = _scores(spark, [("b", 9), ("d", 1), ("c", 1), ("a", 0)])
     chosen = to_pandas(selection.select_and_top_up(preferred, fallback, top_n=4, at_least=3), "list_rank")
     assert chosen.values.tolist() == [["b", False], ["c", True], ["d", True]]
 
@@ -46,7 +48,8 @@ def test_each_run_gets_its_score_file_and_feature_list(spark, data_dir, tmp_path
 
 
 def test_a_very_long_list_stays_in_order(spark, tmp_path):
-    write_feature_lists(spark.range(35_000).selectExpr("string(id) AS feature", "id").repartition(4), "id", str(tmp_path / "list"))
+    long_list = spark.range(35_000).selectExpr("string(id) AS feature", "id").repartition(4)
+    write_feature_lists(long_list, "id", str(tmp_path / "list"))
     assert written_lines(tmp_path / "list") == [str(n) for n in range(35_000)]
 
 
@@ -97,7 +100,11 @@ def test_both_flagged_tables_get_the_same_columns(spark, odd_dir, tmp_path):
 def test_validation_fails_on_broken_keys_and_names_one_sided_measures(spark, odd_dir, caplog):
     tables = Warehouse(spark, odd_dir)
     train, test, layouts = tables.train, tables.test, tables.layouts
-    for broken in ((train.union(train), test, layouts), (train, test.replace(1, None, "id"), layouts), (train, test, layouts.union(layouts))):
+    for broken in (
+        (train.union(train), test, layouts),
+        (train, test.replace(1, None, "id"), layouts),
+        (train, test, layouts.union(layouts)),
+    ):
         with pytest.raises(BrokenKeyError):
             validate_slots(*broken)
     assert validate_slots(train, test.drop("robot_idle"), layouts).count() == 12

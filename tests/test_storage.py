@@ -5,17 +5,17 @@ import pytest
 
 from slotcast import storage
 from slotcast.operators import summaries
-from slotcast.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
+from slotcast.operators.lookup import BROADCAST_LIMIT_SETTING, keep_keys, lookup
 from slotcast.session import apply_defaults
 from tests.support import physical_plan, settings_changed
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark, tmp_path):
     (tmp_path / "kept.txt").touch()
-    with settings_changed(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings_changed(spark, {storage.SHARED_FOLDER_SETTING: str(tmp_path)}), storage.scratch_folder(spark) as scratch:
-            assert Path(scratch).is_relative_to(tmp_path)
-            assert storage.write_table(spark.range(3), f"{scratch}/numbers").count() == 3
+    named = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", storage.SHARED_FOLDER_SETTING: str(tmp_path)}
+    with settings_changed(spark, named), storage.scratch_folder(spark) as scratch:
+        assert Path(scratch).is_relative_to(tmp_path)
+        assert storage.write_table(spark.range(3), f"{scratch}/numbers").count() == 3
     assert not Path(scratch).exists() and (tmp_path / "kept.txt").exists()
 
 
@@ -39,6 +39,14 @@ def test_only_tables_measured_as_small_are_broadcast(spark, text_length, join):
         assert join in physical_plan(lookup(spark.range(20), table, "id"))
 
 
+def test_wanted_keys_narrow_the_scan_of_a_table_of_many_files(spark, tmp_path):
+    stored = storage.write_table(spark.range(700, numPartitions=70), str(tmp_path / "table"))
+    kept = keep_keys(stored, spark.range(640, 660, 7))
+    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,640), LessThanOrEqual(id,654)]" in physical_plan(kept)
+    assert sorted(row.id for row in kept.collect()) == [640, 647, 654]
+    assert keep_keys(stored, spark.range(0)).isEmpty()
+
+
 def test_defaults_leave_the_owners_settings_alone(spark):
     with settings_changed(spark, {"spark.sql.codegen.maxFields": "77"}):
         assert apply_defaults(spark).conf.get("spark.sql.codegen.maxFields") == "77"

@@ -130,7 +130,11 @@ def test_snapshots_replace_older_changes_and_unfinished_versions_are_ignored(spa
     monkeypatch.setattr(upsert_table, "_CHANGES_PER_SNAPSHOT", 2)
     schema = "key int, value string, _removed boolean"
     table = UpsertTable(spark, str(tmp_path), ["key"], small_table(spark, [], schema).drop("_removed").schema)
-    versions = [[(1, "a", False), (2, "b", False), (3, "c", False)], [(1, None, True), (2, "b", True), (2, None, False)], [(3, "d", False)]]
+    versions = [
+        [(1, "a", False), (2, "b", False), (3, "c", False)],
+        [(1, None, True), (2, "b", True), (2, None, False)],
+        [(3, "d", False)],
+    ]
     for version, changes in enumerate(versions):
         table.commit(small_table(spark, changes, schema), version)
     (tmp_path / "changes" / "3").mkdir()
