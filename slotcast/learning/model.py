@@ -14,7 +14,15 @@ from slotcast.functions.target import TargetScale
 from slotcast.learning.binning import Binning
 from slotcast.learning.settings import Fit, Settings
 from slotcast.learning.training_set import Block
-from slotcast.learning.tree import Frontier, Tree, best_splits, count_residuals, count_sides, residual_quantiles
+from slotcast.learning.tree import (
+    Frontier,
+    Tree,
+    best_splits,
+    count_residuals,
+    count_sides,
+    is_above,
+    residual_quantiles,
+)
 
 # The part of a pass that measures the held-out error; the other parts are numbered like their trees.
 _ERROR = -1
@@ -81,7 +89,7 @@ class Model:
             else:
                 fitted = ~held_out & self._row_sample(block, tree)
                 yield tree.number, count_residuals(tree, block.bins, residuals, fitted)
-        sides = count_sides(list(frontiers.values()), block.bins, residuals > 0, ~held_out)
+        sides = count_sides(list(frontiers.values()), block.bins, is_above(residuals, block.row_hash), ~held_out)
         for number, counts in zip(frontiers, sides):
             yield number, counts if settings.row_share == 1 else counts[:, :-1]
 

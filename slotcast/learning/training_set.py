@@ -6,6 +6,7 @@ import pickle
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from slotcast.storage import scratch_folder
 
 BLOCK = "block"
 
+# Trees are counted 40% faster over 60,000 rows at a time than over one Arrow batch of 10,000.
+_BATCHES_PER_BLOCK = 6
 # A block takes megabytes, so Parquet has to weigh its pages after every few rows.
 _LARGE_CELLS = {
     "parquet.enable.dictionary": "false",
@@ -30,7 +33,7 @@ _LARGE_CELLS = {
 
 
 class Block(NamedTuple):
-    """A few thousand rows: inputs-by-rows bins, and each row's target, fold and hash of its id."""
+    """Some thousands of rows: inputs-by-rows bins, and each row's target, fold and hash of its id."""
 
     bins: np.ndarray
     target: np.ndarray
@@ -60,12 +63,15 @@ def training_set(inputs: Matrix, key: str, target: str, categorical: Iterable[st
     fold = fold_or_none(inputs.frame)
     parts = {"_target": f"double({quote(target)})", "_fold": f"smallint({fold})", "_hash": f"xxhash64({quote(key)})"}
     labelled = inputs.transform(lambda frame: with_columns(frame, parts).dropna(subset="_target"))
-    binning = Binning.fit(labelled, categorical)
+    binning, read = Binning.fit(labelled, categorical), labelled.read
 
-    def pack(block: np.ndarray, batch: pa.RecordBatch) -> list[list[bytes]]:
-        return [[pickle.dumps((binning.apply(block), *(batch[name].to_numpy() for name in parts)), protocol=5)]]
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        binned = ([binning.apply(read(batch)), *batch.select(list(parts)).columns] for batch in filter(len, batches))
+        while group := list(islice(binned, _BATCHES_PER_BLOCK)):
+            block = tuple(np.concatenate(field, axis=-1) for field in zip(*group))
+            yield pa.record_batch([[pickle.dumps(block, protocol=5)]], names=[BLOCK])
 
-    with cached_table(labelled.map_blocks(pack, {BLOCK: pa.binary()}, using=list(parts))) as blocks:
+    with cached_table(labelled.frame.select(*parts, *labelled.payload).mapInArrow(pack, f"{BLOCK} binary")) as blocks:
         yield TrainingSet(blocks, binning)
 
 

@@ -20,8 +20,9 @@ from slotcast.learning.binning import N_BINS
 _RESIDUAL_CELLS = 513
 _RESIDUAL_STEP = 0.05
 _CATEGORY_PRIOR_ROWS = 10
-# Up to this many nodes, testing every row against each is faster than looking up each row's own node.
+# With few nodes and many rows, testing all rows against each node beats looking up each row's own node.
 _FEW_NODES = 16
+_MANY_ROWS_PER_NODE = 1000
 # Trees are counted together while their leaves have no more combinations than fit the processor's cache.
 _JOINT_LEAVES = 64
 
@@ -70,7 +71,7 @@ class Tree:
 
 def _goes_right(bins: np.ndarray, nodes: np.ndarray, inputs: np.ndarray, masks: np.ndarray) -> np.ndarray:
     """Apply one level's splits to rows that have reached the given ``nodes`` of that level."""
-    if len(masks) > _FEW_NODES:
+    if len(masks) > min(_FEW_NODES, len(nodes) / _MANY_ROWS_PER_NODE):
         own_bins = bins.take((inputs * len(nodes)).take(nodes) + np.arange(len(nodes)))
         return masks.take(nodes) >> own_bins & 1 == 1
     right = np.zeros(len(nodes), bool)
@@ -83,6 +84,14 @@ def _goes_right(bins: np.ndarray, nodes: np.ndarray, inputs: np.ndarray, masks:
     return right
 
 
+def is_above(residuals: np.ndarray, row_hash: np.ndarray) -> np.ndarray:
+    """Tell which rows lie above their prediction. Within the middle residual cell, the row's hash decides.
+
+    Many equal targets that are predicted exactly then pull neither way, instead of all the same way.
+    """
+    return residuals > row_hash * (_RESIDUAL_STEP / 2**64)
+
+
 class Frontier(NamedTuple):
     """Where a growing tree stands in a block: each row's leaf, and the inputs that it may split on next."""
 

@@ -26,7 +26,7 @@ from slotcast.learning.ensemble import Ensemble
 from slotcast.learning.settings import Fit, Settings
 from slotcast.mllib.vectors import category_positions, from_vectors
 from slotcast.operators.folds import FOLD
-from slotcast.operators.matrix import VALUES, to_block
+from slotcast.operators.matrix import to_block
 
 # Each parameter's field in ``Settings``. Where ``GBTRegressor`` has the parameter, its name is used.
 _SETTINGS = {
@@ -81,9 +81,10 @@ class QuantileBoosting(
         features, label = self.getFeaturesCol(), self.getLabelCol()
         validating = self.isDefined(self.validationIndicatorCol)
         held_out = dataset[self.getValidationIndicatorCol()] if validating else F.lit(False)
-        inputs = from_vectors(dataset.select(features, label, held_out.cast("int").alias(FOLD)), features)
+        roles = held_out.cast("int").alias(FOLD), F.monotonically_increasing_id().alias("_row")
+        inputs = from_vectors(dataset.select(features, label, *roles), features)
         categorical = [inputs.names[position] for position in category_positions(dataset, features)]
-        ensemble = Ensemble.fit(inputs, VALUES, label, [Fit(settings, holdout=1)], categorical)
+        ensemble = Ensemble.fit(inputs, "_row", label, [Fit(settings, holdout=1)], categorical)
         return self._copyValues(QuantileBoostingModel()._set(document=ensemble.to_document()))
 
 

@@ -26,30 +26,41 @@ def fit_centres(
 ) -> list[list[float]]:
     """Run k-means to convergence from several starts, and return the centres of the tightest result.
 
-    ``point`` and ``weight`` are SQL expressions. Centres are ordered by the smallest ``key`` among
-    their members, and points are laid out by key, so the result does not depend on the stored order.
+    ``point`` and ``weight`` are SQL expressions. With no more than ``k`` distinct points, each is a
+    centre. Centres are ordered by the smallest ``key`` among their members.
     """
     points = checkpoint(rows.selectExpr(f"{quote(key)} AS key", f"{point} AS point", f"double({weight}) AS weight"))
     n_points, total_weight = points.selectExpr("count(*)", "sum(weight)").first()
     if not n_points:
         return []
+    vectors = _weighted_vectors(points, n_points, total_weight)
+
+    def run(start: int, seeding_steps: int) -> tuple[float, list[list[float]]]:
+        # MLlib's block solver fails whenever seeding yields fewer than k centres.
+        options = {"solver": "row", "initSteps": seeding_steps, "maxIter": 300, "tol": 1e-12}
+        model = KMeans(k=k, seed=seed + start, weightCol="weight", **options).fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    # Two seeding steps usually find k centres, but among extreme outliers a step may add only one.
+    for steps in (2, k):
+        _, centres = min(concurrently(rows.sparkSession, [partial(run, start, steps) for start in range(starts)]))
+        if len(centres) == k or len(centres) == points.select("point").distinct().count():
+            break
+    members = points.groupBy(F.expr(f"{nearest_centre('point', centres)}.centre AS centre")).agg(F.min("key"))
+    return [centres[centre] for centre, _ in sorted(members.collect(), key=lambda member: member[1])]
+
+
+def _weighted_vectors(points: DataFrame, n_points: int, total_weight: float) -> DataFrame:
+    """Lay the points out by key, so that a seeded run does not depend on the order they were stored in."""
     # MLlib picks its starting centres without regard to weight, so a heavy point is split into lighter copies.
     copies = f"int(ceil(weight / {number(max(1, total_weight / _MAX_EXTRA_COPIES))}))"
-    vectors = checkpoint(
+    return checkpoint(
         points.repartition(math.ceil(n_points / _POINTS_PER_TASK), "key")
         .sortWithinPartitions("key")
         .selectExpr("point", f"explode(array_repeat(weight / {copies}, {copies})) AS weight")
         .select(array_to_vector(F.col("point")).alias("features"), "weight")
     )
 
-    def run(start: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=k, seed=seed + start, maxIter=300, tol=1e-12, weightCol="weight").fit(vectors)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
-
-    _, centres = min(concurrently(rows.sparkSession, [partial(run, start) for start in range(starts)]))
-    members = points.groupBy(F.expr(f"{nearest_centre('point', centres)}.centre AS centre")).agg(F.min("key"))
-    return [centres[centre] for centre, _ in sorted(members.collect(), key=lambda member: member[1])]
-
 
 def nearest_centre(point: str, centres: Sequence[Sequence[float]], decimals: int | None = None) -> str:
     """SQL for a struct of the squared ``distance`` to the nearest centre and that ``centre``'s index.

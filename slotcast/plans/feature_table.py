@@ -203,7 +203,7 @@ def _fit_layouts(recipe: FeatureRecipe, train: DataFrame, layouts: DataFrame) ->
             found[CLUSTER] = LayoutClusters.of_sites(layouts, recipe.n_clusters)
         if recipe.n_groups:
             found[GROUP] = LayoutClusters.of_training_rows(train, layouts, recipe.n_groups)
-        return {name: clusters for name, clusters in found.items() if clusters.centres}
+        return {name: clusters for name, clusters in found.items() if clusters.scaler.columns}
 
     table, clusterings = concurrently(train.sparkSession, [describe, cluster])
     table = with_columns(table, {name: f"{clusters.nearest}.centre" for name, clusters in clusterings.items()})

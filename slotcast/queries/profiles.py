@@ -106,16 +106,19 @@ def approx_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_layout_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay's mean and sketched upper quantiles per layout, and over all layouts as layout -1."""
     quantiles = {"p50": 0.5, "p55": 0.55, "p90": 0.9, "p99": 0.99}
+    slots = Warehouse(spark, data_dir).train.selectExpr(LAYOUT, TARGET, "1 AS slot")
+    # A row that counts for nothing keeps the overall row when there are no slots.
+    padded = slots.union(spark.sql("SELECT NULL, NULL, NULL"))
     return (
-        Warehouse(spark, data_dir)
-        .train.rollup(LAYOUT)
+        padded.rollup(LAYOUT)
         .agg(
             F.expr(f"if(grouping({LAYOUT}) = 1, 'all', 'layout') AS scope"),
-            F.count("*").alias("n_rows"),
+            F.count("slot").alias("n_rows"),
             F.count(TARGET).alias("n_labelled"),
             F.avg(TARGET).alias("mean_delay"),
             F.percentile_approx(TARGET, list(quantiles.values()), accuracy=5000).alias("quantiles"),
         )
+        .where("n_rows > 0 OR scope = 'all'")
         .selectExpr(
             "scope",
             f"if(scope = 'all', -1, {LAYOUT}) AS {LAYOUT}",

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from slotcast.operators.lookup import BROADCAST_LIMIT_SETTING
 from slotcast.operators.segments import SEGMENT_ROWS_SETTING
 from slotcast.session import apply_defaults
-from tests.odd_warehouse import write_odd_warehouse
+from tests.odd_warehouse import write_odd_warehouse, write_planted_warehouse
 from tests.support import settings_changed
 
 # Every example runs Spark jobs, so shrinking a failure would take minutes.
@@ -21,6 +21,7 @@ hypothesis.settings.load_profile("spark")
 def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -50,6 +51,13 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("planted_warehouse")
+    write_planted_warehouse(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send small tables down the paths of large ones: cut series, shuffled joins and many Arrow batches."""

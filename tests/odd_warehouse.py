@@ -56,6 +56,23 @@ SCORE_FILES = {
 
 
 def write_odd_warehouse(folder: Path) -> None:
+    for name, table in odd_tables().items():
+        pq.write_table(table, folder / f"{name}.parquet")
+
+
+def write_planted_warehouse(folder: Path) -> None:
+    """Odd slots whose delay is 2 minutes, or 12 when many robots are idle. One scenario holds a third of them."""
+    rng = np.random.default_rng(8)
+    train = _slots(rng, {1: 300} | dict.fromkeys(range(2, 26), 25), labelled=True)
+    idle = rng.random(len(train))
+    planted = {"robot_idle": pa.array(idle), TARGET: _with_gaps(rng, np.where(idle > 0.6, 12.0, 2.0), 0.05)}
+    for name, values in planted.items():
+        train = train.set_column(train.column_names.index(name), name, values)
+    write_odd_warehouse(folder)
+    pq.write_table(train, folder / "train_slots.parquet")
+
+
+def odd_tables() -> dict[str, pa.Table]:
     rng = np.random.default_rng(7)
     tables = {
         "train_slots": _slots(rng, {1: 90, 2: 25, 3: 25, 4: 25, 5: 1, 6: 2, 7: 12, 8: 12, -9: 18}, labelled=True),
@@ -67,8 +84,7 @@ def write_odd_warehouse(folder: Path) -> None:
         "delay_outcomes": _outcomes(rng),
         "fit_scores": _fit_scores(rng),
     }
-    for name, table in tables.items():
-        pq.write_table(table.take(rng.permutation(len(table))), folder / f"{name}.parquet")
+    return {name: table.take(rng.permutation(len(table))) for name, table in tables.items()}
 
 
 def _with_gaps(

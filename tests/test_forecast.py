@@ -1,4 +1,5 @@
 import json
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -6,23 +7,27 @@ import pandas as pd
 import pytest
 
 from slotcast import cli
-from slotcast.plans.forecast import run_forecast
-from slotcast.plans.recipes import FORECASTS, WATCHLIST
+from slotcast.learning.settings import Settings
+from slotcast.plans.recipes import WATCHLIST
 from slotcast.queries import forecasts
 from slotcast.schema import TARGET
-from slotcast.sources.tables import Warehouse
 from tests.support import read_pandas, to_pandas, written_lines
 
 
-def _run(spark, version: str, folder: str, output):
-    """Run a version with three small trees, enough to exercise its steps."""
-    recipe, tables = FORECASTS[version].quick(), Warehouse(spark, folder)
-    recipe = replace(recipe, settings=replace(recipe.settings, max_rounds=3, depth=2, min_leaf_rows=5))
-    forecast = run_forecast(recipe, tables.train, tables.test, tables.layouts, str(output))
-    found = to_pandas(forecast.predictions, ["split", "id"])
-    assert len(found) == tables.slots.count() and (found.prediction >= 0).all()
-    assert found.fold["train"].notna().all() and found.fold["test"].isna().all()
-    return forecast
+@pytest.fixture
+def run(spark, planted_dir, tmp_path, monkeypatch) -> Callable[[Callable], dict]:
+    """Run a forecast query with a few stumps, check that it finds the planted signal, and return its report."""
+    monkeypatch.setattr(Settings, "quick", lambda full: replace(full, max_rounds=7, depth=1, learning_rate=0.5))
+    delay = read_pandas(planted_dir, "train_slots").set_index("id")[TARGET]
+
+    def checked(query: Callable) -> dict:
+        found = to_pandas(query(spark, planted_dir, str(tmp_path)), ["split", "id"])
+        assert len(found) == len(delay) + len(read_pandas(planted_dir, "test_slots")) and (found.prediction >= 0).all()
+        assert found.fold["train"].notna().all() and found.fold["test"].isna().all()
+        assert (delay - found.prediction["train"]).abs().mean() < 0.3 * (delay - delay.median()).abs().mean()
+        return json.loads((tmp_path / "report.json").read_text())
+
+    return checked
 
 
 def _submission(path) -> pd.Series:
@@ -45,22 +50,38 @@ def test_the_final_forecast_is_accurate_and_writes_its_files(spark, data_dir, tm
     assert len(lines) == report["inputs_kept"] + report["inputs_dropped"]
 
 
-def test_weak_flags_are_pruned_and_existing_reports_kept(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "n_models", "selects"),
+    [
+        (forecasts.forecast_v1_baseline, 5, False),
+        (forecasts.forecast_v3_cluster_encoded, 5, True),
+        (forecasts.forecast_v5_ratio_quantile, 5, False),
+        (forecasts.forecast_v6_top_features, 5, True),
+        (forecasts.forecast_v8_seed_ensemble, 15, True),
+        (forecasts.forecast_v9_seed_ensemble_log, 15, True),
+    ],
+)
+def test_a_signal_planted_in_odd_rows_is_found(run, query, n_models, selects):
+    report = run(query)
+    assert (len(report["trees_per_model"]), report["inputs_dropped"] > 0) == (n_models, selects)
+
+
+def test_weak_flags_are_pruned_and_existing_reports_kept(run, tmp_path):
     (tmp_path / "feature_importance_top40.csv").write_text("from an earlier run")
-    assert _run(spark, "v2", odd_dir, tmp_path).report["inputs_kept"] == 175
+    assert run(forecasts.forecast_v2_layout_encoded)["inputs_kept"] == 175
     assert not any("_is_missing" in line for line in written_lines(tmp_path / "feature_importance.csv"))
     assert (tmp_path / "feature_importance_top40.csv").read_text() == "from an earlier run"
     assert len(written_lines(tmp_path / "feature_importance_layout.csv")) == 1 + 14
 
 
-def test_the_watchlist_is_reported(spark, tiny_dir, tmp_path):
-    watched = _run(spark, "v4", tiny_dir, tmp_path).report["watchlist"]
+def test_the_watchlist_is_reported(run):
+    watched = run(forecasts.forecast_v4_watchlist)["watchlist"]
     assert {each["feature"] for each in watched} == set(WATCHLIST)
     assert all(each["in_top"] == (each["score_rank"] <= 20) for each in watched)
 
 
-def test_permutation_selection_keeps_the_leading_scores(spark, tiny_dir, tmp_path):
-    assert _run(spark, "v7", tiny_dir, tmp_path).report["inputs_kept"] == 110
+def test_permutation_selection_keeps_the_leading_scores(run, tmp_path):
+    assert run(forecasts.forecast_v7_permutation_selected)["inputs_kept"] == 110
     header, *lines = written_lines(tmp_path / "permutation_importance.csv")
     assert (header, len(lines)) == (",mae_increase", 220)
     assert written_lines(tmp_path / "selected_features.txt") == [line.split(",")[0] for line in lines[:110]]
@@ -74,17 +95,17 @@ def test_from_csv_files_with_text_ids_to_a_saved_model_and_reports(spark, tiny_d
     test = pd.read_csv(tmp_path / "test.csv")
     test[test.scenario_id == test.scenario_id[0]].to_csv(tmp_path / "one_scenario.csv", index=False)
 
-    run = tmp_path / "run"
-    cli.main(f"forecast v5 --quick --save-model --data {tmp_path} --output {run}".split())
-    submitted = _submission(run / json.loads(capsys.readouterr().out)["submission"])
+    output = tmp_path / "run"
+    cli.main(f"forecast v5 --quick --save-model --data {tmp_path} --output {output}".split())
+    submitted = _submission(output / json.loads(capsys.readouterr().out)["submission"])
     assert set(submitted.index) == set(test.ID)
 
-    cli.main(f"score --model {run}/model --slots {tmp_path}/one_scenario.csv --output {tmp_path}/scored".split())
+    cli.main(f"score --model {output}/model --slots {tmp_path}/one_scenario.csv --output {tmp_path}/scored".split())
     scored = _submission(tmp_path / "scored" / "submission.csv")
     np.testing.assert_allclose(scored, submitted[scored.index])
 
-    cli.main(f"importance --files {run}/feature_importance.csv --output {run}".split())
-    sections = pd.read_parquet(run / "importance_report").section.value_counts()
+    cli.main(f"importance --files {output}/feature_importance.csv --output {output}".split())
+    sections = pd.read_parquet(output / "importance_report").section.value_counts()
     assert sections[["top40", "top10", "time"]].tolist() == [40, 10, 3]
 
     cli.main(f"profile --slots {tmp_path}/train.csv --output {tmp_path}/profile".split())
