@@ -49,9 +49,9 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def forecast(args: argparse.Namespace) -> None:
     """Build features, cross-validate a version of the forecast and write its submission."""
-    tables = Warehouse(get_session(), args.data)
+    recipe, tables = _recipe(args), Warehouse(get_session(), args.data)
     inputs = tables.train, tables.test, tables.layouts_if_any
-    result = run_forecast(_recipe(args), *inputs, args.output, save_model=args.save_model, resumable=args.resumable)
+    result = run_forecast(recipe, *inputs, args.output, save_model=args.save_model, resumable=args.resumable)
     print(json.dumps(result.report, indent=2))
 
 
@@ -85,15 +85,18 @@ def query(args: argparse.Namespace) -> None:
 
 def catalogue(_: argparse.Namespace) -> None:
     """List the named queries and what each returns."""
-    for name, function in named_queries().items():
-        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in named_queries().items()}
+    sys.stdout.write("".join(f"{name}: {summary}\n" for name, summary in summaries.items()))
 
 
 def _recipe(args: argparse.Namespace) -> ForecastRecipe:
     recipe = FORECASTS[args.version].quick() if args.quick else FORECASTS[args.version]
     budget = {field: getattr(args, field) for field in _BUDGET if getattr(args, field) is not None}
     features = replace(recipe.features, own_summaries=args.own_summaries)
-    return replace(recipe, features=features, settings=replace(recipe.settings, **budget))
+    try:
+        return replace(recipe, features=features, settings=replace(recipe.settings, **budget))
+    except ValueError as error:
+        sys.exit(f"slotcast: {error}")
 
 
 def _parser() -> argparse.ArgumentParser:

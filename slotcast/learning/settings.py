@@ -38,8 +38,10 @@ class Settings:
             raise ValueError("the quantile must lie strictly between 0 and 1")
         if not (0 < self.input_share <= 1 and 0 < self.row_share <= 1):
             raise ValueError("shares of inputs and rows must be above 0 and at most 1")
-        if min(self.depth, self.min_leaf_rows, self.max_rounds) < 1:
-            raise ValueError("depth, leaf size and the number of trees must be at least 1")
+        if self.learning_rate <= 0:
+            raise ValueError("the learning rate must be above 0")
+        if min(self.depth, self.min_leaf_rows, self.max_rounds, 1 if self.patience is None else self.patience) < 1:
+            raise ValueError("depth, leaf size, patience and the number of trees must be at least 1")
 
     def quick(self) -> Settings:
         """Keep the loss, but boost 20 shallow trees at a high rate: a few percent more error for 1% of the work."""

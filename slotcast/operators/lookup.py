@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructField, StructType
 
 from slotcast.functions.sql import quote
 from slotcast.storage import measured_checkpoint
@@ -14,6 +14,7 @@ from slotcast.storage import measured_checkpoint
 BROADCAST_LIMIT_SETTING = "spark.slotcast.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
+_STREAM_SALTS = 64
 # Reading this many files costs less than the two jobs that find out which of them to skip.
 _FEW_FILES = 64
 
@@ -24,14 +25,20 @@ def join_side(table: DataFrame) -> DataFrame:
     A larger table is joined by shuffle. Being materialised, it reaches the join as a plain shuffle
     input, which is what lets adaptive execution split the partitions of a hot key.
     """
-    stored, size = measured_checkpoint(table, f"sum({' + '.join(map(_field_bytes, table.schema))})")
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if size <= limit else stored
+    stored, is_small = _measured(table)
+    return F.broadcast(stored) if is_small else stored
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left-join a table that has at most one row per key. Rows without a match get nulls."""
-    return rows.join(join_side(table), on if isinstance(on, str) else list(on), "left")
+    keys = [on] if isinstance(on, str) else list(on)
+    stored, is_small = _measured(table)
+    if is_small or not rows.isStreaming:
+        return rows.join(F.broadcast(stored) if is_small else stored, keys, "left")
+    # A stream with state runs without adaptive execution, so a hot key is spread by a salt instead.
+    salted = rows.selectExpr("*", f"pmod(hash(*), {_STREAM_SALTS}) AS _salt")
+    copies = stored.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -55,10 +62,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(arrays, schema=fields))
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a table, and say whether it is small enough to broadcast."""
+    stored, size = measured_checkpoint(table, f"sum({' + '.join(map(_field_bytes, table.schema))})")
+    return stored, size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _field_bytes(field: StructField) -> str:
     name = quote(field.name)
     if isinstance(field.dataType, StringType | BinaryType):
         return f"coalesce(octet_length({name}), 0) + 16L"
     if isinstance(field.dataType, ArrayType):
         return f"coalesce(array_size({name}), 0) * 8L + 16"
+    if isinstance(field.dataType, StructType | MapType):
+        return f"coalesce(octet_length(to_json({name})), 0) + 16L"
     return "8L"

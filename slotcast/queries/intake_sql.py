@@ -5,7 +5,7 @@ from slotcast.schema import MEASURES, SLOT_KEYS, TARGET
 
 _CELLS = rf"""files AS (
     SELECT file_name, regexp_split_to_array(if(starts_with(body, chr(65279)), body[2:], body), '\r?\n') AS lines
-    FROM slot_files WHERE body != ''
+    FROM slot_files WHERE body NOT IN ('', chr(65279))
 ),
 names AS (
     SELECT file_name, lower(trim(name, ' ')) AS name, min(position) AS position

@@ -87,7 +87,7 @@ def audit_exports(files: DataFrame) -> DataFrame:
     totals = lines.groupBy("file_name").agg(*sums)
     headers = (
         header_lines(files)
-        .selectExpr("file_name", "body != '' AS has_header", _NAMES)
+        .selectExpr("file_name", r"body NOT IN ('', '\ufeff') AS has_header", _NAMES)
         .selectExpr("file_name", "if(has_header, names, array()) AS names")
         .selectExpr(
             "file_name",

@@ -8,12 +8,13 @@ from pyspark.sql.types import IntegralType
 from slotcast.functions.sql import nan_to_null, quote, with_columns
 from slotcast.schema import ID, LAYOUT_ATTRIBUTES, MEASURES, SPLIT, TARGET, TEST, TRAIN
 from slotcast.session import apply_defaults
-from slotcast.storage import exists
+from slotcast.storage import exists, matching_paths
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder: as CSV if its name ends in ``.csv``, else as Parquet."""
-    apply_defaults(spark)
+    if not matching_paths(apply_defaults(spark), path):
+        raise FileNotFoundError(f"no table at {path}")
     is_csv = path.rstrip("/").lower().endswith(".csv")
     return nan_to_null(_read_csv(spark, path) if is_csv else spark.read.parquet(path))
 

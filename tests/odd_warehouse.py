@@ -39,6 +39,7 @@ SLOT_FILES = {
     "é-long.csv": "id,layout_id,scenario_id,humidity_pct\n" + "".join(f"{n % 200},1,1,{n}\n" for n in range(600)),
     "header only.csv": "id,never_filled",
     "blank header.csv": "\n1\n",
+    "only a mark.csv": "\ufeff",
     "empty.csv": "",
     "null.csv": None,
 }

@@ -137,5 +137,17 @@ def test_the_command_line_ingests_files_and_runs_named_queries(spark, tiny_dir,
 
     cli.main(f"query target_histogram --data {tiny_dir} --output {tmp_path}".split())
     assert len(pd.read_parquet(tmp_path / "result")) == 60
-    with pytest.raises(SystemExit, match="no saved model"):
-        cli.main(f"score --model {tmp_path} --slots {tiny_dir}/test_slots.parquet --output {tmp_path}".split())
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("score --model {empty} --slots {data}/test_slots.parquet", "no saved model"),
+        ("forecast v1 --data {empty}", "no table at"),
+        ("forecast v1 --data {data} --depth 0", "at least 1"),
+    ],
+)
+def test_the_command_line_explains_what_is_wrong_and_writes_nothing(spark, tiny_dir, tmp_path, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main([*command.format(data=tiny_dir, empty=tmp_path).split(), "--output", str(tmp_path)])
+    assert not any(tmp_path.iterdir())

@@ -2,11 +2,12 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 import slotcast.queries
-from tests.support import assert_same_rows, run_sql, settings_changed
+from tests.support import assert_same_rows, physical_plan, run_sql, settings_changed
 
 
 def _queries_with_statements() -> list:
@@ -31,7 +32,9 @@ CASES = _queries_with_statements()
 def test_on_the_sample_tables(spark, data_dir, query, statement):
     expected = run_sql(statement, data_dir)
     assert len(expected)
-    assert_same_rows(query(spark, data_dir), expected)
+    rows = query(spark, data_dir)
+    assert_same_rows(rows, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
