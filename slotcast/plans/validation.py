@@ -13,6 +13,7 @@ from slotcast.plans.history import scenario_panel
 from slotcast.schema import ID, IS_TRAIN, LAYOUT, MEASURES, SCENARIO, SLOTS_PER_SCENARIO, SPLIT, TARGET, TEST, TRAIN
 from slotcast.session import concurrently
 from slotcast.sources.tables import stack_splits
+from slotcast.storage import measured_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -93,16 +94,18 @@ def _describe_scenarios(slots: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def audit_unseen_keys(train: DataFrame, test: DataFrame, layouts: DataFrame) -> DataFrame:
     """List the layouts and scenarios of ``test`` that ``train`` lacks, with the test rows that they affect."""
-    total, listed = test.count(), _with_listed(test, layouts)
+    pairs, total = measured_checkpoint(test.groupBy(LAYOUT, SCENARIO).count(), "sum(count)")
+    listed = _with_listed(pairs, layouts)
+    sums = F.expr("sum(count) AS n_rows"), F.expr("sum(nvl2(listed, 0, count)) AS n_unlisted_rows")
 
     def unseen(key: str) -> DataFrame:
-        per_key = listed.groupBy(key).agg(F.count("*").alias("n_rows"), F.count("listed").alias("n_listed"))
+        per_key = listed.groupBy(key).agg(*sums)
         return unseen_keys(per_key, train, key).selectExpr(
             f"'{key}' AS key_name",
             f"{key} AS key_value",
             "n_rows",
             f"n_rows / {total}L AS row_share",
-            "n_rows - n_listed AS n_unlisted_rows",
+            "n_unlisted_rows",
         )
 
     return unseen(LAYOUT).union(unseen(SCENARIO))
