@@ -39,6 +39,15 @@ class Binning:
         points = {name: np.unique(row[row < row[-1]]).tolist() for name, row in zip(inputs.names, cuts)} | codes
         return cls(list(points), list(points.values()), list(codes))
 
+    @property
+    def widths(self) -> np.ndarray:
+        """Each input's number of bins."""
+        return np.array([len(points) + 1 for points in self.points])
+
+    @property
+    def is_category(self) -> np.ndarray:
+        return np.array([name in self.categorical for name in self.names])
+
     def apply(self, block: np.ndarray, needed: Iterable[int] | None = None) -> np.ndarray:
         """Bin a rows-by-inputs block into an inputs-by-rows array. Inputs that are not ``needed`` stay 0."""
         bins = np.zeros(block.shape[::-1], np.uint8)

@@ -105,13 +105,13 @@ def train(
 
 def _run_pass(blocks: DataFrame, binning: Binning, models: Mapping[int, Model]) -> dict[int, dict]:
     candidates = {index: model.candidate_inputs(binning) for index, model in models.items()}
-    is_category = np.array([name in binning.categorical for name in binning.names])
-    deciders = {index: model.deciders(candidates[index], is_category) for index, model in models.items()}
+    deciders = {index: model.deciders(candidates[index], binning) for index, model in models.items()}
+    widths = binning.widths
 
     def count(batch: pa.RecordBatch) -> Summaries:
         for block, scores in _scored_blocks(batch, models):
             for index, model in models.items():
-                for part, counts in model.count(block, scores[index], candidates[index]):
+                for part, counts in model.count(block, scores[index], candidates[index], widths):
                     yield (index, part), counts
 
     def decide(key: tuple[int, int], counts: np.ndarray) -> object:

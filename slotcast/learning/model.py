@@ -29,6 +29,9 @@ _ERROR = -1
 # Errors are summed as whole numbers, of this many per residual unit, so that their order does not matter.
 _ERROR_TICKS = 2**28
 
+# Per number of a growing tree, the positions of the inputs that it may split on.
+Candidates = Mapping[int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -61,7 +64,7 @@ class Model:
         allowed = set(binning.names if self.fit.inputs is None else self.fit.inputs)
         return np.flatnonzero([name in allowed and len(cuts) > 0 for name, cuts in zip(binning.names, binning.points)])
 
-    def candidate_inputs(self, binning: Binning) -> dict[int, np.ndarray]:
+    def candidate_inputs(self, binning: Binning) -> Candidates:
         """Draw the inputs that each growing tree may split on in this pass. Seed and fold fix all draws.
 
         A tree keeps its share of the inputs for life. Where that exceeds ``max_inputs``, all trees of
@@ -75,7 +78,7 @@ class Model:
             candidates[tree.number] = np.sort(share[np.argsort(preference[share])][: settings.max_inputs])
         return candidates
 
-    def count(self, block: Block, scores: np.ndarray, candidates: Mapping[int, np.ndarray]) -> Iterator[tuple]:
+    def count(self, block: Block, scores: np.ndarray, candidates: Candidates, widths: np.ndarray) -> Iterator[tuple]:
         """Count in one block what the next step needs: the held-out error, and one histogram per growing tree."""
         settings, held_out = self.fit.settings, block.held_out(self.fit.holdout)
         residuals = (settings.scale.forward(block.target) - scores) / self.unit
@@ -89,22 +92,22 @@ class Model:
             else:
                 fitted = ~held_out & self._row_sample(block, tree)
                 yield tree.number, count_residuals(tree, block.bins, residuals, fitted)
-        sides = count_sides(list(frontiers.values()), block.bins, is_above(residuals, block.row_hash), ~held_out)
+        above = is_above(residuals, block.row_hash)
+        sides = count_sides(list(frontiers.values()), block.bins, widths, above, ~held_out)
         for number, counts in zip(frontiers, sides):
-            yield number, counts if settings.row_share == 1 else counts[:, :-1]
+            yield number, counts if settings.row_share == 1 else counts[:-1]
 
-    def deciders(self, candidates: Mapping[int, np.ndarray], is_category: np.ndarray) -> dict[int, Callable]:
+    def deciders(self, candidates: Candidates, binning: Binning) -> dict[int, Callable]:
         """Per part of ``count``, what turns its total into an error, a level of splits or leaf values."""
-        settings, step = self.fit.settings, self.fit.settings.learning_rate * self.unit
-        deciders = {_ERROR: partial(_mean_error, unit=self.unit)}
-        for tree in self.growing:
-            inputs = candidates[tree.number]
-            deciders[tree.number] = (
-                partial(best_splits, inputs=inputs, is_category=is_category[inputs], min_rows=settings.min_leaf_rows)
-                if tree.depth < settings.depth
-                else partial(_leaf_values, quantile=settings.quantile, step=step)
-            )
-        return deciders
+        settings = self.fit.settings
+        leaves = partial(_leaf_values, quantile=settings.quantile, step=settings.learning_rate * self.unit)
+        splits = partial(
+            best_splits, widths=binning.widths, is_category=binning.is_category, min_rows=settings.min_leaf_rows
+        )
+        return {_ERROR: partial(_mean_error, unit=self.unit)} | {
+            tree.number: partial(splits, inputs=candidates[tree.number]) if tree.depth < settings.depth else leaves
+            for tree in self.growing
+        }
 
     def advance(self, decisions: Mapping[int, Any]) -> Model:
         """Apply one pass: finish the oldest tree, deepen the others and plant a new one; or stop."""

@@ -101,63 +101,83 @@ class Frontier(NamedTuple):
 
 
 def count_sides(
-    frontiers: Sequence[Frontier], bins: np.ndarray, above: np.ndarray, fitted: np.ndarray
+    frontiers: Sequence[Frontier], bins: np.ndarray, widths: np.ndarray, above: np.ndarray, fitted: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """For each frontier, count the ``fitted`` rows by input, leaf, side of their prediction and bin."""
-    together: list[Frontier] = []
-    for frontier in frontiers:
-        if together and frontier.n_leaves * math.prod(each.n_leaves for each in together) > _JOINT_LEAVES:
-            yield from _count_together(together, bins, above, fitted)
-            together = []
-        together.append(frontier)
-    if together:
-        yield from _count_together(together, bins, above, fitted)
-
+    """For each frontier, count the ``fitted`` rows by leaf, side of their prediction and bin.
 
-def _count_together(
-    frontiers: Sequence[Frontier], bins: np.ndarray, above: np.ndarray, fitted: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Count the rows once, by their combination of leaves, and sum that table down to each frontier."""
-    shape = (*(each.n_leaves for each in frontiers), 2)
-    combination = np.ravel_multi_index((*(each.leaves for each in frontiers), above), shape)
-    # Rows that are not fitted go to one further combination, which is cut off.
-    offsets = (np.where(fitted, combination, math.prod(shape)) * N_BINS).astype(np.uint32)
-    inputs = np.unique(np.concatenate([each.inputs for each in frontiers]))
-    counts = np.empty((len(inputs), math.prod(shape) * N_BINS), np.min_scalar_type(len(offsets)))
-    for row, index in zip(counts, inputs):
-        row[:] = np.bincount(offsets + bins[index], minlength=len(row))[: len(row)]
-    for each in frontiers:
-        counts = counts.reshape(len(inputs), each.n_leaves, -1, 2, N_BINS)
-        yield counts.sum(axis=2, dtype=counts.dtype)[np.searchsorted(inputs, each.inputs)]
-        counts = counts.sum(axis=1, dtype=counts.dtype)
+    ``widths`` holds each input's number of bins. The last axis runs through the bins of the frontier's
+    inputs, one input after another. Several shallow frontiers share one count, by their combination
+    of leaves, which is then summed down to each of them.
+    """
+    for together in _shallow_groups(frontiers):
+        shape = (*(each.n_leaves for each in together), 2)
+        combination = np.ravel_multi_index((*(each.leaves for each in together), above), shape)
+        inputs = np.unique(np.concatenate([each.inputs for each in together]))
+        # Rows that are not fitted go to one further combination, which is cut off.
+        size = math.prod(shape)
+        counts = _count_bins(np.where(fitted, combination, size), size + 1, bins, inputs, widths)[:size]
+        for each in together:
+            counts = counts.reshape(each.n_leaves, -1, 2, counts.shape[-1])
+            own_bins = np.repeat(np.isin(inputs, each.inputs), widths[inputs])
+            yield counts.sum(axis=1, dtype=counts.dtype).compress(own_bins, axis=-1)
+            counts = counts.sum(axis=0, dtype=counts.dtype)
+
+
+def _shallow_groups(frontiers: Sequence[Frontier]) -> list[list[Frontier]]:
+    groups: list[list[Frontier]] = []
+    for frontier in frontiers:
+        if not groups or math.prod(each.n_leaves for each in (*groups[-1], frontier)) > _JOINT_LEAVES:
+            groups.append([])
+        groups[-1].append(frontier)
+    return groups
+
+
+def _count_bins(
+    classes: np.ndarray, n_classes: int, bins: np.ndarray, inputs: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
+    """Count the rows of each class in each bin of the ``inputs``."""
+    offsets, totals = (classes * N_BINS).astype(np.uint32), np.bincount(classes, minlength=n_classes)
+    counts = np.empty((n_classes, widths[inputs].sum()), np.min_scalar_type(len(classes)))
+    for index, width, end in zip(inputs.tolist(), widths[inputs].tolist(), widths[inputs].cumsum().tolist()):
+        if width == 2:
+            # Flags are seldom set, so only their ones are visited.
+            counts[:, end - 1] = ones = np.bincount(classes.compress(bins[index].view(bool)), minlength=n_classes)
+            counts[:, end - 2] = totals - ones
+        else:
+            table = np.bincount(offsets + bins[index], minlength=n_classes * N_BINS).reshape(n_classes, N_BINS)
+            counts[:, end - width : end] = table[:, :width]
+    return counts
 
 
 def best_splits(
-    counts: np.ndarray, inputs: np.ndarray, is_category: np.ndarray, min_rows: int
+    counts: np.ndarray, inputs: np.ndarray, widths: np.ndarray, is_category: np.ndarray, min_rows: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Choose for each leaf the split that most reduces the variance of the gradient.
 
-    A category's bins are put in the order of their mean gradient first (Fisher, 1958).
+    Returns each leaf's input, mask of right bins and gain. A category's bins are put in the order of
+    their mean gradient first (Fisher, 1958).
     """
-    above, rows = counts[:, :, 1].astype(float), counts.sum(axis=2, dtype=float)
-    all_above, all_rows = above.sum(axis=-1, keepdims=True), np.maximum(rows.sum(axis=-1, keepdims=True), 1)
-    order = np.tile(np.arange(N_BINS), (*rows.shape[:2], 1))
-    for index in np.flatnonzero(is_category):
-        prior = _CATEGORY_PRIOR_ROWS * all_above[index] / all_rows[index]
-        order[index] = np.argsort((above[index] + prior) / (rows[index] + _CATEGORY_PRIOR_ROWS), kind="stable")
-        above[index], rows[index] = (np.take_along_axis(each[index], order[index], -1) for each in (above, rows))
-
-    left_above, left_rows = above.cumsum(axis=-1), rows.cumsum(axis=-1)
+    widths, is_category = widths[inputs], is_category[inputs]
+    starts, owner = np.cumsum(widths) - widths, np.repeat(np.arange(len(inputs)), widths)
+    above, rows = counts[:, 1].astype(float), counts.sum(axis=1, dtype=float)
+    all_above, all_rows = (each[:, : widths[0]].sum(axis=1, keepdims=True) for each in (above, rows))
+    bin_numbers = np.tile(np.arange(len(owner)) - starts[owner], (len(counts), 1))
+    for own in map(slice, starts[is_category], (starts + widths)[is_category]):
+        prior = _CATEGORY_PRIOR_ROWS * all_above / np.maximum(all_rows, 1)
+        order = np.argsort((above[:, own] + prior) / (rows[:, own] + _CATEGORY_PRIOR_ROWS), kind="stable")
+        for each in (above, rows, bin_numbers):
+            each[:, own] = np.take_along_axis(each[:, own], order, axis=1)
+
+    # Every input's bins add up to the whole leaf, so one running sum serves all inputs.
+    left_above, left_rows = above.cumsum(axis=1) - owner * all_above, rows.cumsum(axis=1) - owner * all_rows
     right_rows = all_rows - left_rows
     imbalance = left_above * all_rows - all_above * left_rows
     allowed = (left_rows >= min_rows) & (right_rows >= min_rows)
     gains = np.divide(imbalance**2, left_rows * right_rows * all_rows, out=np.zeros_like(rows), where=allowed)
 
-    leaves = np.arange(gains.shape[1])
-    best, last_left = np.divmod(gains.transpose(1, 0, 2).reshape(len(leaves), -1).argmax(axis=1), N_BINS)
-    gain = gains[best, leaves, last_left]
-    goes_right = (np.arange(N_BINS) > last_left[:, None]) & (gain[:, None] > 0)
-    return inputs[best], (goes_right << order[best, leaves]).sum(axis=1), gain
+    last_left, gain = gains.argmax(axis=1), gains.max(axis=1)
+    left = [(1 << numbers[starts[owner[last]] : last + 1]).sum() for numbers, last in zip(bin_numbers, last_left)]
+    return inputs[owner[last_left]], np.where(gain > 0, 2**N_BINS - 1 - np.array(left), 0), gain
 
 
 def count_residuals(tree: Tree, bins: np.ndarray, residuals: np.ndarray, fitted: np.ndarray) -> np.ndarray:
