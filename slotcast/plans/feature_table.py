@@ -45,7 +45,11 @@ _WHOLE_NUMBERS = {history.TIME_INDEX: pa.int64(), GROUP: pa.int32()}
 
 @dataclass(frozen=True)
 class FeatureModel:
-    """The fitted state of a recipe: all that is needed to turn further slots into the same inputs."""
+    """The fitted state of a recipe: all that is needed to turn further slots into the same inputs.
+
+    ``measures`` and ``texts`` name the slots' own numeric and text inputs. ``layouts`` and ``scenarios``
+    hold the inputs per key, and ``unlisted`` the cluster and group of a layout that is not listed.
+    """
 
     recipe: FeatureRecipe
     measures: Sequence[str]
@@ -88,7 +92,7 @@ class FeatureModel:
         state = read_document(spark, f"{folder}/features.json")
         if state is None:
             raise FileNotFoundError(f"no saved features in {folder}")
-        recipe = FeatureRecipe(**{key: tuple(v) if isinstance(v, list) else v for key, v in state["recipe"].items()})
+        recipe = FeatureRecipe.from_document(state["recipe"])
         tables = {name: spark.read.parquet(f"{folder}/{name}") for name in state["tables"]}
         return cls(
             recipe,
@@ -97,13 +101,14 @@ class FeatureModel:
             tables.get("layouts"),
             state["unlisted"],
             tables.get("scenarios"),
-            TargetEncoder(recipe.encoding[0], tables["peers"], state["prior"]) if "peers" in tables else None,
+            TargetEncoder(recipe.encoding.key, tables["peers"], state["prior"]) if "peers" in tables else None,
             Imputer(**state["imputer"]),
         )
 
     def derive(self, slots: DataFrame, folds: DataFrame | None = None) -> Matrix:
         """Compute every input from unfilled values, then fill within scenarios."""
         recipe = self.recipe
+        # A text is coded by 52 bits of its hash, which a double holds exactly.
         codes = {name: f"shiftright(xxhash64({quote(name)}), 12)" for name in self.texts}
         own = [*self.measures, *self.texts]
         # Packing the measures now keeps the rows narrow through the shuffle and the windows.
@@ -141,7 +146,9 @@ class FeatureModel:
             slots = with_layouts(slots, self.layouts, self.unlisted)
         hour = cyclic_hour(self.measures) if recipe.cyclic_hour else ()
         slots = FORMULAS.derive(slots, [*recipe.slot_formulas, *hour])
-        return slots if self.encoder is None else self.encoder.encode(slots, *recipe.encoding[1:]).drop(PEERS)
+        if self.encoder is None:
+            return slots
+        return self.encoder.encode(slots, recipe.encoding.name, recipe.encoding.smoothing).drop(PEERS)
 
 
 def fit_features(
@@ -211,7 +218,7 @@ def _fit_layouts(recipe: FeatureRecipe, train: DataFrame, layouts: DataFrame) ->
 
 
 def _fit_encoder(model: FeatureModel, train: DataFrame, folds: DataFrame) -> FeatureModel:
-    key = model.recipe.encoding[0]
+    key = model.recipe.encoding.key
     rows = lookup(train, folds, folds.columns[0])
     if key not in rows.columns:
         if model.layouts is None or key not in model.layouts.columns:

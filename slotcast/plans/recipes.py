@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from enum import Enum
+from typing import NamedTuple
 
 from slotcast.functions.catalogue import (
     CAPACITY,
@@ -38,6 +39,14 @@ WATCHLIST = (
 )
 
 
+class Encoding(NamedTuple):
+    """An input that holds the out-of-fold mean target of a key, shrunk by ``smoothing`` rows of the overall mean."""
+
+    key: str
+    name: str
+    smoothing: float = 0.0
+
+
 @dataclass(frozen=True)
 class FeatureRecipe:
     """The model inputs besides the slots' own measures. The empty recipe only fills and flags those."""
@@ -60,12 +69,17 @@ class FeatureRecipe:
     summarised: tuple[str, ...] = ()
     # Summaries come from the training slots, so a new scenario gets medians, unless each table has its own.
     own_summaries: bool = False
-    # Out-of-fold target encoding: the key, the name of its encoding and the smoothing.
-    encoding: tuple[str, str, float] | None = None
+    # From the target.
+    encoding: Encoding | None = None
     # Gaps.
     flags: bool = True
     median_rank_error: float = 0.0
 
+    @classmethod
+    def from_document(cls, document: dict) -> "FeatureRecipe":
+        fields = {name: tuple(value) if isinstance(value, list) else value for name, value in document.items()}
+        return cls(**fields | {"encoding": fields["encoding"] and Encoding(*fields["encoding"])})
+
 
 def _without(names: tuple[str, ...], *dropped: str) -> tuple[str, ...]:
     return tuple(name for name in names if name not in dropped)
@@ -87,13 +101,13 @@ _WITH_LAYOUTS = FeatureRecipe(
     spans=history.ROLLING_SPANS,
     summarised=SIGNALS,
 )
-FEATURES_V2 = replace(_WITH_LAYOUTS, spans=(3, 4), n_groups=6, encoding=(LAYOUT, "layout_id_target_enc", 0.0))
+FEATURES_V2 = replace(_WITH_LAYOUTS, spans=(3, 4), n_groups=6, encoding=Encoding(LAYOUT, "layout_id_target_enc"))
 FEATURES_V3 = replace(
     _WITH_LAYOUTS,
     layout_formulas=(*DENSITY, *PATHS),
     history=(history.TIME_INDEX, history.CUMULATIVE_INFLOW, history.PERSISTENCE),
     n_clusters=10,
-    encoding=(CLUSTER, "layout_cluster_target_enc", ENCODING_SMOOTHING),
+    encoding=Encoding(CLUSTER, "layout_cluster_target_enc", ENCODING_SMOOTHING),
 )
 FEATURES_V4 = replace(
     FEATURES_V3, slot_formulas=(*FEATURES_V3.slot_formulas, *(name for name in _STRESS if name in WATCHLIST))

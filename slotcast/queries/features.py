@@ -30,8 +30,8 @@ _COLUMN_ORDER = (
     *_TIME,
     *catalogue.INTERACTION,
     *catalogue.EFFICIENCY,
-    *(GROUP, recipes.FEATURES_V2.encoding[1]),
-    *(history.PERSISTENCE, CLUSTER, recipes.FEATURES_V3.encoding[1]),
+    *(GROUP, recipes.FEATURES_V2.encoding.name),
+    *(history.PERSISTENCE, CLUSTER, recipes.FEATURES_V3.encoding.name),
     *catalogue.WORKFORCE,
     *catalogue.INFRASTRUCTURE,
     *(*catalogue.SITE_LOAD, history.RELATIVE_CONGESTION),
