@@ -22,6 +22,14 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(map(quote, names))
 
 
+def unused_name(taken: Iterable[str], wanted: str) -> str:
+    """Name a working column so that it clashes with none of ``taken``, in any letter case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def number(value: float | None) -> str:
     """Write a double literal that loses no digits."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructField, StructType
 
-from slotcast.functions.sql import quote
+from slotcast.functions.sql import quote, unused_name
+from slotcast.session import parallelism
 from slotcast.storage import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.slotcast.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 _STREAM_SALTS = 64
+# A key that is not among this many of the most frequent holds less than 1 / 4096 of the rows.
+_HOT_KEYS = 4096
+_ROWS_PER_SALT = 128
 # Reading this many files costs less than the two jobs that find out which of them to skip.
 _FEW_FILES = 64
 
@@ -33,14 +37,41 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFr
     """Left-join a table that has at most one row per key. Rows without a match get nulls."""
     keys = [on] if isinstance(on, str) else list(on)
     stored, is_small = _measured(table)
-    if is_small or not rows.isStreaming:
-        return rows.join(F.broadcast(stored) if is_small else stored, keys, "left")
-    # A stream with state runs without adaptive execution, so a hot key is spread by a salt instead.
+    if is_small:
+        return rows.join(F.broadcast(stored), keys, "left")
+    if not rows.isStreaming:
+        return salted_join(rows, stored, keys, "left")
+    # The keys of a stream cannot be counted beforehand, so all of them are salted.
     salted = rows.selectExpr("*", f"pmod(hash(*), {_STREAM_SALTS}) AS _salt")
     copies = stored.selectExpr("*", f"explode(sequence(0, {_STREAM_SALTS - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join by shuffle, dealing the rows of each hot key over many tasks and copying its table row to them.
+
+    ``counts`` holds the keys and their ``count`` in ``rows``. Without it they are counted in one narrow,
+    pre-aggregated pass. Only the ``_HOT_KEYS`` most frequent keys are broadcast.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    ways = f"int(least(ceil(count / {_ROWS_PER_SALT}), {4 * parallelism(rows.sparkSession)})) AS _ways"
+    hottest = counts.where(f"count > {_ROWS_PER_SALT}").orderBy(F.desc("count")).limit(_HOT_KEYS)
+    hot, n_hot = measured_checkpoint(hottest.selectExpr(*map(quote, keys), ways))
+    if not n_hot:
+        return rows.join(table, list(keys), how)
+
+    salt = unused_name([*rows.columns, *table.columns], "_salt")
+    hot = F.broadcast(hot.select(F.struct(F.struct(*keys).alias("key"), "_ways").alias(salt)))
+    n_salts = F.coalesce(F.col(salt)["_ways"], F.lit(1))
+    rows, table = (side.join(hot, F.struct(*keys) == F.col(salt)["key"], "left") for side in (rows, table))
+    hashable = [quote(name) for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = rows.withColumn(salt, F.pmod(F.hash(*hashable), n_salts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that match a row of ``keys``, a table of distinct keys.
 
