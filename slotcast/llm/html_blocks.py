@@ -38,8 +38,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 _DEEPEST_PATH = 24
-_DECAY = 0.85
-_HEADLINE_BONUS = 1.25
+# A container beats the best one inside it if that holds under 60% of its prose, or lacks its headline.
+_DECAY = 0.6
+_HEADLINE_BONUS = 1.75
 _ARTICLE_BONUS = 1.5
 
 
@@ -98,7 +99,7 @@ def score_paths(blocks: list[Block]) -> Counter[str]:
         for level, container in enumerate(_enclosing(path)):
             bonus = _HEADLINE_BONUS if container in headed else 1
             is_article = container[:-1].rpartition("/")[2].partition(".")[0] == "article"
-            scores[container] += prose * _DECAY**level * bonus * (_ARTICLE_BONUS if is_article else 1)
+            scores[container] += prose * bonus * (_ARTICLE_BONUS if is_article else _DECAY**level)
     return scores
 
 
