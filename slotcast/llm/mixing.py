@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.sql import quote, unused_name
@@ -17,7 +17,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 _TOLERANCE = 1e-9
 _MAX_NEWTON_STEPS = 200
-_PHASES = 64
+_CELLS_PER_BLOCK = 256
 
 
 def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -56,8 +56,8 @@ def plan_mix(
 
     The rates closest in entropy to one copy each that meet the targets are ``exp(tilt * size)``, cut at
     ``max_copies``, with one dual variable ``tilt`` per source. So long documents move furthest from one copy.
-    Newton steps find the tilts, each an aggregation over the histogram of sizes, and systematic rounding turns
-    rates into whole copies. A source then misses its target by less than its longest document.
+    Newton steps find the tilts, each an aggregation over the histogram of sizes, and each rate is rounded
+    up or down to whole copies. A source then misses its target by half its longest document at most.
 
     Returns every row with ``size`` (words), ``source_size``, ``target``, ``rate`` and ``copies``. Null is a source
     like any other. A null or wordless text has size 0 and one copy, or none if its source has no weight. Rows that
@@ -79,15 +79,14 @@ def plan_mix(
     starts = checkpoint(shard_starts(sized, cell))
     histogram = checkpoint(starts.groupBy(*cell).agg(F.sum("count").alias("count")))
     sources = _solve_dual(histogram, _targets(histogram, weigh, budget, max_copies), max_copies)
-    cells = _with_phase(histogram.join(join_side(sources), "group").withColumn("rate", _rate(max_copies)))
+    cells = _with_extra_copies(histogram.join(join_side(sources), "group").withColumn("rate", _rate(max_copies)))
 
-    ranked = with_rank(sized, starts.join(cells.drop("count"), cell), cell)
-    whole, fraction = F.floor("rate"), F.col("rate") % 1
-    before, after = (F.floor(F.col("phase") + (F.col("rank") + step) * fraction) for step in (0, 1))
+    ranked = with_rank(sized, starts.join(cells, cell), cell)
+    copies = F.floor("rate") + (F.col("rank") < F.col("extra")).cast("long")
     row = F.col("row")
     for name in ("size", "source_size", "target", "rate"):
         row = row.withField(name, F.col(name))
-    return ranked.select(row.withField("copies", whole + after - before).alias("row")).select("row.*")
+    return ranked.select(row.withField("copies", copies).alias("row")).select("row.*")
 
 
 def mix(docs: DataFrame, weigh: Weighting, budget: float = 1.0, max_copies: int = 3, seed: int = 42) -> DataFrame:
@@ -167,18 +166,35 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
     raise ArithmeticError(f"the source targets were not met in {_MAX_NEWTON_STEPS} Newton steps")
 
 
-def _with_phase(cells: DataFrame) -> DataFrame:
-    """Add the ``phase`` at which systematic rounding enters each cell of the histogram.
+def _with_extra_copies(cells: DataFrame) -> DataFrame:
+    """Decide in each cell of the histogram how many documents are rounded up, as ``extra``.
 
-    A source's documents lay their fractional copies end to end, longest first, and each whole number passed earns
-    one more copy. Of ``_PHASES`` starting points, the one that comes closest to the target is taken.
+    A source's cells, one per distinct size, are rounded longest first. Each hands the words that it still owes to
+    the next, so short documents make up for long ones. That runs in blocks to keep the growing arrays short.
     """
-    fractions = F.col("count") * (F.col("rate") % 1)
-    longer = Window.partitionBy("group").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
-    laid = checkpoint(cells.withColumn("phase", F.coalesce(F.sum(fractions).over(longer), F.lit(0.0))))
-    trials = laid.withColumn("start", F.explode(F.lit([(turn + 0.5) / _PHASES for turn in range(_PHASES)])))
-    entry = F.col("phase") + F.col("start")
-    surplus = F.col("size") * (F.floor(entry + fractions) - F.floor(entry) - fractions)
-    misses = trials.groupBy("group", "start").agg(F.round(F.abs(F.sum(surplus)), 2).alias("miss"))
-    best = misses.groupBy("group").agg(F.min(F.struct("miss", "start"))["start"].alias("start"))
-    return laid.join(join_side(best), "group").withColumn("phase", entry).drop("start")
+
+    def extra(owed: Column, cell: Column) -> Column:
+        fraction = cell["rate"] % 1
+        wanted = F.round(cell["count"] * fraction + owed / cell["size"])
+        return F.when(fraction > 0, F.greatest(F.least(wanted, cell["count"]), F.lit(0))).otherwise(0)
+
+    def settle(owed: Column, cell: Column) -> Column:
+        return owed + cell["size"] * (cell["count"] * (cell["rate"] % 1) - extra(owed, cell))
+
+    def with_owed(items: str, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+        running = F.aggregate(items, F.array(start), lambda past, item: F.array_prepend(past, step(past[0], item)))
+        return F.inline(F.arrays_zip(items, F.slice(F.reverse(running), 1, F.size(items))))
+
+    longest_first = F.sort_array(F.collect_list(F.struct("size", "count", "rate")), asc=False)
+    source = ["group", "source_size", "target"]
+    n_blocks = F.ceil(F.size("cells") / _CELLS_PER_BLOCK).cast("int")
+    blocks = F.transform(indices(n_blocks), lambda n: F.slice("cells", n * _CELLS_PER_BLOCK + 1, _CELLS_PER_BLOCK))
+    by_block = with_owed("blocks", F.lit(0.0), lambda owed, block: F.aggregate(block, owed, settle))
+    return (
+        cells.groupBy(*source)
+        .agg(longest_first.alias("cells"))
+        .select(*source, blocks.alias("blocks"))
+        .select(*source, by_block.alias("block", "owed"))
+        .select(*source, with_owed("block", F.col("owed"), settle).alias("cell", "owed"))
+        .select(*source, "cell.size", "cell.rate", extra(F.col("owed"), F.col("cell")).alias("extra"))
+    )
