@@ -45,8 +45,9 @@ def surviving_rows(rows: DataFrame, verdicts: DataFrame, key: Column) -> DataFra
     Only the keys that lose a row are joined, so the wide rows are not shuffled while those are few.
     """
     name, kept = unused_name(rows.columns, "_key"), unused_name(rows.columns, "_kept")
-    by_key = verdicts.groupBy(F.col("key").alias(name)).agg(F.max("kept").alias(kept), F.min("kept").alias("whole"))
-    marked = rows.withColumn(name, key).join(join_side(by_key.where("NOT whole").drop("whole")), name, "left")
+    by_key = verdicts.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+    losing = by_key.where("n_rows > 1 OR NOT kept").select(F.col("key").alias(name), F.col("kept").alias(kept))
+    marked = rows.withColumn(name, key).join(join_side(losing), name, "left")
     row = F.struct(*map(quote, rows.columns))
     repeated = marked.where(kept).groupBy(name).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
     return marked.where(F.col(kept).isNull()).drop(name, kept).union(repeated.select("row.*"))
