@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.session import parallelism
+
 _PARTIALS = "key string, summary binary"
-_DIRECT_MERGE_TASKS = 128
+_FAN_IN = 64
 
 Summaries = Iterable[tuple[Hashable, Any]]
 
@@ -20,12 +22,14 @@ def reduce_summaries(
     summarise: Callable[[pa.RecordBatch], Summaries],
     merge: Callable[[Any, Any], Any],
     finish: Callable[[Any, Any], Any] = lambda key, summary: summary,
+    n_tasks: int | None = None,
 ) -> dict:
     """Summarise every batch of rows under some keys, merge per key, and return each key's finished result.
 
-    Summaries are merged within each task, then shuffled by key. On a large cluster they first meet in
-    salted groups, so no task merges more than about the square root of all partial summaries. Only
-    what ``finish`` returns is collected; keys must be bounded by a schema or a model, not by the data.
+    Summaries are merged within each task, then shuffled by key through as many salted levels as it takes for no
+    task to receive more than ``_FAN_IN`` of one key. That depends on ``n_tasks``, the most partitions that ``rows``
+    can have, which is looked up unless the caller knows it. Only what ``finish`` returns is collected; keys must be
+    bounded by a schema or a model, not by the data.
     """
 
     def merged(summaries: Summaries) -> dict:
@@ -44,10 +48,16 @@ def reduce_summaries(
         yield _encode({key: finish(key, total) for key, total in merged(_decode(batches)).items()})
 
     partials = rows.mapInArrow(start, _PARTIALS)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if tasks > _DIRECT_MERGE_TASKS:
-        salt = F.spark_partition_id() % math.isqrt(tasks)
-        partials = partials.withColumn("salt", salt).repartition("key", "salt").mapInArrow(combine, _PARTIALS)
+    width = parallelism(rows.sparkSession)
+    n_groups, place = n_tasks or max(rows.select().rdd.getNumPartitions(), width), F.spark_partition_id()
+    while n_groups > _FAN_IN:
+        # A key's groups go to consecutive tasks, starting at one that the key picks.
+        n_groups = math.ceil(n_groups / _FAN_IN)
+        n_reducers = max(n_groups, width)
+        first = F.pmod(F.hash("key"), n_reducers)
+        partials = partials.withColumn("task", (first + place % n_groups) % n_reducers)
+        partials = partials.repartitionById(n_reducers, "task").mapInArrow(combine, _PARTIALS)
+        place = F.pmod(F.spark_partition_id() - first, n_reducers)
     results = partials.repartition("key").mapInArrow(conclude, _PARTIALS)
     return dict(pickle.loads(row.summary) for row in results.collect())
 
