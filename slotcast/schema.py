@@ -15,6 +15,9 @@ IS_TEST = f"{SPLIT} = '{TEST}'"
 LAYOUT_TYPE = "layout_type"
 SLOTS_PER_SCENARIO = 25
 
+# How CSV exports spell a missing value.
+GAP_SPELLINGS = ("", "NA", "NaN", "nan", "null")
+
 # Columns that put a scenario's slots in time order. The first one present is used, then the id.
 TIME_COLUMNS = ("time_idx", "time_step", "timeslot", "timestamp")
 

@@ -1,8 +1,16 @@
-"""Unquoted CSV text held as one (file_name, body) row per file."""
+"""Unquoted CSV text held as one (file_name, body) row per file.
+
+A table with the further column ``lines_before`` may give a file several rows. Each body then repeats the header,
+and goes on with the data lines that follow the first ``lines_before``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotcast.operators.lookup import lookup
+from slotcast.operators.panel import with_position
 from slotcast.session import parallelism
+from slotcast.storage import checkpoint
 
 _LINES_PER_CHUNK = 256
 _DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
@@ -10,16 +18,35 @@ _INTEGER = r"^[+-]?[0-9]++\z"
 
 
 def read_raw_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read a Parquet table of file bodies, or else the CSV files themselves, named by their paths."""
+    """Read a Parquet table of file bodies, or else the CSV files themselves, named by their paths.
+
+    Files are read line by line, in parallel splits, and come back in parts of a few hundred lines.
+    """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(location).select("file_name", "body")
-    files = spark.read.text(location, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS body")
+    lines = spark.read.text(location, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value"
+    )
+    numbered = with_position(lines, ["file_name"], ["split_start", "monotonically_increasing_id()"], "place")
+    part = F.expr(f"int(greatest(place - 1, 0) DIV {_LINES_PER_CHUNK} * {_LINES_PER_CHUNK}) AS lines_before")
+    parts = checkpoint(
+        numbered.groupBy("file_name", part).agg(
+            F.expr("max(if(place = 0, value, NULL)) AS header"),
+            F.expr("sort_array(collect_list(if(place > 0, struct(place, value), NULL))).value AS lines"),
+        )
+    )
+    headed = lookup(parts.drop("header"), parts.where("lines_before = 0").select("file_name", "header"), "file_name")
+    return headed.selectExpr("file_name", r"concat_ws('\n', header, lines, '') AS body", "lines_before")
 
 
 def header_lines(files: DataFrame) -> DataFrame:
-    """Add each file's first line, without a byte order mark, as ``header``."""
-    return files.selectExpr("*", r"regexp_extract(body, r'(?s)^\ufeff?+(.*?)(\r?\n|\z)', 1) AS header")
+    """Return one row per file, with its first line, without a byte order mark, as ``header``."""
+    return _with_header(files).where("lines_before = 0")
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    files = files if "lines_before" in files.columns else files.withColumn("lines_before", F.lit(0))
+    return files.selectExpr("*", r"regexp_extract(body, r'(?s)^﻿?+(.*?)(\r?\n|\z)', 1) AS header")
 
 
 def line_chunks(files: DataFrame) -> DataFrame:
@@ -28,11 +55,11 @@ def line_chunks(files: DataFrame) -> DataFrame:
     The chunks are spread over the cluster, so that the cells of a very large file are parsed in parallel.
     """
     starts = f"sequence(2, greatest(size(lines), 2), {_LINES_PER_CHUNK})"
-    chunks = f"transform({starts}, n -> named_struct('first_line_no', n, 'lines', slice(lines, n, {_LINES_PER_CHUNK})))"
+    chunk = f"named_struct('first_line_no', lines_before + n, 'lines', slice(lines, n, {_LINES_PER_CHUNK}))"
     return (
-        header_lines(files.where("body IS NOT NULL"))
-        .selectExpr("file_name", "header", r"split(body, r'\r?\n') AS lines")
-        .selectExpr("file_name", "header", f"inline_outer({chunks})")
+        _with_header(files.where("body IS NOT NULL"))
+        .selectExpr("file_name", "header", "lines_before", r"split(body, r'\r?\n') AS lines")
+        .selectExpr("file_name", "header", f"inline_outer(transform({starts}, n -> {chunk}))")
         .repartition(parallelism(files.sparkSession), "file_name", "first_line_no")
     )
 

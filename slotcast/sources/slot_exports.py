@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.sql import text_array
-from slotcast.schema import ID, MEASURES, SLOT_KEYS, TARGET
+from slotcast.schema import GAP_SPELLINGS, ID, MEASURES, SLOT_KEYS, TARGET
 from slotcast.sources.raw_text import data_lines, header_lines, line_chunks, parse_decimal, parse_integer
 from slotcast.storage import checkpoint, write_table
 
-# How exports spell a missing value.
-GAP_SPELLINGS = ("", "NA", "NaN", "nan", "null")
 REJECTION_REASONS = ("bad_width", "bad_key", "bad_number")
 
 _NUMBERS = (*MEASURES, TARGET)

@@ -3,11 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
 
-from slotcast.functions.sql import nan_to_null, quote, with_columns
-from slotcast.schema import ID, LAYOUT_ATTRIBUTES, MEASURES, SPLIT, TARGET, TEST, TRAIN
+from slotcast.functions.sql import nan_to_null
+from slotcast.schema import SPLIT, TARGET, TEST, TRAIN
 from slotcast.session import apply_defaults
+from slotcast.sources.headered_csv import read_csv
 from slotcast.storage import exists, matching_paths
 
 
@@ -16,20 +16,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not matching_paths(apply_defaults(spark), path):
         raise FileNotFoundError(f"no table at {path}")
     is_csv = path.rstrip("/").lower().endswith(".csv")
-    return nan_to_null(_read_csv(spark, path) if is_csv else spark.read.parquet(path))
-
-
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Infer the types, then settle those that are declared. A cell that is no number reads as a gap."""
-    rows = spark.read.csv(path, header=True, inferSchema=True, escape='"').withColumnRenamed(ID.upper(), ID)
-    casts = {}
-    for field in rows.schema:
-        whole = isinstance(field.dataType, IntegralType)
-        if field.name in (*MEASURES, TARGET) or (field.name in LAYOUT_ATTRIBUTES and not whole):
-            casts[field.name] = f"try_cast({quote(field.name)} AS double)"
-        elif whole:
-            casts[field.name] = f"bigint({quote(field.name)})"
-    return with_columns(rows, casts)
+    return nan_to_null(read_csv(spark, path) if is_csv else spark.read.parquet(path))
 
 
 def with_split(rows: DataFrame, split: str) -> DataFrame:
