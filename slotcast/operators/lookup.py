@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, IntegralType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from slotcast.functions.sql import quote, unused_name
 from slotcast.session import parallelism
@@ -19,8 +19,6 @@ _STREAM_SALTS = 64
 # A key that is not among this many of the most frequent holds less than 1 / 4096 of the rows.
 _HOT_KEYS = 4096
 _ROWS_PER_SALT = 128
-# Reading this many files costs less than the two jobs that find out which of them to skip.
-_FEW_FILES = 64
 
 
 def join_side(table: DataFrame) -> DataFrame:
@@ -34,7 +32,10 @@ def join_side(table: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left-join a table that has at most one row per key. Rows without a match get nulls."""
+    """Left-join a table that has at most one row per key. Rows without a match get nulls.
+
+    A table that proves small is broadcast. A larger one is joined by shuffle, with hot keys salted.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     stored, is_small = _measured(table)
     if is_small:
@@ -72,19 +73,6 @@ def salted_join(
     return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that match a row of ``keys``, a table of distinct keys.
-
-    If the rows come from many files, the range of each whole-number key is also pushed into the scan.
-    A table that grows with its ids then skips its old files.
-    """
-    if len(rows.inputFiles()) > _FEW_FILES:
-        keys = join_side(keys)
-        for name in (field.name for field in keys.schema if isinstance(field.dataType, IntegralType)):
-            rows = rows.where(rows[name].between(*keys.select(F.min(name), F.max(name)).first()))
-    return rows.join(keys, keys.columns, "left_semi")
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn schema-sized or model-sized rows into a table that costs no job to read. NaN becomes null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

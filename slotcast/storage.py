@@ -3,13 +3,15 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.sql import quote
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -56,13 +58,31 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def write_table(rows: DataFrame, path: str, dictionaries: bool = True) -> DataFrame:
-    """Overwrite a Parquet table and return a scan of it.
+class OwnFolders:
+    """The folders that one running job has written. They are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, paths: Iterable[str]) -> None:
+        self._paths.update(paths)
+
+    def remove_all_but(self, spark: SparkSession, needed: Sequence[str]) -> None:
+        """Remove those that are neither needed nor the parent of a needed folder."""
+        for path in self._paths - {*needed, *(path.rpartition("/")[0] for path in needed)}:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
+def write_table(rows: DataFrame, path: str, dictionaries: bool = True, parts: Sequence[str] = ()) -> DataFrame:
+    """Overwrite a Parquet table, in one subfolder per value of ``parts``, and return a scan of it.
 
     Without ``dictionaries``, which seldom pay for computed doubles, a wide table is written 40% faster.
     """
-    rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, "overwrite", list(parts) or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quote, rows.columns)) if parts else stored
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -76,6 +96,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def folder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The bytes in each folder directly below ``parent``, by name."""
+    file_system, location = _locate(spark, parent)
+    folders = [status.getPath() for status in file_system.listStatus(location) if status.isDirectory()]
+    return {folder.getName(): file_system.getContentSummary(folder).getLength() for folder in folders}
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document as one line. The line end marks it as complete."""
     file_system, location = _locate(spark, path)

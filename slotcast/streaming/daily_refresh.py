@@ -1,7 +1,6 @@
 """Keep a stored view current from a feed table, one UTC day of messages at a time."""
 
 import logging
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -10,29 +9,29 @@ from slotcast.streaming.slot_views import StoredView, View
 
 log = logging.getLogger(__name__)
 
-_DAY = "floor(unix_seconds(sent_at) / 86400)"
+_DAY_SECONDS = 86_400
 
 
 def refresh_by_day(feed: DataFrame, view: View, folder: str) -> DataFrame:
     """Apply each day of ``feed`` that is new or has grown since the last run, and return the table.
 
-    A day is recorded as finished only after the table reflects it, so a stopped run goes on with that day.
+    Days are counted from ``sent_at`` alone, and whole messages are read only within the span of the pending
+    days. A day is recorded as finished only after the table reflects it, so a stopped run goes on with that day.
     """
-    spark = feed.sparkSession
-    stored = StoredView(spark, view, folder)
-    messages = feed.selectExpr(*stored.slots.schema.names, f"{_DAY} AS day")
-
-    def record(day: int) -> str:
-        return f"{folder}/finished/{date(1970, 1, 1) + timedelta(day)}.json"
-
+    spark, record = feed.sparkSession, f"{folder}/finished_days.json"
+    stored, finished = StoredView(spark, view, folder), read_document(spark, record) or {}
+    messages = feed.selectExpr(*stored.slots.schema.names, f"floor(unix_seconds(sent_at) / {_DAY_SECONDS}) AS day")
     sizes = dict(messages.groupBy("day").count().collect())
-    pending = sorted(day for day, size in sizes.items() if read_document(spark, record(day)) != {"messages": size})
-    with scratch_folder(spark) as scratch:
-        # One pass sorts the pending messages into days, so that no increment scans the whole feed.
-        by_day = messages.where(messages.day.isin(pending)).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{scratch}/feed")
-        for day in pending:
-            stored.apply(spark.read.schema(stored.slots.schema).parquet(f"{scratch}/feed/day={day}"))
-            write_document(spark, record(day), {"messages": sizes[day]})
+    pending = sorted(day for day, size in sizes.items() if finished.get(str(day)) != size)
+    if pending:
+        start, end = (f"timestamp_seconds({day * _DAY_SECONDS})" for day in (pending[0], pending[-1] + 1))
+        due = messages.where(f"sent_at >= {start} AND sent_at < {end}").where(messages.day.isin(pending))
+        with scratch_folder(spark) as scratch:
+            # One pass sorts the pending messages into days, so that no increment scans the others.
+            due.hint("rebalance", "day").write.partitionBy("day").parquet(f"{scratch}/feed")
+            for day in pending:
+                stored.apply(spark.read.schema(stored.slots.schema).parquet(f"{scratch}/feed/day={day}"))
+                finished[str(day)] = sizes[day]
+                write_document(spark, record, finished)
     log.info("applied %d of %d days", len(pending), len(sizes))
     return stored.table.read()

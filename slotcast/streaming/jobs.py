@@ -48,7 +48,7 @@ def keep_current_slots(feed: DataFrame, folder: str) -> StreamJob:
     details = [name for name in feed.columns if name != ID]
     current = F.max_by(F.struct(*details), F.struct(*RECENCY)).alias("message")
     slots = distinct_messages(feed).groupBy(ID).agg(current, F.count("*").alias("n_messages"))
-    return _upserting(slots.select(ID, "message.*", "n_messages"), [ID], folder)
+    return _upserting(slots.select(ID, "message.*", "n_messages"), [ID], ID, folder)
 
 
 def keep_labelled_slots(feed: DataFrame, outcomes: DataFrame, folder: str) -> StreamJob:
@@ -66,17 +66,14 @@ def keep_labelled_slots(feed: DataFrame, outcomes: DataFrame, folder: str) -> St
         .agg(F.max("message").alias("message"), F.max("outcome").alias("outcome"))
         .where("message IS NOT NULL")
     )
-    return _upserting(joined.select(ID, "message.*", "outcome.*").drop("sent_at"), [ID], folder)
+    return _upserting(joined.select(ID, "message.*", "outcome.*").drop("sent_at"), [ID], ID, folder)
 
 
 def keep_view(feed: DataFrame, view: View, folder: str) -> StreamJob:
     """Keep a view of the current slots up to date after every batch."""
-
-    def apply(messages: DataFrame, _: int) -> None:
-        StoredView(messages.sparkSession, view, folder).apply(messages)
-
-    writer = _writer(feed.select(ID, *RECENCY, *view.columns), folder).foreachBatch(apply)
-    return StreamJob(writer, StoredView(feed.sparkSession, view, folder).table.read)
+    stored = StoredView(feed.sparkSession, view, folder)
+    writer = _writer(feed.select(ID, *RECENCY, *view.columns), folder)
+    return StreamJob(writer.foreachBatch(lambda messages, _: stored.apply(messages)), stored.table.read)
 
 
 def enrich_messages(
@@ -122,15 +119,15 @@ def monitor_gaps(feed: DataFrame, train: DataFrame, folder: str) -> StreamJob:
         "train_missing_pct",
         "n_missing > 0 AND train_missing = 0 AS unflagged_gap",
     )
-    return _upserting(compared, ["hour_start", "feature"], folder)
+    return _upserting(compared, ["hour_start", "feature"], "unix_seconds(hour_start)", folder)
 
 
 def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def _upserting(rows: DataFrame, keys: list[str], folder: str) -> StreamJob:
-    table = UpsertTable(rows.sparkSession, f"{folder}/table", keys, rows.schema)
+def _upserting(rows: DataFrame, keys: list[str], locality: str, folder: str) -> StreamJob:
+    table = UpsertTable(rows.sparkSession, f"{folder}/table", keys, rows.schema, locality)
     return StreamJob(_writer(rows, folder).outputMode("update").foreachBatch(table.commit), table.read)
 
 

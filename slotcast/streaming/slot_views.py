@@ -3,6 +3,7 @@
 A correction can take a slot out of one scenario or window and put it into another, and a late slot
 changes the features of the slots after it. Spark's streaming aggregates cannot take a row back. So the
 current slots are stored along with the rows they replaced, and a view recomputes the groups named in either.
+The slots are stored once by id and once by group, so that both steps read only the ranges that a batch touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.operators.lookup import keep_keys, small_table
+from slotcast.operators.lookup import small_table
 from slotcast.operators.panel import Panel
 from slotcast.operators.series import stat_aggregates
 from slotcast.plans import history
@@ -28,6 +29,7 @@ class View:
 
     ``assign`` gives a slot one row, with the ``groups`` columns, for each group that it belongs to.
     ``compute`` turns those rows, for any set of whole groups, into rows of the table.
+    ``locality`` is a whole number, computed from ``groups``, by which groups that change together lie together.
     """
 
     columns: Sequence[str]
@@ -35,6 +37,7 @@ class View:
     keys: Sequence[str]
     assign: Callable[[DataFrame], DataFrame]
     compute: Callable[[DataFrame], DataFrame]
+    locality: str = SCENARIO
 
 
 class StoredView:
@@ -43,18 +46,22 @@ class StoredView:
     def __init__(self, spark: SparkSession, view: View, folder: str) -> None:
         self.view = view
         no_slots = small_table(spark, [], FEED_SCHEMA).select(ID, *RECENCY, *view.columns)
-        self.slots = UpsertTable(spark, f"{folder}/slots", [ID], no_slots.schema)
-        self.table = UpsertTable(spark, f"{folder}/table", view.keys, view.compute(view.assign(no_slots)).schema)
+        no_members = view.assign(no_slots)
+        self.slots = UpsertTable(spark, f"{folder}/slots", [ID], no_slots.schema, ID)
+        self.members = UpsertTable(spark, f"{folder}/members", [*view.groups, ID], no_members.schema, view.locality)
+        locality = ID if ID in view.keys else view.locality
+        self.table = UpsertTable(spark, f"{folder}/table", view.keys, view.compute(no_members).schema, locality)
 
     def apply(self, messages: DataFrame) -> None:
         """Merge any messages, in any order. Applying them again, also after a stop midway, does no harm."""
+        self._refresh()
         self._merge_slots(messages)
         self._refresh()
 
     def _merge_slots(self, messages: DataFrame) -> None:
         columns = self.slots.schema.names
         incoming = messages.selectExpr(*columns, "false AS stored")
-        stored = keep_keys(self.slots.history(), incoming.select(ID).distinct())
+        stored = self.slots.history_of(incoming.select(ID))
         slot, recency = f"struct({', '.join(columns)})", f"struct({', '.join(RECENCY)})"
         changes = (
             incoming.union(stored.selectExpr(*columns, "true AS stored"))
@@ -70,12 +77,15 @@ class StoredView:
         self.slots.commit(changes, self.slots.version + 1)
 
     def _refresh(self) -> None:
-        view = self.view
-        changes = view.assign(self.slots.changes_after(self.table.version))
-        touched = changes.select(*view.groups).distinct()
-        members = latest(keep_keys(view.assign(self.slots.history()), touched), [*view.groups, ID])
+        """Carry the last change of the slots into the groups and the table, unless it has got there already."""
+        view, version = self.view, self.slots.version
+        if self.table.version == version:
+            return
+        changes = view.assign(self.slots.last_changes())
+        self.members.commit(changes, version)
+        members = latest(self.members.history_of(changes.select(*view.groups)), self.members.keys)
         vacated = changes.where(REMOVED).select(*view.keys, REMOVED).distinct()
-        self.table.commit(view.compute(members).unionByName(vacated, allowMissingColumns=True), self.slots.version)
+        self.table.commit(view.compute(members).unionByName(vacated, allowMissingColumns=True), version)
 
 
 def _timed_slots(slots: DataFrame) -> DataFrame:
@@ -143,4 +153,5 @@ LAYOUT_WINDOWS = View(
     keys=[LAYOUT, "window_start"],
     assign=_half_hours,
     compute=_layout_windows,
+    locality="unix_seconds(window_start)",
 )

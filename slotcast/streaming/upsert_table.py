@@ -1,80 +1,139 @@
 """Upserts on plain Parquet, at a cost that follows the size of the change rather than of the table."""
 
+import json
+import math
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotcast.storage import matching_paths
+from slotcast.storage import OwnFolders, folder_sizes, read_document, write_document
 
 REMOVED = "_removed"
 NO_VERSION = -1
 
+RANGE_BYTES_SETTING = "spark.slotcast.rangeBytes"
+DEFAULT_RANGE_BYTES = 64 * 2**20
+
 _VERSION = "_version"
-_CHANGES_PER_SNAPSHOT = 24
+_FOLDERS_PER_RANGE = 8
+_LOWEST = -(2**63)
+
+
+class _Range(NamedTuple):
+    """The keys located from ``low`` up to the next range: their folders, bytes, and bytes when last compacted."""
+
+    low: int
+    folders: list[str]
+    size: int = 0
+    compact_size: int = 0
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table kept as numbered folders of changed rows, with a full snapshot now and then.
+    """A keyed table that is cut into ranges of ``locality``, a whole number computed from the keys.
 
-    A folder counts only once Spark has marked it as successfully written, and is never written again
-    after that. A job that is stopped, or that repeats a version, therefore leaves the table intact.
-    Folders numbered below the last snapshot but one are never read again, and may be left to expire.
+    A commit adds a folder to each range that it touches. A range with many folders is compacted on its own, and
+    split if it has grown large, so reading or rewriting one costs the same however large the table is. Commits
+    take effect through a manifest, written last and in turn to one of two files, so a stop does no harm.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
+    locality: str
+    _written: OwnFolders = field(default_factory=OwnFolders, compare=False)
 
     @property
     def version(self) -> int:
-        return max(self._finished("changes"), default=NO_VERSION)
+        return self._manifest()["version"]
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return latest(self.history(), self.keys).select(*self.schema.names)
+        """The current rows. They stay readable until the second commit from now."""
+        return latest(self._scan(_folders(self._manifest()["ranges"])), self.keys).select(*self.schema.names)
 
-    def history(self) -> DataFrame:
-        """The last snapshot and all later changes. Pass them, or any part of them, to ``latest``."""
-        snapshot = max(self._finished("snapshots"), default=NO_VERSION)
-        changes = self.changes_after(snapshot)
-        return changes if snapshot == NO_VERSION else changes.union(self._scan("snapshots", [snapshot]))
+    def history_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows, for ``latest``, that match a row of ``wanted``. Only their ranges are read."""
+        ranges = self._manifest()["ranges"]
+        if len(ranges) > 1:
+            lows = {low for [low] in wanted.selectExpr(self._low_end(ranges)).distinct().collect()}
+            ranges = [each for each in ranges if each.low in lows]
+        return self._scan(_folders(ranges)).join(wanted.distinct(), wanted.columns, "left_semi")
 
-    def changes_after(self, version: int) -> DataFrame:
-        return self._scan("changes", [each for each in self._finished("changes") if each > version])
+    def last_changes(self) -> DataFrame:
+        return self._scan(self._manifest()["changes"])
 
     def commit(self, changes: DataFrame, version: int) -> None:
-        """Store changed rows under the next version number; rows with a true ``REMOVED`` delete their key.
+        """Store changed rows under a higher version number; rows with a true ``REMOVED`` delete their key.
 
         The signature suits ``foreachBatch``, and a batch that is repeated after a restart is ignored.
         """
-        stored = self._finished("changes")
-        if version in stored:
+        before = self._manifest()
+        if version <= before["version"]:
             # Stateful operators upstream commit their state only if the batch is read to its end.
             changes.write.format("noop").mode("append").save()
             return
-        self._write(changes, "changes", version)
-        snapshot = max(self._finished("snapshots"), default=NO_VERSION)
-        if sum(each > snapshot for each in stored) + 1 >= _CHANGES_PER_SNAPSHOT:
-            # Sorted, so that a scan for a range of keys can skip most files.
-            self._write(self.read().orderBy(*self.keys), "snapshots", version)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        ranges, added = self._append(changes, before["ranges"], version)
+        manifest = {"version": version, "turn": 1 - before["turn"], "changes": added}
+        manifest["ranges"] = self._compact(ranges, version)
+        write_document(self.spark, f"{self.path}/manifest-{manifest['turn']}.json", manifest)
+        live = [name for each in (before, manifest) for name in (*each["changes"], *_folders(each["ranges"]))]
+        self._written.remove_all_but(self.spark, [f"{self.path}/{name}" for name in live])
+
+    def _compact(self, ranges: list[_Range], version: int) -> list[_Range]:
+        target = int(self.spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+        due = {
+            each.low: each
+            for each in ranges
+            if len(each.folders) >= _FOLDERS_PER_RANGE or each.size > 2 * max(target, each.compact_size)
+        }
+        if not due:
+            return ranges
+        lows, large = set(due), [each for each in due.values() if each.size > 2 * target]
+        if large:
+            parts = math.ceil(sum(each.size for each in large) / target)
+            cuts = F.percentile_approx(F.expr(self.locality), [part / parts for part in range(1, parts)], 100 * parts)
+            lows.update(self._scan(_folders(large)).select(cuts).first()[0] or ())
+        emptied = sorted([*(each for each in ranges if each.low not in due), *(_Range(low, []) for low in lows)])
+        refilled, _ = self._append(latest(self._scan(_folders(due.values())), self.keys), emptied, version)
+        return [each._replace(compact_size=each.size) if each.low in lows else each for each in refilled]
+
+    def _append(self, rows: DataFrame, ranges: list[_Range], version: int) -> tuple[list[_Range], list[str]]:
+        """Write rows into one new folder per range that they touch. Return the grown ranges, and those folders."""
         removed = f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"
-        writer = rows.selectExpr(*self.schema.names, f"{removed} AS {REMOVED}", f"{version}L AS {_VERSION}").write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}/{version}", mode="overwrite")
-
-    def _finished(self, kind: str) -> list[int]:
-        return [int(path.split("/")[-2]) for path in matching_paths(self.spark, f"{self.path}/{kind}/*/_SUCCESS")]
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        marks = f"{removed} AS {REMOVED}", f"{version}L AS {_VERSION}", f"{self._low_end(ranges)} AS low"
+        marked, batch = rows.selectExpr(*self.schema.names, *marks), f"{version}-{uuid.uuid4().hex}"
+        dealt = marked.hint("rebalance", "low") if len(ranges) > 1 else marked
+        dealt.write.partitionBy("low").parquet(f"{self.path}/{batch}")
+        sizes = {f"{batch}/{name}": size for name, size in folder_sizes(self.spark, f"{self.path}/{batch}").items()}
+        self._written.add(f"{self.path}/{name}" for name in (batch, *sizes))
+        grown = [
+            each._replace(folders=[*each.folders, name], size=each.size + sizes[name]) if name in sizes else each
+            for each, name in ((each, f"{batch}/low={each.low}") for each in ranges)
+        ]
+        return grown, list(sizes)
+
+    def _low_end(self, ranges: list[_Range]) -> str:
+        """SQL for the low end of a row's range, by binary search."""
+        lows = f"from_json('{json.dumps([each.low for each in ranges])}', 'array<bigint>')"
+        strides = ", ".join(str(2**power) for power in reversed(range(len(ranges).bit_length())))
+        step = f"if(get({lows}, n + stride) <= {self.locality}, n + stride, n)"
+        return f"{lows}[aggregate(array({strides}), 0, (n, stride) -> {step})]"
+
+    def _manifest(self) -> dict:
+        empty = {"version": NO_VERSION, "turn": 1, "changes": [], "ranges": [(_LOWEST, [])]}
+        stored = (read_document(self.spark, f"{self.path}/manifest-{turn}.json") or empty for turn in (0, 1))
+        newest = max(stored, key=lambda manifest: manifest["version"])
+        return newest | {"ranges": [_Range(*each) for each in newest["ranges"]]}
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(REMOVED, "boolean").add(_VERSION, "long")
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{kind}/{version}" for version in versions))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
 def latest(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,3 +141,7 @@ def latest(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = [name for name in history.columns if name not in (*keys, _VERSION)]
     last = F.expr(f"max_by(struct({', '.join(others)}), {_VERSION} * 2 + int(NOT {REMOVED})) AS last")
     return history.groupBy(*keys).agg(last).select(*keys, "last.*").where(f"NOT {REMOVED}").drop(REMOVED)
+
+
+def _folders(ranges: Sequence[_Range]) -> list[str]:
+    return [name for each in ranges for name in each.folders]

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from slotcast.operators.lookup import BROADCAST_LIMIT_SETTING
 from slotcast.operators.segments import SEGMENT_ROWS_SETTING
 from slotcast.session import apply_defaults
+from slotcast.streaming.upsert_table import RANGE_BYTES_SETTING
 from tests.odd_warehouse import write_odd_warehouse, write_planted_warehouse
 from tests.support import settings_changed
 
@@ -60,10 +61,11 @@ def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send small tables down the paths of large ones: cut series, shuffled joins and many Arrow batches."""
+    """Send small tables down the paths of large ones: cut series and stores, shuffled joins and many Arrow batches."""
     changes = {
         SEGMENT_ROWS_SETTING: "7",
         BROADCAST_LIMIT_SETTING: "-1",
+        RANGE_BYTES_SETTING: "3000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     }

@@ -2,12 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from slotcast import storage
 from slotcast.operators import summaries
-from slotcast.operators.lookup import BROADCAST_LIMIT_SETTING, keep_keys, lookup
+from slotcast.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from slotcast.session import apply_defaults
-from tests.support import physical_plan, settings_changed
+from tests.support import assert_same_rows, physical_plan, settings_changed, to_pandas
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark, tmp_path):
@@ -39,12 +40,15 @@ def test_only_tables_measured_as_small_are_broadcast(spark, text_length, join):
         assert join in physical_plan(lookup(spark.range(20), table, "id"))
 
 
-def test_wanted_keys_narrow_the_scan_of_a_table_of_many_files(spark, tmp_path):
-    stored = storage.write_table(spark.range(700, numPartitions=70), str(tmp_path / "table"))
-    kept = keep_keys(stored, spark.range(640, 660, 7))
-    assert "PushedFilters: [IsNotNull(id), GreaterThanOrEqual(id,640), LessThanOrEqual(id,654)]" in physical_plan(kept)
-    assert sorted(row.id for row in kept.collect()) == [640, 647, 654]
-    assert keep_keys(stored, spark.range(0)).isEmpty()
+def test_a_hot_key_is_split_in_a_lookup_that_is_not_broadcast(spark):
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "1 AS _salt")
+    table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings_changed(spark, plain | {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.shuffle.partitions": "20"}):
+        joined = lookup(rows, table, "key")
+        assert_same_rows(joined, rows.join(table, "key", "left"))
+        loads = to_pandas(joined.selectExpr("spark_partition_id() AS task", "value")).task.value_counts(normalize=True)
+    assert loads.max() < 0.12
 
 
 def test_defaults_leave_the_owners_settings_alone(spark):
@@ -52,13 +56,19 @@ def test_defaults_leave_the_owners_settings_alone(spark):
         assert apply_defaults(spark).conf.get("spark.sql.codegen.maxFields") == "77"
 
 
-@pytest.mark.parametrize("direct_merge_tasks", [1, 10_000])
-def test_summaries_add_up_with_and_without_salted_groups(spark, monkeypatch, direct_merge_tasks):
-    monkeypatch.setattr(summaries, "_DIRECT_MERGE_TASKS", direct_merge_tasks)
+@pytest.mark.parametrize("fan_in", [4, 64])
+def test_summaries_add_up_and_no_task_merges_more_than_its_share(spark, monkeypatch, fan_in):
+    def merge(first: tuple, second: tuple) -> tuple:
+        total, task, n_merged, most = first
+        here = TaskContext.get().taskAttemptId()
+        n_merged = n_merged + 1 if task == here else 2
+        return total + second[0], here, n_merged, max(most, second[3], n_merged)
+
+    monkeypatch.setattr(summaries, "_FAN_IN", fan_in)
     found = summaries.reduce_summaries(
-        spark.range(100, numPartitions=12),
-        summarise=lambda batch: [(value % 2, value) for value in batch["id"].to_pylist()],
-        merge=lambda first, second: first + second,
-        finish=lambda key, total: -total,
+        spark.range(100, numPartitions=50),
+        summarise=lambda batch: [(value % 2, (value, None, 1, 1)) for value in batch["id"].to_pylist()],
+        merge=merge,
+        finish=lambda key, summary: (-summary[0], summary[3]),
     )
-    assert found == {0: -2450, 1: -2500}
+    assert found == {0: (-2450, min(fan_in, 50)), 1: (-2500, min(fan_in, 50))}

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from slotcast.learning.settings import Settings
 from slotcast.operators.lookup import small_table
 from slotcast.queries import feed, feed_sql
+from slotcast.schema import SIGNALS
 from slotcast.streaming import jobs, slot_views, upsert_table
 from slotcast.streaming.sources import read_feed
-from slotcast.streaming.upsert_table import UpsertTable
-from tests.support import assert_same_rows, run_sql
+from slotcast.streaming.upsert_table import RANGE_BYTES_SETTING, UpsertTable
+from tests.support import assert_same_rows, run_sql, settings_changed
 
 STREAMS = (
     feed.stream_slot_upsert,
@@ -70,7 +71,12 @@ def test_the_table_is_current_after_every_restart(spark, live, tmp_path, query):
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(feed.stream_slot_upsert, "table"), (feed.stream_layout_windows, "slots"), (feed.stream_series_features, "table")],
+    [
+        (feed.stream_slot_upsert, "table"),
+        (feed.stream_layout_windows, "slots"),
+        (feed.stream_scenario_stats, "members"),
+        (feed.stream_series_features, "table"),
+    ],
 )
 def test_a_batch_that_was_stopped_midway_counts_once(spark, live, tmp_path, monkeypatch, query, table):
     folder = str(tmp_path / "job")
@@ -126,19 +132,53 @@ def test_the_daily_refresh_goes_on_with_unfinished_and_grown_days(spark, live, o
     assert_same_rows(refreshed, run_sql(feed_sql.INCREMENTAL_FEATURE_REFRESH, odd_dir))
 
 
-def test_snapshots_replace_older_changes_and_unfinished_versions_are_ignored(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upsert_table, "_CHANGES_PER_SNAPSHOT", 2)
-    schema = "key int, value string, _removed boolean"
-    table = UpsertTable(spark, str(tmp_path), ["key"], small_table(spark, [], schema).drop("_removed").schema)
-    versions = [
-        [(1, "a", False), (2, "b", False), (3, "c", False)],
-        [(1, None, True), (2, "b", True), (2, None, False)],
-        [(3, "d", False)],
-    ]
-    for version, changes in enumerate(versions):
-        table.commit(small_table(spark, changes, schema), version)
-    (tmp_path / "changes" / "3").mkdir()
-    # Made up to look like a file that a stopped writer left behind.
-    (tmp_path / "changes" / "3" / "part-0.parquet").write_text("PAR1 cut off")
-    assert (table.version, table.history().count()) == (2, 3)
-    assert sorted(table.read().collect()) == [(2, None), (3, "d")]
+def test_a_batch_reads_about_as_much_after_the_store_has_grown_tenfold(spark, tmp_path, monkeypatch):
+    def messages(first: int, end: int, sent: int):
+        keys = f"id + {sent} * 1000000 AS message_id", "id", "id DIV 25 AS scenario_id"
+        times = "timestamp_seconds(id) AS slot_ts", f"timestamp_seconds({sent}) AS sent_at"
+        return spark.range(first, end).selectExpr(*keys, *times, *(f"sqrt(id + {sent}) AS {name}" for name in SIGNALS))
+
+    def counting_scan(table, folders):
+        files = (file for name in folders for file in Path(table.path, name).glob("*.parquet"))
+        n_read[-1] += sum(pq.read_metadata(file).num_rows for file in files)
+        return scan(table, folders)
+
+    stored, scan, n_read = slot_views.StoredView(spark, slot_views.SCENARIO_STATS, str(tmp_path)), UpsertTable._scan, []
+    with settings_changed(spark, {RANGE_BYTES_SETTING: "100000"}):
+        for turn, (first, end) in enumerate([(0, 6000), (6000, 60_000)]):
+            stored.apply(messages(first, end, sent=0))
+            n_read.append(0)
+            with monkeypatch.context() as patch:
+                patch.setattr(UpsertTable, "_scan", counting_scan)
+                stored.apply(messages(100, 130, sent=turn + 1).union(messages(end - 30, end, sent=turn + 1)))
+    assert n_read[1] < 1.5 * n_read[0]
+    assert stored.table.read().selectExpr("count(*)", "sum(n_slots)").first() == (2400, 60_000)
+
+
+def test_ranges_are_compacted_one_by_one_and_only_this_runs_folders_are_retired(spark, tmp_path, monkeypatch):
+    def keys(*values: int, removed: bool = False):
+        rows = [(key, f"v{table.version + 1}", removed) for key in values]
+        return small_table(spark, rows, "key int, value string, _removed boolean").coalesce(1)
+
+    def files_of(key: int) -> set[str]:
+        return set(table.history_of(keys(key).select("key")).inputFiles())
+
+    monkeypatch.setattr(upsert_table, "_FOLDERS_PER_RANGE", 2)
+    arguments = spark, str(tmp_path), ["key"], small_table(spark, [], "key int, value string").schema, "key"
+    table = UpsertTable(*arguments)
+    with settings_changed(spark, {RANGE_BYTES_SETTING: "3000"}):
+        table.commit(keys(*range(-1000, 1000)), 0)
+    untouched, earlier_run = files_of(999), set(tmp_path.rglob("*.parquet"))
+
+    table = UpsertTable(*arguments)
+    for version in range(1, 6):
+        table.commit(keys(-1000, -999, removed=True).union(keys(-999)), version)
+    assert files_of(999) == untouched and len(files_of(-999)) == 1
+    assert earlier_run <= set(tmp_path.rglob("*.parquet"))
+    assert {folder.name[0] for folder in tmp_path.iterdir() if folder.is_dir()} == {"0", "4", "5"}
+    assert table.read().orderBy("key").head(2) == [(-999, "v5"), (-998, "v0")]
+
+    # Made up to look like a manifest that a stopped writer left behind.
+    (tmp_path / ".manifest-1.json.crc").unlink()
+    (tmp_path / "manifest-1.json").write_text('{"version": 5, "tu')
+    assert (table.version, table.read().orderBy("key").first()) == (4, (-999, "v4"))
