@@ -7,7 +7,7 @@ from functools import partial
 from itertools import islice
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,36 +18,46 @@ from slotcast.storage import checkpoint
 
 _POINTS_PER_TASK = 100_000
 _MAX_EXTRA_COPIES = 1000
+# Lloyd's algorithm always ends, but rounding could keep two centres swapping a point. That is reported as an error.
+_HOPELESS_ITERATIONS = 100_000
 _CENTROIDS_PER_PASS = 4096
 
 
 def fit_centres(
-    rows: DataFrame, key: str, point: str, k: int, weight: str = "1", starts: int = 10, seed: int = 42
-) -> list[list[float]]:
-    """Run k-means to convergence from several starts, and return the centres of the tightest result.
+    rows: DataFrame, key: str, point: str, sizes: Sequence[int], weight: str = "1", starts: int = 10, seed: int = 42
+) -> list[list[list[float]]]:
+    """For each k of ``sizes``, run k-means to convergence from several starts, and return the tightest centres.
 
-    ``point`` and ``weight`` are SQL expressions. With no more than ``k`` distinct points, each is a
+    ``point`` and ``weight`` are SQL expressions. With no more than k distinct points, each is a
     centre. Centres are ordered by the smallest ``key`` among their members.
     """
+    spark = rows.sparkSession
     points = checkpoint(rows.selectExpr(f"{quote(key)} AS key", f"{point} AS point", f"double({weight}) AS weight"))
     n_points, total_weight = points.selectExpr("count(*)", "sum(weight)").first()
     if not n_points:
-        return []
+        return [[] for _ in sizes]
     vectors = _weighted_vectors(points, n_points, total_weight)
 
-    def run(start: int, seeding_steps: int) -> tuple[float, list[list[float]]]:
+    def run(k: int, start: int, seeding_steps: int) -> tuple[float, KMeansModel]:
         # MLlib's block solver fails whenever seeding yields fewer than k centres.
-        options = {"solver": "row", "initSteps": seeding_steps, "maxIter": 300, "tol": 1e-12}
+        options = {"solver": "row", "initSteps": seeding_steps, "maxIter": _HOPELESS_ITERATIONS, "tol": 1e-12}
         model = KMeans(k=k, seed=seed + start, weightCol="weight", **options).fit(vectors)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
-
-    # Two seeding steps usually find k centres, but among extreme outliers a step may add only one.
-    for steps in (2, k):
-        _, centres = min(concurrently(rows.sparkSession, [partial(run, start, steps) for start in range(starts)]))
-        if len(centres) == k or len(centres) == points.select("point").distinct().count():
-            break
-    members = points.groupBy(F.expr(f"{nearest_centre('point', centres)}.centre AS centre")).agg(F.min("key"))
-    return [centres[centre] for centre, _ in sorted(members.collect(), key=lambda member: member[1])]
+        summary = model.summary
+        if summary.numIter >= _HOPELESS_ITERATIONS:
+            raise ArithmeticError(f"k-means did not converge in {_HOPELESS_ITERATIONS} iterations")
+        return summary.trainingCost, model
+
+    def fit(k: int) -> list[list[float]]:
+        # Two seeding steps usually find k centres, but among extreme outliers a step may add only one.
+        for steps in (2, k):
+            runs = concurrently(spark, [partial(run, k, start, steps) for start in range(starts)])
+            centres = [centre.tolist() for centre in min(runs, key=lambda each: each[0])[1].clusterCenters()]
+            if len(centres) == k or len(centres) == points.select("point").distinct().count():
+                break
+        members = points.groupBy(F.expr(f"{nearest_centre('point', centres)}.centre AS centre")).agg(F.min("key"))
+        return [centres[centre] for centre, _ in sorted(members.collect(), key=lambda member: member[1])]
+
+    return concurrently(spark, [partial(fit, k) for k in sizes])
 
 
 def _weighted_vectors(points: DataFrame, n_points: int, total_weight: float) -> DataFrame:

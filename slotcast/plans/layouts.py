@@ -105,14 +105,20 @@ class LayoutClusters:
     @classmethod
     def of_sites(cls, layouts: DataFrame, k: int) -> LayoutClusters:
         """Cluster all listed layouts by their physical attributes, each counting once."""
+        return cls.of_sites_for_each(layouts, [k])[0]
+
+    @classmethod
+    def of_sites_for_each(cls, layouts: DataFrame, sizes: Sequence[int]) -> list[LayoutClusters]:
+        """Like ``of_sites`` for several numbers of clusters, which share one scaler and one table of points."""
         scaler = Scaler.fit(layouts, [name for name in CLUSTER_ATTRIBUTES if name in layouts.columns])
-        return cls(scaler, fit_centres(layouts, LAYOUT, scaler.point, k) if scaler.columns else [])
+        found = fit_centres(layouts, LAYOUT, scaler.point, sizes) if scaler.columns else [[] for _ in sizes]
+        return [cls(scaler, centres) for centres in found]
 
     @classmethod
     def of_training_rows(cls, train: DataFrame, layouts: DataFrame, k: int) -> LayoutClusters:
         """Cluster the training rows by their layouts' traits, so that busy sites weigh more."""
         weighted, scaler = training_traits(train, layouts)
-        return cls(scaler, fit_centres(weighted, LAYOUT, scaler.point, k, TRAIN_ROWS) if scaler.columns else [])
+        return cls(scaler, fit_centres(weighted, LAYOUT, scaler.point, [k], TRAIN_ROWS)[0] if scaler.columns else [])
 
     @property
     def nearest(self) -> str:

@@ -1,6 +1,6 @@
 """Scaling, clustering and compressing the descriptions of the sites."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from slotcast.plans.layouts import (
 )
 from slotcast.plans.recipes import FEATURES_V2, FEATURES_V3, FEATURES_V5, FEATURES_V10
 from slotcast.schema import ID, IS_TEST, IS_TRAIN, LAYOUT, LAYOUT_TYPE, SPLIT
-from slotcast.session import concurrently
 from slotcast.sources.tables import Warehouse
 
 
@@ -41,7 +40,7 @@ def layout_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {"n_train_rows": IS_TRAIN, "n_test_rows": IS_TEST}
     used = tables.slots.groupBy(LAYOUT).agg(*(F.expr(f"count_if({counts[name]}) AS {name}") for name in counts))
     layouts = tables.layouts.join(used, LAYOUT, "full").fillna(0, list(counts))
-    fitted = concurrently(spark, [partial(LayoutClusters.of_sites, tables.layouts, k) for k in sizes])
+    fitted = LayoutClusters.of_sites_for_each(tables.layouts, sizes)
     assigned = [layouts.selectExpr("*", f"{k} AS k", f"{each.nearest} AS nearest") for k, each in zip(sizes, fitted)]
     return reduce(DataFrame.union, assigned).selectExpr(
         "k", LAYOUT, f"nearest.centre AS {CLUSTER}", "nearest.distance AS sq_distance", *counts
