@@ -1,6 +1,5 @@
 """Forecasts that need no model."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,7 @@ from slotcast.schema import ID, IS_TRAIN, LAYOUT, SCENARIO, SLOT_KEYS, SPLIT, TA
 from slotcast.session import concurrently
 from slotcast.sources.submissions import stamped, verify_submission, write_submission
 from slotcast.sources.tables import Warehouse
-from slotcast.storage import new_folder
-
-log = logging.getLogger(__name__)
+from slotcast.storage import new_folder, write_document
 
 _FOLD_SCHEMES = {"scenario": (dealt_folds, SCENARIO), "layout": (packed_folds, LAYOUT)}
 
@@ -30,11 +27,12 @@ def baseline_submission(spark: SparkSession, data_dir: str, output_dir: str | No
     return submission
 
 
-def layout_median_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated per-layout medians on the log scale: the baseline for every learned forecast."""
-    slots = slots_with_folds(Warehouse(spark, data_dir))
+def layout_median_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validated per-layout medians on the log scale, and a report of the error that a model has to beat."""
+    slots, output_dir = slots_with_folds(Warehouse(spark, data_dir)), output_dir or new_folder(spark, "layout_median")
     forecasts = layout_median_cross_validation(slots.where(IS_TRAIN), slots)
-    log.info("out-of-fold mean absolute error: %s", *mean_absolute_errors(forecasts, TARGET))
+    [error] = mean_absolute_errors(forecasts, TARGET)
+    write_document(spark, f"{output_dir}/report.json", {"out_of_fold_mae": error})
     return forecasts.select(SPLIT, ID, FOLD, PREDICTION)
 
 

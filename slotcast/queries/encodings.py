@@ -1,7 +1,5 @@
 """Cross-validation folds, and the out-of-fold target encodings that build on them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators.encoding import PEERS, TargetEncoder
@@ -11,8 +9,7 @@ from slotcast.plans.layouts import CLUSTER, LayoutClusters, with_layouts
 from slotcast.plans.recipes import ENCODING_SMOOTHING, FEATURES_V3
 from slotcast.schema import ID, IS_TEST, IS_TRAIN, LAYOUT, SCENARIO, SLOT_KEYS, SPLIT, TARGET, TRAIN
 from slotcast.sources.tables import Warehouse, with_split
-
-log = logging.getLogger(__name__)
+from slotcast.storage import new_folder, write_document
 
 
 def scenario_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +38,19 @@ def smoothed_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder.encode(slots, name, ENCODING_SMOOTHING).select(SPLIT, ID, LAYOUT, FOLD, PEERS, name)
 
 
-def cluster_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smoothed out-of-fold mean delay of each slot's cluster of sites, which covers unseen layouts too."""
+def cluster_target_encoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The smoothed out-of-fold mean delay of each slot's cluster of sites, which covers unseen layouts too.
+
+    A report says how many test clusters have no fitted encoding, and which mean they get instead.
+    """
+    output_dir = output_dir or new_folder(spark, "cluster_target_encoding")
     tables, (_, name, smoothing) = Warehouse(spark, data_dir), FEATURES_V3.encoding
     clusters = LayoutClusters.of_sites(tables.layouts, FEATURES_V3.n_clusters)
     listed = tables.layouts.selectExpr(LAYOUT, f"{clusters.nearest}.centre AS {CLUSTER}")
     slots = with_layouts(slots_with_folds(tables), listed, {CLUSTER: clusters.of_unlisted})
     encoder = TargetEncoder.fit(slots.where(IS_TRAIN), CLUSTER, TARGET)
-    log.info("%d test clusters have no fitted encoding", encoder.count_unfitted(slots.where(IS_TEST)))
+    report = {"unfitted_test_clusters": encoder.count_unfitted(slots.where(IS_TEST)), "fallback_mean": encoder.prior}
+    write_document(spark, f"{output_dir}/report.json", report)
     return encoder.encode(slots, name, smoothing).select(SPLIT, ID, LAYOUT, FOLD, CLUSTER, name)
 
 
