@@ -22,6 +22,8 @@ from slotcast.storage import checkpoint, scratch_folder
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 SEQUENCE_TOKENS = 1024
 TOKEN_LIMIT = 2048
+# A toxic document is mild (1), or strong (2) and severe (3) from these numbers of different abusive terms.
+SEVERITY_STEPS = (4, 8)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,8 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SeverityModel:
-    """Fit the toxicity model on those of ``docs`` that the folder's ``labels`` grade in the column ``toxic``."""
-    return SeverityModel.fit(docs, Warehouse(spark, data_dir).table("labels"), grade="toxic")
+    """Fit the toxicity model on those of ``docs`` that the folder's ``labels`` judge in the column ``toxic``."""
+    return SeverityModel.fit(docs, Warehouse(spark, data_dir).table("labels"), "toxic", escalate_at=SEVERITY_STEPS)
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:

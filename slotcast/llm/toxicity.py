@@ -20,6 +20,7 @@ _STEM_LENGTHS = (4, 6)
 # The chi-square quantile for p = 0.001 at one degree of freedom.
 _SIGNIFICANT = 10.83
 _LEAST_ODDS_RATIO = 8
+_ABUSIVE_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,7 @@ class SeverityModel:
         max_examples: int = 50_000,
         max_terms: int = 4096,
         l2: float = 0.3,
+        escalate_at: Sequence[int] = (),
     ) -> SeverityModel:
         """Learn from ``labels``, a table of ``doc_id`` and a whole-number ``grade`` that is 0 for a clean document.
 
@@ -47,6 +49,9 @@ class SeverityModel:
         ``max_terms`` that go most clearly with a raised grade; only that sparse matrix is collected. A label with
         a null id or grade is skipped. An id or a text that is labelled twice counts once, at its highest grade.
         With fewer than two grades there is nothing to learn, and every text gets the one there is, or 0.
+
+        Labels that only say yes or no can be refined. A first fit finds the abusive terms, and an example that is
+        not clean rises one grade for each number in ``escalate_at`` that its count of them reaches.
         """
         graded = labels.groupBy("doc_id").agg(F.max(quote(grade)).cast("int").alias("grade")).dropna()
         drawn = graded.join(sample_keys(graded, "doc_id", max_examples), "doc_id")
@@ -64,8 +69,13 @@ class SeverityModel:
         grades, ranks = np.unique(matrix["grade"], return_inverse=True)
         if len(grades) < 2:
             return cls((), (), tuple(grades.tolist()), ())
-        rows, features = pc.list_parent_indices(matrix["features"]), pc.list_flatten(matrix["features"])
-        weights, thresholds = fit_cumulative_logit(rows.to_numpy(), features.to_numpy(), ranks, len(terms), l2)
+        rows, features = (part(matrix["features"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
+        weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2)
+        if escalate_at and len(grades) == 2:
+            n_abusive = np.bincount(rows, weights[features] >= _ABUSIVE_WEIGHT, len(ranks))
+            refined = grades[ranks] + ranks * np.searchsorted(sorted(escalate_at), n_abusive, "right")
+            grades, ranks = np.unique(refined, return_inverse=True)
+            weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2)
         return cls(tuple(terms), tuple(weights.tolist()), tuple(grades.tolist()), tuple(thresholds.tolist()))
 
     def score(self, docs: DataFrame, reject_from: int = 1) -> DataFrame:

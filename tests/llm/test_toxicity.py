@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from slotcast.llm.ordinal import fit_cumulative_logit
-from slotcast.llm.queries import toxicity_grades
+from slotcast.llm.queries import SEVERITY_STEPS, toxicity_grades
 from slotcast.llm.toxicity import SeverityModel
 from slotcast.sources.tables import Warehouse
 from tests.llm.corpus import ODD_ROWS, documents, prose, tally, with_clashing_columns
@@ -33,7 +33,8 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     present = draw.random((30_000, 4)) < 0.4
     grades = np.searchsorted(thresholds, present @ weights + draw.logistic(size=len(present)))
     fitted_weights, fitted_thresholds = fit_cumulative_logit(*np.nonzero(present), grades, 4, l2=0.1)
-    assert fitted_weights == pytest.approx(weights, abs=0.08) and fitted_thresholds == pytest.approx(thresholds, abs=0.08)
+    assert fitted_weights == pytest.approx(weights, abs=0.08)
+    assert fitted_thresholds == pytest.approx(thresholds, abs=0.08)
 
 
 def test_held_out_texts_get_their_grades_and_a_rising_severity(spark, model):
@@ -69,7 +70,8 @@ def test_too_few_labels_give_a_constant_grade(spark, labels, grade):
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     tables = Warehouse(spark, data_dir.replace("sf0.01", "sf0.1"))
     docs, labels = tables.table("documents"), tables.table("labels")
-    fitted = SeverityModel.fit(docs, labels.where("doc_id % 4 > 0"), grade="toxic")
+    fitted = SeverityModel.fit(docs, labels.where("doc_id % 4 > 0"), "toxic", escalate_at=SEVERITY_STEPS)
+    assert fitted.grades == (0, 1, 2, 3)
     held_out = docs.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
     counts = tally(fitted.score(held_out), "truth", "toxic")
     assert counts[True, True] > 0.8 * (counts[True, True] + counts[True, False])
@@ -78,4 +80,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
 
 def test_the_query_grades_every_document(spark, data_dir):
     frame = to_pandas(toxicity_grades(spark, data_dir), "doc_id")
-    assert len(frame) == 1000 and frame.severity.between(0, 1).all() and 0.05 < frame.toxic.mean() < 0.2
+    assert len(frame) == 1000 and frame.severity.between(0, 3).all() and 0.05 < frame.toxic.mean() < 0.2
