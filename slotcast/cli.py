@@ -33,7 +33,7 @@ _LOCATIONS = {
 }
 
 # The fields of ``Settings`` that a forecast can be given in place of its version's own.
-_BUDGET = {"max_rounds": int, "depth": int, "learning_rate": float, "patience": int}
+_BUDGET = {"max_rounds": int, "depth": int, "learning_rate": float, "patience": int, "bins": int}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

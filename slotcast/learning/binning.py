@@ -1,4 +1,4 @@
-"""Reduce every model input to one of a few bins, so that a row costs a byte per input."""
+"""Reduce every model input to one of a few bins, so that a row costs a byte or two per input."""
 
 from __future__ import annotations
 
@@ -6,20 +6,21 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import functions as F
+import pyarrow as pa
 
+from slotcast.learning.settings import MOST_BINS
 from slotcast.operators.matrix import Matrix
-from slotcast.operators.quantiles import column_quantiles
-from slotcast.session import concurrently
+from slotcast.operators.quantiles import quantiles_and_summary
 
-N_BINS = 32
+# Up to this many cuts, comparing a value with all of them is faster than a binary search.
+_FEW_CUTS = 64
 
 
 @dataclass(frozen=True)
 class Binning:
-    """Per input, its ``points``: the upper ends of its bins or, for a category, the codes with a bin of their own.
+    """Per input, its ``points``: the upper ends of its bins or, for a category, its sorted codes.
 
-    Bin 0 also takes missing values, and the rare and unseen codes of a category.
+    Bin 0 also takes missing values, and the unseen codes of a category.
     """
 
     names: Sequence[str]
@@ -27,15 +28,24 @@ class Binning:
     categorical: Sequence[str]
 
     @classmethod
-    def fit(cls, inputs: Matrix, categorical: Iterable[str] = ()) -> Binning:
-        """Cut numbers at their quantiles, and keep each category's most frequent codes."""
-        cuts, codes = concurrently(
-            inputs.frame.sparkSession,
-            [
-                lambda: column_quantiles(inputs, np.linspace(0, 1, N_BINS).tolist(), rank_error=1 / N_BINS),
-                lambda: frequent_codes(inputs, categorical),
-            ],
-        )
+    def fit(cls, inputs: Matrix, n_bins: int, categorical: Iterable[str] = ()) -> Binning:
+        """Cut numbers at their quantiles, to within an eighth of a bin, and list each category's codes on the way.
+
+        A column with ``MOST_BINS`` codes or more is an identifier rather than a category, and is refused.
+        """
+        categories = {name: inputs.names.index(name) for name in categorical if name in inputs.names}
+
+        def list_codes(block: np.ndarray, _: pa.RecordBatch) -> dict[str, np.ndarray]:
+            return {name: _distinct(block[:, position]) for name, position in categories.items()}
+
+        def unite(first: dict[str, np.ndarray], second: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+            return {name: _distinct(np.r_[first[name], second[name]]) for name in categories}
+
+        shares = np.linspace(0, 1, n_bins).tolist()
+        cuts, found = quantiles_and_summary(inputs, shares, 1 / (4 * n_bins), list_codes, unite)
+        codes = {name: found[name].tolist() if found else [] for name in categories}
+        if crowded := [name for name in codes if len(codes[name]) == MOST_BINS]:
+            raise ValueError(f"too many different values for a category: {', '.join(crowded)}")
         points = {name: np.unique(row[row < row[-1]]).tolist() for name, row in zip(inputs.names, cuts)} | codes
         return cls(list(points), list(points.values()), list(codes))
 
@@ -48,38 +58,36 @@ class Binning:
     def is_category(self) -> np.ndarray:
         return np.array([name in self.categorical for name in self.names])
 
+    def select(self, names: Sequence[str]) -> Binning:
+        points = dict(zip(self.names, self.points))
+        return Binning(list(names), [points[name] for name in names], [c for c in self.categorical if c in names])
+
     def apply(self, block: np.ndarray, needed: Iterable[int] | None = None) -> np.ndarray:
         """Bin a rows-by-inputs block into an inputs-by-rows array. Inputs that are not ``needed`` stay 0."""
-        bins = np.zeros(block.shape[::-1], np.uint8)
+        bins = np.zeros(block.shape[::-1], np.min_scalar_type(max(map(len, self.points), default=0)))
         for index in range(len(self.names)) if needed is None else needed:
             values, points = np.ascontiguousarray(block[:, index]), self.points[index]
             if self.names[index] in self.categorical:
                 bins[index] = category_bins(values, points)
-            else:
+            elif len(points) <= _FEW_CUTS:
                 bins[index] = (values > np.array(points)[:, None]).sum(axis=0, dtype=np.uint8)
+            else:
+                bins[index] = np.where(np.isnan(values), 0, np.searchsorted(points, values))
         return bins
 
 
 def category_bins(values: np.ndarray, codes: Sequence[float]) -> np.ndarray:
-    """Number the values that are among ``codes`` from 1, and give all others 0."""
-    return np.arange(1, len(codes) + 1) @ (values == np.array(codes)[:, None])
-
-
-def frequent_codes(inputs: Matrix, categorical: Iterable[str]) -> dict[str, list[float]]:
-    """List, for each of the ``categorical`` names that is an input, the codes frequent enough for a bin."""
-    categories = inputs.select([name for name in categorical if name in inputs.names])
-    if not categories.names:
-        return {}
-    leading = (
-        categories.partial_value_counts()
-        .dropna()
-        .groupBy("position", "value")
-        .agg(F.sum("n").alias("n"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY position ORDER BY n DESC, value) AS place")
-        .where(f"place < {N_BINS}")
-        .collect()
-    )
-    return {
-        name: sorted(row.value for row in leading if row.position == position)
-        for position, name in enumerate(categories.names)
-    }
+    """Number the values that are among the sorted ``codes`` from 1, and give all others 0."""
+    places = np.searchsorted(codes, values)
+    return np.where(np.r_[codes, np.nan][places] == values, places + 1, 0)
+
+
+def category_codes(inputs: Matrix, categorical: Iterable[str]) -> dict[str, Sequence[float]]:
+    """List all codes of each of the ``categorical`` names that is an input."""
+    names = [name for name in categorical if name in inputs.names]
+    return dict(zip(names, Binning.fit(inputs.select(names), 2, names).points))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted values, up to the number that proves a column to be no category."""
+    return np.unique(values[~np.isnan(values)] + 0.0)[:MOST_BINS]

@@ -29,6 +29,7 @@ from slotcast.learning.tree import add_counts
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.quantiles import column_quantiles
 from slotcast.operators.summaries import Summaries, reduce_summaries
+from slotcast.session import parallelism
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def untrained_models(data: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
         has_rows = not np.isnan(at[0.05])
         start, spread = (at[fit.settings.quantile], at[0.95] - at[0.05]) if has_rows else (0.0, 0.0)
         model = Model(fit, start, unit=(spread or 1.0) / _UNITS_PER_SPREAD)
-        learnable = has_rows and len(model.usable_inputs(data.binning))
+        learnable = has_rows and any(data.binning.points)
         models.append(model if learnable else replace(model, growing=(), finished=True))
     return models
 
@@ -119,7 +120,8 @@ def _run_pass(blocks: DataFrame, binning: Binning, models: Mapping[int, Model])
         return deciders[index][part](counts)
 
     decisions = {index: {} for index in models}
-    for (index, part), decision in reduce_summaries(blocks, count, add_counts, decide).items():
+    n_tasks = parallelism(blocks.sparkSession)
+    for (index, part), decision in reduce_summaries(blocks, count, add_counts, decide, n_tasks).items():
         decisions[index][part] = decision
     return decisions
 

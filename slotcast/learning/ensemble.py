@@ -31,8 +31,8 @@ class Ensemble:
     def fit(
         cls, inputs: Matrix, key: str, target: str, fits: Sequence[Fit], categorical: Iterable[str] = ()
     ) -> Ensemble:
-        """Train all fits together on the rows of ``inputs`` that have a target."""
-        with training_set(inputs, key, target, categorical) as data:
+        """Train all fits together on the rows of ``inputs`` that have a target, on the finest of their bins."""
+        with training_set(inputs, key, target, max(fit.settings.bins for fit in fits), categorical) as data:
             return cls(data.binning, boost(data, fits))
 
     def predict(
@@ -77,7 +77,6 @@ class Ensemble:
             rows += [
                 (fit.settings.seed, fit.holdout, name, count, share)
                 for name, count, share in zip(self.binning.names, splits, shares)
-                if fit.inputs is None or name in fit.inputs
             ]
         return small_table(spark, rows, "model_no int, fold int, feature string, splits double, gain_share double")
 

@@ -59,24 +59,11 @@ class Model:
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.fit.settings.scale.inverse(self.score(bins))
 
-    def usable_inputs(self, binning: Binning) -> np.ndarray:
-        """The positions of the fit's inputs that are not constant."""
-        allowed = set(binning.names if self.fit.inputs is None else self.fit.inputs)
-        return np.flatnonzero([name in allowed and len(cuts) > 0 for name, cuts in zip(binning.names, binning.points)])
-
     def candidate_inputs(self, binning: Binning) -> Candidates:
-        """Draw the inputs that each growing tree may split on in this pass. Seed and fold fix all draws.
-
-        A tree keeps its share of the inputs for life. Where that exceeds ``max_inputs``, all trees of
-        a pass prefer the same ones, so that they can be counted together.
-        """
-        settings, usable = self.fit.settings, self.usable_inputs(binning)
-        candidates = {}
-        for tree in self.growing:
-            share = self._random(tree.number).permutation(usable)[: math.ceil(settings.input_share * len(usable))]
-            preference = self._random(tree.number + tree.depth, 1).permutation(len(binning.names))
-            candidates[tree.number] = np.sort(share[np.argsort(preference[share])][: settings.max_inputs])
-        return candidates
+        """Draw each growing tree's share of the inputs that are not constant. Seed, fold and tree fix the draw."""
+        usable = np.flatnonzero(binning.widths > 1)
+        size = math.ceil(self.fit.settings.input_share * len(usable))
+        return {tree.number: np.sort(self._random(tree.number).permutation(usable)[:size]) for tree in self.growing}
 
     def count(self, block: Block, scores: np.ndarray, candidates: Candidates, widths: np.ndarray) -> Iterator[tuple]:
         """Count in one block what the next step needs: the held-out error, and one histogram per growing tree."""
@@ -132,17 +119,15 @@ class Model:
 
     @classmethod
     def from_document(cls, document: dict) -> Model:
-        def trees(stored: list[dict]) -> tuple[Tree, ...]:
-            types = {"inputs": np.int64, "right_bins": np.int64, "gains": float, "leaves": float}
-            return tuple(Tree(tree["number"], *(np.array(tree[key], types[key]) for key in types)) for tree in stored)
-
-        settings, holdout, inputs = (document["fit"][name] for name in ("settings", "holdout", "inputs"))
-        fit = Fit(
-            Settings(**settings | {"scale": TargetScale(settings["scale"])}),
-            holdout,
-            None if inputs is None else tuple(inputs),
-        )
-        progress = trees(document["trees"]), trees(document["growing"]), tuple(document["errors"]), document["finished"]
+        def tree(stored: dict) -> Tree:
+            types = {"inputs": np.int64, "thresholds": np.int64, "gains": float, "leaves": float}
+            subsets = {int(node): bins for node, bins in stored["subsets"].items()}
+            return Tree(stored["number"], *(np.array(stored[key], types[key]) for key in types), subsets)
+
+        settings, holdout = document["fit"]["settings"], document["fit"]["holdout"]
+        fit = Fit(Settings(**settings | {"scale": TargetScale(settings["scale"])}), holdout)
+        trees, growing = (tuple(map(tree, document[name])) for name in ("trees", "growing"))
+        progress = trees, growing, tuple(document["errors"]), document["finished"]
         return cls(fit, document["start"], document["unit"], *progress)
 
     def _random(self, *purpose: int) -> np.random.Generator:

@@ -1,4 +1,4 @@
-"""What to fit: the learner's settings, and the fold and inputs of each model."""
+"""What to fit: the learner's settings, and the fold that each model holds out."""
 
 from __future__ import annotations
 
@@ -9,16 +9,17 @@ from slotcast.functions.target import TargetScale
 from slotcast.operators.folds import N_FOLDS
 
 MEDIAN = 0.5
+MOST_BINS = 2**16
 
 
 @dataclass(frozen=True)
 class Settings:
     """Boosted trees under pinball loss at ``quantile``; the median gives absolute loss.
 
-    Each tree sees a random ``input_share`` of the inputs and a random ``row_share`` of the rows, and each
-    of its levels tries at most ``max_inputs`` of those inputs. With a ``patience``, boosting stops once
-    that many trees in a row have not lowered the held-out error, and the best model is kept. Without
-    one, held-out targets play no part.
+    Each tree sees a random ``input_share`` of the inputs and a random ``row_share`` of the rows. A number
+    is cut into at most ``bins`` ranges of equal frequency; every code of a category has a bin of its own.
+    With a ``patience``, boosting stops once that many trees in a row have not lowered the held-out error,
+    and the best model is kept. Without one, held-out targets play no part.
     """
 
     quantile: float = MEDIAN
@@ -29,7 +30,7 @@ class Settings:
     max_rounds: int = 2000
     patience: int | None = None
     input_share: float = 1.0
-    max_inputs: int | None = None
+    bins: int = 255
     row_share: float = 1.0
     seed: int = 42
 
@@ -42,11 +43,16 @@ class Settings:
             raise ValueError("the learning rate must be above 0")
         if min(self.depth, self.min_leaf_rows, self.max_rounds, 1 if self.patience is None else self.patience) < 1:
             raise ValueError("depth, leaf size, patience and the number of trees must be at least 1")
+        if not 2 <= self.bins <= MOST_BINS:
+            raise ValueError(f"the number of bins must lie between 2 and {MOST_BINS}")
 
     def quick(self) -> Settings:
-        """Keep the loss, but boost 20 shallow trees at a high rate: a few percent more error for 1% of the work."""
-        patience = None if self.patience is None else 5
-        return replace(self, learning_rate=0.3, depth=4, max_rounds=20, patience=patience, max_inputs=80)
+        """Keep the loss, but boost shallow trees on coarse bins at a high rate.
+
+        With a patience, the held-out error still decides when to stop. Without one, 40 trees are grown.
+        """
+        length = {"max_rounds": 40} if self.patience is None else {"patience": 5}
+        return replace(self, learning_rate=0.3, depth=4, bins=32, **length)
 
 
 QUICK = Settings().quick()
@@ -54,15 +60,13 @@ QUICK = Settings().quick()
 
 @dataclass(frozen=True)
 class Fit:
-    """One model: fitted on all folds but ``holdout``, and on all inputs unless ``inputs`` names some."""
+    """One model, fitted on all folds but ``holdout``."""
 
     settings: Settings
     holdout: int | None = None
-    inputs: tuple[str, ...] | None = None
 
 
-def fold_fits(settings: Settings, seeds: Sequence[int] = (), inputs: Sequence[str] | None = None) -> list[Fit]:
+def fold_fits(settings: Settings, seeds: Sequence[int] = ()) -> list[Fit]:
     """One fit per seed and fold. Seeds vary the learner, never the folds."""
-    chosen = None if inputs is None else tuple(inputs)
     seeded = [replace(settings, seed=seed) for seed in seeds] or [settings]
-    return [Fit(each, fold, chosen) for each in seeded for fold in range(N_FOLDS)]
+    return [Fit(each, fold) for each in seeded for fold in range(N_FOLDS)]

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from slotcast.storage import scratch_folder
 BLOCK = "block"
 
 # Trees are counted 40% faster over 60,000 rows at a time than over one Arrow batch of 10,000.
-_BATCHES_PER_BLOCK = 6
+_ROWS_PER_BLOCK = 60_000
 # A block takes megabytes, so Parquet has to weigh its pages after every few rows.
 _LARGE_CELLS = {
     "parquet.enable.dictionary": "false",
@@ -48,14 +47,32 @@ def read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
     return (Block(*pickle.loads(packed.as_buffer())) for packed in batch[BLOCK])
 
 
+def _packed(fields: Iterable[np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([[pickle.dumps(tuple(fields), protocol=5)]], names=[BLOCK])
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     blocks: DataFrame
     binning: Binning
 
+    @contextmanager
+    def narrowed(self, names: Collection[str]) -> Iterator[TrainingSet]:
+        """Repack the blocks with only some inputs, so that further passes do not carry the others."""
+        positions = [position for position, name in enumerate(self.binning.names) if name in names]
+
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (_packed(block._replace(bins=block.bins[positions])) for block in read_blocks(batch))
+
+        with cached_table(self.blocks.mapInArrow(repack, f"{BLOCK} binary")) as blocks:
+            yield TrainingSet(blocks, self.binning.select([self.binning.names[position] for position in positions]))
+
 
 @contextmanager
-def training_set(inputs: Matrix, key: str, target: str, categorical: Iterable[str] = ()) -> Iterator[TrainingSet]:
+def training_set(
+    inputs: Matrix, key: str, target: str, n_bins: int, categorical: Iterable[str] = ()
+) -> Iterator[TrainingSet]:
     """Bin the rows that have a target, and keep them cached while the context is open.
 
     The matrix's frame needs the ``key`` and ``target`` columns, and ``FOLD`` if a fold is to be held out.
@@ -63,13 +80,17 @@ def training_set(inputs: Matrix, key: str, target: str, categorical: Iterable[st
     fold = fold_or_none(inputs.frame)
     parts = {"_target": f"double({quote(target)})", "_fold": f"smallint({fold})", "_hash": f"xxhash64({quote(key)})"}
     labelled = inputs.transform(lambda frame: with_columns(frame, parts).dropna(subset="_target"))
-    binning, read = Binning.fit(labelled, categorical), labelled.read
+    binning, read = Binning.fit(labelled, n_bins, categorical), labelled.read
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        binned = ([binning.apply(read(batch)), *batch.select(list(parts)).columns] for batch in filter(len, batches))
-        while group := list(islice(binned, _BATCHES_PER_BLOCK)):
-            block = tuple(np.concatenate(field, axis=-1) for field in zip(*group))
-            yield pa.record_batch([[pickle.dumps(block, protocol=5)]], names=[BLOCK])
+        group = []
+        for batch in filter(len, batches):
+            group.append([binning.apply(read(batch)), *(batch[name].to_numpy().copy() for name in parts)])
+            if sum(len(fields[-1]) for fields in group) >= _ROWS_PER_BLOCK:
+                yield _packed(map(np.hstack, zip(*group)))
+                group = []
+        if group:
+            yield _packed(map(np.hstack, zip(*group)))
 
     with cached_table(labelled.frame.select(*parts, *labelled.payload).mapInArrow(pack, f"{BLOCK} binary")) as blocks:
         yield TrainingSet(blocks, binning)

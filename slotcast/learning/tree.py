@@ -8,15 +8,16 @@ totals in any order. That is why a fit does not depend on how the rows are parti
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from slotcast.learning.binning import N_BINS
+from slotcast.learning.settings import MOST_BINS
 
-# Residuals are counted in cells that are 5% wide far from zero, and evenly narrow near it.
+# Residuals are counted in cells that are 5% wide far from zero, and evenly narrow near it. The outermost cells
+# are open, so every row counts, and one tree moves a forecast by at most 900 times the targets' spread.
 _RESIDUAL_CELLS = 513
 _RESIDUAL_STEP = 0.05
 _CATEGORY_PRIOR_ROWS = 10
@@ -31,15 +32,16 @@ _JOINT_LEAVES = 64
 class Tree:
     """A complete binary tree, stored level by level.
 
-    A node sends a row right if the row's bin of its input is set in its ``right_bins`` mask. A node
-    that found no split has an empty mask.
+    A node sends a row right if the row's bin of its input reaches its threshold or, for a category, is in
+    the node's entry of ``subsets``. A node that found no split has no gain and sends every row left.
     """
 
     number: int
     inputs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    right_bins: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    thresholds: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
     leaves: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    subsets: Mapping[int, list[int]] = field(default_factory=dict)
 
     @property
     def depth(self) -> int:
@@ -47,14 +49,17 @@ class Tree:
 
     @property
     def used_inputs(self) -> np.ndarray:
-        return self.inputs[self.right_bins != 0]
+        return self.inputs[self.gains > 0]
 
-    def deeper(self, inputs: np.ndarray, right_bins: np.ndarray, gains: np.ndarray) -> Tree:
+    def deeper(
+        self, inputs: np.ndarray, thresholds: np.ndarray, gains: np.ndarray, subsets: Mapping[int, list[int]]
+    ) -> Tree:
         return replace(
             self,
-            inputs=np.r_[self.inputs, inputs],
-            right_bins=np.r_[self.right_bins, right_bins],
-            gains=np.r_[self.gains, gains],
+            inputs=np.concatenate([self.inputs, inputs]),
+            thresholds=np.concatenate([self.thresholds, thresholds]),
+            gains=np.concatenate([self.gains, gains]),
+            subsets={**self.subsets, **{len(self.inputs) + leaf: bins for leaf, bins in subsets.items()}},
         )
 
     def route(self, bins: np.ndarray) -> np.ndarray:
@@ -62,25 +67,24 @@ class Tree:
         nodes = np.zeros(bins.shape[1], np.min_scalar_type(2**self.depth))
         for depth in range(self.depth):
             level = slice(2**depth - 1, 2 ** (depth + 1) - 1)
-            nodes = nodes + nodes + _goes_right(bins, nodes, self.inputs[level], self.right_bins[level]).view(np.uint8)
+            right = _reaches_threshold(bins, nodes, self.inputs[level], self.thresholds[level])
+            for node in (node for node in self.subsets if level.start <= node < level.stop):
+                rows = np.flatnonzero(nodes == node - level.start)
+                right[rows] = np.isin(bins[self.inputs[node], rows], self.subsets[node])
+            nodes = nodes + nodes + right.view(np.uint8)
         return nodes
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.leaves.take(self.route(bins))
 
 
-def _goes_right(bins: np.ndarray, nodes: np.ndarray, inputs: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """Apply one level's splits to rows that have reached the given ``nodes`` of that level."""
-    if len(masks) > min(_FEW_NODES, len(nodes) / _MANY_ROWS_PER_NODE):
-        own_bins = bins.take((inputs * len(nodes)).take(nodes) + np.arange(len(nodes)))
-        return masks.take(nodes) >> own_bins & 1 == 1
+def _reaches_threshold(bins: np.ndarray, nodes: np.ndarray, inputs: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Apply one level's ordered splits to rows that have reached the given ``nodes`` of that level."""
+    if len(inputs) > min(_FEW_NODES, len(nodes) / _MANY_ROWS_PER_NODE):
+        return bins.take((inputs * len(nodes)).take(nodes) + np.arange(len(nodes))) >= thresholds.take(nodes)
     right = np.zeros(len(nodes), bool)
-    for node, (index, mask) in enumerate(zip(inputs.tolist(), masks.tolist())):
-        threshold = N_BINS - mask.bit_count()
-        if mask == 2**N_BINS - 2**threshold:
-            right |= (nodes == node) & (bins[index] >= threshold)
-        else:
-            right |= (nodes == node) & (np.uint32(mask) >> bins[index] & 1 == 1)
+    for node, (index, threshold) in enumerate(zip(inputs.tolist(), thresholds.tolist())):
+        right |= (nodes == node) & (bins[index] >= threshold)
     return right
 
 
@@ -136,7 +140,7 @@ def _count_bins(
     classes: np.ndarray, n_classes: int, bins: np.ndarray, inputs: np.ndarray, widths: np.ndarray
 ) -> np.ndarray:
     """Count the rows of each class in each bin of the ``inputs``."""
-    offsets, totals = (classes * N_BINS).astype(np.uint32), np.bincount(classes, minlength=n_classes)
+    totals, offsets = np.bincount(classes, minlength=n_classes), {}
     counts = np.empty((n_classes, widths[inputs].sum()), np.min_scalar_type(len(classes)))
     for index, width, end in zip(inputs.tolist(), widths[inputs].tolist(), widths[inputs].cumsum().tolist()):
         if width == 2:
@@ -144,18 +148,20 @@ def _count_bins(
             counts[:, end - 1] = ones = np.bincount(classes.compress(bins[index].view(bool)), minlength=n_classes)
             counts[:, end - 2] = totals - ones
         else:
-            table = np.bincount(offsets + bins[index], minlength=n_classes * N_BINS).reshape(n_classes, N_BINS)
-            counts[:, end - width : end] = table[:, :width]
+            if width not in offsets:
+                offsets[width] = classes.astype(np.uint32) * width
+            table = np.bincount(offsets[width] + bins[index], minlength=n_classes * width)
+            counts[:, end - width : end] = table.reshape(n_classes, width)
     return counts
 
 
 def best_splits(
     counts: np.ndarray, inputs: np.ndarray, widths: np.ndarray, is_category: np.ndarray, min_rows: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, list[int]]]:
     """Choose for each leaf the split that most reduces the variance of the gradient.
 
-    Returns each leaf's input, mask of right bins and gain. A category's bins are put in the order of
-    their mean gradient first (Fisher, 1958).
+    Returns each leaf's input, threshold and gain, and the right bins of the leaves that split a category.
+    A category's bins are put in the order of their mean gradient first (Fisher, 1958).
     """
     widths, is_category = widths[inputs], is_category[inputs]
     starts, owner = np.cumsum(widths) - widths, np.repeat(np.arange(len(inputs)), widths)
@@ -176,8 +182,13 @@ def best_splits(
     gains = np.divide(imbalance**2, left_rows * right_rows * all_rows, out=np.zeros_like(rows), where=allowed)
 
     last_left, gain = gains.argmax(axis=1), gains.max(axis=1)
-    left = [(1 << numbers[starts[owner[last]] : last + 1]).sum() for numbers, last in zip(bin_numbers, last_left)]
-    return inputs[owner[last_left]], np.where(gain > 0, 2**N_BINS - 1 - np.array(left), 0), gain
+    chosen = owner[last_left]
+    subsets = {
+        leaf: sorted(bin_numbers[leaf, last_left[leaf] + 1 : (starts + widths)[chosen[leaf]]].tolist())
+        for leaf in np.flatnonzero((gain > 0) & is_category[chosen]).tolist()
+    }
+    thresholds = np.where((gain > 0) & ~is_category[chosen], last_left - starts[chosen] + 1, MOST_BINS)
+    return inputs[chosen], thresholds, gain, subsets
 
 
 def count_residuals(tree: Tree, bins: np.ndarray, residuals: np.ndarray, fitted: np.ndarray) -> np.ndarray:

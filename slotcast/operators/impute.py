@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 
 import numpy as np
@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from slotcast.functions.sql import quote
 from slotcast.operators.fill import GAPS, original_gaps
 from slotcast.operators.matrix import Matrix
-from slotcast.operators.quantiles import column_quantiles
+from slotcast.operators.quantiles import quantiles_and_summary
 from slotcast.operators.summaries import Summaries, reduce_summaries
-from slotcast.session import concurrently
 
 FLAG_SUFFIX = "_is_missing"
 
@@ -32,16 +31,6 @@ def count_gaps(filled: Matrix) -> np.ndarray:
     return found.get("gaps", np.zeros((2, width), np.int64))
 
 
-def _had_gaps(filled: Matrix) -> list[str]:
-    width = len(filled.names)
-
-    def summarise(batch: pa.RecordBatch) -> Summaries:
-        yield "any", original_gaps(batch, width).any(axis=0)
-
-    found = reduce_summaries(filled.frame.select(GAPS), summarise, np.logical_or)
-    return list(compress(filled.names, found.get("any", [])))
-
-
 @dataclass(frozen=True)
 class Imputer:
     """What the training rows say about gaps: each column's median, and which columns get a flag."""
@@ -52,11 +41,13 @@ class Imputer:
     @classmethod
     def fit(cls, train: Matrix, flags: bool = True, rank_error: float = 0.0) -> Imputer:
         """Learn from training rows that ``fill_within_series`` has filled."""
-        medians, flagged = concurrently(
-            train.frame.sparkSession,
-            [lambda: column_quantiles(train, [0.5], rank_error)[:, 0], lambda: _had_gaps(train) if flags else []],
+        width, with_gaps = len(train.names), replace(train, payload=(*train.payload, GAPS))
+        medians, had_gaps = quantiles_and_summary(
+            with_gaps, [0.5], rank_error, lambda _, batch: original_gaps(batch, width).any(axis=0), np.logical_or
         )
-        return cls({name: None if np.isnan(each) else float(each) for name, each in zip(train.names, medians)}, flagged)
+        flagged = list(compress(train.names, had_gaps)) if flags and had_gaps is not None else []
+        named = zip(train.names, medians[:, 0].tolist())
+        return cls({name: None if np.isnan(median) else median for name, median in named}, flagged)
 
     @property
     def flags(self) -> list[str]:

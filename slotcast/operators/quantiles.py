@@ -5,9 +5,9 @@ of groups. Both give the same answer however the rows are ordered or partitioned
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from slotcast.operators.summaries import Summaries, reduce_summaries
 # The first pass tells doubles apart by sign, exponent and eight leading digits; each later one by more.
 _FIRST_PASS_IGNORED_BITS = 44
 _BITS_PER_PASS = 16
+# The key of the further summary; histograms are numbered from 0.
+_FURTHER = -1
 
 
 class _Cells(NamedTuple):
@@ -50,6 +52,17 @@ def column_quantiles(matrix: Matrix, probabilities: Sequence[float], rank_error:
     neighbouring values. With a ``rank_error``, a value within that share of the rows of the true rank
     is accepted, which mostly saves the second pass; probabilities 0 and 1 stay exact.
     """
+    return quantiles_and_summary(matrix, probabilities, rank_error)[0]
+
+
+def quantiles_and_summary(
+    matrix: Matrix,
+    probabilities: Sequence[float],
+    rank_error: float = 0.0,
+    summarise: Callable[[np.ndarray, pa.RecordBatch], Any] | None = None,
+    merge: Callable[[Any, Any], Any] | None = None,
+) -> tuple[np.ndarray, Any]:
+    """Like ``column_quantiles``, but the first pass also takes one more summary of the blocks; None without rows."""
     read, payload = matrix.read, matrix.frame.select(*matrix.payload)
     searching: dict[_Range, list[int] | None] = {_Range(column): None for column in range(len(matrix.names))}
     sizes: dict[int, int] = {}
@@ -57,6 +70,8 @@ def column_quantiles(matrix: Matrix, probabilities: Sequence[float], rank_error:
 
     def count(batch: pa.RecordBatch) -> Summaries:
         columns = np.ascontiguousarray(read(batch).T)
+        if summarise:
+            yield _FURTHER, (None, summarise(columns.T, batch))
         for index, span in enumerate(spans):
             values = columns[span.column]
             values = np.sort(values[(values >= span.low) & (values <= span.high)] + 0.0)
@@ -64,7 +79,12 @@ def column_quantiles(matrix: Matrix, probabilities: Sequence[float], rank_error:
                 cells = _Cells(values, values, np.ones(len(values), np.int64))
                 yield index, (span.ignored_bits, _coarsen(cells, span.ignored_bits))
 
+    def combine(left: tuple, right: tuple) -> tuple:
+        return (None, merge(left[1], right[1])) if left[0] is None else _merge(left, right)
+
     def locate(index: int, summary: tuple[int, tuple]) -> tuple[int, list[tuple]]:
+        if index == _FURTHER:
+            return summary[1]
         span, cells = spans[index], _Cells(*summary[1])
         ends = span.rows_below + np.cumsum(cells.rows)
         ranks = searching[span] or _ranks(int(ends[-1]), probabilities)
@@ -72,9 +92,12 @@ def column_quantiles(matrix: Matrix, probabilities: Sequence[float], rank_error:
         located = (cells.low[at], cells.high[at], ends[at] - cells.rows[at], cells.rows[at])
         return int(ends[-1]), list(zip(ranks, *(part.tolist() for part in located)))
 
+    further = None
     while searching:
         spans, narrowed = list(searching), {}
-        for index, (size, places) in reduce_summaries(payload, count, _merge, locate).items():
+        located = reduce_summaries(payload, count, combine, locate)
+        further, summarise = located.pop(_FURTHER, further), None
+        for index, (size, places) in located.items():
             span = spans[index]
             tolerated = rank_error * sizes.setdefault(span.column, size)
             for rank, low, high, rows_below, rows in places:
@@ -91,7 +114,7 @@ def column_quantiles(matrix: Matrix, probabilities: Sequence[float], rank_error:
             place = probability * (size - 1)
             lower, upper, weight = found[column, math.floor(place)], found[column, math.ceil(place)], place % 1
             quantiles[column, index] = lower if lower == upper else (1 - weight) * lower + weight * upper
-    return quantiles
+    return quantiles, further
 
 
 def _ranks(size: int, probabilities: Sequence[float]) -> list[int]:

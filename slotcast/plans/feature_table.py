@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,7 @@ from slotcast.operators.matrix import Matrix
 from slotcast.operators.panel import Panel
 from slotcast.operators.series import stat_aggregates
 from slotcast.plans import history
-from slotcast.plans.layouts import (
-    CLUSTER,
-    GROUP,
-    TYPE_CODE,
-    LayoutClusters,
-    describe_layouts,
-    layout_factors,
-    with_layouts,
-)
+from slotcast.plans.layouts import CLUSTER, GROUP, LayoutClusters, describe_layouts, layout_factors, with_layouts
 from slotcast.plans.recipes import FeatureRecipe
 from slotcast.schema import CONGESTION, ID, IS_TRAIN, LAYOUT, SCENARIO, SLOT_KEYS, SPLIT, TARGET, TEST, TRAIN
 from slotcast.session import concurrently
@@ -49,6 +42,7 @@ class FeatureModel:
 
     ``measures`` and ``texts`` name the slots' own numeric and text inputs. ``layouts`` and ``scenarios``
     hold the inputs per key, and ``unlisted`` the cluster and group of a layout that is not listed.
+    ``folds`` are those on which the ``encoder`` was fitted.
     """
 
     recipe: FeatureRecipe
@@ -59,20 +53,33 @@ class FeatureModel:
     scenarios: DataFrame | None = None
     encoder: TargetEncoder | None = None
     imputer: Imputer | None = None
+    folds: DataFrame | None = None
 
     @property
     def categorical(self) -> tuple[str, ...]:
         """The inputs, as far as the recipe has them, whose values name categories and have no order."""
-        return (TYPE_CODE, CLUSTER, GROUP, *self.texts)
+        return (*self.recipe.categories, *self.texts)
 
     def transform(self, slots: DataFrame) -> Matrix:
-        """Build the inputs of slots to score. A measure that they lack altogether is treated as missing."""
+        """Build the inputs of slots to score. A measure that they lack altogether is treated as missing.
+
+        Slots whose ``SPLIT`` says that they are for training get their target encoding out of fold.
+        """
         absent = {name: "double(NULL)" for name in (*self.measures, *self.texts) if name not in slots.columns}
         slots = with_columns(nan_to_null(slots), absent)
-        return self.imputer.complete(self.derive(slots if SPLIT in slots.columns else with_split(slots, TEST)))
+        slots = slots if SPLIT in slots.columns else with_split(slots, TEST)
+        return self.imputer.complete(self.derive(slots if self.folds is None else slots.drop(FOLD), self.folds))
+
+    def count_unfitted(self, test: DataFrame) -> int | None:
+        """Count the layouts or clusters of ``test`` that are encoded by the overall mean; None without an encoding."""
+        if self.encoder is None:
+            return None
+        keys = with_split(test.select(LAYOUT).distinct(), TEST)
+        return self.encoder.count_unfitted(with_layouts(keys, self.layouts, self.unlisted) if self.layouts else keys)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        tables = {"layouts": self.layouts, "scenarios": self.scenarios, "peers": self.encoder and self.encoder.peers}
+        peers = self.encoder and self.encoder.peers
+        tables = {"layouts": self.layouts, "scenarios": self.scenarios, "peers": peers, "folds": self.folds}
         tables = {name: table for name, table in tables.items() if table is not None}
         for name, table in tables.items():
             write_table(table, f"{folder}/{name}")
@@ -103,6 +110,7 @@ class FeatureModel:
             tables.get("scenarios"),
             TargetEncoder(recipe.encoding.key, tables["peers"], state["prior"]) if "peers" in tables else None,
             Imputer(**state["imputer"]),
+            tables.get("folds"),
         )
 
     def derive(self, slots: DataFrame, folds: DataFrame | None = None) -> Matrix:
@@ -185,8 +193,8 @@ def fit_features(
     if recipe.encoding:
         model = _fit_encoder(model, train, folds)
 
-    path = f"{work_dir}/series_filled"
-    filled = model.derive(slots, folds).transform(lambda frame: write_table(frame, path, dictionaries=False))
+    store = partial(write_table, path=f"{work_dir}/series_filled", dictionaries=False, parts=[SPLIT])
+    filled = model.derive(slots, folds).transform(store)
     imputer = Imputer.fit(filled.where(IS_TRAIN), recipe.flags, recipe.median_rank_error)
     return replace(model, imputer=imputer), imputer.complete(filled)
 
@@ -224,7 +232,7 @@ def _fit_encoder(model: FeatureModel, train: DataFrame, folds: DataFrame) -> Fea
         if model.layouts is None or key not in model.layouts.columns:
             return model
         rows = lookup(rows, model.layouts.select(LAYOUT, key), LAYOUT)
-    return replace(model, encoder=TargetEncoder.fit(rows, key, TARGET))
+    return replace(model, encoder=TargetEncoder.fit(rows, key, TARGET), folds=folds)
 
 
 def write_feature_tables(model: FeatureModel, inputs: Matrix, output_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -56,24 +56,30 @@ def run_forecast(
 ) -> Forecast:
     """Run a recipe, and write its predictions, submission, importance files and report to ``output_dir``.
 
-    A ``resumable`` run also stores its models there as they grow, and a rerun after a stop goes on from them.
+    These are named by version, so several versions can share a folder. A ``resumable`` run also stores its
+    models there as they grow, and a rerun after a stop goes on from them.
     """
     spark = train.sparkSession
     train_models = partial(boost_resumably, folder=f"{output_dir}/fits") if resumable else boost
+    fits = fold_fits(recipe.settings, recipe.seeds)
     with scratch_folder(spark) as scratch:
         features, inputs = inputs_with_folds(recipe.features, recipe.fold_group, train, test, layouts, scratch)
-        with training_set(inputs, ID, TARGET, features.categorical) as data:
-            ensemble = Ensemble(data.binning, train_models(data, fold_fits(recipe.settings, recipe.seeds)))
+        with training_set(inputs, ID, TARGET, recipe.settings.bins, features.categorical) as data:
+            ensemble = Ensemble(data.binning, train_models(data, fits))
+            trained = list(ensemble.models)
             importance = _ranked_importance(ensemble, recipe, inputs)
             chosen = _choose_inputs(recipe, ensemble, importance, inputs, output_dir)
             if len(chosen) < len(inputs.names):
-                ensemble = Ensemble(data.binning, train_models(data, fold_fits(recipe.settings, recipe.seeds, chosen)))
-        predictions = write_table(ensemble.predict(inputs, [SPLIT, ID, FOLD, TARGET]), f"{output_dir}/predictions")
+                with data.narrowed(chosen) as kept:
+                    ensemble = Ensemble(kept.binning, train_models(kept, fits))
+                trained += ensemble.models
+        predictions = ensemble.predict(inputs, [SPLIT, ID, FOLD, TARGET])
+        predictions = write_table(predictions, f"{output_dir}/predictions_{recipe.name}")
 
     # After a top-n selection the first ranking is the one that explains it; after pruning, the last is current.
     if recipe.selection is Selection.USED_FLAGS:
         importance = _ranked_importance(ensemble, recipe, inputs)
-    _write_importance(importance, recipe.report_sections, output_dir)
+    _write_importance(importance, recipe, output_dir)
     name = stamped(f"submission_{recipe.name}") if recipe.keeps_submissions else "submission"
     write_submission(predictions.where(IS_TEST), PREDICTION, f"{output_dir}/{name}.csv")
     if save_model:
@@ -81,16 +87,23 @@ def run_forecast(
 
     report = {
         "recipe": recipe.name,
+        "settings": asdict(recipe.settings),
         "out_of_fold_mae": mean_absolute_errors(predictions, TARGET)[0],
         "inputs_kept": len(chosen),
         "inputs_dropped": len(inputs.names) - len(chosen),
         "trees_per_model": [len(model.trees) for model in ensemble.models],
+        "models_at_round_limit": sum(len(model.errors) > recipe.settings.max_rounds for model in trained),
+        "unfitted_test_keys": features.count_unfitted(test),
         "submission": f"{name}.csv",
+        "dropped": sorted(set(inputs.names) - set(chosen)),
     }
+    if n_unfitted := report["unfitted_test_keys"]:
+        key, mean = features.encoder.key, features.encoder.prior
+        log.warning("%d test values of %s have no fitted encoding and get the overall mean, %s", n_unfitted, key, mean)
     if recipe.watchlist:
         report["watchlist"] = [row.asDict() for row in selection.watch(importance, recipe.watchlist).collect()]
-    write_document(spark, f"{output_dir}/report.json", report)
-    log.info("finished forecast: %s", report)
+    write_document(spark, f"{output_dir}/report_{recipe.name}.json", report)
+    log.info("finished forecast %s with an out-of-fold error of %s", recipe.name, report["out_of_fold_mae"])
     return Forecast(predictions.drop(TARGET), report)
 
 
@@ -138,9 +151,9 @@ def _choose_inputs(
             held_out = inputs.where(f"{FOLD} = {first.models[0].fit.holdout}")
             scores = permutation_scores(first.models[0], first.binning, held_out, ID, TARGET, candidates)
             ranked = selection.rank_features(scores)
-            write_score_files(ranked, RANK, f"{output_dir}/permutation_importance.csv", "mae_increase")
+            write_score_files(ranked, RANK, f"{output_dir}/permutation_importance_{recipe.name}.csv", "mae_increase")
             chosen = selection.select_and_top_up(ranked, importance)
-            write_feature_lists(chosen, "list_rank", f"{output_dir}/selected_features.txt")
+            write_feature_lists(chosen, "list_rank", f"{output_dir}/selected_features_{recipe.name}.txt")
             return _names(chosen)
     return inputs.names
 
@@ -149,10 +162,10 @@ def _names(scores: DataFrame) -> list[str]:
     return sorted(row.feature for row in scores.select("feature").collect())
 
 
-def _write_importance(ranked: DataFrame, sections: Sequence[str], output_dir: str) -> None:
+def _write_importance(ranked: DataFrame, recipe: ForecastRecipe, output_dir: str) -> None:
     """Overwrite the importance file. A section's report is written once and then kept as a record."""
-    write_score_files(ranked, RANK, f"{output_dir}/feature_importance.csv", "importance")
-    for section in sections:
+    write_score_files(ranked, RANK, f"{output_dir}/feature_importance_{recipe.name}.csv", "importance")
+    for section in recipe.report_sections:
         path = f"{output_dir}/feature_importance_{section}.csv"
         if not exists(ranked.sparkSession, path):
             write_score_files(ranked.where(SECTIONS[section]), RANK, path, "importance")

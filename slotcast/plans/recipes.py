@@ -18,7 +18,7 @@ from slotcast.functions.catalogue import (
 from slotcast.functions.target import TargetScale
 from slotcast.learning.settings import Settings
 from slotcast.plans import history
-from slotcast.plans.layouts import CLUSTER, DERIVED_FACTORS, RAW_FACTORS
+from slotcast.plans.layouts import CLUSTER, DERIVED_FACTORS, GROUP, RAW_FACTORS, TYPE_CODE
 from slotcast.schema import LAGGED_SIGNALS, LAYOUT, SCENARIO, SIGNALS
 
 ENSEMBLE_SEEDS = (42, 10, 2026)
@@ -57,6 +57,8 @@ class FeatureRecipe:
     derived_factors: tuple[str, ...] = ()
     n_clusters: int = 0
     n_groups: int = 0
+    # The codes, as far as the recipe has them, that are read as unordered categories rather than as numbers.
+    categories: tuple[str, ...] = (TYPE_CODE, CLUSTER, GROUP)
     # Per slot.
     slot_formulas: tuple[str, ...] = ()
     cyclic_hour: bool = False
@@ -130,6 +132,7 @@ FEATURES_V10 = replace(
     _WITH_LAYOUTS,
     layout_formulas=(*DENSITY, *CAPACITY),
     derived_factors=DERIVED_FACTORS,
+    categories=(),
     slot_formulas=(
         *SITE_LOAD,
         *_without(_STRESS, "low_tenure_risk", "staff_x_low_tenure", "latency_per_active_robot", "infra_stability_risk"),

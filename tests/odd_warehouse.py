@@ -62,13 +62,17 @@ def write_odd_warehouse(folder: Path) -> None:
 
 
 def write_planted_warehouse(folder: Path) -> None:
-    """Odd slots whose delay is 2 minutes, or 12 when many robots are idle. One scenario holds a third of them."""
+    """Odd slots whose delay depends only on ``zone_temp_variance`` and on whether ``robot_idle`` is missing.
+
+    One scenario holds a third of them.
+    """
     rng = np.random.default_rng(8)
     train = _slots(rng, {1: 300} | dict.fromkeys(range(2, 26), 25), labelled=True)
-    idle = rng.random(len(train))
-    planted = {"robot_idle": pa.array(idle), TARGET: _with_gaps(rng, np.where(idle > 0.6, 12.0, 2.0), 0.05)}
+    variance, idle, silent = rng.random(len(train)), rng.random(len(train)), rng.random(len(train)) < 0.45
+    delay = _with_gaps(rng, 2 + 30 * np.where(silent, 1.5 - variance, variance), 0.05)
+    planted = {"zone_temp_variance": variance, "robot_idle": pa.array(idle, mask=silent), TARGET: delay}
     for name, values in planted.items():
-        train = train.set_column(train.column_names.index(name), name, values)
+        train = train.set_column(train.column_names.index(name), name, pa.array(values))
     write_odd_warehouse(folder)
     pq.write_table(train, folder / "train_slots.parquet")
 

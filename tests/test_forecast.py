@@ -1,90 +1,131 @@
+"""Every version runs on the settings that it ships with, and all of them share one output folder."""
+
 import json
 from collections.abc import Callable
-from dataclasses import replace
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from slotcast import cli
+from slotcast.functions.target import TargetScale
 from slotcast.learning.settings import Settings
-from slotcast.plans.recipes import WATCHLIST
+from slotcast.plans.recipes import FEATURES_V5, FEATURES_V10, WATCHLIST
 from slotcast.queries import forecasts
 from slotcast.schema import TARGET
 from tests.support import read_pandas, to_pandas, written_lines
 
+# Each version's query, quantile, target scale and number of final models.
+VERSIONS = {
+    "v1": (forecasts.forecast_v1_baseline, 0.5, "log", 5),
+    "v2": (forecasts.forecast_v2_layout_encoded, 0.5, "log", 5),
+    "v3": (forecasts.forecast_v3_cluster_encoded, 0.55, "log", 5),
+    "v4": (forecasts.forecast_v4_watchlist, 0.55, "log", 5),
+    "v5": (forecasts.forecast_v5_ratio_quantile, 0.55, "log", 5),
+    "v6": (forecasts.forecast_v6_top_features, 0.55, "raw", 5),
+    "v7": (forecasts.forecast_v7_permutation_selected, 0.52, "raw", 5),
+    "v8": (forecasts.forecast_v8_seed_ensemble, 0.55, "raw", 15),
+    "v9": (forecasts.forecast_v9_seed_ensemble_log, 0.55, "log", 15),
+    "v10": (forecasts.forecast_v10_unseen_layouts, 0.5, "log", 15),
+}
+
+
+@pytest.fixture(scope="module")
+def output(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("forecasts")
+    (folder / "feature_importance_top40.csv").write_text("from an earlier run")
+    return folder
+
 
-@pytest.fixture
-def run(spark, planted_dir, tmp_path, monkeypatch) -> Callable[[Callable], dict]:
-    """Run a forecast query with a few stumps, check that it finds the planted signal, and return its report."""
-    monkeypatch.setattr(Settings, "quick", lambda full: replace(full, max_rounds=7, depth=1, learning_rate=0.5))
-    delay = read_pandas(planted_dir, "train_slots").set_index("id")[TARGET]
+@pytest.fixture(scope="module")
+def run(spark, data_dir, output) -> Callable[[str], tuple[pd.DataFrame, dict]]:
+    """Run a version on the sample tables, once, and return its forecasts and its report."""
 
-    def checked(query: Callable) -> dict:
-        found = to_pandas(query(spark, planted_dir, str(tmp_path)), ["split", "id"])
-        assert len(found) == len(delay) + len(read_pandas(planted_dir, "test_slots")) and (found.prediction >= 0).all()
-        assert found.fold["train"].notna().all() and found.fold["test"].isna().all()
-        assert (delay - found.prediction["train"]).abs().mean() < 0.3 * (delay - delay.median()).abs().mean()
-        return json.loads((tmp_path / "report.json").read_text())
+    @cache
+    def once(version: str) -> tuple[pd.DataFrame, dict]:
+        return to_pandas(VERSIONS[version][0](spark, data_dir, str(output)), ["split", "id"]), _report(output, version)
 
-    return checked
+    return once
+
+
+def _report(folder: Path, version: str) -> dict:
+    return json.loads((folder / f"report_{version}.json").read_text())
 
 
 def _submission(path) -> pd.Series:
-    return pd.concat(map(pd.read_csv, path.glob("part-*"))).set_index("ID", verify_integrity=True)[TARGET].sort_index()
+    parts = filter(len, map(pd.read_csv, path.glob("part-*")))
+    return pd.concat(parts).set_index("ID", verify_integrity=True)[TARGET].sort_index()
 
 
-def test_the_final_forecast_is_accurate_and_writes_its_files(spark, data_dir, tmp_path):
-    found = to_pandas(forecasts.forecast_v10_unseen_layouts(spark, data_dir, str(tmp_path)), ["split", "id"])
+@pytest.mark.parametrize("version", VERSIONS)
+def test_patience_ends_an_accurate_forecast_that_writes_its_files(run, data_dir, output, version):
+    (found, report), (_, quantile, scale, n_models) = run(version), VERSIONS[version]
+    settings = report["settings"]
+    assert (settings["quantile"], settings["scale"], len(report["trees_per_model"])) == (quantile, scale, n_models)
+    assert report["models_at_round_limit"] == 0
+
     train = read_pandas(data_dir, "train_slots").set_index("id").join(found.loc["train"])
-    report = json.loads((tmp_path / "report.json").read_text())
-    assert report["out_of_fold_mae"] == pytest.approx((train[TARGET] - train.prediction).abs().mean())
+    errors = (train[TARGET] - train.prediction).dropna()
+    assert report["out_of_fold_mae"] == pytest.approx(errors.abs().mean())
     assert report["out_of_fold_mae"] < 0.65 * (train[TARGET] - train[TARGET].median()).abs().mean()
-    assert (train.groupby("layout_id").fold.nunique() == 1).all()
-    assert (report["inputs_kept"], len(report["trees_per_model"])) == (150, 15)
-    np.testing.assert_allclose(_submission(tmp_path / report["submission"]), found.prediction["test"])
+    assert (errors <= 0).mean() == pytest.approx(quantile, abs=0.04)
+    assert (train.groupby("layout_id" if version == "v10" else "scenario_id").fold.nunique() == 1).all()
+    assert found.fold["test"].isna().all() and (found.prediction >= 0).all()
+    np.testing.assert_allclose(_submission(output / report["submission"]), found.prediction["test"])
 
-    header, *lines = written_lines(tmp_path / "feature_importance.csv")
+    header, *lines = written_lines(output / f"feature_importance_{version}.csv")
     scores = [float(line.split(",")[1]) for line in lines]
     assert header == ",importance" and scores == sorted(scores, reverse=True)
-    assert len(lines) == report["inputs_kept"] + report["inputs_dropped"]
+    assert len(report["dropped"]) == report["inputs_dropped"] and bool(report["dropped"]) != (version in ("v1", "v5"))
 
 
-@pytest.mark.parametrize(
-    ("query", "n_models", "selects"),
-    [
-        (forecasts.forecast_v1_baseline, 5, False),
-        (forecasts.forecast_v3_cluster_encoded, 5, True),
-        (forecasts.forecast_v5_ratio_quantile, 5, False),
-        (forecasts.forecast_v6_top_features, 5, True),
-        (forecasts.forecast_v8_seed_ensemble, 15, True),
-        (forecasts.forecast_v9_seed_ensemble_log, 15, True),
-    ],
-)
-def test_a_signal_planted_in_odd_rows_is_found(run, query, n_models, selects):
-    report = run(query)
-    assert (len(report["trees_per_model"]), report["inputs_dropped"] > 0) == (n_models, selects)
+def test_the_final_version_names_all_but_its_best_150_inputs_as_dropped(run, output):
+    _, report = run("v10")
+    ranked = [line.split(",")[0] for line in written_lines(output / "feature_importance_v10.csv")[1:]]
+    assert (report["inputs_kept"], report["dropped"]) == (150, sorted(ranked[150:]))
+    assert "layout_type_enc" in FEATURES_V5.categories and not FEATURES_V10.categories
 
 
-def test_weak_flags_are_pruned_and_existing_reports_kept(run, tmp_path):
-    (tmp_path / "feature_importance_top40.csv").write_text("from an earlier run")
-    assert run(forecasts.forecast_v2_layout_encoded)["inputs_kept"] == 175
-    assert not any("_is_missing" in line for line in written_lines(tmp_path / "feature_importance.csv"))
-    assert (tmp_path / "feature_importance_top40.csv").read_text() == "from an earlier run"
-    assert len(written_lines(tmp_path / "feature_importance_layout.csv")) == 1 + 14
+def test_only_flags_are_pruned_and_existing_reports_kept(run, data_dir, output):
+    _, report = run("v2")
+    assert all(name.endswith("_is_missing") for name in report["dropped"])
+    assert len(written_lines(output / "feature_importance_v2.csv")) == 1 + report["inputs_kept"]
+    assert (output / "feature_importance_top40.csv").read_text() == "from an earlier run"
+    assert len(written_lines(output / "feature_importance_layout.csv")) == 1 + 14
+    fitted = read_pandas(data_dir, "train_slots").dropna(subset=TARGET).layout_id
+    assert report["unfitted_test_keys"] == len(set(read_pandas(data_dir, "test_slots").layout_id) - set(fitted))
 
 
 def test_the_watchlist_is_reported(run):
-    watched = run(forecasts.forecast_v4_watchlist)["watchlist"]
+    watched = run("v4")[1]["watchlist"]
     assert {each["feature"] for each in watched} == set(WATCHLIST)
     assert all(each["in_top"] == (each["score_rank"] <= 20) for each in watched)
 
 
-def test_permutation_selection_keeps_the_leading_scores(run, tmp_path):
-    assert run(forecasts.forecast_v7_permutation_selected)["inputs_kept"] == 110
-    header, *lines = written_lines(tmp_path / "permutation_importance.csv")
+def test_permutation_selection_keeps_the_leading_scores(run, output):
+    assert run("v7")[1]["inputs_kept"] == 110
+    header, *lines = written_lines(output / "permutation_importance_v7.csv")
     assert (header, len(lines)) == (",mae_increase", 220)
-    assert written_lines(tmp_path / "selected_features.txt") == [line.split(",")[0] for line in lines[:110]]
+    assert written_lines(output / "selected_features_v7.txt") == [line.split(",")[0] for line in lines[:110]]
+
+
+@pytest.mark.parametrize("version", ["v2", "v6", "v7"])
+def test_a_flag_and_a_late_named_input_that_were_planted_in_odd_rows_are_kept(spark, planted_dir, tmp_path, version):
+    VERSIONS[version][0](spark, planted_dir, str(tmp_path))
+    report, delay = _report(tmp_path, version), read_pandas(planted_dir, "train_slots")[TARGET]
+    assert report["dropped"] and not {"robot_idle_is_missing", "zone_temp_variance"} & set(report["dropped"])
+    assert report["out_of_fold_mae"] < 0.3 * (delay - delay.median()).abs().mean()
+
+
+def test_given_settings_are_used_and_unfitted_clusters_are_warned_of(spark, odd_dir, tmp_path, caplog):
+    stump = Settings(quantile=0.9, scale=TargetScale.RAW, depth=1, max_rounds=1, patience=9)
+    found = to_pandas(forecasts.forecast_v3_cluster_encoded(spark, odd_dir, str(tmp_path), stump))
+    delay, report = read_pandas(odd_dir, "train_slots")[TARGET], _report(tmp_path, "v3")
+    assert found.prediction.mean() == pytest.approx(delay.quantile(0.9), rel=0.1)
+    assert report["models_at_round_limit"] == 10
+    assert f"{report['unfitted_test_keys']} test values of layout_cluster_id have no fitted encoding" in caplog.text
 
 
 def test_from_csv_files_with_text_ids_to_a_saved_model_and_reports(spark, tiny_dir, tmp_path, capsys):
@@ -104,7 +145,7 @@ def test_from_csv_files_with_text_ids_to_a_saved_model_and_reports(spark, tiny_d
     scored = _submission(tmp_path / "scored" / "submission.csv")
     np.testing.assert_allclose(scored, submitted[scored.index])
 
-    cli.main(f"importance --files {output}/feature_importance.csv --output {output}".split())
+    cli.main(f"importance --files {output}/feature_importance_v5.csv --output {output}".split())
     sections = pd.read_parquet(output / "importance_report").section.value_counts()
     assert sections[["top40", "top10", "time"]].tolist() == [40, 10, 3]
 
