@@ -11,21 +11,21 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame
 
 from slotcast.functions.sql import nan_to_null
-from slotcast.learning.binning import frequent_codes
+from slotcast.learning.binning import category_codes
 from slotcast.mllib.vectors import to_vectors
 from slotcast.operators.folds import FOLD
 from slotcast.plans.feature_table import FeatureModel, fit_features
 from slotcast.plans.recipes import FORECASTS
-from slotcast.schema import SLOT_KEYS, SPLIT, TARGET
-from slotcast.sources.tables import read_table
+from slotcast.schema import SLOT_KEYS, SPLIT, TARGET, TRAIN
+from slotcast.sources.tables import read_table, with_split
 from slotcast.storage import scratch_folder
 
 
 class SlotFeatures(Estimator, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the features of a forecast version to raw training slots.
 
-    A pipeline passes its training rows through the fitted stage like any others. For versions 2 to 4
-    their target encoding is then not out of fold; ``run_forecast`` trains those without that leak.
+    Versions 2 to 4 encode the target. Rows that still carry a target are taken for training rows, and those of
+    a fitted scenario are encoded from the other folds only, so no later stage sees a row's own target.
     """
 
     version = Param(Params._dummy(), "version", f"one of {', '.join(FORECASTS)}", TypeConverters.toString)
@@ -42,12 +42,15 @@ class SlotFeatures(Estimator, HasFeaturesCol, DefaultParamsReadable, DefaultPara
         layouts = read_table(spark, path) if path else None
         with scratch_folder(spark) as scratch:
             state, inputs = fit_features(recipe, nan_to_null(dataset.drop(SPLIT, FOLD)), None, layouts, scratch)
-            codes = frequent_codes(inputs, state.categorical)
+            codes = category_codes(inputs, state.categorical)
         return self._copyValues(SlotFeaturesModel(state)._set(codes=codes))
 
 
 class SlotFeaturesModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces the measures of raw slots by a vector of model inputs. Keys, split, fold and target stay."""
+    """Replaces the measures of raw slots by a vector of model inputs. Keys, split, fold and target stay.
+
+    With a target encoding, the fold is the one that the encoding leaves out.
+    """
 
     codes = Param(Params._dummy(), "codes", "the known values of each category")
 
@@ -57,6 +60,8 @@ class SlotFeaturesModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultPar
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keep = [name for name in (SPLIT, *SLOT_KEYS, FOLD, TARGET) if name in dataset.columns]
+        if self.state.encoder and TARGET in dataset.columns and SPLIT not in dataset.columns:
+            dataset = with_split(dataset, TRAIN)
         return to_vectors(self.state.transform(dataset), keep, self.getOrDefault(self.codes), self.getFeaturesCol())
 
     def write(self) -> DefaultParamsWriter:

@@ -27,6 +27,8 @@ from slotcast.learning.settings import Fit, Settings
 from slotcast.mllib.vectors import category_positions, from_vectors
 from slotcast.operators.folds import FOLD
 from slotcast.operators.matrix import to_block
+from slotcast.operators.panel import with_position
+from slotcast.storage import checkpoint
 
 # Each parameter's field in ``Settings``. Where ``GBTRegressor`` has the parameter, its name is used.
 _SETTINGS = {
@@ -56,10 +58,13 @@ class QuantileBoosting(
 ):
     """Boosted trees for a quantile of a non-negative label. Rows without a label are ignored.
 
-    Rows marked by ``validationIndicatorCol`` are not fitted, and decide when boosting stops.
+    Rows marked by ``validationIndicatorCol`` are not fitted, and decide when boosting stops. Row samples
+    and ties follow ``idCol``, so partitioning never changes the model. Without one, rows are identified by their
+    content, which costs a shuffle.
     """
 
     quantile = Param(Params._dummy(), "quantile", "quantile to predict", TypeConverters.toFloat)
+    idCol = Param(Params._dummy(), "idCol", "column that identifies a row", TypeConverters.toString)
     logLabel = Param(Params._dummy(), "logLabel", "whether to fit ln(1 + label)", TypeConverters.toBoolean)
     maxDepth = Param(Params._dummy(), "maxDepth", "levels of each tree", TypeConverters.toInt)
     minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "fewest rows of a leaf", TypeConverters.toInt)
@@ -81,13 +86,24 @@ class QuantileBoosting(
         features, label = self.getFeaturesCol(), self.getLabelCol()
         validating = self.isDefined(self.validationIndicatorCol)
         held_out = dataset[self.getValidationIndicatorCol()] if validating else F.lit(False)
-        roles = held_out.cast("int").alias(FOLD), F.monotonically_increasing_id().alias("_row")
-        inputs = from_vectors(dataset.select(features, label, *roles), features)
+        rows = dataset.withColumn(FOLD, held_out.cast("int"))
+        if self.isDefined(self.idCol):
+            rows = rows.select(features, label, FOLD, rows[self.getOrDefault(self.idCol)].alias("_row"))
+        else:
+            rows = _identified_by_content(rows.select(features, label, FOLD))
+        inputs = from_vectors(rows, features)
         categorical = [inputs.names[position] for position in category_positions(dataset, features)]
         ensemble = Ensemble.fit(inputs, "_row", label, [Fit(settings, holdout=1)], categorical)
         return self._copyValues(QuantileBoostingModel()._set(document=ensemble.to_document()))
 
 
+def _identified_by_content(rows: DataFrame) -> DataFrame:
+    """Add ``_row``, a row's hash and its number among equal rows. Which of those gets which cannot matter."""
+    hashed = rows.selectExpr("*", "xxhash64(*) AS _content")
+    numbered = with_position(hashed, ["_content"], ["monotonically_increasing_id()"], "_copy")
+    return checkpoint(numbered.withColumn("_row", F.struct("_content", "_copy")))
+
+
 class QuantileBoostingModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """Appends a prediction in the label's own unit, never below 0, to a table or a stream."""
 

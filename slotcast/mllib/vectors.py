@@ -19,8 +19,8 @@ def to_vectors(
 ) -> DataFrame:
     """Return the ``keep`` columns and the inputs as one vector.
 
-    ``codes`` lists each category's known values, as ``frequent_codes`` finds them. They are numbered from
-    1 and any other value is 0, which fits the default ``maxBins`` of MLlib's trees. Gaps become 0 too.
+    ``codes`` lists each category's known values, as ``category_codes`` finds them. They are numbered from
+    1 and any other value is 0, so MLlib's trees need a ``maxBins`` above their number. Gaps become 0 too.
     """
     names = inputs.names
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotcast.queries import baselines, encodings, feed, forecasts, gaps, intake, layouts, learning, profiles, scores
+from slotcast.queries.comparisons import forest_permutation_importance, learner_comparison
 from slotcast.schema import MEASURES, TARGET
 from tests.odd_warehouse import odd_tables
 from tests.support import to_pandas
@@ -59,8 +60,14 @@ def test_without_labels_every_slot_is_forecast_as_no_delay(spark, unlabelled_dir
     assert set(found.fold["train"]) == {0, 1, 2}
 
 
-def test_without_labels_no_input_matters(spark, unlabelled_dir):
-    found = to_pandas(learning.permutation_importance(spark, unlabelled_dir), "score_rank")
+def test_without_labels_no_learner_has_an_error(spark, unlabelled_dir):
+    found = to_pandas(learner_comparison(spark, unlabelled_dir), ["learner", "fold"])
+    assert len(found) == 9 and set(found.n_rows) == {0} and found.mae.isna().all()
+
+
+@pytest.mark.parametrize("query", [learning.permutation_importance, forest_permutation_importance])
+def test_without_labels_no_input_matters(spark, unlabelled_dir, query):
+    found = to_pandas(query(spark, unlabelled_dir), "score_rank")
     assert (tuple(found.feature), set(found.n_rows), set(found.mae_increase)) == (MEASURES, {0}, {0})
 
 

@@ -8,19 +8,19 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 
 from slotcast.functions.target import TargetScale
-from slotcast.learning.binning import frequent_codes
+from slotcast.learning.binning import category_codes
 from slotcast.learning.settings import Settings
 from slotcast.mllib import validation
-from slotcast.mllib.feature import SlotFeatures
+from slotcast.mllib.feature import SlotFeatures, SlotFeaturesModel
 from slotcast.mllib.regression import QuantileBoosting
 from slotcast.mllib.vectors import category_positions, from_vectors, to_vectors
 from slotcast.operators.lookup import small_table
 from slotcast.operators.matrix import Matrix
-from slotcast.queries import comparisons, profiles_sql
+from slotcast.queries import comparisons, encodings_sql, profiles_sql
 from slotcast.schema import TARGET
 from tests.support import assert_same_rows, read_pandas, run_sql, to_pandas
 
-FEW_TREES = Settings(learning_rate=0.5, depth=3, max_rounds=6)
+FEW_TREES = Settings(learning_rate=0.5, depth=3, max_rounds=6, bins=32)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def rows(spark) -> DataFrame:
 def _vectors(rows: DataFrame, names: list[str]) -> DataFrame:
     keep = ["id", "fold", "signal", "label", "stepped"]
     inputs = Matrix.pack(rows, names, keep)
-    return to_vectors(inputs, keep, frequent_codes(inputs, ["kind"]))
+    return to_vectors(inputs, keep, category_codes(inputs, ["kind"]))
 
 
 def test_vectors_name_their_inputs_and_renumber_categories(spark):
@@ -70,6 +70,22 @@ def test_validation_rows_are_not_fitted_and_stop_the_boosting(rows):
     assert (len(model.trees), len(model.errors)) == (0, 3)
 
 
+@pytest.mark.parametrize("identity", [{}, {"idCol": "id"}])
+def test_row_samples_do_not_depend_on_partitioning(rows, identity):
+    booster = QuantileBoosting(subsamplingRate=0.5, maxDepth=1, maxIter=2, stepSize=0.5, **identity)
+    first, second = (booster.fit(_vectors(each, ["signal"])).ensemble for each in (rows, rows.repartition(5)))
+    assert first.to_document() == second.to_document()
+
+
+def test_a_training_row_is_not_encoded_by_its_own_target(spark, tmp_path):
+    slots = spark.range(50).selectExpr("id", "id % 5 AS scenario_id", "1 AS layout_id", f"10D * scenario_id AS {TARGET}")
+    SlotFeatures(version="v2").fit(slots).save(str(tmp_path / "stage"))
+    stage = SlotFeaturesModel.load(str(tmp_path / "stage"))
+    encoded = {row.scenario_id: row.features[0] for row in stage.transform(slots).collect()}
+    assert encoded == {scenario: (100 - 10 * scenario) / 4 for scenario in range(5)}
+    assert {row.features[0] for row in stage.transform(slots.drop(TARGET)).collect()} == {20}
+
+
 def test_any_estimator_predicts_out_of_fold_and_averages_in_minutes(rows):
     vectors, scale = _vectors(rows, ["empty"]), TargetScale.LOG
     means = validation.fit_folds(DecisionTreeRegressor(maxDepth=0), vectors, "label", scale)
@@ -113,10 +129,11 @@ def test_a_forest_leans_on_correlated_measures(spark, data_dir):
     correlated = run_sql(profiles_sql.TARGET_CORRELATION, data_dir)["feature"].to_pylist()
     assert found.score_rank.idxmin() in correlated and found.gain_share.sum() == pytest.approx(1)
     assert (found.mae_increase[found.gain_share == 0] == 0).all()
+    folds = run_sql(encodings_sql.SCENARIO_FOLDS, data_dir).to_pandas().merge(read_pandas(data_dir, "train_slots"))
+    assert set(found.n_rows) == {folds[TARGET][folds.fold == 0].count()}
 
 
-def test_own_scenario_statistics_close_the_gap_to_validation(spark, data_dir):
+def test_median_scenario_statistics_serve_worse_than_validation_suggests(spark, data_dir):
     found = to_pandas(comparisons.validation_serving_gap(spark, data_dir, FEW_TREES), "scenario_stats")
-    assert found.n_rows.nunique() == 1
-    assert found.mae["own"] == pytest.approx(found.mae["fitted"], rel=0.01)
-    assert found.mae["medians"] > found.mae["fitted"]
+    assert found.n_rows.nunique() == 1 and found.index.tolist() == ["medians", "own"]
+    assert found.mae["medians"] > found.mae["own"]
