@@ -62,6 +62,10 @@ class Tree:
             subsets={**self.subsets, **{len(self.inputs) + leaf: bins for leaf, bins in subsets.items()}},
         )
 
+    def goes_right(self, node: int, bins: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        own = bins[self.inputs[node], rows]
+        return np.isin(own, self.subsets[node]) if node in self.subsets else own >= self.thresholds[node]
+
     def route(self, bins: np.ndarray) -> np.ndarray:
         """Return the leaf, from 0, that each row of an inputs-by-rows array reaches."""
         nodes = np.zeros(bins.shape[1], np.min_scalar_type(2**self.depth))
@@ -70,7 +74,7 @@ class Tree:
             right = _reaches_threshold(bins, nodes, self.inputs[level], self.thresholds[level])
             for node in (node for node in self.subsets if level.start <= node < level.stop):
                 rows = np.flatnonzero(nodes == node - level.start)
-                right[rows] = np.isin(bins[self.inputs[node], rows], self.subsets[node])
+                right[rows] = self.goes_right(node, bins, rows)
             nodes = nodes + nodes + right.view(np.uint8)
         return nodes
 

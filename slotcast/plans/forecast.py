@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from slotcast.functions.sql import text_array
 from slotcast.learning.boosting import boost
 from slotcast.learning.ensemble import PREDICTION, Ensemble, mean_absolute_errors
 from slotcast.learning.permutation import permutation_scores
@@ -38,10 +39,12 @@ PERMUTATION_CANDIDATES = 220
 class Forecast:
     """A finished run: a prediction for every slot, out of fold for training slots, and the run's figures.
 
+    ``ranking`` lists the inputs by their importance to the first models, and whether each was ``kept``.
     Early stopping and selection both look at held-out rows, so the out-of-fold error is a little optimistic.
     """
 
     predictions: DataFrame
+    ranking: DataFrame
     report: dict
 
 
@@ -76,6 +79,7 @@ def run_forecast(
         predictions = ensemble.predict(inputs, [SPLIT, ID, FOLD, TARGET])
         predictions = write_table(predictions, f"{output_dir}/predictions_{recipe.name}")
 
+    ranking = importance.selectExpr("*", f"array_contains({text_array(chosen)}, feature) AS kept")
     # After a top-n selection the first ranking is the one that explains it; after pruning, the last is current.
     if recipe.selection is Selection.USED_FLAGS:
         importance = _ranked_importance(ensemble, recipe, inputs)
@@ -104,7 +108,7 @@ def run_forecast(
         report["watchlist"] = [row.asDict() for row in selection.watch(importance, recipe.watchlist).collect()]
     write_document(spark, f"{output_dir}/report_{recipe.name}.json", report)
     log.info("finished forecast %s with an out-of-fold error of %s", recipe.name, report["out_of_fold_mae"])
-    return Forecast(predictions.drop(TARGET), report)
+    return Forecast(predictions.drop(TARGET), ranking, report)
 
 
 def inputs_with_folds(
