@@ -69,6 +69,15 @@ def stream_delay_scoring(
     return jobs.score_messages(_feed(spark, data_dir), Warehouse(spark, data_dir).train, settings, folder).catch_up()
 
 
+def stream_forecast_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = QUICK
+) -> DataFrame:
+    """The live forecast's error per site and day, flagged where the median training delay would have done better."""
+    tables, folder = Warehouse(spark, data_dir), output_dir or new_folder(spark, "stream_forecast_monitor")
+    outcomes = read_outcomes(spark, tables.path("delay_outcomes"))
+    return jobs.monitor_forecasts(_feed(spark, data_dir), outcomes, tables.train, settings, folder).catch_up()
+
+
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lag features of the current slots, kept by a batch job that merges the feed day by day."""
     folder = output_dir or new_folder(spark, "incremental_feature_refresh")

@@ -22,28 +22,29 @@ from slotcast.streaming.sources import RECENCY
 @dataclass(frozen=True)
 class FeedModel:
     medians: dict[str, float]
+    median_delay: float
     ensemble: Ensemble
 
     @classmethod
     def fit(cls, slots: DataFrame, readings: Sequence[str], settings: Settings) -> FeedModel:
         """Train on the slots that have a target. A missing reading takes its median over all the slots."""
-        found = column_quantiles(Matrix.pack(slots, readings), [0.5])[:, 0].tolist()
+        *found, median_delay = column_quantiles(Matrix.pack(slots, [*readings, TARGET]), [0.5])[:, 0].tolist()
         medians = {name: median for name, median in zip(readings, found) if not np.isnan(median)}
         inputs = Matrix.pack(slots.fillna(medians), readings, keep=[ID, TARGET])
-        return cls(medians, Ensemble.fit(inputs, ID, TARGET, [Fit(settings)]))
+        return cls(medians, float(np.nan_to_num(median_delay)), Ensemble.fit(inputs, ID, TARGET, [Fit(settings)]))
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Forecast each row of a table or a stream."""
         return self.ensemble.predict(Matrix.pack(rows.fillna(self.medians), self.ensemble.binning.names, keep), keep)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_document(spark, path, {"medians": self.medians, "ensemble": self.ensemble.to_document()})
+        write_document(spark, path, vars(self) | {"ensemble": self.ensemble.to_document()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeedModel | None:
         """Return the model saved at ``path``, if there is one."""
         stored = read_document(spark, path)
-        return stored and cls(stored["medians"], Ensemble.from_document(stored["ensemble"]))
+        return stored and cls(stored["medians"], stored["median_delay"], Ensemble.from_document(stored["ensemble"]))
 
 
 def current_slots(feed: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from slotcast.learning.settings import Settings
 from slotcast.operators.lookup import lookup
 from slotcast.operators.profiling import missing_counts
 from slotcast.schema import FEED_MEASURES, ID, LAYOUT, TARGET
+from slotcast.storage import checkpoint
 from slotcast.streaming.feed_model import FeedModel
-from slotcast.streaming.slot_views import StoredView, View
+from slotcast.streaming.slot_views import SLOT_TIME, StoredView, View, forecast_errors
 from slotcast.streaming.sources import MESSAGE, RECENCY, distinct_messages
 from slotcast.streaming.upsert_table import UpsertTable
 
@@ -52,7 +53,12 @@ def keep_current_slots(feed: DataFrame, folder: str) -> StreamJob:
 
 
 def keep_labelled_slots(feed: DataFrame, outcomes: DataFrame, folder: str) -> StreamJob:
-    """Keep each slot's current message beside its latest outcome.
+    """Keep each slot's current message beside its latest outcome."""
+    return _upserting(_labelled_slots(feed, outcomes), [ID], ID, folder)
+
+
+def _labelled_slots(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """A stream of the slots whose current message or latest outcome may have changed.
 
     A stream-stream join would pair every message with every outcome, and hold all of them. Aggregating
     the union of both streams holds one of each per slot, whichever arrives first.
@@ -66,7 +72,7 @@ def keep_labelled_slots(feed: DataFrame, outcomes: DataFrame, folder: str) -> St
         .agg(F.max("message").alias("message"), F.max("outcome").alias("outcome"))
         .where("message IS NOT NULL")
     )
-    return _upserting(joined.select(ID, "message.*", "outcome.*").drop("sent_at"), [ID], ID, folder)
+    return joined.select(ID, "message.*", "outcome.*").drop("sent_at")
 
 
 def keep_view(feed: DataFrame, view: View, folder: str) -> StreamJob:
@@ -88,13 +94,24 @@ def enrich_messages(
 
 def score_messages(feed: DataFrame, train: DataFrame, settings: Settings, folder: str) -> StreamJob:
     """Append one forecast per message. The model is trained on the first start only, so restarts agree."""
-    spark, path = feed.sparkSession, f"{folder}/model.json"
-    model = FeedModel.load(spark, path)
-    if model is None:
-        model = FeedModel.fit(train, FEED_MEASURES, settings)
-        model.save(spark, path)
     messages = distinct_messages(feed.select(MESSAGE, ID, *FEED_MEASURES))
-    return _appending(model.predict(messages, keep=[MESSAGE, ID]), folder)
+    return _appending(_stored_model(train, settings, folder).predict(messages, keep=[MESSAGE, ID]), folder)
+
+
+def monitor_forecasts(
+    feed: DataFrame, outcomes: DataFrame, train: DataFrame, settings: Settings, folder: str
+) -> StreamJob:
+    """Keep the daily error per site of the forecasts that ``score_messages`` makes, as outcomes come in."""
+    model = _stored_model(train, settings, folder)
+    stored = StoredView(feed.sparkSession, forecast_errors(model.median_delay), folder)
+
+    def apply(slots: DataFrame, batch: int) -> None:
+        # The stream's state has already picked each slot's message and outcome, so the later batch always wins.
+        scored = checkpoint(model.predict(slots, keep=[ID, LAYOUT, SLOT_TIME, TARGET]))
+        stored.apply(scored.selectExpr("*", "timestamp_seconds(0) AS sent_at", f"{batch}L AS {MESSAGE}"))
+
+    writer = _writer(_labelled_slots(feed, outcomes), folder).outputMode("update")
+    return StreamJob(writer.foreachBatch(apply), stored.table.read)
 
 
 def monitor_gaps(feed: DataFrame, train: DataFrame, folder: str) -> StreamJob:
@@ -122,6 +139,15 @@ def monitor_gaps(feed: DataFrame, train: DataFrame, folder: str) -> StreamJob:
     return _upserting(compared, ["hour_start", "feature"], "unix_seconds(hour_start)", folder)
 
 
+def _stored_model(train: DataFrame, settings: Settings, folder: str) -> FeedModel:
+    spark, path = train.sparkSession, f"{folder}/model.json"
+    model = FeedModel.load(spark, path)
+    if model is None:
+        model = FeedModel.fit(train, FEED_MEASURES, settings)
+        model.save(spark, path)
+    return model
+
+
 def _writer(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
 

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.learning.ensemble import PREDICTION
 from slotcast.operators.lookup import small_table
 from slotcast.operators.panel import Panel
 from slotcast.operators.series import stat_aggregates
 from slotcast.plans import history
-from slotcast.schema import CONGESTION, FEED_SCHEMA, ID, INFLOW, LAGGED_SIGNALS, LAYOUT, SCENARIO, SIGNALS
+from slotcast.schema import CONGESTION, FEED_SCHEMA, ID, INFLOW, LAGGED_SIGNALS, LAYOUT, SCENARIO, SIGNALS, TARGET
 from slotcast.streaming.sources import MESSAGE, RECENCY
 from slotcast.streaming.upsert_table import REMOVED, UpsertTable, latest
 
@@ -38,6 +39,7 @@ class View:
     assign: Callable[[DataFrame], DataFrame]
     compute: Callable[[DataFrame], DataFrame]
     locality: str = SCENARIO
+    source_schema: str = FEED_SCHEMA
 
 
 class StoredView:
@@ -45,7 +47,7 @@ class StoredView:
 
     def __init__(self, spark: SparkSession, view: View, folder: str) -> None:
         self.view = view
-        no_slots = small_table(spark, [], FEED_SCHEMA).select(ID, *RECENCY, *view.columns)
+        no_slots = small_table(spark, [], view.source_schema).select(ID, *RECENCY, *view.columns)
         no_members = view.assign(no_slots)
         self.slots = UpsertTable(spark, f"{folder}/slots", [ID], no_slots.schema, ID)
         self.members = UpsertTable(spark, f"{folder}/members", [*view.groups, ID], no_members.schema, view.locality)
@@ -126,6 +128,37 @@ def _layout_windows(slots: DataFrame) -> DataFrame:
     )
 
 
+def _site_days(slots: DataFrame) -> DataFrame:
+    placed = slots.where(f"{LAYOUT} IS NOT NULL AND {SLOT_TIME} IS NOT NULL")
+    return placed.withColumn("day_start", F.window(SLOT_TIME, "1 day").start)
+
+
+def forecast_errors(baseline: float) -> View:
+    """Per site and UTC day, the error of slots that carry a forecast and maybe an outcome, beside a constant's."""
+
+    def compute(slots: DataFrame) -> DataFrame:
+        error = F.col(PREDICTION) - F.col(TARGET)
+        days = slots.groupBy(LAYOUT, "day_start").agg(
+            F.count("*").alias("n_slots"),
+            F.count(TARGET).alias("n_labelled"),
+            F.avg(TARGET).alias("mean_delay"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.avg(F.abs(F.col(TARGET) - baseline)).alias("baseline_mae"),
+        )
+        return days.selectExpr("*", "(mae > baseline_mae) IS TRUE AS degraded")
+
+    return View(
+        columns=[LAYOUT, SLOT_TIME, TARGET, PREDICTION],
+        groups=[LAYOUT, "day_start"],
+        keys=[LAYOUT, "day_start"],
+        assign=_site_days,
+        compute=compute,
+        locality="unix_seconds(day_start)",
+        source_schema=f"{FEED_SCHEMA}, {TARGET} double, {PREDICTION} double",
+    )
+
+
 LAG_FEATURES = View(
     columns=[SCENARIO, SLOT_TIME, *LAGGED_SIGNALS],
     groups=[SCENARIO],

@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 from slotcast.learning.settings import Settings
 from slotcast.operators.lookup import small_table
 from slotcast.queries import feed, feed_sql
-from slotcast.schema import SIGNALS
+from slotcast.schema import SIGNALS, TARGET
 from slotcast.streaming import jobs, slot_views, upsert_table
 from slotcast.streaming.sources import read_feed
 from slotcast.streaming.upsert_table import RANGE_BYTES_SETTING, UpsertTable
-from tests.support import assert_same_rows, run_sql, settings_changed
+from tests.support import assert_same_rows, read_pandas, run_sql, settings_changed, to_pandas
 
 STREAMS = (
     feed.stream_slot_upsert,
@@ -113,6 +114,23 @@ def test_scoring_keeps_its_model_across_restarts(spark, live, odd_dir, tmp_path)
     assert_same_rows(scored, feed.stream_delay_scoring(spark, odd_dir, settings=settings))
 
 
+def test_the_forecast_monitor_follows_corrections_and_revised_outcomes(spark, live, odd_dir, tmp_path):
+    settings = Settings(learning_rate=0.5, depth=2, min_leaf_rows=5, max_rounds=2)
+    for third in range(3):
+        live.deliver(third)
+        monitored = feed.stream_forecast_monitor(spark, live.folder, str(tmp_path / "job"), settings)
+    scored = to_pandas(feed.stream_delay_scoring(spark, odd_dir, settings=settings))
+    slots = run_sql(feed_sql.STREAM_LABEL_JOIN, odd_dir).to_pandas().merge(scored)
+    error, baseline = slots.prediction - slots[TARGET], slots[TARGET] - read_pandas(odd_dir, "train_slots")[TARGET].median()
+    figures = slots.assign(bias=error, mae=error.abs(), baseline=baseline.abs())[[TARGET, "bias", "mae", "baseline"]]
+    days = figures.groupby([slots.layout_id, slots.slot_ts.dt.floor("D")])
+    found, means = to_pandas(monitored, ["layout_id", "day_start"]), days.mean()
+    assert found.index.tolist() == means.index.tolist() and found.n_slots.tolist() == days.size().tolist()
+    assert found.n_labelled.tolist() == days.mae.count().tolist()
+    assert found.degraded.tolist() == (means.mae > means.baseline).tolist()
+    np.testing.assert_allclose(found[["mean_delay", "bias", "mae", "baseline_mae"]], means)
+
+
 def test_the_daily_refresh_goes_on_with_unfinished_and_grown_days(spark, live, odd_dir, tmp_path, monkeypatch, caplog):
     caplog.set_level("INFO", "slotcast")
     messages, folder = pq.read_table(f"{odd_dir}/slot_feed.parquet"), str(tmp_path / "job")
