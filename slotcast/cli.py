@@ -9,6 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,17 +37,26 @@ _LOCATIONS = {
 _BUDGET = {"max_rounds": int, "depth": int, "learning_rate": float, "patience": int, "bins": int}
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Find the functions of ``slotcast.queries`` that take a session and a data folder."""
-    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Find the functions of a module that take a session and a data folder."""
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of ``slotcast.queries``."""
+    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    return dict(item for module in modules for item in queries_of(importlib.import_module(module.name)).items())
+
+
+def run_query(function: Callable[..., DataFrame], data_dir: str, output_dir: str) -> None:
+    options = {"output_dir": output_dir} if "output_dir" in inspect.signature(function).parameters else {}
+    write_table(function(get_session(), data_dir, **options), f"{output_dir}/result").show(5)
+
+
 def forecast(args: argparse.Namespace) -> None:
     """Build features, cross-validate a version of the forecast and write its submission."""
     recipe, tables = _recipe(args), Warehouse(get_session(), args.data)
@@ -78,9 +88,7 @@ def ingest(args: argparse.Namespace) -> None:
 
 def query(args: argparse.Namespace) -> None:
     """Run a named query, and write its result and any files of its own."""
-    function = named_queries()[args.name]
-    options = {"output_dir": args.output} if "output_dir" in inspect.signature(function).parameters else {}
-    write_table(function(get_session(), args.data, **options), f"{args.output}/result").show(5)
+    run_query(named_queries()[args.name], args.data, args.output)
 
 
 def catalogue(_: argparse.Namespace) -> None:
@@ -112,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     training = command(forecast, "data", "output")
     training.add_argument("version", choices=FORECASTS)
-    training.add_argument("--quick", action="store_true", help="boost a few shallow trees instead of thousands")
+    training.add_argument("--quick", action="store_true", help="boost shallow trees on coarse bins at a high rate")
     training.add_argument("--save-model", action="store_true", help="also save the model, as OUTPUT/model")
     training.add_argument("--resumable", action="store_true", help="store growing models, and go on from stored ones")
     training.add_argument("--own-summaries", action="store_true", help="summarise test scenarios from their own slots")

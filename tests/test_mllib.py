@@ -78,7 +78,7 @@ def test_row_samples_do_not_depend_on_partitioning(rows, identity):
 
 
 def test_a_training_row_is_not_encoded_by_its_own_target(spark, tmp_path):
-    slots = spark.range(50).selectExpr("id", "id % 5 AS scenario_id", "1 AS layout_id", f"10D * scenario_id AS {TARGET}")
+    slots = spark.range(50).selectExpr("id", "id % 5 AS scenario_id", "1 AS layout_id", f"id % 5 * 10D AS {TARGET}")
     SlotFeatures(version="v2").fit(slots).save(str(tmp_path / "stage"))
     stage = SlotFeaturesModel.load(str(tmp_path / "stage"))
     encoded = {row.scenario_id: row.features[0] for row in stage.transform(slots).collect()}

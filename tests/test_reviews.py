@@ -41,8 +41,9 @@ def test_shapley_values_equal_the_average_over_all_coalitions():
     for row, found in enumerate(explainer.contributions(bins[:, :20]).T):
         for index in range(5):
             coalitions = [set(each) for size in range(5) for each in combinations({*range(5)} - {index}, size)]
-            gains = [(expected(row, {*each, index}) - expected(row, each)) / math.comb(4, len(each)) for each in coalitions]
-            assert found[index] == pytest.approx(sum(gains) / 5)
+            added = [expected(row, {*each, index}) - expected(row, each) for each in coalitions]
+            weights = [1 / math.comb(4, len(each)) for each in coalitions]
+            assert found[index] == pytest.approx(np.average(added, weights=weights))
     assert explainer.base_value == pytest.approx(10 + expected(0, set()))
 
 
@@ -102,8 +103,9 @@ def test_the_ledger_agrees_with_each_versions_own_files(spark, odd_dir, tmp_path
 
 def test_the_search_submits_the_trial_that_errs_least(spark, planted_dir, tmp_path):
     trials = grid(STUMPS, learning_rate=(0.1, 0.8), depth=(2, 1))
-    found = to_pandas(reviews.hyperparameter_search(spark, planted_dir, str(tmp_path), trials), ["trial", "split", "id"])
-    delay, listed = read_pandas(planted_dir, "train_slots").set_index("id")[TARGET], pd.read_parquet(tmp_path / "trials")
+    searched = reviews.hyperparameter_search(spark, planted_dir, str(tmp_path), trials)
+    found, listed = to_pandas(searched, ["trial", "split", "id"]), pd.read_parquet(tmp_path / "trials")
+    delay = read_pandas(planted_dir, "train_slots").set_index("id")[TARGET]
     errors = [(found.prediction[trial, "train"] - delay).abs().mean() for trial in range(4)]
     assert found.trial_mae.unique().tolist() == listed.trial_mae.tolist() == pytest.approx(errors)
     assert listed[["learning_rate", "depth"]].values.tolist() == [[0.1, 2], [0.1, 1], [0.8, 2], [0.8, 1]]

@@ -121,7 +121,8 @@ def test_the_forecast_monitor_follows_corrections_and_revised_outcomes(spark, li
         monitored = feed.stream_forecast_monitor(spark, live.folder, str(tmp_path / "job"), settings)
     scored = to_pandas(feed.stream_delay_scoring(spark, odd_dir, settings=settings))
     slots = run_sql(feed_sql.STREAM_LABEL_JOIN, odd_dir).to_pandas().merge(scored)
-    error, baseline = slots.prediction - slots[TARGET], slots[TARGET] - read_pandas(odd_dir, "train_slots")[TARGET].median()
+    median = read_pandas(odd_dir, "train_slots")[TARGET].median()
+    error, baseline = slots.prediction - slots[TARGET], median - slots[TARGET]
     figures = slots.assign(bias=error, mae=error.abs(), baseline=baseline.abs())[[TARGET, "bias", "mae", "baseline"]]
     days = figures.groupby([slots.layout_id, slots.slot_ts.dt.floor("D")])
     found, means = to_pandas(monitored, ["layout_id", "day_start"]), days.mean()
