@@ -13,7 +13,7 @@ from slotcast.llm.mixing import mix
 from slotcast.llm.near_dedup import drop_near_copies
 from slotcast.llm.queries import SOURCE_WEIGHTS, packing_manifest, severity_model
 from slotcast.sources.tables import Warehouse
-from slotcast.storage import checkpoint, scratch_folder, write_table
+from slotcast.storage import checkpoint, scratch_folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet. The tables stay only in an ``output_dir``."""
+    """Apply the stages to ``documents``, writing each result as Parquet. A new ``output_dir`` keeps them."""
     docs = Warehouse(spark, data_dir).table("documents")
     with scratch_folder(spark) as scratch:
         for name, stage in STAGES:
-            docs = write_table(stage(spark, docs, data_dir), f"{output_dir or scratch}/{name}")
+            path = f"{output_dir or scratch}/{name}"
+            stage(spark, docs, data_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
         return docs if output_dir else checkpoint(docs)
