@@ -67,6 +67,8 @@ class WordEncoder:
         content = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_bound = _word_bounds(content) if self.by_word else np.zeros(len(content) + 1, bool)
+        # A space at the end of a text leads no word.
+        is_bound[text_bounds - 1] = False
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
@@ -101,17 +103,17 @@ def _byte_class(members: Iterable[int]) -> bytes:
     return bytes(byte in chosen for byte in range(256))
 
 
-# In UTF-8, every white space character is ASCII or starts with C2, E1, E2 or E3.
-_MAY_START_SPACE = _byte_class(b" \t\n\v\f\r\xc2\xe1\xe2\xe3")
+# In UTF-8, every white space character is ASCII or starts with C2, E1, E2 or E3. Special tokens start with "<".
+_MAYBE_NO_WORD = _byte_class(b"< \t\n\v\f\r\xc2\xe1\xe2\xe3")
 _LETTER = _byte_class(byte for byte in range(128) if chr(byte).isalpha())
 _STOP = _byte_class(b".,!?\n")
 
 
 def _word_bounds(content: bytes) -> np.ndarray:
     """Mark places that no token can span: before the space that leads a word, and between a letter and a stop."""
-    spacious, letter, stop = (np.frombuffer(content.translate(kind), bool) for kind in (_MAY_START_SPACE, _LETTER, _STOP))
+    no_word, letter, stop = (np.frombuffer(content.translate(kind), bool) for kind in (_MAYBE_NO_WORD, _LETTER, _STOP))
     is_bound = np.zeros(len(content) + 1, bool)
-    is_bound[:-2] = (np.frombuffer(content, np.uint8)[:-1] == ord(" ")) & ~spacious[1:]
+    is_bound[:-2] = (np.frombuffer(content, np.uint8)[:-1] == ord(" ")) & ~no_word[1:]
     is_bound[1:-1] |= letter[:-1] & stop[1:]
     return is_bound
 
@@ -123,6 +125,7 @@ def _splits_like_words(spec: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and all(token["content"].startswith("<") for token in spec["added_tokens"])
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" .,!?\n")
             for token in spec["added_tokens"]

@@ -1,3 +1,4 @@
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -21,7 +22,7 @@ from tests.support import read_pandas
 PATH = tokenizer_file("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(PATH)
 ENCODER = WordEncoder(Path(PATH).read_text("utf-8"))
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,!?'é漢😀1", "  ", "'s", "'ll", "the", "Ab", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000.,!?'é漢😀1", "  ", "'s", "'ll", "the", "Ab", "<|endoftext|>", "<|"]
 
 
 def ids_of(text):
@@ -46,6 +47,15 @@ def test_encoding_word_by_word_equals_the_library(texts):
     assert [[*np.frombuffer(ids, "<u4"), 0] for ids in encoded] == list(map(ids_of, texts))
 
 
+def test_runs_of_spaces_stay_whole_before_a_special_token_and_at_the_end():
+    spec = json.loads(Path(PATH).read_text("utf-8"))
+    spec["model"]["vocab"]["ĠĠ"] = 60_000
+    spec["model"]["merges"].append(["Ġ", "Ġ"])
+    texts, library = ["a  ", "b  <|endoftext|>   c"], Tokenizer.from_str(json.dumps(spec))
+    encoded = WordEncoder(json.dumps(spec)).encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [library.encode(text).ids for text in texts]
+
+
 def test_a_tokenizer_with_another_split_gets_whole_texts():
     definition, text = Path(tokenizer_file("word_bpe_49k.json")).read_text("utf-8"), "It's A  test."
     [ids] = WordEncoder(definition).encode([text.encode()])
@@ -88,7 +98,8 @@ def test_odd_rows_survive_the_round_trip_through_sequences(spark):
         assert ids[used:] == ([] if used.bit_count() == 1 else [7] * (100 - used))
         found.update((p.doc_id, p.start, *ids[p.offset : p.offset + p.length]) for p in sequence.pieces)
     encoded = [(doc_id, ids_of(text)) for doc_id, text in ODD_ROWS]
-    assert found == Counter((doc_id, at, *ids[at : at + 100]) for doc_id, ids in encoded for at in range(0, len(ids), 100))
+    cuts = [(doc_id, at, *ids[at : at + 100]) for doc_id, ids in encoded for at in range(0, len(ids), 100)]
+    assert found == Counter(cuts)
 
 
 def test_tied_lengths_are_placed_alike_under_any_partitioning(spark):
