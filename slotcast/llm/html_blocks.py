@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -36,6 +35,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 
 _DEEPEST_PATH = 24
 # A container beats the best one inside it if that holds under 60% of its prose, or lacks its headline.
@@ -120,7 +120,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _open(parent: _Element, tag: str, attributes: str, in_article: bool) -> _Element:
-    step, furniture = _describe(tag, attributes) if len(attributes) < 256 else _describe.__wrapped__(tag, attributes)
+    step, furniture = _describe(tag, attributes)
     if furniture == "header" and in_article:
         furniture = ""
     # Some sites wrap the whole page in a form, or in an element that is named after the sidebar beside the text.
@@ -130,9 +130,10 @@ def _open(parent: _Element, tag: str, attributes: str, in_article: bool) -> _Ele
     return _Element(tag, path, furniture or ("" if breaks_free else parent.furniture))
 
 
-@lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """Return an element's step in a path, without ids and numbers, and what marks it as furniture, if anything."""
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        return tag, tag if tag in _FURNITURE_TAGS else ""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     classes = [name for name in values.get("class", "").split() if not name.startswith(_DESCRIPTIVE_PREFIXES)]
     step = ".".join([tag, *sorted({re.sub(r"[\d./]+", "#", name) for name in classes})])
