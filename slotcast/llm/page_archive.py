@@ -53,7 +53,8 @@ def archive_pages(
     )
     records = responses(surviving_rows(shareable, verdicts, key), key).unionByName(revisits, allowMissingColumns=True)
     if least_shared_bytes:
-        small = pages.where(F.length(payload) < least_shared_bytes).withColumn("serial", F.monotonically_increasing_id())
+        small = pages.where(F.length(payload) < least_shared_bytes)
+        small = small.withColumn("serial", F.monotonically_increasing_id())
         records = records.unionByName(responses(small, F.struct(key, "serial")), allowMissingColumns=True)
     write_warc(records, folder)
 
@@ -91,6 +92,7 @@ def base32_of_sha1(sha1: Column) -> Column:
 
 def _record(kind: str, identity: Column, sha1: Column, date: str) -> list[Column]:
     profile = F.lit(_REVISIT_PROFILE if kind == "revisit" else None)
+    headers = F.create_map(F.lit(_PAGE_HEADER), F.col("page_id").cast("string"), F.lit("WARC-Profile"), profile)
     return [
         F.lit(kind).alias("record_type"),
         _record_id(identity, sha1, date).alias("record_id"),
@@ -98,7 +100,7 @@ def _record(kind: str, identity: Column, sha1: Column, date: str) -> list[Column
         F.col("url").alias("target_uri"),
         F.concat(F.lit("sha1:"), base32_of_sha1(sha1)).alias("payload_digest"),
         F.lit(HTTP_RESPONSE).alias("content_type"),
-        F.create_map(F.lit(_PAGE_HEADER), F.col("page_id").cast("string"), F.lit("WARC-Profile"), profile).alias("headers"),
+        headers.alias("headers"),
         F.lit(200).alias("http_status"),
         F.lit("text/html; charset=utf-8").alias("media_type"),
     ]

@@ -22,6 +22,9 @@ def _n_dup_lines(text: Column, words: Column) -> Column:
 def _n_repeat_words(text: Column, words: Column) -> Column:
     """Count the words in windows that occur twice. Sorted hashes name the suspects, and their words decide."""
 
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_WINDOW_WORDS)]
+
     def with_equal_neighbour(items: Column, same: Callable[[Column, Column], Column]) -> Column:
         return let(
             F.sort_array(items),
@@ -30,15 +33,12 @@ def _n_repeat_words(text: Column, words: Column) -> Column:
 
     tagged = F.transform(
         indices(F.size(words) - _WINDOW_WORDS + 1),
-        lambda start: F.shiftleft(F.xxhash64(*(words[start + i] for i in range(_WINDOW_WORDS))), _POSITION_BITS) + start,
+        lambda start: F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS) + start,
     )
     suspects = with_equal_neighbour(tagged, lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
     positions = F.transform(suspects, lambda tag: tag.bitwiseAND(2**_POSITION_BITS - 1).cast("int"))
     spelt = F.transform(
-        positions,
-        lambda start: F.struct(
-            F.concat_ws(" ", *(words[start + i] for i in range(_WINDOW_WORDS))).alias("words"), start.alias("start")
-        ),
+        positions, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
     )
     repeats = with_equal_neighbour(spelt, lambda a, b: a["words"] == b["words"])
 
@@ -106,15 +106,15 @@ def plan_cascade(
     sample = _with_words(docs.select("text").sample(fraction=share, seed=seed))
     measures = _measures()
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
-    # Inside an array function, fields are computed in order and share no work, so the clock sees one rule.
-    trials = [
-        let(F.lit(0), lambda _: F.struct(clock.alias("start"), _fails(rule, measures).alias("fails"), clock.alias("end")))
-        for rule in rules
-    ]
-    tried = sample.select(F.explode(F.array(F.array(*trials))).alias("trials"))
+
+    def timed(rule: Rule) -> Column:
+        # Inside an array function, fields are computed in order and share no work, so the clock sees one rule.
+        trial = F.struct(clock.alias("start"), _fails(rule, measures).alias("fails"), clock.alias("end"))
+        return let(F.lit(0), lambda _: trial)
+
+    tried = sample.select(F.explode(F.array(F.array(*map(timed, rules)))).alias("trials"))
     spent = (F.sum(F.col("trials")[i]["end"] - F.col("trials")[i]["start"]) for i in range(len(rules)))
-    outcomes = tried.groupBy(F.col("trials.fails")).agg(F.count("*").alias("n"), F.array(*spent).alias("nanos"))
-    outcomes = outcomes.collect() if rules else []
+    outcomes = tried.groupBy("trials.fails").agg(F.count("*").alias("n"), F.array(*spent).alias("nanos")).collect()
 
     n_sampled = sum(outcome.n for outcome in outcomes)
     costs = [max(sum(outcome.nanos[i] for outcome in outcomes), 1) / max(n_sampled, 1) for i in range(len(rules))]

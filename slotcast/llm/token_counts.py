@@ -13,7 +13,7 @@ from slotcast.llm.rows import blocks, text_or_empty
 from slotcast.llm.transducer import START, CountingTransducer, require_supported
 from slotcast.llm.vocabulary import once_per_worker
 
-_SYMBOLS_AT_ONCE = 2**22
+_SYMBOLS_AT_ONCE = 2**20
 _LOOK_BACK = 16
 _STATE_BITS = 32
 

@@ -119,8 +119,8 @@ class CountingTransducer:
         spelt = []
         for lowered in self._alphabet.normalizer.normalize_str(character):
             if words := split(lowered):
-                kind = _LETTER if len(split("a" + lowered)) == 1 else _MARK if len(split("!" + lowered)) == 1 else _DIGIT
-                spelt.append((kind, words[0][0]))
+                joins_letters, joins_marks = (len(split(lead + lowered)) == 1 for lead in "a!")
+                spelt.append((_LETTER if joins_letters else _MARK if joins_marks else _DIGIT, words[0][0]))
             else:
                 spelt.append(START)
         return spelt

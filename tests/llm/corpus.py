@@ -12,7 +12,8 @@ from slotcast.operators.lookup import small_table
 
 # Names that the operators use for their working and result columns.
 CLASHING = """row KEY content digest lines words size count draw shard rank length start node parent group score
-    kept copies rate grade toxic n_lines n_words first run original host paths payload serial _key _kept _salt""".split()
+    kept copies rate grade toxic n_lines n_words first run original host paths payload serial
+    _key _kept _salt""".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
@@ -33,7 +34,7 @@ ODD_ROWS = [
     (902, ""),
     (903, " \t\r\n"),
     (904, "one"),
-    (905, "Ünï cödé 漢字 😀\x0bx\x1c"),
+    (905, "Ünï\u00a0cödé 漢字 😀\x0bx\x1c"),
     (906, prose(906, 30_000, vocabulary=10**6)),
     (907, prose(907, 60)),
     (907, prose(907, 60)),

@@ -24,7 +24,7 @@ def by_dictionary(rows):
 
 
 def test_only_runs_of_ascii_white_space_are_ignored(spark):
-    texts = ["a b", "a \t\n b", "a\x0bb", " a b", "a b ", "A b", "a b", "ab", "x" * 100 + "1", "x" * 100 + "2"]
+    texts = ["a b", "a \t\n b", "a\x0bb", " a b", "a b ", "A b", "a\u00a0b", "ab", "x" * 100 + "1", "x" * 100 + "2"]
     rows = [*enumerate(texts), *ODD_ROWS]
     result = find_copies(with_clashing_columns(documents(spark, rows)))
     assert tally(result, *COLUMNS) == by_dictionary(rows)

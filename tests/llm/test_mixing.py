@@ -42,7 +42,7 @@ def assert_meets_targets(planned, rows, tolerance):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(0)
-    sources = ["hot"] * 400 + ["B"] * 4 + ["a"] * 60 + ["é"] * 40 + ["😀"] * 50 + ["￿"] * 50 + [None] * 60
+    sources = ["hot"] * 400 + ["B"] * 4 + ["a"] * 60 + ["é"] * 40 + ["😀"] * 50 + ["\uffff"] * 50 + [None] * 60
     varied = [(doc_id, prose(doc_id, draw.randrange(1, 120)), source) for doc_id, source in enumerate(sources)]
     return varied + [(2000, prose(0, 30), "tied")] * 200 + [(2001, "", "wordless"), (2002, None, "")]
 

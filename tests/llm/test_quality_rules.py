@@ -27,11 +27,12 @@ def by_hand(text):
 
 
 def test_measures_of_random_and_odd_texts(spark):
-    draw, pieces = random.Random(0), ["a ", "b ", "ab ", "\n", "a\n", "\r\n", "😀", "#", "<>", " ", "\x0b"]
+    draw, pieces = random.Random(0), ["a ", "b ", "ab ", "\n", "a\n", "\r\n", "😀", "#", "<>", "\u00a0", "\x0b"]
     rows = [(doc_id, "".join(draw.choices(pieces, k=draw.randrange(60)))) for doc_id in range(200)] + ODD_ROWS
     rows.append((999, "again " * 20_000))
     judged = apply_cascade(with_clashing_columns(documents(spark, rows)), in_order(RULES), REPORT)
-    assert tally(judged, "doc_id", "words", *REPORT) == Counter((doc_id, "mine", *by_hand(text)) for doc_id, text in rows)
+    expected = Counter((doc_id, "mine", *by_hand(text)) for doc_id, text in rows)
+    assert tally(judged, "doc_id", "words", *REPORT) == expected
 
 
 def test_each_rule_catches_its_own_fault_in_either_order(spark):

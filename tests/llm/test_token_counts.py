@@ -18,7 +18,7 @@ PATH = tokenizer_file("word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(PATH)
 MACHINE = CountingTransducer(Path(PATH).read_text("utf-8"))
 FRAGMENTS = [
-    *" \n\x1c\x85\xa0'''.!>19½ⅣsStrevlLmdİΣßǅ漢😀̸́‍가",
+    *" \n\x1c\x85\xa0'''.!>19½ⅣsStrevlLmdİΣßǅ漢😀\u0301\u0338\u200d\u1100\u1161",
     *("the", "ing", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -68,7 +69,7 @@ def test_too_few_labels_give_a_constant_grade(spark, labels, grade):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
-    tables = Warehouse(spark, data_dir.replace("sf0.01", "sf0.1"))
+    tables = Warehouse(spark, Path(data_dir).with_name("sf0.1"))
     docs, labels = tables.table("documents"), tables.table("labels")
     fitted = SeverityModel.fit(docs, labels.where("doc_id % 4 > 0"), "toxic", escalate_at=SEVERITY_STEPS)
     assert fitted.grades == (0, 1, 2, 3)
