@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.storage import checkpoint, measured_checkpoint
 
 LINKS = "node long, parent long"
+_STARS = f"{LINKS}, at_home boolean"
 _LINKS_AT_ONCE = 1_000_000
 
 
@@ -17,33 +18,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Reduce (node, parent) links to stars: one row per node whose ``parent`` is the smallest node it can reach.
 
     The smallest node of a component has no row. Each round merges what meets in a task, then moves every link up
-    to its parent's parent, so a long chain is halved per round. Links are dealt out by their larger end, never by
-    the centre of a star, and the join on the centre has plain shuffles on both sides for adaptive execution to split.
+    to its parent's parent, so a long chain is halved per round. Links are merged once where they are, which leaves
+    a hub one link per task, and are then dealt out by their larger end, never by the centre of a star. The join on
+    the centre has plain shuffles on both sides, which adaptive execution splits.
     """
-    links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
+    links = links.mapInArrow(_local_stars, _STARS)
     while True:
-        forest = checkpoint(links.repartition("node").sortWithinPartitions("node").mapInArrow(_local_stars, LINKS))
-        parents = forest.groupBy("node").agg(F.min("parent").alias("above"), F.max("parent").alias("other"))
-        parents, undecided = measured_checkpoint(parents, "count_if(above <> other)")
-        raised = forest.join(parents.select(F.col("node").alias("parent"), "above"), "parent", "left")
-        raised, moved = measured_checkpoint(raised, "count(above)")
-        if not undecided and not moved:
-            return parents.select("node", F.col("above").alias("parent"))
+        dealt = links.select("node", "parent").repartition("node").sortWithinPartitions("node")
+        forest = checkpoint(dealt.mapInArrow(_local_stars, _STARS))
+        above = forest.where("at_home").select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+        raised, n_open = measured_checkpoint(
+            forest.join(above, "parent", "left"), "count_if(above IS NOT NULL OR NOT at_home)"
+        )
+        if not n_open:
+            return forest.drop("at_home")
         links = raised.select("node", F.coalesce("above", "parent").alias("parent"))
 
 
 def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge links a bounded number at a time. If they are sorted, those of one node stay together."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        held.append(batch)
         if sum(map(len, held)) >= _LINKS_AT_ONCE:
-            yield _stars(pa.concat_batches(held))
-            held = []
+            [others] = np.nonzero(batch["node"].to_numpy() != held[-1]["node"][-1].as_py())
+            if len(others):
+                yield _stars(pa.concat_batches([*held, batch.slice(0, others[0])]))
+                held, batch = [], batch.slice(others[0])
+        held.append(batch)
     if held:
         yield _stars(pa.concat_batches(held))
 
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """A node is ``at_home`` where its own links are. Elsewhere it was only a parent, and may get a second row."""
     nodes, ends = np.unique(np.concatenate([links["node"], links["parent"]]), return_inverse=True)
     left, right = ends.reshape(2, -1)
     root = np.arange(len(nodes))
@@ -52,4 +59,5 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
         while (root[root] != root).any():
             root = root[root]
     below = nodes != nodes[root]
-    return pa.record_batch({"node": nodes[below], "parent": nodes[root][below]})
+    at_home = np.bincount(left, minlength=len(nodes)) > 0
+    return pa.record_batch({"node": nodes[below], "parent": nodes[root][below], "at_home": at_home[below]})

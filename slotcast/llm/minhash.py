@@ -14,7 +14,7 @@ from slotcast.llm.rows import blocks
 # The 64-bit golden ratio, an odd multiplier that spreads low bits upwards.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 2048
-_LEAST_BITMAP_BITS = 256
+_LEAST_BITMAP_BITS = 2048
 _BITMAP_WORDS_AT_ONCE = 2**20
 
 

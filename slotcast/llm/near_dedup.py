@@ -6,12 +6,14 @@ compared with its best leader alone, which joins a large group of near copies in
 still span several components are then searched, in tiles of bounded size, until no candidate is left untried.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.components import LINKS, connected_components
@@ -20,8 +22,9 @@ from slotcast.llm.rows import row_key, surviving_rows, text_or_empty
 from slotcast.operators.lookup import join_side, salted_join
 from slotcast.storage import checkpoint, measured_checkpoint
 
-_FIRST_PROPOSALS = 4
+_FIRST_PROPOSALS = 8
 _PROPOSAL_GROWTH = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def find_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(), tile_rows: int = 512) -> DataFrame:
@@ -44,7 +47,8 @@ def find_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(
     first = F.min(F.struct("key", "size", "halves", "bitmap")).alias("first")
     distinct = sketches.groupBy("digest").agg(first, F.count("*").alias("count"))
     nodes = checkpoint(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "count", "first.*"))
-    stars = _link(nodes, texts, scheme, tile_rows)
+    with _spent_shuffles_dropped(docs.sparkSession):
+        stars = _link(nodes, texts, scheme, tile_rows)
 
     members = nodes.join(stars, "node", "left").select("digest", "key", F.coalesce("parent", "node").alias("root"))
     members = checkpoint(members)
@@ -68,25 +72,40 @@ def drop_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(
     return surviving_rows(docs, find_near_copies(docs, scheme), row_key())
 
 
+@contextmanager
+def _spent_shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a step's shuffle files as soon as its checkpoint is written, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _link(nodes: DataFrame, texts: DataFrame, scheme: TensoredMinHash, tile_rows: int) -> DataFrame:
     """Return the components of the confirmed links as (node, parent) stars."""
     circles = checkpoint(_circles(nodes))
-    best = circles.where("leader <> node").groupBy("node").agg(F.max(F.struct("weight", "leader")).alias("best"))
-    pairs = checkpoint(best.select("node", F.col("best.leader").alias("parent")))
-    stars = connected_components(_confirmed(pairs, nodes, texts, scheme))
+    best = circles.groupBy("node").agg(F.max(F.struct("weight", "leader"))["leader"].alias("parent"))
+    candidates = checkpoint(nodes.select("node", "key", "size", "halves", "bitmap").join(best, "node"))
+    contents = texts.join(join_side(candidates.select("key", "node")), "key").select("node", "content")
+    contents = checkpoint(contents.dropDuplicates(["node"]))
+    stars = connected_components(checkpoint(_confirmed(candidates.where("parent <> node"), contents, scheme)))
 
     proposals = _FIRST_PROPOSALS
     while True:
         search = partial(_search_tile, scheme, proposals)
-        tiles = _tiles(circles, stars, nodes, tile_rows).groupBy("leader", "first_block", "second_block")
-        found = tiles.applyInArrow(lambda tile: search(tile), f"{LINKS}, partners int")
+        tiles = _tiles(circles, stars, candidates, tile_rows).groupBy("leader", "first_block", "second_block")
+        found = tiles.applyInArrow(lambda tile: search(tile), f"{LINKS}, leader long, partners int")
         found, most_partners = measured_checkpoint(found, "max(partners)")
         if most_partners:
-            links = _confirmed(checkpoint(found.select("node", "parent").distinct()), nodes, texts, scheme)
-            links, n_links = measured_checkpoint(links)
+            pairs = checkpoint(found.select("node", "parent").distinct())
+            links, n_links = measured_checkpoint(_confirmed(pairs, contents, scheme))
             stars = connected_components(stars.union(links)) if n_links else stars
         if most_partners <= proposals:
             return stars
+        unfinished = found.where(F.col("partners") > proposals).select("leader").distinct()
+        circles = checkpoint(circles.join(join_side(unfinished), "leader"))
         proposals *= _PROPOSAL_GROWTH
 
 
@@ -115,7 +134,8 @@ def _tiles(circles: DataFrame, stars: DataFrame, nodes: DataFrame, tile_rows: in
     Nodes outside the leader's component fill the first blocks and meet every block. Those inside it fill the rest,
     and never meet each other.
     """
-    members = circles.join(stars, "node", "left").select("leader", "node", F.coalesce("parent", "node").alias("component"))
+    component = F.coalesce("parent", "node").alias("component")
+    members = circles.join(stars, "node", "left").select("leader", "node", component)
     homes = stars.select(F.col("node").alias("leader"), F.col("parent").alias("home"))
     outside = F.col("component") != F.coalesce("home", "leader")
     members = checkpoint(members.join(homes, "leader", "left").withColumn("outside", outside).drop("home"))
@@ -123,9 +143,8 @@ def _tiles(circles: DataFrame, stars: DataFrame, nodes: DataFrame, tile_rows: in
     def n_blocks(condition: Column) -> Column:
         return F.ceil(F.count_if(condition) / tile_rows)
 
-    sizes = members.groupBy("leader").agg(
-        n_blocks(F.col("outside")).alias("outer"), n_blocks(~F.col("outside")).alias("inner"), F.count("*").alias("count")
-    )
+    outer, inner = n_blocks(F.col("outside")).alias("outer"), n_blocks(~F.col("outside")).alias("inner")
+    sizes = members.groupBy("leader").agg(outer, inner, F.count("*").alias("count"))
     divided = checkpoint(sizes.where("outer > 0"))
     block = "if(outside, pmod(xxhash64(node), outer), outer + pmod(xxhash64(node), inner)) AS block"
     met = "explode(sequence(0, outer + if(outside, inner, 0) - 1)) AS met"
@@ -148,14 +167,13 @@ def _search_tile(scheme: TensoredMinHash, proposals: int, tile: pa.Table) -> pa.
     left, place = np.nonzero(np.isfinite(np.take_along_axis(distances, closest, axis=1)))
     ends = rows["node"].to_numpy()[left], others["node"].to_numpy()[closest[left, place]]
     partners = np.isfinite(distances).sum(axis=1, dtype=np.int32)[left]
-    return pa.table({"node": np.maximum(*ends), "parent": np.minimum(*ends), "partners": partners})
+    leader = rows["leader"].take(left)
+    return pa.table({"node": np.maximum(*ends), "parent": np.minimum(*ends), "leader": leader, "partners": partners})
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
+def _confirmed(pairs: DataFrame, contents: DataFrame, scheme: TensoredMinHash) -> DataFrame:
     """Fetch the two texts of each (node, parent) pair, and keep the pairs that the full sets confirm."""
-    needed = nodes.join(pairs.select(F.explode(F.array("node", "parent")).alias("node")).distinct(), "node")
-    contents = texts.join(join_side(needed.select("key", "node")), "key").select("node", "content")
-    contents = checkpoint(contents.dropDuplicates(["node"]))
+    pairs = pairs.select("node", "parent")
     parents = contents.select(F.col("node").alias("parent"), F.col("content").alias("parent_content"))
     both = salted_join(pairs.join(contents, "node"), parents, ["parent"], counts=pairs.groupBy("parent").count())
     return both.mapInArrow(scheme.verify, LINKS)
