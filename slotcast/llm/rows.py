@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.sql import quote, unused_name
@@ -13,6 +13,7 @@ from slotcast.operators.lookup import join_side
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -53,6 +54,12 @@ def surviving_rows(rows: DataFrame, verdicts: DataFrame, key: Column) -> DataFra
     return marked.where(F.col(kept).isNull()).drop(name, kept).union(repeated.select("row.*"))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a block at a time, unless the session's owner has chosen a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BLOCK_BYTES * 15 // 16))
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches between rows into blocks of about ``size`` bytes of ``column``, which has no nulls."""
     for batch in batches:
