@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from slotcast.llm.rows import blocks
@@ -53,16 +54,28 @@ class TensoredMinHash:
                 .append_column("bitmap", pa.array(map(_parity_bitmap, sets), pa.binary()))
             )
 
-    def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the pairs whose full sets of shingles, compared as words, reach the threshold."""
-        parent_shingles = lru_cache(maxsize=1)(self._shingles)
-        for batch in blocks(batches, "content"):
-            linked = []
-            for content, parent_content in zip(batch["content"].to_pylist(), batch["parent_content"].to_pylist()):
-                own, other = self._shingles(content), parent_shingles(parent_content)
+    def link_tile(self, tile: pa.Table) -> pa.Table:
+        """Join the components that a tile's two blocks link, and return one (node, parent) row per merger.
+
+        Plausible pairs are tried closest first, on their full sets of shingles compared as words. A pair whose
+        components have been joined already adds nothing, so a dense group costs one comparison per member.
+        """
+        sides = [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("first_block", "second_block")]
+        distances = self.plausible_partners(*sides) if all(map(len, sides)) else np.empty((0, 0))
+        plausible = np.isfinite(distances)
+        on_diagonal = tile["first_block"][0] == tile["second_block"][0]
+        pairs = np.argwhere(np.triu(plausible) if on_diagonal else plausible)
+        shingles = cache(lambda side, row: self._shingles(sides[side]["content"][row].as_py()))
+        first_components, second_components = (side["component"].to_pylist() for side in sides)
+        parents: dict[int, int] = {}
+        for first, second in pairs[np.argsort(distances[tuple(pairs.T)])].tolist():
+            parent, node = _root(parents, first_components[first]), _root(parents, second_components[second])
+            if parent != node:
+                own, other = shingles(0, first), shingles(1, second)
                 total = len(own) + len(other)
-                linked.append(total - 2 * len(own & other) <= self.allowed_difference(total))
-            yield batch.select(["node", "parent"]).filter(pa.array(linked))
+                if total - 2 * len(own & other) <= self.allowed_difference(total):
+                    parents[node] = parent
+        return pa.table({"node": pa.array([*parents], pa.int64()), "parent": pa.array([*parents.values()], pa.int64())})
 
     def allowed_difference(self, total_size: int | np.ndarray) -> int | np.ndarray:
         """The most shingles that may lie in only one of two linked sets whose sizes add up to ``total_size``."""
@@ -125,6 +138,13 @@ class TensoredMinHash:
         return (minima.reshape(self._key_weights.shape) * self._key_weights).sum(axis=1).view(np.int64)
 
 
+def _root(parents: dict[int, int], node: int) -> int:
+    while node in parents:
+        node, child = parents[node], node
+        parents[child] = parents.get(node, node)
+    return node
+
+
 def _parity_bitmap(shingles: np.ndarray) -> bytes:
     """Flip one bit per shingle. Shared shingles cancel, so two bitmaps differ in no more bits than their sets do."""
     bits = max(_LEAST_BITMAP_BITS, 1 << len(shingles).bit_length())

@@ -3,16 +3,13 @@
 Identical texts become one *node* first. Each bucket of each table is led by its most typical node, and a leader's
 *circle* is every node it leads anywhere, so any two nodes that share a bucket share a circle. A node is first
 compared with its best leader alone, which joins a large group of near copies in linear time. Only circles that
-still span several components are then searched, in tiles of bounded size, until no candidate is left untried.
+still span several components are then searched in full. Both steps work on tiles of bounded size, which return
+the links that join components and never a list of pairs.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +17,10 @@ from slotcast.llm.components import LINKS, connected_components
 from slotcast.llm.minhash import TensoredMinHash
 from slotcast.llm.rows import row_key, surviving_rows, text_or_empty
 from slotcast.operators.lookup import join_side, salted_join
-from slotcast.storage import checkpoint, measured_checkpoint
+from slotcast.storage import checkpoint
 
-_FIRST_PROPOSALS = 8
-_PROPOSAL_GROWTH = 16
+# A long text counts as one more row of a block for this many shingles.
+_SHINGLES_PER_ROW = 500
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,7 +33,7 @@ def find_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over
     links), ``kept`` and the row's ``key``. Repeated rows get equal results. Different texts under one id are
     different documents, and if they tie for a component one of them is kept. A null id ranks last. Other columns
-    are ignored. ``tile_rows`` bounds the work of one search step and does not change the result.
+    are ignored. ``tile_rows`` bounds the blocks that a task compares and does not change the result.
     """
     content = text_or_empty().cast("binary")
     texts = docs.select(row_key().alias("key"), F.unhex(F.sha2(content, 256)).alias("digest"), content.alias("content"))
@@ -86,94 +83,66 @@ def _spent_shuffles_dropped(spark: SparkSession) -> Iterator[None]:
 def _link(nodes: DataFrame, texts: DataFrame, scheme: TensoredMinHash, tile_rows: int) -> DataFrame:
     """Return the components of the confirmed links as (node, parent) stars."""
     circles = checkpoint(_circles(nodes))
-    best = circles.groupBy("node").agg(F.max(F.struct("weight", "leader"))["leader"].alias("parent"))
-    candidates = checkpoint(nodes.select("node", "key", "size", "halves", "bitmap").join(best, "node"))
-    contents = texts.join(join_side(candidates.select("key", "node")), "key").select("node", "content")
-    contents = checkpoint(contents.dropDuplicates(["node"]))
-    stars = connected_components(checkpoint(_confirmed(candidates.where("parent <> node"), contents, scheme)))
-
-    proposals = _FIRST_PROPOSALS
-    while True:
-        search = partial(_search_tile, scheme, proposals)
-        tiles = _tiles(circles, stars, candidates, tile_rows).groupBy("leader", "first_block", "second_block")
-        found = tiles.applyInArrow(lambda tile: search(tile), f"{LINKS}, leader long, partners int")
-        found, most_partners = measured_checkpoint(found, "max(partners)")
-        if most_partners:
-            pairs = checkpoint(found.select("node", "parent").distinct())
-            links, n_links = measured_checkpoint(_confirmed(pairs, contents, scheme))
-            stars = connected_components(stars.union(links)) if n_links else stars
-        if most_partners <= proposals:
-            return stars
-        unfinished = found.where(F.col("partners") > proposals).select("leader").distinct()
-        circles = checkpoint(circles.join(join_side(unfinished), "leader"))
-        proposals *= _PROPOSAL_GROWTH
+    best = circles.groupBy("node").agg(F.max(F.struct("weight", "leader"))["leader"].alias("leader"))
+    chosen = checkpoint(nodes.drop("digest", "count").join(best, "node"))
+    contents = texts.join(join_side(chosen.select("key", "node")), "key").select("node", "content")
+    candidates = checkpoint(contents.dropDuplicates(["node"]).join(chosen.select("node", "halves", "bitmap"), "node"))
+
+    def confirmed(members: DataFrame) -> DataFrame:
+        tiles = _tiles(checkpoint(members), candidates, tile_rows).groupBy("leader", "first_block", "second_block")
+        return checkpoint(tiles.applyInArrow(lambda tile: scheme.link_tile(tile), LINKS))
+
+    followers = chosen.where("node <> leader").select("leader", "node", "size")
+    retinues = followers.unionByName(circles.where("node = leader").drop("weight"))
+    stars = confirmed(retinues.selectExpr("*", "node AS component", "node = leader AS outside"))
+
+    homes = stars.selectExpr("node AS leader", "parent AS home")
+    members = circles.join(stars, "node", "left").join(homes, "leader", "left")
+    outside = "coalesce(parent, node) NOT IN (leader, coalesce(home, leader)) AS outside"
+    bridges = confirmed(members.selectExpr("leader", "node", "size", "coalesce(parent, node) AS component", outside))
+    return connected_components(stars.union(bridges))
 
 
 def _circles(nodes: DataFrame) -> DataFrame:
-    """Return each (leader, node) that meet in a bucket, with the leader's ``weight``.
+    """Return each (leader, node) that meet in a bucket, with the leader's ``weight`` and the node's ``size``.
 
     A table key can only be shared if both its halves are, so the halves are counted first and keys are formed from
     the shared ones alone. Their counts add up to a node's weight, which is highest at the centre of a group.
     """
-    halves = nodes.select("node", F.explode("halves").alias("half"))
+    halves = nodes.select("node", "size", F.explode("halves").alias("half"))
     shared = checkpoint(halves.groupBy("half").count().where("count > 1"))
-    by_node = salted_join(halves, shared, ["half"], counts=shared).groupBy("node")
+    by_node = salted_join(halves, shared, ["half"], counts=shared).groupBy("node", "size")
     candidates = checkpoint(by_node.agg(F.collect_list("half").alias("halves"), F.sum("count").alias("weight")))
-    entries = candidates.select("node", "weight", F.posexplode("halves").alias("position", "left"), "halves")
-    entries = entries.select("node", "weight", "left", F.explode(F.slice("halves", 1, "position")).alias("right"))
-    entries = entries.select("node", "weight", F.col("left").bitwiseXOR(F.col("right")).alias("bucket"))
+    entries = candidates.select("*", F.posexplode("halves").alias("position", "left"))
+    entries = entries.select("*", F.explode(F.slice("halves", 1, "position")).alias("right"))
+    entries = entries.select("node", "size", "weight", F.col("left").bitwiseXOR(F.col("right")).alias("bucket"))
     leader = F.max(F.struct("weight", F.col("node").alias("leader"))).alias("top")
     buckets = checkpoint(entries.groupBy("bucket").agg(leader, F.count("*").alias("count")).where("count > 1"))
     led = salted_join(entries.drop("weight"), buckets.select("bucket", "top.*"), ["bucket"], counts=buckets)
-    return led.select("leader", "weight", "node").distinct()
+    return led.select("leader", "weight", "node", "size").distinct()
 
 
-def _tiles(circles: DataFrame, stars: DataFrame, nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal the sketches of each divided circle to tiles, so that every pair from two components meets in one.
+def _tiles(members: DataFrame, candidates: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal each leader's members to tiles of two blocks, so that an ``outside`` member meets every other one.
 
-    Nodes outside the leader's component fill the first blocks and meet every block. Those inside it fill the rest,
-    and never meet each other.
+    Those outside fill the first blocks, which meet all blocks. The rest fill the others, which never meet.
     """
-    component = F.coalesce("parent", "node").alias("component")
-    members = circles.join(stars, "node", "left").select("leader", "node", component)
-    homes = stars.select(F.col("node").alias("leader"), F.col("parent").alias("home"))
-    outside = F.col("component") != F.coalesce("home", "leader")
-    members = checkpoint(members.join(homes, "leader", "left").withColumn("outside", outside).drop("home"))
 
     def n_blocks(condition: Column) -> Column:
-        return F.ceil(F.count_if(condition) / tile_rows)
+        bulk = F.least(1 + F.col("size") / _SHINGLES_PER_ROW, F.lit(tile_rows))
+        return F.ceil(F.sum(F.when(condition, bulk).otherwise(0)) / tile_rows)
 
     outer, inner = n_blocks(F.col("outside")).alias("outer"), n_blocks(~F.col("outside")).alias("inner")
-    sizes = members.groupBy("leader").agg(outer, inner, F.count("*").alias("count"))
-    divided = checkpoint(sizes.where("outer > 0"))
+    alone = (F.count_if("outside") == 1).alias("alone")
+    sizes = members.groupBy("leader").agg(outer, inner, alone, F.count("*").alias("count"))
+    divided = checkpoint(sizes.where("outer > 0 AND count > 1"))
     block = "if(outside, pmod(xxhash64(node), outer), outer + pmod(xxhash64(node), inner)) AS block"
     met = "explode(sequence(0, outer + if(outside, inner, 0) - 1)) AS met"
     return (
         salted_join(members, divided.drop("count"), ["leader"], counts=divided)
-        .join(nodes.select("node", "size", "halves", "bitmap"), "node")
-        .selectExpr("leader", "node", "component", "size", "halves", "bitmap", block, met)
+        .join(candidates, "node")
+        .selectExpr("leader", "component", "size", "halves", "bitmap", "content", "alone", block, met)
+        .where("block <> met OR NOT alone")
         .withColumns({"first_block": F.least("block", "met"), "second_block": F.greatest("block", "met")})
-        .drop("met")
+        .drop("met", "alone")
     )
-
-
-def _search_tile(scheme: TensoredMinHash, proposals: int, tile: pa.Table) -> pa.Table:
-    """Propose each node's closest plausible partners, and say how many ``partners`` it has in all."""
-    rows, others = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("first_block", "second_block"))
-    distances = np.empty((0, 0))
-    if len(rows) and len(others):
-        distances = scheme.plausible_partners(rows, others)
-    closest = np.argsort(distances, axis=1)[:, :proposals]
-    left, place = np.nonzero(np.isfinite(np.take_along_axis(distances, closest, axis=1)))
-    ends = rows["node"].to_numpy()[left], others["node"].to_numpy()[closest[left, place]]
-    partners = np.isfinite(distances).sum(axis=1, dtype=np.int32)[left]
-    leader = rows["leader"].take(left)
-    return pa.table({"node": np.maximum(*ends), "parent": np.minimum(*ends), "leader": leader, "partners": partners})
-
-
-def _confirmed(pairs: DataFrame, contents: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    """Fetch the two texts of each (node, parent) pair, and keep the pairs that the full sets confirm."""
-    pairs = pairs.select("node", "parent")
-    parents = contents.select(F.col("node").alias("parent"), F.col("content").alias("parent_content"))
-    both = salted_join(pairs.join(contents, "node"), parents, ["parent"], counts=pairs.groupBy("parent").count())
-    return both.mapInArrow(scheme.verify, LINKS)
