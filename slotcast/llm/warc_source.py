@@ -76,6 +76,8 @@ def write_warc(records: DataFrame, folder: str, compress: bool = True, file_byte
 
 
 class WarcDataSource(datasource.DataSource):
+    """Best used through ``read_warc``. Spark 4.1 keeps the filters pushed into a bare load for its later queries."""
+
     @classmethod
     def name(cls) -> str:
         return "warc"
