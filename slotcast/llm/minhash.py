@@ -16,7 +16,7 @@ from slotcast.llm.rows import blocks
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 2048
 _LEAST_BITMAP_BITS = 2048
-_BITMAP_WORDS_AT_ONCE = 2**20
+_BITMAP_WORDS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)

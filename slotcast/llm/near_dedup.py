@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.components import LINKS, connected_components
 from slotcast.llm.minhash import TensoredMinHash
-from slotcast.llm.rows import row_key, surviving_rows, text_or_empty
+from slotcast.llm.rows import bound_batches, row_key, surviving_rows, text_or_empty
 from slotcast.operators.lookup import join_side, salted_join
 from slotcast.storage import checkpoint
 
@@ -24,7 +24,7 @@ _SHINGLES_PER_ROW = 500
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def find_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(), tile_rows: int = 512) -> DataFrame:
+def find_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(), tile_rows: int = 256) -> DataFrame:
     """Link texts whose sets of word shingles have a Jaccard similarity of at least the scheme's threshold.
 
     Words are parted by ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle. A
@@ -35,6 +35,7 @@ def find_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(
     different documents, and if they tie for a component one of them is kept. A null id ranks last. Other columns
     are ignored. ``tile_rows`` bounds the blocks that a task compares and does not change the result.
     """
+    bound_batches(docs.sparkSession)
     content = text_or_empty().cast("binary")
     texts = docs.select(row_key().alias("key"), F.unhex(F.sha2(content, 256)).alias("digest"), content.alias("content"))
     key_type = texts.schema["key"].dataType.simpleString()

@@ -12,7 +12,7 @@ from slotcast.functions.sql import quote, unused_name
 from slotcast.operators.lookup import join_side
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -61,7 +61,11 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches between rows into blocks of about ``size`` bytes of ``column``, which has no nulls."""
+    """Cut Arrow batches between rows into blocks of about ``size`` bytes of ``column``, which has no nulls.
+
+    Workers outlive their tasks, so Arrow's pool first returns whatever an earlier task has left in it.
+    """
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         lengths = pc.binary_length(batch[column]).to_numpy()
         _, starts, counts = np.unique(np.cumsum(lengths) // size, return_index=True, return_counts=True)

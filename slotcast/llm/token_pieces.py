@@ -2,12 +2,12 @@
 
 import json
 import os
-import struct
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,8 +16,12 @@ from slotcast.llm.rows import blocks, text_or_empty
 from slotcast.llm.vocabulary import once_per_worker
 
 ID_BYTES = 4
-_REMEMBERED_WORDS = 600_000
-_WORDS_AT_ONCE = 10_000
+_ID_TYPE = "<u4"
+_WORDS_AT_ONCE = 1000
+# The table of known words: its slots, and the most bytes and ids that a slot holds.
+_SLOTS = 2**20
+_SLOT_BYTES = 20
+_SLOT_IDS = 9
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
@@ -28,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     row is encoded, whether its id is null or repeated. Other columns are ignored.
     """
     encoder = once_per_worker(docs.sparkSession, tokenizer_path, WordEncoder)
-    ending = _as_bytes([end_id])
+    ending = np.array([end_id], _ID_TYPE).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "content"):
@@ -49,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
 
 
 class WordEncoder:
-    """Gives the ids of a ``tokenizers`` definition, but asks the library about each distinct word only once.
+    """Gives the ids of a ``tokenizers`` definition, but remembers words, in a table of fixed size, to ask less.
 
     That is safe for byte-level tokenizers with the standard split pattern. Any other gets whole texts.
     """
@@ -57,11 +61,13 @@ class WordEncoder:
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.by_word = _splits_like_words(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.by_word = _splits_like_words(json.loads(definition))
-        self.known: dict[bytes, bytes] = {}
+        id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        fields = [("word", f"S{_SLOT_BYTES}"), ("n_bytes", "u1"), ("n_ids", "u1"), ("ids", id_type, _SLOT_IDS)]
+        self.known = np.zeros(_SLOTS, fields)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         content = b"".join(texts)
@@ -73,29 +79,38 @@ class WordEncoder:
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        ids = pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.large_binary()).take(words.indices)
-        _, offsets, data = ids.buffers()
-        cuts = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, text_bounds)].tolist()
-        return [data[start:end].to_pybytes() for start, end in zip(cuts, cuts[1:])]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > _REMEMBERED_WORDS:
-            # Frequent words tend to be met early.
-            self.known = dict(islice(self.known.items(), _REMEMBERED_WORDS * 3 // 4))
-        ids = list(map(self.known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        flat, cuts = ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)].tolist()
+        return [flat[start:end].astype(_ID_TYPE).tobytes() for start, end in zip(cuts, cuts[1:])]
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """Look distinct words up. New ones go to the library, and replace whatever their slots held."""
+        spelt, n_bytes = words.to_numpy(False), pc.binary_length(words).to_numpy()
+        slots = np.fromiter(map(hash, spelt), np.int64, len(spelt)) % _SLOTS
+        entries, short = self.known[slots], spelt.astype(self.known["word"].dtype)
+        [new] = np.nonzero((entries["word"] != short) | (entries["n_bytes"] != n_bytes))
+        remembered = _lists(entries["n_ids"], entries["ids"][np.arange(_SLOT_IDS) < entries["n_ids"][:, None]])
+
+        answers = []
         for start in range(0, len(new), _WORDS_AT_ONCE):
-            places = new[start : start + _WORDS_AT_ONCE]
-            spelt = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self.tokenizer.encode_batch_fast(spelt, add_special_tokens=False)):
-                ids[place] = _as_bytes(encoding.ids)
-                if len(words[place]) <= 32:
-                    self.known[words[place]] = ids[place]
-        return ids
+            asked = [word.decode(errors="replace") for word in spelt[new[start : start + _WORDS_AT_ONCE]]]
+            answers += [encoding.ids for encoding in self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
+        n_ids = np.fromiter(map(len, answers), np.int64)
+        flat = np.fromiter(chain.from_iterable(answers), entries["ids"].dtype)
+
+        fits = (n_bytes[new] <= _SLOT_BYTES) & (n_ids <= _SLOT_IDS)
+        learnt = np.zeros(fits.sum(), self.known.dtype)
+        learnt["word"], learnt["n_bytes"], learnt["n_ids"] = short[new[fits]], n_bytes[new[fits]], n_ids[fits]
+        learnt["ids"][np.arange(_SLOT_IDS) < n_ids[fits, None]] = flat[np.repeat(fits, n_ids)]
+        self.known[slots[new[fits]]] = learnt
+
+        rows = np.arange(len(words))
+        rows[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([remembered, _lists(n_ids, flat)]).take(rows)
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], lengths]).cumsum(dtype=np.int32), values)
 
 
 def _byte_class(members: Iterable[int]) -> bytes:
