@@ -1,8 +1,7 @@
 """Every version runs on the settings that it ships with, and all of them share one output folder."""
 
 import json
-from collections.abc import Callable
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -40,14 +39,14 @@ def output(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="module")
-def run(spark, data_dir, output) -> Callable[[str], tuple[pd.DataFrame, dict]]:
-    """Run a version on the sample tables, once, and return its forecasts and its report."""
+def runs(spark, data_dir, output) -> dict[str, tuple[pd.DataFrame, dict]]:
+    """Each version's forecasts and report. One run leaves most cores idle on the sample tables, so five go at once."""
 
-    @cache
-    def once(version: str) -> tuple[pd.DataFrame, dict]:
+    def run(version: str) -> tuple[pd.DataFrame, dict]:
         return to_pandas(VERSIONS[version][0](spark, data_dir, str(output)), ["split", "id"]), _report(output, version)
 
-    return once
+    with ThreadPoolExecutor(5) as pool:
+        return dict(zip(VERSIONS, pool.map(run, VERSIONS)))
 
 
 def _report(folder: Path, version: str) -> dict:
@@ -60,8 +59,8 @@ def _submission(path) -> pd.Series:
 
 
 @pytest.mark.parametrize("version", VERSIONS)
-def test_patience_ends_an_accurate_forecast_that_writes_its_files(run, data_dir, output, version):
-    (found, report), (_, quantile, scale, n_models) = run(version), VERSIONS[version]
+def test_patience_ends_an_accurate_forecast_that_writes_its_files(runs, data_dir, output, version):
+    (found, report), (_, quantile, scale, n_models) = runs[version], VERSIONS[version]
     settings = report["settings"]
     assert (settings["quantile"], settings["scale"], len(report["trees_per_model"])) == (quantile, scale, n_models)
     assert report["models_at_round_limit"] == 0
@@ -81,15 +80,15 @@ def test_patience_ends_an_accurate_forecast_that_writes_its_files(run, data_dir,
     assert len(report["dropped"]) == report["inputs_dropped"] and bool(report["dropped"]) != (version in ("v1", "v5"))
 
 
-def test_the_final_version_names_all_but_its_best_150_inputs_as_dropped(run, output):
-    _, report = run("v10")
+def test_the_final_version_names_all_but_its_best_150_inputs_as_dropped(runs, output):
+    _, report = runs["v10"]
     ranked = [line.split(",")[0] for line in written_lines(output / "feature_importance_v10.csv")[1:]]
     assert (report["inputs_kept"], report["dropped"]) == (150, sorted(ranked[150:]))
     assert "layout_type_enc" in FEATURES_V5.categories and not FEATURES_V10.categories
 
 
-def test_only_flags_are_pruned_and_existing_reports_kept(run, data_dir, output):
-    _, report = run("v2")
+def test_only_flags_are_pruned_and_existing_reports_kept(runs, data_dir, output):
+    _, report = runs["v2"]
     assert all(name.endswith("_is_missing") for name in report["dropped"])
     assert len(written_lines(output / "feature_importance_v2.csv")) == 1 + report["inputs_kept"]
     assert (output / "feature_importance_top40.csv").read_text() == "from an earlier run"
@@ -98,14 +97,14 @@ def test_only_flags_are_pruned_and_existing_reports_kept(run, data_dir, output):
     assert report["unfitted_test_keys"] == len(set(read_pandas(data_dir, "test_slots").layout_id) - set(fitted))
 
 
-def test_the_watchlist_is_reported(run):
-    watched = run("v4")[1]["watchlist"]
+def test_the_watchlist_is_reported(runs):
+    watched = runs["v4"][1]["watchlist"]
     assert {each["feature"] for each in watched} == set(WATCHLIST)
     assert all(each["in_top"] == (each["score_rank"] <= 20) for each in watched)
 
 
-def test_permutation_selection_keeps_the_leading_scores(run, output):
-    assert run("v7")[1]["inputs_kept"] == 110
+def test_permutation_selection_keeps_the_leading_scores(runs, output):
+    assert runs["v7"][1]["inputs_kept"] == 110
     header, *lines = written_lines(output / "permutation_importance_v7.csv")
     assert (header, len(lines)) == (",mae_increase", 220)
     assert written_lines(output / "selected_features_v7.txt") == [line.split(",")[0] for line in lines[:110]]
