@@ -9,11 +9,11 @@ _MEMORY = 12
 
 
 def fit_cumulative_logit(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, l2: float
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, l2: float, values: np.ndarray | int = 1
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the weights and rising thresholds of greatest penalised likelihood.
 
-    Example ``rows[i]`` has the 0/1 feature ``features[i]``. ``grades`` run from 0, and each of them occurs.
+    Example ``rows[i]`` has ``values[i]`` in feature ``features[i]``. ``grades`` run from 0, and each of them occurs.
     """
     n_grades = int(grades.max()) + 1
 
@@ -23,7 +23,7 @@ def fit_cumulative_logit(
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights = parameters[:n_features]
-        scores = np.bincount(rows, weights[features], len(grades))
+        scores = np.bincount(rows, weights[features] * values, len(grades))
         edges = np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
         upper, lower = edges[grades + 1] - scores, edges[grades] - scores
         # P(grade) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper)), which loses no digits.
@@ -32,7 +32,7 @@ def fit_cumulative_logit(
         by_upper, by_lower = -_sigmoid(-upper) - squeeze, _sigmoid(lower) + squeeze
         by_edge = np.bincount(grades + 1, by_upper, n_grades + 1) + np.bincount(grades, by_lower, n_grades + 1)
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * [1, *np.exp(parameters[n_features + 1 :])]
-        by_weight = l2 * weights - np.bincount(features, (by_upper + by_lower)[rows], n_features)
+        by_weight = l2 * weights - np.bincount(features, (by_upper + by_lower)[rows] * values, n_features)
         return losses.sum() + l2 * weights @ weights / 2, np.concatenate([by_weight, by_gap])
 
     below = np.cumsum(np.bincount(grades))[:-1] / len(grades)

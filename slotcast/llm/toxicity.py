@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.sql import number_array, quote, text_array
 from slotcast.llm.ordinal import fit_cumulative_logit
-from slotcast.llm.rows import let, text_or_empty
+from slotcast.llm.rows import indices, let, text_or_empty
 from slotcast.operators.sampling import sample_keys
 from slotcast.storage import checkpoint
 
@@ -25,7 +25,10 @@ _ABUSIVE_WEIGHT = 0.5
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A text's score is the sum of the ``weights`` of its ``terms``. One threshold parts each two ``grades``."""
+    """A text's score is the sum of the ``weights`` of its ``terms``. One threshold parts each two ``grades``.
+
+    A term that occurs n times counts 1 + ln n times. Clean text around it takes nothing away, however long it is.
+    """
 
     terms: tuple[str, ...]
     weights: tuple[float, ...]
@@ -62,20 +65,21 @@ class SeverityModel:
             return cls((), (), tuple(tally) or (0,), ())
 
         terms = _telling_terms(examples, tally, max_terms)
-        numbered = _values_of_terms(F.col("text"), terms, range(len(terms))).cast("array<int>").alias("features")
+        numbered = _features(F.col("text"), terms).alias("features")
         # An id with several texts gives one example, so the bound holds for any table.
         per_id = examples.groupBy("doc_id").agg(F.max(F.struct("grade", numbered)).alias("example"))
         matrix = per_id.select("doc_id", "example.*").toArrow().sort_by("doc_id").combine_chunks()
         grades, ranks = np.unique(matrix["grade"], return_inverse=True)
         if len(grades) < 2:
             return cls((), (), tuple(grades.tolist()), ())
-        rows, features = (part(matrix["features"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
-        weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2)
+        rows = pc.list_parent_indices(matrix["features"]).to_numpy()
+        features, values = (field.to_numpy() for field in pc.list_flatten(matrix["features"]).flatten())
+        weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2, values)
         if escalate_at and len(grades) == 2:
             n_abusive = np.bincount(rows, weights[features] >= _ABUSIVE_WEIGHT, len(ranks))
             refined = grades[ranks] + ranks * np.searchsorted(sorted(escalate_at), n_abusive, "right")
             grades, ranks = np.unique(refined, return_inverse=True)
-            weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2)
+            weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2, values)
         return cls(tuple(terms), tuple(weights.tolist()), tuple(grades.tolist()), tuple(thresholds.tolist()))
 
     def score(self, docs: DataFrame, reject_from: int = 1) -> DataFrame:
@@ -94,8 +98,9 @@ class SeverityModel:
         return self._scored(docs).where(grade < reject_from).select("row.*")
 
     def _scored(self, docs: DataFrame) -> DataFrame:
-        weights = _values_of_terms(text_or_empty(), self.terms, self.weights)
-        score = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+        weights = F.expr(number_array(self.weights)).cast("array<double>")
+        features = _features(text_or_empty(), self.terms)
+        score = F.aggregate(features, F.lit(0.0), lambda total, found: total + weights[found.number] * found.value)
         # A generator keeps the optimiser from computing the score again for each threshold.
         return docs.select(F.struct(*map(quote, docs.columns)).alias("row"), F.explode(F.array(score)).alias("score"))
 
@@ -107,30 +112,48 @@ class SeverityModel:
         return severity, grade
 
 
-def _terms_of(text: Column) -> Column:
-    """The lower-case words, and their beginnings followed by a dash, which carry over to unseen word forms."""
+def _words_of(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _with_stems(words: Column) -> Column:
+    """The words, and their beginnings followed by a dash, which carry over to unseen word forms."""
 
     def stems(words: Column, length: int) -> Column:
         longer = F.filter(words, lambda word: F.length(word) > length)
         return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("-")))
 
-    distinct = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    return let(distinct, lambda words: F.concat(words, *(stems(words, length) for length in _STEM_LENGTHS)))
+    return let(words, lambda words: F.concat(words, *(stems(words, length) for length in _STEM_LENGTHS)))
+
+
+def _features(text: Column, terms: Sequence[str]) -> Column:
+    """The ``number`` of each of ``terms`` that the text contains, with the ``value`` 1 + ln n for n occurrences.
+
+    Only words that begin like one of the terms are taken apart into stems.
+    """
+    number_of = F.map_from_arrays(F.expr(text_array(terms)), indices(F.lit(len(terms))))
+    shortest = min(_STEM_LENGTHS)
+    openings = sorted({term[:shortest] for term in terms})
+    suspects = F.filter(_words_of(text), lambda word: F.substring(word, 1, shortest).isin(openings))
+
+    def counted(hits: Column) -> Column:
+        def feature(last: Column, previous: Column) -> Column:
+            occurrences = last - F.coalesce(previous, F.lit(-1))
+            return F.struct(number_of[hits[last]].alias("number"), (1 + F.log(occurrences)).alias("value"))
 
+        run_ends = F.filter(indices(F.size(hits)), lambda i: ~hits[i].eqNullSafe(F.get(hits, i + 1)))
+        return let(run_ends, lambda ends: F.transform(ends, lambda last, i: feature(last, F.get(ends, i - 1))))
 
-def _values_of_terms(text: Column, terms: Sequence[str], values: Sequence[float]) -> Column:
-    """The value of each of ``terms`` that the text contains."""
-    known = F.expr(text_array(terms))
-    value_of = F.map_from_arrays(known, F.expr(number_array(values)).cast("array<double>"))
-    return F.transform(F.array_intersect(known, _terms_of(text)), lambda term: value_of[term])
+    return let(F.sort_array(F.filter(_with_stems(suspects), lambda term: term.isin(list(terms)))), counted)
 
 
 def _telling_terms(examples: DataFrame, tally: dict[int, int], max_terms: int) -> list[str]:
     """Rank terms by the likelihood-ratio test of whether texts with them lie above the lowest grade more often."""
     lowest, n = min(tally), sum(tally.values())
     n_clean, n_raised = tally[lowest], n - tally[lowest]
+    present = F.array_distinct(_with_stems(F.array_distinct(_words_of(F.col("text")))))
     counts = (
-        examples.select("grade", F.explode(F.array_distinct(_terms_of(F.col("text")))).alias("term"))
+        examples.select("grade", F.explode(present).alias("term"))
         .groupBy("term")
         .agg(F.count_if(F.col("grade") > lowest).alias("raised"), F.count_if(F.col("grade") == lowest).alias("clean"))
     )

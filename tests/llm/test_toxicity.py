@@ -52,6 +52,15 @@ def test_a_word_at_the_end_of_a_long_text_counts(spark, model):
     assert row.toxic
 
 
+def test_repeats_and_unseen_word_forms_raise_the_score_by_their_logarithm(spark):
+    model = SeverityModel(("ox", "snar-", "snarkle"), (0.5, 1.0, 0.25), (0, 1), (2.0,))
+    texts = ["sna snar oxen", "Ox, snarkle", "snarly snarkles SNARKLE snarkle", "ox " * 100]
+    scores = np.array([0, 1.75, 1 + np.log(4) + 0.25 * (1 + np.log(2)), 0.5 * (1 + np.log(100))])
+    frame = to_pandas(model.score(documents(spark, enumerate(texts))), "doc_id")
+    assert frame.severity.tolist() == pytest.approx(1 / (1 + np.exp(2 - scores)))
+    assert frame.toxic.tolist() == [False, False, True, True]
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "snarkle"), (2, "snarkle vexward zzarnak")]))
     kept = model.drop_toxic(docs, reject_from=2)
