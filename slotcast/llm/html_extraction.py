@@ -3,66 +3,87 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.html_blocks import read_blocks, score_paths
 from slotcast.llm.rows import blocks, text_or_empty
-from slotcast.operators.lookup import lookup
+from slotcast.operators.lookup import join_side, lookup
+from slotcast.storage import checkpoint, measured_checkpoint
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#\s]+)"
 
 
-def elect_paths(pages: DataFrame, least_votes: int = 2, paths_per_host: int = 32) -> DataFrame:
-    """Return each ``host`` with its winning container ``paths``, the most reliable first.
+def elect_paths(pages: DataFrame, least_votes: int = 2) -> DataFrame:
+    """Return every winning container ``path`` of each ``host``, with a ``doubt`` that is least for the most reliable.
 
     Every page votes for its best container. A path wins with ``least_votes`` or more, from over half of the host's
-    pages that have text there, so a host with several templates elects a path for each. The ``paths_per_host``
-    with most votes stand, ties by name. Votes are added up before they are shuffled, however large a host is.
+    pages that have text there, so a host with several templates elects a path for each. Votes are added up before
+    they are shuffled, however large a host is.
     """
-    ballots = _with_host(pages).where("host <> ''").select("host", "html")
-    tally = (
-        ballots.mapInArrow(_vote, "host string, path string, won boolean")
+    return (
+        _ballots(_with_host(pages).where("host <> ''"), "host")
         .groupBy("host", "path")
         .agg(F.count_if("won").alias("votes"), F.count("*").alias("n_pages"))
         .where((F.col("votes") >= least_votes) & (2 * F.col("votes") > F.col("n_pages")))
+        .selectExpr("host", "path", "1 - votes / (n_pages + 1) AS doubt")
     )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    standing = tally.withColumn("place", place).where(F.col("place") <= paths_per_host)
-    doubt = 1 - F.col("votes") / (F.col("n_pages") + 1)
-    ranked = F.sort_array(F.collect_list(F.struct(doubt.alias("doubt"), "path")))
-    return standing.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
-def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def extract_articles(pages: DataFrame, winners: DataFrame | None = None, paths_per_row: int = 32) -> DataFrame:
     """Return ``page_id``, ``url``, the main ``text`` and the ``path`` it came from, one row per input row.
 
-    The text is every block under the first winning path of the host that the page has, joined by single spaces,
-    without menus, adverts, comments and the like. ``winners`` may come from ``elect_paths`` on an earlier crawl. A
-    page that has none of the paths, or whose url is null or names no host, uses its own best container; of equally
-    good ones, the first. Null or empty html gives an empty text and a null path. Repeated rows each vote and are
-    each returned. Other columns are ignored.
+    The text is every block under the most reliable winning path of the host that the page has (ties by name),
+    joined by single spaces, without menus, adverts, comments and the like. ``winners`` may come from
+    ``elect_paths`` on an earlier crawl. A page that has none of the paths, or whose url is null or names no host,
+    uses its own best container; of equally good ones, the first. Null or empty html gives an empty text and a null
+    path. Repeated rows each vote and are each returned. Other columns are ignored.
+
+    A page carries its host's winners along if they are ``paths_per_row`` at most. Those of a host with more are
+    matched to its pages by a join, with the same result.
     """
-    guided = lookup(_with_host(pages), elect_paths(pages) if winners is None else winners, "host")
+    hosted, winners = _with_host(pages), checkpoint(elect_paths(pages) if winners is None else winners)
+    crowded, n_crowded = measured_checkpoint(winners.groupBy("host").count().where(F.col("count") > paths_per_row))
+    ranked = F.sort_array(F.collect_list(F.struct("doubt", "path")))["path"].alias("paths")
+    guided = lookup(hosted, winners.join(crowded, "host", "left_anti").groupBy("host").agg(ranked), "host")
+    if n_crowded:
+        page = F.unhex(F.sha2("html", 256))
+        matched = _best_winners(hosted.join(join_side(crowded), "host", "left_semi").withColumn("page", page), winners)
+        guided = lookup(guided.withColumn("page", page), matched, ["host", "page"])
+        guided = guided.withColumn("paths", F.coalesce("paths", "best"))
     return guided.select("page_id", "url", "html", "paths").mapInArrow(
         _extract, "page_id long, url string, text string, path string"
     )
 
 
+def _best_winners(hosted: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each ``host`` and ``page`` that has a winning path, the most reliable of them as a list of one."""
+    containers = checkpoint(_ballots(hosted, "host", "page").drop("won"))
+    elected = lookup(containers, winners, ["host", "path"]).dropna(subset="doubt")
+    return elected.groupBy("host", "page").agg(F.array(F.min(F.struct("doubt", "path"))["path"]).alias("best"))
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
     html = text_or_empty("html").cast("binary")
     return pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), html.alias("html"))
 
 
+def _ballots(hosted: DataFrame, *keys: str) -> DataFrame:
+    """One row per container of each page: the page's ``keys``, the ``path``, and whether it ``won`` the page's vote."""
+    schema = f"{hosted.select(*keys).schema.toDDL()}, path string, won boolean"
+    return hosted.select(*keys, "html").mapInArrow(_vote, schema)
+
+
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "html"):
         ballots = []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        for row, html in enumerate(batch["html"].to_pylist()):
             ranking = score_paths(read_blocks(html.decode(errors="replace"))).most_common()
-            ballots += [(host, path, place == 0 and score > 0) for place, (path, score) in enumerate(ranking)]
+            ballots += [(row, path, place == 0 and score > 0) for place, (path, score) in enumerate(ranking)]
         if ballots:
-            yield pa.record_batch(list(map(pa.array, zip(*ballots))), names=["host", "path", "won"])
+            rows, paths, won = map(pa.array, zip(*ballots))
+            yield batch.drop_columns("html").take(rows).append_column("path", paths).append_column("won", won)
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
