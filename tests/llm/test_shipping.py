@@ -13,8 +13,8 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
         exact_dedup._compare_neighbours,
         html_extraction._vote,
         html_extraction._extract,
-        near_dedup._search_tile,
-        near_dedup.TensoredMinHash(),
+        near_dedup.TensoredMinHash().link_tile,
+        near_dedup.TensoredMinHash().sketch,
         token_counts.count_texts,
         token_counts.CountingTransducer,
         token_pieces.WordEncoder,
