@@ -34,6 +34,12 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def id_draws(seed: int, count: int) -> list[Column]:
+    """Up to eight unsigned 32-bit numbers: the leading digits of the SHA-256 of ``SEED:ID``. A null id is left out."""
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    return [F.conv(F.substring(digest, 8 * group + 1, 8), 16, 10).cast("long") for group in range(count)]
+
+
 def row_key(id_name: str = "doc_id", *content: str) -> Column:
     """Identify a row even if its id is null or shared. Keys sort by id, nulls last; repeated rows have one key."""
     fingerprint = F.xxhash64(*map(text_or_empty, content or ["text"]))
@@ -71,3 +77,22 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYT
         _, starts, counts = np.unique(np.cumsum(lengths) // size, return_index=True, return_counts=True)
         for start, count in zip(starts.tolist(), counts.tolist()):
             yield batch.slice(start, count)
+
+
+def joined_bytes(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """View texts without nulls as one run of bytes, and return it with the offsets at which they begin and end."""
+    contents = contents.cast(pa.large_binary())
+    _, offsets, data = contents.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[contents.offset : contents.offset + len(contents) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column of ``compute``, run on blocks of ``text`` in UTF-8. The rest of each row stays in the JVM."""
+
+    @F.arrow_udf(result_type)
+    def by_block(contents: pa.Array) -> pa.Array:
+        parts = blocks([pa.record_batch({"content": contents})], "content")
+        return pa.concat_arrays([compute(part["content"]) for part in parts])
+
+    return by_block(text_or_empty().cast("binary"))
