@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
-    parser.add_argument("--data", required=True, help="folder with the tables documents, pages and labels")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, pages, labels and benchmark")
     parser.add_argument("--output", required=True, help="folder to write to")
     args = parser.parse_args(arguments)
     run_query(QUERIES[args.name], args.data, args.output)

@@ -1,16 +1,21 @@
 """The corpus operators with their production settings, each a function of a session and a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.exact_dedup import find_copies
+from slotcast.llm.fill_in_middle import FillInMiddle
 from slotcast.llm.html_extraction import extract_articles
+from slotcast.llm.importance_resampling import ImportanceModel, draw_by_weight
 from slotcast.llm.line_dedup import remove_repeated_lines
 from slotcast.llm.minhash import TensoredMinHash
 from slotcast.llm.mixing import plan_mix, repeating_weights
 from slotcast.llm.near_dedup import find_near_copies
 from slotcast.llm.packing import pack_pieces
 from slotcast.llm.page_archive import archive_pages, base32_of_sha1, read_pages
+from slotcast.llm.pii import fit_detector
+from slotcast.llm.pii_candidates import BASE_KINDS
+from slotcast.llm.pii_examples import planted_examples
 from slotcast.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, apply_cascade, plan_cascade
 from slotcast.llm.token_counts import count_tokens
 from slotcast.llm.token_pieces import token_pieces
@@ -90,6 +95,41 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of its inverse."""
+    scheme = FillInMiddle()
+    return scheme.transform(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(scheme.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark by its words, and its rank if it is in the tenth that is drawn."""
+    docs, benchmark = _documents(spark, data_dir), Warehouse(spark, data_dir).table("benchmark")
+    weights = ImportanceModel.fit(docs, benchmark, with_pairs=False).weigh(docs)
+    return draw_by_weight(weights).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those whose format leaves no doubt."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = fit_detector(planted_examples(docs)).detect(docs)
+    base = F.filter("spans", lambda span: span["base"])
+    counts = [(F.size(base) - F.size(F.array_remove(base["kind"], kind))).cast("long") for kind in BASE_KINDS]
+    return found.select(
+        "doc_id",
+        *(count.alias(f"n_{kind}") for kind, count in zip(BASE_KINDS, counts)),
+        F.sha2(_spelt_out(base), 256).alias("base_sha256"),
+        _spelt_out(F.col("spans")).alias("spans"),
+    )
+
+
 def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SeverityModel:
     """Fit the toxicity model on those of ``docs`` that the folder's ``labels`` judge in the column ``toxic``."""
     return SeverityModel.fit(docs, Warehouse(spark, data_dir).table("labels"), "toxic", escalate_at=SEVERITY_STEPS)
@@ -102,5 +142,9 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(summed, SEQUENCE_TOKENS)
 
 
+def _spelt_out(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("documents")

@@ -13,7 +13,7 @@ from slotcast.operators.lookup import small_table
 # Names that the operators use for their working and result columns.
 CLASHING = """row KEY content digest lines words size count draw shard rank length start node parent group score
     kept copies rate grade toxic n_lines n_words first run original host paths payload serial
-    _key _kept _salt""".split()
+    _key _kept _salt index second chosen end form output weight spans features label passage""".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:

@@ -5,6 +5,10 @@ from pyspark import cloudpickle
 
 from slotcast.llm import components, exact_dedup, html_extraction, near_dedup, token_counts, token_pieces, warc_source
 from slotcast.llm.__main__ import QUERIES, main
+from slotcast.llm.boundary_index import index_texts
+from slotcast.llm.hashed_ngrams import NgramHasher
+from slotcast.llm.pii import PiiDetector
+from slotcast.mllib.trees import Leaf
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
@@ -19,6 +23,9 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
         token_counts.CountingTransducer,
         token_pieces.WordEncoder,
         warc_source.WarcDataSource,
+        index_texts,
+        NgramHasher.of(10, True, [b"a b"]),
+        PiiDetector([Leaf(1.0)], [1.0], [0.0], [1.0]),
     ]
     script = "import pickle, sys; sys.modules['slotcast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(kernels), cwd=tmp_path, check=True)
@@ -26,4 +33,4 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
 
 def test_the_command_line_writes_a_querys_result(spark, tiny_dir, tmp_path):
     main(["token_counts", "--data", tiny_dir, "--output", str(tmp_path)])
-    assert len(QUERIES) == 10 and spark.read.parquet(f"{tmp_path}/result").count() == 200
+    assert len(QUERIES) == 13 and spark.read.parquet(f"{tmp_path}/result").count() == 200
