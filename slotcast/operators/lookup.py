@@ -73,6 +73,14 @@ def salted_join(
     return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
+def require_unique(table: DataFrame, key: str) -> DataFrame:
+    """Return a table that is to be looked up, or refuse it if a repeated key would multiply the rows that it joins."""
+    repeated = table.dropna(subset=key).groupBy(key).count().where("count > 1")
+    if examples := [row[key] for row in repeated.orderBy(key).head(5)]:
+        raise ValueError(f"a table that must have one row per {key} has several for {examples}")
+    return table
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn schema-sized or model-sized rows into a table that costs no job to read. NaN becomes null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -92,7 +100,8 @@ def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
         return f"coalesce(octet_length({name}), 0) + 16L"
     if isinstance(field.dataType, ArrayType):
-        return f"coalesce(array_size({name}), 0) * 8L + 16"
+        element = _field_bytes(StructField("element", field.dataType.elementType))
+        return f"coalesce(aggregate({name}, 0L, (total, element) -> total + {element}), 0) + 16L"
     if isinstance(field.dataType, StructType | MapType):
         return f"coalesce(octet_length(to_json({name})), 0) + 16L"
     return "8L"

@@ -72,3 +72,12 @@ def test_summaries_add_up_and_no_task_merges_more_than_its_share(spark, monkeypa
         finish=lambda key, summary: (-summary[0], summary[3]),
     )
     assert found == {0: (-2450, min(fan_in, 50)), 1: (-2500, min(fan_in, 50))}
+
+
+def test_arrays_of_texts_are_measured_by_their_bytes(spark):
+    def is_broadcast(n_bytes: int) -> bool:
+        table = spark.range(10).selectExpr("id", f"array(array(repeat('x', {n_bytes}), NULL), NULL) AS paths")
+        return "BroadcastHashJoin" in physical_plan(lookup(spark.range(10), table, "id"))
+
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert is_broadcast(100) and not is_broadcast(1000)
