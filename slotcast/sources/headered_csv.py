@@ -1,17 +1,23 @@
-"""Headered CSV files as one typed table. Every file is read by its own header."""
+"""Headered CSV files as one typed table. Every file is read by its own header, and no record is cut silently."""
 
 import logging
-from functools import reduce
-from urllib.parse import unquote
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.sql import quote, text_array
+from slotcast.operators.lookup import lookup
 from slotcast.schema import GAP_SPELLINGS, ID, LAYOUT_ATTRIBUTES, MEASURES, SLOT_KEYS, TARGET
+from slotcast.sources.csv_records import cells_of, read_records
+from slotcast.storage import measured_checkpoint, write_table
 
 log = logging.getLogger(__name__)
 
+# A record has as many cells as its file's header, or fewer, or more.
+OK, SHORT, LONG = "ok", "short", "long"
+
+_HEADER = "header"
 # The types that a column may have, narrowest first, each with the test that its cells must pass.
 _TYPE_TESTS = {
     "bigint": "try_cast({} AS bigint) IS NOT NULL",
@@ -19,60 +25,141 @@ _TYPE_TESTS = {
     "boolean": "lower({}) IN ('true', 'false')",
     "timestamp": "try_cast({} AS timestamp) IS NOT NULL",
 }
-_GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or pattern. Columns are matched by name, and a file that lacks one has gaps in it.
+@dataclass(frozen=True)
+class CsvScan:
+    """Every record at ``path``, as its ``file``, whole ``text``, ``n_cells``, ``status`` and a struct of ``values``.
+
+    The absent values of a short record are null. In a long one it is not known which cell belongs where, so all
+    values but the id are null. ``counts`` has the number of records by status, and of ``repeated_headers``.
+    """
+
+    path: str
+    records: DataFrame
+    counts: dict[str, int]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed table, without the long records."""
+        return self.records.where(f"status != '{LONG}'").select("values.*")
+
+    def refuse_long(self) -> None:
+        if self.counts[LONG]:
+            file, text, n_cells = self._long_records().first()
+            raise ValueError(
+                f"{self.path} has {self.counts[LONG]} long records, with more cells than their header."
+                f" One in {file} has {n_cells}: {text[:200]!r}"
+            )
+
+    def quarantine_long(self, folder: str) -> DataFrame:
+        """Overwrite a table with the ``file``, ``text`` and ``n_cells`` of the long records."""
+        if self.counts[LONG]:
+            log.warning("%s has %d long records, which are set aside in %s", self.path, self.counts[LONG], folder)
+        return write_table(self._long_records(), folder)
+
+    def _long_records(self) -> DataFrame:
+        found = F.col("status") == LONG if self.counts[LONG] else F.lit(False)
+        return self.records.where(found).select("file", "text", "n_cells")
+
+
+def read_csv(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Read the typed table of ``scan_csv``. Long records are an error, unless they have a ``quarantine`` to go to."""
+    scan = scan_csv(spark, path)
+    if quarantine:
+        scan.quarantine_long(quarantine)
+    else:
+        scan.refuse_long()
+    return scan.rows
+
+
+def scan_csv(spark: SparkSession, path: str) -> CsvScan:
+    """Scan a file, folder or pattern. Columns are matched by name, and a file that lacks one has gaps in it.
 
     Measures, attributes and the target are numbers; a cell of theirs that is none becomes a gap, and a warning
     counts such cells. A key column of mostly whole numbers must have nothing else. Any other column gets the
-    narrowest type that fits all its cells. One pass finds all this out.
+    narrowest type that fits all its cells. One pass finds all this out. A repeat of a file's header is no record.
     """
-    cells = _by_header(spark, path)
-    declared = [name for name in cells.columns if name in (*MEASURES, TARGET)]
-    tallies = _tally_cells(cells, {name: ["double"] if name in declared else _TYPE_TESTS for name in cells.columns})
+    names, n_files, records = _by_header(read_records(spark, path))
+    if not names or any("\r" in name for name in names):
+        raise ValueError(f"{path} has no header that ends in LF or CRLF")
+    counts, tallies = _tally(records, names)
+    counts["repeated_headers"] = counts.pop(_HEADER) - n_files
     types = {name: _type_of(name, tally) for name, tally in tallies.items()}
     bad = {name: n for name, tally in tallies.items() if (n := tally["string"] - tally[types[name]])}
     if broken_keys := {name: n for name, n in bad.items() if name in SLOT_KEYS}:
         raise ValueError(f"{path} has keys that are not whole numbers like the others: {broken_keys}")
     if bad:
         log.warning("%s has cells that are no numbers and count as gaps: %s", path, bad)
-    return cells.selectExpr(*(f"try_cast({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in types.items()))
-
-
-def _by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Spark maps all files of a read by one header, so files are grouped by their first line and read apart."""
-    lines, groups = spark.read.text(path), [[path]]
-    if len(lines.inputFiles()) > 1:
-        heads = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        heads = heads.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
-        headers = heads.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-        by_header = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
-        groups = sorted([unquote(file).translate(_GLOB_ESCAPES) for file in row.files] for row in by_header) or groups
-    tables = (spark.read.csv(files, header=True, escape='"').withColumnRenamed(ID.upper(), ID) for files in groups)
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
-
-
-def _tally_cells(cells: DataFrame, kinds: dict[str, list[str]]) -> dict[str, dict[str, int]]:
-    """Count, per column, the cells that are no gap and fit each of its possible types. All fit ``string``."""
-    tests = _TYPE_TESTS | {"string": "true"}
-    wanted = [(name, kind) for name in kinds for kind in (*kinds[name], "string")]
-    gaps = text_array(GAP_SPELLINGS)
-    counts = (
-        f"count_if({tests[kind].format(quote(name))} AND NOT array_contains({gaps}, trim({quote(name)})))"
-        for name, kind in wanted
+    if counts[SHORT] or counts["repeated_headers"]:
+        log.warning("%s has %d short records and %d repeated headers", path, counts[SHORT], counts["repeated_headers"])
+    values = (
+        f"try_cast({_cell(index, 'cells' if name == ID else 'trusted')} AS {types[name]}) AS {quote(name)}"
+        for index, name in enumerate(names)
+    )
+    described = "file", "text", "size(cells) AS n_cells", "status", f"struct({', '.join(values)}) AS values"
+    return CsvScan(path, records.where(f"status != '{_HEADER}'").selectExpr(*described), counts)
+
+
+def _by_header(records: DataFrame) -> tuple[list[str], int, DataFrame]:
+    """Return the names in all headers, the number of files with one, and the records with ``cells`` and ``status``.
+
+    A record's ``places`` say where its file has each name. Only the names are collected, however many files there are.
+    A column without a name, or with that of an earlier one, is told apart by its position.
+    """
+    is_repeat = "array_position(transform(cells, cell -> lower(cell)), lower(name)) <= i"
+    distinct = f"CASE WHEN name = '' THEN '_c' || i WHEN {is_repeat} THEN name || i ELSE name END"
+    headers, n_files = measured_checkpoint(
+        records.groupBy("file")
+        .agg(F.min_by("text", "place").alias("header"))
+        .selectExpr("*", f"{cells_of('header')} AS cells")
+        .selectExpr("file", "header", rf"transform(cells, (name, i) -> replace({distinct}, '\r\n', '\n')) AS names")
+    )
+    spellings = headers.selectExpr("file", "posexplode(names) AS (position, name)").groupBy(F.lower("name"))
+    firsts = sorted(row.first for row in spellings.agg(F.expr("min(struct(file, position, name)) AS first")).collect())
+    names = [ID if first.name.lower() == ID else first.name for first in firsts]
+
+    place = "int(array_position(transform(names, own -> lower(own)), lower(name))) - 1"
+    places = f"transform({text_array(names)}, name -> {place}) AS places"
+    status = f"""CASE WHEN text = header THEN '{_HEADER}' WHEN size(cells) < width THEN '{SHORT}'
+        WHEN size(cells) > width THEN '{LONG}' ELSE '{OK}' END AS status"""
+    per_file = headers.selectExpr("file", "header", "size(names) AS width", places)
+    matched = lookup(records.drop("place"), per_file, "file")
+    # A generator keeps the optimiser from cutting a record into cells again for each filter.
+    cut = matched.selectExpr("*", f"explode(array({cells_of('text')})) AS cells")
+    return names, n_files, cut.selectExpr("*", status, "if(size(cells) > width, NULL, cells) AS trusted")
+
+
+def _cell(index: int, cells: str) -> str:
+    return f"nullif(get({cells}, places[{index}]), '')"
+
+
+def _tally(records: DataFrame, names: list[str]) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
+    """Count the records by status and, per column, the cells that are no gap and fit each type. All fit ``string``."""
+    declared = [str(index) for index, name in enumerate(names) if name in (*MEASURES, TARGET)]
+    is_open = f"position NOT IN ({', '.join(['-1', *declared])})"
+    tests = {kind: test if kind == "double" else f"{is_open} AND {test}" for kind, test in _TYPE_TESTS.items()}
+    tests["string"] = "true"
+    is_value = f"status IN ('{OK}', '{SHORT}') AND NOT array_contains({text_array(GAP_SPELLINGS)}, trim(cell))"
+    found = (
+        records.selectExpr("status", "cells", "posexplode(places) AS (position, place)")
+        .selectExpr("status", "position", "get(cells, place) AS cell")
+        .withColumn("is_value", F.expr(is_value))
+        .groupBy("position")
+        .agg(
+            *(F.expr(f"count_if(status = '{status}') AS {status}") for status in (OK, SHORT, LONG, _HEADER)),
+            *(F.expr(f"count_if(is_value AND {test.format('cell')}) AS {kind}") for kind, test in tests.items()),
+        )
     )
-    tallies = {name: {} for name in kinds}
-    for (name, kind), count in zip(wanted, cells.selectExpr(*counts).first() or ()):
-        tallies[name][kind] = count
-    return tallies
+    columns = sorted(found.collect())
+    counts = {status: columns[0][status] for status in (OK, SHORT, LONG, _HEADER)}
+    return counts, {name: {kind: column[kind] for kind in tests} for name, column in zip(names, columns)}
 
 
 def _type_of(name: str, tally: dict[str, int]) -> str:
     n_values = tally["string"]
     if name in (*MEASURES, TARGET, *LAYOUT_ATTRIBUTES):
-        return "bigint" if n_values and tally.get("bigint") == n_values else "double"
+        return "bigint" if n_values and tally["bigint"] == n_values else "double"
     if name in SLOT_KEYS and 2 * tally["bigint"] >= n_values:
         return "bigint"
     return next((kind for kind in _TYPE_TESTS if tally[kind] == n_values > 0), "string")

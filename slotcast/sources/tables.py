@@ -5,18 +5,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions.sql import nan_to_null
-from slotcast.schema import SPLIT, TARGET, TEST, TRAIN
+from slotcast.operators.lookup import require_unique
+from slotcast.schema import LAYOUT, SPLIT, TARGET, TEST, TRAIN
 from slotcast.session import apply_defaults
 from slotcast.sources.headered_csv import read_csv
 from slotcast.storage import exists, matching_paths
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder: as CSV if its name ends in ``.csv``, else as Parquet."""
+def read_table(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Read a file or folder: as CSV if its name ends in ``.csv``, else as Parquet.
+
+    CSV records with more cells than their header are an error, unless they can be written to ``quarantine``.
+    """
     if not matching_paths(apply_defaults(spark), path):
         raise FileNotFoundError(f"no table at {path}")
     is_csv = path.rstrip("/").lower().endswith(".csv")
-    return nan_to_null(read_csv(spark, path) if is_csv else spark.read.parquet(path))
+    return nan_to_null(read_csv(spark, path, quarantine) if is_csv else spark.read.parquet(path))
 
 
 def with_split(rows: DataFrame, split: str) -> DataFrame:
@@ -33,11 +37,15 @@ def stack_splits(train: DataFrame, test: DataFrame | None) -> DataFrame:
 
 
 class Warehouse:
-    """A folder that holds each table as ``NAME.parquet`` or ``NAME.csv``."""
+    """A folder that holds each table as ``NAME.parquet`` or ``NAME.csv``.
+
+    With a ``quarantine`` folder, overlong CSV records are set aside there by table, and do not stop a job.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, quarantine: str | None = None) -> None:
         self.spark = apply_defaults(spark)
         self.folder = str(folder).rstrip("/")
+        self.quarantine = quarantine
 
     def path(self, *names: str) -> str:
         """Locate a table under the first of its names that exists."""
@@ -45,7 +53,7 @@ class Warehouse:
         return next((path for path in paths if exists(self.spark, path)), paths[0])
 
     def table(self, *names: str) -> DataFrame:
-        return read_table(self.spark, self.path(*names))
+        return read_table(self.spark, self.path(*names), self.quarantine and f"{self.quarantine}/{names[0]}")
 
     @cached_property
     def train(self) -> DataFrame:
@@ -57,7 +65,7 @@ class Warehouse:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return self.table("layout_info")
+        return require_unique(self.table("layout_info"), LAYOUT)
 
     @property
     def layouts_if_any(self) -> DataFrame | None:
