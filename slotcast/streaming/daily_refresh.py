@@ -5,21 +5,21 @@ import logging
 from pyspark.sql import DataFrame
 
 from slotcast.storage import read_document, scratch_folder, write_document
-from slotcast.streaming.slot_views import StoredView, View
+from slotcast.streaming.stores import Grouping
 
 log = logging.getLogger(__name__)
 
 _DAY_SECONDS = 86_400
 
 
-def refresh_by_day(feed: DataFrame, view: View, folder: str) -> DataFrame:
+def refresh_by_day(feed: DataFrame, view: Grouping, folder: str) -> DataFrame:
     """Apply each day of ``feed`` that is new or has grown since the last run, and return the table.
 
     Days are counted from ``sent_at`` alone, and whole messages are read only within the span of the pending
     days. A day is recorded as finished only after the table reflects it, so a stopped run goes on with that day.
     """
     spark, record = feed.sparkSession, f"{folder}/finished_days.json"
-    stored, finished = StoredView(spark, view, folder), read_document(spark, record) or {}
+    stored, finished = view.store(spark, folder), read_document(spark, record) or {}
     messages = feed.selectExpr(*stored.slots.schema.names, f"floor(unix_seconds(sent_at) / {_DAY_SECONDS}) AS day")
     sizes = dict(messages.groupBy("day").count().collect())
     pending = sorted(day for day, size in sizes.items() if finished.get(str(day)) != size)
@@ -34,4 +34,4 @@ def refresh_by_day(feed: DataFrame, view: View, folder: str) -> DataFrame:
                 finished[str(day)] = sizes[day]
                 write_document(spark, record, finished)
     log.info("applied %d of %d days", len(pending), len(sizes))
-    return stored.table.read()
+    return stored.read()

@@ -20,8 +20,9 @@ from slotcast.operators.profiling import missing_counts
 from slotcast.schema import FEED_MEASURES, ID, LAYOUT, TARGET
 from slotcast.storage import checkpoint
 from slotcast.streaming.feed_model import FeedModel
-from slotcast.streaming.slot_views import SLOT_TIME, StoredView, View, forecast_errors
+from slotcast.streaming.slot_views import SLOT_TIME, forecast_errors
 from slotcast.streaming.sources import MESSAGE, RECENCY, distinct_messages
+from slotcast.streaming.stores import Grouping
 from slotcast.streaming.upsert_table import UpsertTable
 
 LOAD_FORMULAS = ("charger_load", "inflow_per_station", "robot_active_per_area", "battery_stress", "saturation_index")
@@ -75,11 +76,11 @@ def _labelled_slots(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     return joined.select(ID, "message.*", "outcome.*").drop("sent_at")
 
 
-def keep_view(feed: DataFrame, view: View, folder: str) -> StreamJob:
-    """Keep a view of the current slots up to date after every batch."""
-    stored = StoredView(feed.sparkSession, view, folder)
+def keep_view(feed: DataFrame, view: Grouping, folder: str) -> StreamJob:
+    """Keep a view or totals of the current slots up to date after every batch."""
+    stored = view.store(feed.sparkSession, folder)
     writer = _writer(feed.select(ID, *RECENCY, *view.columns), folder)
-    return StreamJob(writer.foreachBatch(lambda messages, _: stored.apply(messages)), stored.table.read)
+    return StreamJob(writer.foreachBatch(lambda messages, _: stored.apply(messages)), stored.read)
 
 
 def enrich_messages(
@@ -103,7 +104,7 @@ def monitor_forecasts(
 ) -> StreamJob:
     """Keep the daily error per site of the forecasts that ``score_messages`` makes, as outcomes come in."""
     model = _stored_model(train, settings, folder)
-    stored = StoredView(feed.sparkSession, forecast_errors(model.median_delay), folder)
+    stored = forecast_errors(model.median_delay).store(feed.sparkSession, folder)
 
     def apply(slots: DataFrame, batch: int) -> None:
         # The stream's state has already picked each slot's message and outcome, so the later batch always wins.
@@ -111,7 +112,7 @@ def monitor_forecasts(
         stored.apply(scored.selectExpr("*", "timestamp_seconds(0) AS sent_at", f"{batch}L AS {MESSAGE}"))
 
     writer = _writer(_labelled_slots(feed, outcomes), folder).outputMode("update")
-    return StreamJob(writer.foreachBatch(apply), stored.table.read)
+    return StreamJob(writer.foreachBatch(apply), stored.read)
 
 
 def monitor_gaps(feed: DataFrame, train: DataFrame, folder: str) -> StreamJob:

@@ -1,93 +1,22 @@
-"""Stored tables computed from each slot's current message, and refreshed only where messages change them.
+"""The warehouse's live tables: series features, scenario statistics, site windows and forecast errors."""
 
-A correction can take a slot out of one scenario or window and put it into another, and a late slot
-changes the features of the slots after it. Spark's streaming aggregates cannot take a row back. So the
-current slots are stored along with the rows they replaced, and a view recomputes the groups named in either.
-The slots are stored once by id and once by group, so that both steps read only the ranges that a batch touches.
-"""
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.sql import number
 from slotcast.learning.ensemble import PREDICTION
-from slotcast.operators.lookup import small_table
 from slotcast.operators.panel import Panel
-from slotcast.operators.series import stat_aggregates
+from slotcast.operators.retractable import Maximum, Moments
 from slotcast.plans import history
 from slotcast.schema import CONGESTION, FEED_SCHEMA, ID, INFLOW, LAGGED_SIGNALS, LAYOUT, SCENARIO, SIGNALS, TARGET
-from slotcast.streaming.sources import MESSAGE, RECENCY
-from slotcast.streaming.upsert_table import REMOVED, UpsertTable, latest
+from slotcast.streaming.sources import RECENCY
+from slotcast.streaming.stores import Totals, View
 
 SLOT_TIME = "slot_ts"
 
-
-@dataclass(frozen=True)
-class View:
-    """A table, keyed by ``keys``, in which each group's rows depend only on that group's current slots.
-
-    ``assign`` gives a slot one row, with the ``groups`` columns, for each group that it belongs to.
-    ``compute`` turns those rows, for any set of whole groups, into rows of the table.
-    ``locality`` is a whole number, computed from ``groups``, by which groups that change together lie together.
-    """
-
-    columns: Sequence[str]
-    groups: Sequence[str]
-    keys: Sequence[str]
-    assign: Callable[[DataFrame], DataFrame]
-    compute: Callable[[DataFrame], DataFrame]
-    locality: str = SCENARIO
-    source_schema: str = FEED_SCHEMA
-
-
-class StoredView:
-    """A view's table and the current slots behind it, in one folder."""
-
-    def __init__(self, spark: SparkSession, view: View, folder: str) -> None:
-        self.view = view
-        no_slots = small_table(spark, [], view.source_schema).select(ID, *RECENCY, *view.columns)
-        no_members = view.assign(no_slots)
-        self.slots = UpsertTable(spark, f"{folder}/slots", [ID], no_slots.schema, ID)
-        self.members = UpsertTable(spark, f"{folder}/members", [*view.groups, ID], no_members.schema, view.locality)
-        locality = ID if ID in view.keys else view.locality
-        self.table = UpsertTable(spark, f"{folder}/table", view.keys, view.compute(no_members).schema, locality)
-
-    def apply(self, messages: DataFrame) -> None:
-        """Merge any messages, in any order. Applying them again, also after a stop midway, does no harm."""
-        self._refresh()
-        self._merge_slots(messages)
-        self._refresh()
-
-    def _merge_slots(self, messages: DataFrame) -> None:
-        columns = self.slots.schema.names
-        incoming = messages.selectExpr(*columns, "false AS stored")
-        stored = self.slots.history_of(incoming.select(ID))
-        slot, recency = f"struct({', '.join(columns)})", f"struct({', '.join(RECENCY)})"
-        changes = (
-            incoming.union(stored.selectExpr(*columns, "true AS stored"))
-            .groupBy(ID)
-            .agg(
-                F.expr(f"max_by({slot}, {recency}) AS new"),
-                F.expr(f"max_by({slot}, if(stored, {recency}, NULL)) AS old"),
-            )
-            .where(f"NOT (new.{MESSAGE} <=> old.{MESSAGE})")
-            .selectExpr("posexplode(array_compact(array(new, old))) AS (age, slot)")
-            .selectExpr("slot.*", f"age > 0 AS {REMOVED}")
-        )
-        self.slots.commit(changes, self.slots.version + 1)
-
-    def _refresh(self) -> None:
-        """Carry the last change of the slots into the groups and the table, unless it has got there already."""
-        view, version = self.view, self.slots.version
-        if self.table.version == version:
-            return
-        changes = view.assign(self.slots.last_changes())
-        self.members.commit(changes, version)
-        members = latest(self.members.history_of(changes.select(*view.groups)), self.members.keys)
-        vacated = changes.where(REMOVED).select(*view.keys, REMOVED).distinct()
-        self.table.commit(view.compute(members).unionByName(vacated, allowMissingColumns=True), version)
+# A value that every slot has, so that its count is that of the slots.
+_SLOT = {"slot": "0"}
+_SITES_PER_PERIOD = 2**24
 
 
 def _timed_slots(slots: DataFrame) -> DataFrame:
@@ -109,53 +38,42 @@ def _series_features(slots: DataFrame) -> DataFrame:
     return rows.select(ID, SCENARIO, *named[:2], f"{CONGESTION}_lag1", history.VELOCITY, *rolling)
 
 
-def _scenario_stats(slots: DataFrame) -> DataFrame:
-    extent = F.count("*").alias("n_slots"), F.max(SLOT_TIME).alias("last_slot_ts")
-    return slots.groupBy(SCENARIO).agg(*extent, *stat_aggregates(SIGNALS, label="scenario"))
-
-
 def _half_hours(slots: DataFrame) -> DataFrame:
     placed = slots.where(f"{LAYOUT} IS NOT NULL AND {SLOT_TIME} IS NOT NULL")
     return placed.withColumn("window_start", F.window(SLOT_TIME, "30 minutes", "15 minutes").start)
 
 
-def _layout_windows(slots: DataFrame) -> DataFrame:
-    return slots.groupBy(LAYOUT, "window_start").agg(
-        F.count("*").alias("n_slots"),
-        F.sum(INFLOW).alias("total_inflow"),
-        F.avg(CONGESTION).alias("mean_congestion"),
-        F.max(CONGESTION).alias("max_congestion"),
-    )
-
-
 def _site_days(slots: DataFrame) -> DataFrame:
     placed = slots.where(f"{LAYOUT} IS NOT NULL AND {SLOT_TIME} IS NOT NULL")
     return placed.withColumn("day_start", F.window(SLOT_TIME, "1 day").start)
 
 
-def forecast_errors(baseline: float) -> View:
-    """Per site and UTC day, the error of slots that carry a forecast and maybe an outcome, beside a constant's."""
+def _by_time_and_site(start: str) -> str:
+    return f"unix_seconds({start}) DIV 900 * {_SITES_PER_PERIOD} + pmod({LAYOUT}, {_SITES_PER_PERIOD})"
+
 
-    def compute(slots: DataFrame) -> DataFrame:
-        error = F.col(PREDICTION) - F.col(TARGET)
-        days = slots.groupBy(LAYOUT, "day_start").agg(
-            F.count("*").alias("n_slots"),
-            F.count(TARGET).alias("n_labelled"),
-            F.avg(TARGET).alias("mean_delay"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.avg(F.abs(F.col(TARGET) - baseline)).alias("baseline_mae"),
-        )
-        return days.selectExpr("*", "(mae > baseline_mae) IS TRUE AS degraded")
-
-    return View(
+def forecast_errors(baseline: float) -> Totals:
+    """Per site and UTC day, the error of slots that carry a forecast and maybe an outcome, beside a constant's."""
+    means = {
+        "mean_delay": TARGET,
+        "bias": f"{PREDICTION} - {TARGET}",
+        "mae": f"abs({PREDICTION} - {TARGET})",
+        "baseline_mae": f"abs({number(baseline)} - {TARGET})",
+    }
+    moments = Moments(_SLOT | means)
+    return Totals(
         columns=[LAYOUT, SLOT_TIME, TARGET, PREDICTION],
         groups=[LAYOUT, "day_start"],
-        keys=[LAYOUT, "day_start"],
         assign=_site_days,
-        compute=compute,
-        locality="unix_seconds(day_start)",
+        locality=_by_time_and_site("day_start"),
         source_schema=f"{FEED_SCHEMA}, {TARGET} double, {PREDICTION} double",
+        moments=moments,
+        results={
+            "n_slots": moments.count("slot"),
+            "n_labelled": moments.count("mean_delay"),
+            **{name: moments.mean(name) for name in means},
+            "degraded": f"({moments.mean('mae')} > {moments.mean('baseline_mae')}) IS TRUE",
+        },
     )
 
 
@@ -173,18 +91,34 @@ SERIES_FEATURES = View(
     assign=_timed_slots,
     compute=_series_features,
 )
-SCENARIO_STATS = View(
+
+_SIGNALS = Moments(_SLOT | {name: name for name in SIGNALS}, spread=True)
+SCENARIO_STATS = Totals(
     columns=[SCENARIO, SLOT_TIME, *SIGNALS],
     groups=[SCENARIO],
-    keys=[SCENARIO],
     assign=lambda slots: slots.dropna(subset=SCENARIO),
-    compute=_scenario_stats,
+    moments=_SIGNALS,
+    maximum=Maximum(SLOT_TIME),
+    results={"n_slots": _SIGNALS.count("slot"), "last_slot_ts": Maximum.VALUE}
+    | {
+        f"{name}_scenario_{suffix}": statistic(name)
+        for name in SIGNALS
+        for suffix, statistic in (("mean", _SIGNALS.mean), ("std", _SIGNALS.deviation))
+    },
 )
-LAYOUT_WINDOWS = View(
+
+_LOAD = Moments(_SLOT | {INFLOW: INFLOW, CONGESTION: CONGESTION})
+LAYOUT_WINDOWS = Totals(
     columns=[LAYOUT, SLOT_TIME, INFLOW, CONGESTION],
     groups=[LAYOUT, "window_start"],
-    keys=[LAYOUT, "window_start"],
     assign=_half_hours,
-    compute=_layout_windows,
-    locality="unix_seconds(window_start)",
+    locality=_by_time_and_site("window_start"),
+    moments=_LOAD,
+    maximum=Maximum(CONGESTION),
+    results={
+        "n_slots": _LOAD.count("slot"),
+        "total_inflow": _LOAD.total(INFLOW),
+        "mean_congestion": _LOAD.mean(CONGESTION),
+        "max_congestion": Maximum.VALUE,
+    },
 )

@@ -53,9 +53,14 @@ class UpsertTable:
     def version(self) -> int:
         return self._manifest()["version"]
 
-    def read(self) -> DataFrame:
-        """The current rows. They stay readable until the second commit from now."""
-        return latest(self._scan(_folders(self._manifest()["ranges"])), self.keys).select(*self.schema.names)
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or their keys and some ``columns``. They stay readable until the second commit from now."""
+        names = self.schema.names if columns is None else [*self.keys, *columns]
+        return latest(self.history().select(*names, REMOVED, _VERSION), self.keys).select(*names)
+
+    def history(self) -> DataFrame:
+        """All stored rows, for ``latest``."""
+        return self._scan(_folders(self._manifest()["ranges"]))
 
     def history_of(self, wanted: DataFrame) -> DataFrame:
         """The stored rows, for ``latest``, that match a row of ``wanted``. Only their ranges are read."""

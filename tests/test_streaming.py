@@ -75,7 +75,8 @@ def test_the_table_is_current_after_every_restart(spark, live, tmp_path, query):
     [
         (feed.stream_slot_upsert, "table"),
         (feed.stream_layout_windows, "slots"),
-        (feed.stream_scenario_stats, "members"),
+        (feed.stream_scenario_stats, "totals"),
+        (feed.stream_series_features, "members"),
         (feed.stream_series_features, "table"),
     ],
 )
@@ -151,18 +152,30 @@ def test_the_daily_refresh_goes_on_with_unfinished_and_grown_days(spark, live, o
     assert_same_rows(refreshed, run_sql(feed_sql.INCREMENTAL_FEATURE_REFRESH, odd_dir))
 
 
-def test_a_batch_reads_about_as_much_after_the_store_has_grown_tenfold(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("view", "scenario", "figures", "expected"),
+    [
+        (slot_views.SERIES_FEATURES, "id DIV 25", "max(time_idx)", (60_000, 24)),
+        (slot_views.SCENARIO_STATS, "if(id % 3 = 0, 0, id DIV 2500)", "sum(n_slots)", (24, 60_000)),
+        (slot_views.forecast_errors(1.0), "0", "sum(n_labelled)", (2, 60_000)),
+    ],
+    ids=["more scenarios", "a longer scenario", "a fuller day"],
+)
+def test_a_batch_reads_about_as_much_after_the_store_has_grown_tenfold(
+    spark, tmp_path, monkeypatch, view, scenario, figures, expected
+):
     def messages(first: int, end: int, sent: int):
-        keys = f"id + {sent} * 1000000 AS message_id", "id", "id DIV 25 AS scenario_id"
+        keys = f"id + {sent} * 1000000 AS message_id", "id", "id % 2 AS layout_id", f"bigint({scenario}) AS scenario_id"
         times = "timestamp_seconds(id) AS slot_ts", f"timestamp_seconds({sent}) AS sent_at"
-        return spark.range(first, end).selectExpr(*keys, *times, *(f"sqrt(id + {sent}) AS {name}" for name in SIGNALS))
+        readings = (f"sqrt(id + {sent}) AS {name}" for name in (*SIGNALS, TARGET, "prediction"))
+        return spark.range(first, end).selectExpr(*keys, *times, *readings)
 
     def counting_scan(table, folders):
         files = (file for name in folders for file in Path(table.path, name).glob("*.parquet"))
         n_read[-1] += sum(pq.read_metadata(file).num_rows for file in files)
         return scan(table, folders)
 
-    stored, scan, n_read = slot_views.StoredView(spark, slot_views.SCENARIO_STATS, str(tmp_path)), UpsertTable._scan, []
+    stored, scan, n_read = view.store(spark, str(tmp_path)), UpsertTable._scan, []
     with settings_changed(spark, {RANGE_BYTES_SETTING: "100000"}):
         for turn, (first, end) in enumerate([(0, 6000), (6000, 60_000)]):
             stored.apply(messages(first, end, sent=0))
@@ -171,7 +184,28 @@ def test_a_batch_reads_about_as_much_after_the_store_has_grown_tenfold(spark, tm
                 patch.setattr(UpsertTable, "_scan", counting_scan)
                 stored.apply(messages(100, 130, sent=turn + 1).union(messages(end - 30, end, sent=turn + 1)))
     assert n_read[1] < 1.5 * n_read[0]
-    assert stored.table.read().selectExpr("count(*)", "sum(n_slots)").first() == (2400, 60_000)
+    assert stored.read().selectExpr("count(*)", figures).first() == expected
+
+
+def test_totals_forget_a_corrected_spike_a_vacated_group_and_more_maxima_than_they_hold(spark, tmp_path):
+    def messages(ids: range, sent: int, scenario: str, time: str, reading: str):
+        keys = f"id + {sent} * 1000 AS message_id", "id", f"bigint({scenario}) AS scenario_id"
+        times = f"timestamp_seconds({time}) AS slot_ts", f"timestamp_seconds({sent}) AS sent_at"
+        readings = (f"double({reading}) AS {name}" for name in SIGNALS)
+        return spark.range(ids.start, ids.stop).selectExpr(*keys, *times, *readings)
+
+    stored = slot_views.SCENARIO_STATS.store(spark, str(tmp_path))
+    stored.apply(messages(range(101), 0, "id DIV 100", "id", "if(id = 60, 1e150, 0.1)"))
+    stored.apply(messages(range(40, 101), 1, "if(id < 80, 0, NULL)", "-id", "0.1"))
+    figures = "n_slots", "unix_seconds(last_slot_ts)", "battery_mean_scenario_mean", "battery_mean_scenario_std"
+    assert stored.read().selectExpr(*figures).collect() == [(80, 39, pytest.approx(0.1, rel=1e-15), 0)]
+    with pytest.raises(ValueError, match="was not kept from"):
+        slot_views.SERIES_FEATURES.store(spark, str(tmp_path)).apply(messages(range(1), 2, "0", "0", "0"))
+
+
+def test_the_live_forecast_beats_the_constant_on_the_sample_feed(spark, data_dir):
+    days = to_pandas(feed.stream_forecast_monitor(spark, data_dir))
+    assert (days.mae * days.n_labelled).sum() < 0.7 * (days.baseline_mae * days.n_labelled).sum()
 
 
 def test_ranges_are_compacted_one_by_one_and_only_this_runs_folders_are_retired(spark, tmp_path, monkeypatch):
