@@ -1,4 +1,4 @@
-"""Reduce every model input to one of a few bins, so that a row costs a byte or two per input."""
+"""Reduce every number to one of a few bins, and every category to its code, so that a row costs few bytes."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from slotcast.learning.settings import MOST_BINS
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.quantiles import quantiles_and_summary
 
 # Up to this many cuts, comparing a value with all of them is faster than a binary search.
 _FEW_CUTS = 64
+# A category with more codes than this is wide.
+_FEW_CODES = 255
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,7 @@ class Binning:
 
     @classmethod
     def fit(cls, inputs: Matrix, n_bins: int, categorical: Iterable[str] = ()) -> Binning:
-        """Cut numbers at their quantiles, to within an eighth of a bin, and list each category's codes on the way.
-
-        A column with ``MOST_BINS`` codes or more is an identifier rather than a category, and is refused.
-        """
+        """Cut numbers at their quantiles, to within an eighth of a bin, and list each category's codes on the way."""
         categories = {name: inputs.names.index(name) for name in categorical if name in inputs.names}
 
         def list_codes(block: np.ndarray, _: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -44,8 +42,6 @@ class Binning:
         shares = np.linspace(0, 1, n_bins).tolist()
         cuts, found = quantiles_and_summary(inputs, shares, 1 / (4 * n_bins), list_codes, unite)
         codes = {name: found[name].tolist() if found else [] for name in categories}
-        if crowded := [name for name in codes if len(codes[name]) == MOST_BINS]:
-            raise ValueError(f"too many different values for a category: {', '.join(crowded)}")
         points = {name: np.unique(row[row < row[-1]]).tolist() for name, row in zip(inputs.names, cuts)} | codes
         return cls(list(points), list(points.values()), list(codes))
 
@@ -54,17 +50,30 @@ class Binning:
         """Each input's number of bins."""
         return np.array([len(points) + 1 for points in self.points])
 
+    @property
+    def bin_type(self) -> np.dtype:
+        return np.min_scalar_type(max(map(len, self.points), default=0))
+
     @property
     def is_category(self) -> np.ndarray:
         return np.array([name in self.categorical for name in self.names])
 
+    @property
+    def is_wide(self) -> np.ndarray:
+        """Which inputs are counted by the codes that occur in a leaf, rather than in a histogram of all."""
+        return self.is_category & (self.widths > _FEW_CODES + 1)
+
+    @property
+    def histogram_widths(self) -> np.ndarray:
+        return np.where(self.is_wide, 1, self.widths)
+
     def select(self, names: Sequence[str]) -> Binning:
         points = dict(zip(self.names, self.points))
         return Binning(list(names), [points[name] for name in names], [c for c in self.categorical if c in names])
 
     def apply(self, block: np.ndarray, needed: Iterable[int] | None = None) -> np.ndarray:
         """Bin a rows-by-inputs block into an inputs-by-rows array. Inputs that are not ``needed`` stay 0."""
-        bins = np.zeros(block.shape[::-1], np.min_scalar_type(max(map(len, self.points), default=0)))
+        bins = np.zeros(block.shape[::-1], self.bin_type)
         for index in range(len(self.names)) if needed is None else needed:
             values, points = np.ascontiguousarray(block[:, index]), self.points[index]
             if self.names[index] in self.categorical:
@@ -78,16 +87,16 @@ class Binning:
 
 def category_bins(values: np.ndarray, codes: Sequence[float]) -> np.ndarray:
     """Number the values that are among the sorted ``codes`` from 1, and give all others 0."""
-    places = np.searchsorted(codes, values)
-    return np.where(np.r_[codes, np.nan][places] == values, places + 1, 0)
+    known = np.r_[codes, np.nan]
+    places = np.searchsorted(known[:-1], values)
+    return np.where(known[places] == values, places + 1, 0)
 
 
 def category_codes(inputs: Matrix, categorical: Iterable[str]) -> dict[str, Sequence[float]]:
     """List all codes of each of the ``categorical`` names that is an input."""
     names = [name for name in categorical if name in inputs.names]
-    return dict(zip(names, Binning.fit(inputs.select(names), 2, names).points))
+    return dict(zip(names, Binning.fit(inputs.select(names), 2, names).points)) if names else {}
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
-    """The sorted values, up to the number that proves a column to be no category."""
-    return np.unique(values[~np.isnan(values)] + 0.0)[:MOST_BINS]
+    return np.unique(values[~np.isnan(values)] + 0.0)

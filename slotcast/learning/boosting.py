@@ -13,7 +13,7 @@ splits. Rows never move. Two things keep the number of passes near the number of
 import logging
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 
@@ -26,6 +26,7 @@ from slotcast.learning.model import Model
 from slotcast.learning.settings import Fit
 from slotcast.learning.training_set import BLOCK, Block, TrainingSet, cached_table, read_blocks
 from slotcast.learning.tree import add_counts
+from slotcast.learning.wide_categories import CodeCounts, add_code_counts
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.quantiles import column_quantiles
 from slotcast.operators.summaries import Summaries, reduce_summaries
@@ -107,7 +108,7 @@ def train(
 def _run_pass(blocks: DataFrame, binning: Binning, models: Mapping[int, Model]) -> dict[int, dict]:
     candidates = {index: model.candidate_inputs(binning) for index, model in models.items()}
     deciders = {index: model.deciders(candidates[index], binning) for index, model in models.items()}
-    widths = binning.widths
+    widths = binning.histogram_widths
 
     def count(batch: pa.RecordBatch) -> Summaries:
         for block, scores in _scored_blocks(batch, models):
@@ -115,17 +116,25 @@ def _run_pass(blocks: DataFrame, binning: Binning, models: Mapping[int, Model])
                 for part, counts in model.count(block, scores[index], candidates[index], widths):
                     yield (index, part), counts
 
-    def decide(key: tuple[int, int], counts: np.ndarray) -> object:
+    def decide(key: tuple[int, Hashable], counts: np.ndarray | CodeCounts) -> object:
         index, part = key
         return deciders[index][part](counts)
 
     decisions = {index: {} for index in models}
-    n_tasks = parallelism(blocks.sparkSession)
-    for (index, part), decision in reduce_summaries(blocks, count, add_counts, decide, n_tasks).items():
+    n_tasks, growing = parallelism(blocks.sparkSession), _sparse_bytes if binning.is_wide.any() else None
+    for (index, part), decision in reduce_summaries(blocks, count, _add, decide, n_tasks, growing).items():
         decisions[index][part] = decision
     return decisions
 
 
+def _add(first: np.ndarray | CodeCounts, second: np.ndarray | CodeCounts) -> np.ndarray | CodeCounts:
+    return add_code_counts(first, second) if isinstance(first, tuple) else add_counts(first, second)
+
+
+def _sparse_bytes(counts: np.ndarray | CodeCounts) -> int:
+    return sum(part.nbytes for part in counts) if isinstance(counts, tuple) else 0
+
+
 def _scored_blocks(batch: pa.RecordBatch, models: Mapping[int, Model]) -> Iterator[tuple[Block, dict]]:
     """Pair each block with its current scores: the stored ones plus the trees that the models still hold."""
     for row, block in enumerate(read_blocks(batch)):

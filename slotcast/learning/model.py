@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from copy import copy
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import product
 from typing import Any
 
 import numpy as np
@@ -13,6 +15,7 @@ import numpy as np
 from slotcast.functions.target import TargetScale
 from slotcast.learning.binning import Binning
 from slotcast.learning.settings import Fit, Settings
+from slotcast.learning.stopping import best_round
 from slotcast.learning.training_set import Block
 from slotcast.learning.tree import (
     Frontier,
@@ -23,8 +26,10 @@ from slotcast.learning.tree import (
     is_above,
     residual_quantiles,
 )
+from slotcast.learning.wide_categories import best_subset, count_codes
 
-# The part of a pass that measures the held-out error; the other parts are numbered like their trees.
+# The part of a pass that measures the held-out error. A tree's histogram is the part with its number, and its counts
+# of a wide category are the parts (number, leaf, input).
 _ERROR = -1
 # Errors are summed as whole numbers, of this many per residual unit, so that their order does not matter.
 _ERROR_TICKS = 2**28
@@ -66,7 +71,10 @@ class Model:
         return {tree.number: np.sort(self._random(tree.number).permutation(usable)[:size]) for tree in self.growing}
 
     def count(self, block: Block, scores: np.ndarray, candidates: Candidates, widths: np.ndarray) -> Iterator[tuple]:
-        """Count in one block what the next step needs: the held-out error, and one histogram per growing tree."""
+        """Count in one block what the next step needs: the held-out error, and one histogram per growing tree.
+
+        ``widths`` are those of the histograms. A candidate of width 1 is a wide category, and is counted apart.
+        """
         settings, held_out = self.fit.settings, block.held_out(self.fit.holdout)
         residuals = (settings.scale.forward(block.target) - scores) / self.unit
         if settings.patience is not None and held_out.any():
@@ -83,45 +91,55 @@ class Model:
         sides = count_sides(list(frontiers.values()), block.bins, widths, above, ~held_out)
         for number, counts in zip(frontiers, sides):
             yield number, counts if settings.row_share == 1 else counts[:-1]
-
-    def deciders(self, candidates: Candidates, binning: Binning) -> dict[int, Callable]:
+        for tree in (tree for tree in self.growing if tree.number in frontiers):
+            leaves, _, inputs = frontiers[tree.number]
+            for index in inputs[widths[inputs] == 1].tolist():
+                fitted = ~held_out & (leaves < 2**tree.depth)
+                for leaf, counts in count_codes(leaves[fitted], block.bins[index, fitted], above[fitted]):
+                    yield (tree.number, leaf, index), counts
+
+    def deciders(self, candidates: Candidates, binning: Binning) -> dict[Hashable, Callable]:
         """Per part of ``count``, what turns its total into an error, a level of splits or leaf values."""
         settings = self.fit.settings
         leaves = partial(_leaf_values, quantile=settings.quantile, step=settings.learning_rate * self.unit)
-        splits = partial(
-            best_splits, widths=binning.widths, is_category=binning.is_category, min_rows=settings.min_leaf_rows
-        )
-        return {_ERROR: partial(_mean_error, unit=self.unit)} | {
-            tree.number: partial(splits, inputs=candidates[tree.number]) if tree.depth < settings.depth else leaves
-            for tree in self.growing
-        }
-
-    def advance(self, decisions: Mapping[int, Any]) -> Model:
+        widths, min_rows = binning.histogram_widths, settings.min_leaf_rows
+        splits = partial(best_splits, widths=widths, is_category=binning.is_category, min_rows=min_rows)
+        deciders = {_ERROR: partial(_mean_error, unit=self.unit)}
+        for tree in self.growing:
+            inputs = candidates[tree.number]
+            deciders[tree.number] = partial(splits, inputs=inputs) if tree.depth < settings.depth else leaves
+            wide = product([tree.number], range(2**tree.depth), inputs[widths[inputs] == 1].tolist())
+            deciders |= dict.fromkeys(wide, partial(best_subset, min_rows=min_rows))
+        return deciders
+
+    def advance(self, decisions: Mapping[Hashable, Any]) -> Model:
         """Apply one pass: finish the oldest tree, deepen the others and plant a new one; or stop."""
         settings, errors = self.fit.settings, self.errors
         if _ERROR in decisions:
             errors = (*errors[: len(self.trees)], decisions[_ERROR])
-            best = int(np.argmin(errors))
-            if not self.growing or len(self.trees) - best >= settings.patience:
+            best, ran_out = best_round(errors, settings.patience)
+            if ran_out or not self.growing:
                 return replace(self, trees=self.trees[:best], growing=(), errors=errors, finished=True)
         grown = [replace(tree, leaves=decisions[tree.number]) for tree in self.growing if tree.depth == settings.depth]
-        growing = [tree.deeper(*decisions[tree.number]) for tree in self.growing if tree.depth < settings.depth]
+        growing = [_deeper(tree, decisions) for tree in self.growing if tree.depth < settings.depth]
         if (planted := len(self.trees) + len(self.growing)) < settings.max_rounds:
             growing.append(Tree(planted))
         finished = not (growing or errors)
         return replace(self, trees=(*self.trees, *grown), growing=tuple(growing), errors=errors, finished=finished)
 
     def to_document(self) -> dict:
-        def plain(pairs: list[tuple[str, Any]]) -> dict:
-            return {name: value.tolist() if isinstance(value, np.ndarray) else value for name, value in pairs}
+        def plain(value: Any) -> Any:
+            if isinstance(value, dict):
+                return {key: plain(each) for key, each in value.items()}
+            return value.tolist() if isinstance(value, np.ndarray) else value
 
-        return asdict(self, dict_factory=plain)
+        return asdict(self, dict_factory=lambda pairs: plain(dict(pairs)))
 
     @classmethod
     def from_document(cls, document: dict) -> Model:
         def tree(stored: dict) -> Tree:
             types = {"inputs": np.int64, "thresholds": np.int64, "gains": float, "leaves": float}
-            subsets = {int(node): bins for node, bins in stored["subsets"].items()}
+            subsets = {int(node): np.array(bins, np.uint32) for node, bins in stored["subsets"].items()}
             return Tree(stored["number"], *(np.array(stored[key], types[key]) for key in types), subsets)
 
         settings, holdout = document["fit"]["settings"], document["fit"]["holdout"]
@@ -148,6 +166,16 @@ class Model:
         return block.row_hash.view(np.uint64) * multiplier < np.uint64(settings.row_share * 2**64)
 
 
+def _deeper(tree: Tree, decisions: Mapping[Hashable, Any]) -> Tree:
+    """Split each leaf by its best histogram input, or by a wide category that gains more."""
+    inputs, thresholds, gains, subsets = map(copy, decisions[tree.number])
+    for part in sorted(part for part in decisions if isinstance(part, tuple) and part[0] == tree.number):
+        (_, leaf, index), (gain, codes) = part, decisions[part]
+        if gain > gains[leaf]:
+            inputs[leaf], gains[leaf], subsets[leaf] = index, gain, codes
+    return tree.deeper(inputs, thresholds, gains, subsets)
+
+
 def _mean_error(totals: np.ndarray, unit: float) -> float:
     ticks, rows = totals
     return ticks / rows / _ERROR_TICKS * unit

@@ -44,11 +44,15 @@ class Block(NamedTuple):
 
 
 def read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
-    return (Block(*pickle.loads(packed.as_buffer())) for packed in batch[BLOCK])
+    return (Block(*map(np.asarray, pickle.loads(packed.as_buffer()))) for packed in batch[BLOCK])
 
 
 def _packed(fields: Iterable[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch([[pickle.dumps(tuple(fields), protocol=5)]], names=[BLOCK])
+    """Pack a block. If one input needs more than a byte, each is stored at its own width."""
+    bins, *others = fields
+    if bins.itemsize > 1:
+        bins = [row.astype(np.min_scalar_type(row.max())) for row in bins]
+    return pa.record_batch([[pickle.dumps((bins, *others), protocol=5)]], names=[BLOCK])
 
 
 @dataclass(frozen=True)

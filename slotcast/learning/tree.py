@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slotcast.learning.settings import MOST_BINS
+CATEGORY_PRIOR_ROWS = 10
 
+# A threshold that no bin reaches.
+_NEVER = 2**32
 # Residuals are counted in cells that are 5% wide far from zero, and evenly narrow near it. The outermost cells
 # are open, so every row counts, and one tree moves a forecast by at most 900 times the targets' spread.
 _RESIDUAL_CELLS = 513
 _RESIDUAL_STEP = 0.05
-_CATEGORY_PRIOR_ROWS = 10
 # With few nodes and many rows, testing all rows against each node beats looking up each row's own node.
 _FEW_NODES = 16
 _MANY_ROWS_PER_NODE = 1000
@@ -41,7 +42,7 @@ class Tree:
     thresholds: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
     leaves: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    subsets: Mapping[int, list[int]] = field(default_factory=dict)
+    subsets: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @property
     def depth(self) -> int:
@@ -52,7 +53,7 @@ class Tree:
         return self.inputs[self.gains > 0]
 
     def deeper(
-        self, inputs: np.ndarray, thresholds: np.ndarray, gains: np.ndarray, subsets: Mapping[int, list[int]]
+        self, inputs: np.ndarray, thresholds: np.ndarray, gains: np.ndarray, subsets: Mapping[int, Sequence[int]]
     ) -> Tree:
         return replace(
             self,
@@ -147,9 +148,11 @@ def _count_bins(
     totals, offsets = np.bincount(classes, minlength=n_classes), {}
     counts = np.empty((n_classes, widths[inputs].sum()), np.min_scalar_type(len(classes)))
     for index, width, end in zip(inputs.tolist(), widths[inputs].tolist(), widths[inputs].cumsum().tolist()):
-        if width == 2:
+        if width == 1:
+            counts[:, end - 1] = totals
+        elif width == 2:
             # Flags are seldom set, so only their ones are visited.
-            counts[:, end - 1] = ones = np.bincount(classes.compress(bins[index].view(bool)), minlength=n_classes)
+            counts[:, end - 1] = ones = np.bincount(classes.compress(bins[index] != 0), minlength=n_classes)
             counts[:, end - 2] = totals - ones
         else:
             if width not in offsets:
@@ -173,17 +176,14 @@ def best_splits(
     all_above, all_rows = (each[:, : widths[0]].sum(axis=1, keepdims=True) for each in (above, rows))
     bin_numbers = np.tile(np.arange(len(owner)) - starts[owner], (len(counts), 1))
     for own in map(slice, starts[is_category], (starts + widths)[is_category]):
-        prior = _CATEGORY_PRIOR_ROWS * all_above / np.maximum(all_rows, 1)
-        order = np.argsort((above[:, own] + prior) / (rows[:, own] + _CATEGORY_PRIOR_ROWS), kind="stable")
+        prior = CATEGORY_PRIOR_ROWS * all_above / np.maximum(all_rows, 1)
+        order = np.argsort((above[:, own] + prior) / (rows[:, own] + CATEGORY_PRIOR_ROWS), kind="stable")
         for each in (above, rows, bin_numbers):
             each[:, own] = np.take_along_axis(each[:, own], order, axis=1)
 
     # Every input's bins add up to the whole leaf, so one running sum serves all inputs.
     left_above, left_rows = above.cumsum(axis=1) - owner * all_above, rows.cumsum(axis=1) - owner * all_rows
-    right_rows = all_rows - left_rows
-    imbalance = left_above * all_rows - all_above * left_rows
-    allowed = (left_rows >= min_rows) & (right_rows >= min_rows)
-    gains = np.divide(imbalance**2, left_rows * right_rows * all_rows, out=np.zeros_like(rows), where=allowed)
+    gains = split_gains(left_above, left_rows, all_above, all_rows, min_rows)
 
     last_left, gain = gains.argmax(axis=1), gains.max(axis=1)
     chosen = owner[last_left]
@@ -191,10 +191,20 @@ def best_splits(
         leaf: sorted(bin_numbers[leaf, last_left[leaf] + 1 : (starts + widths)[chosen[leaf]]].tolist())
         for leaf in np.flatnonzero((gain > 0) & is_category[chosen]).tolist()
     }
-    thresholds = np.where((gain > 0) & ~is_category[chosen], last_left - starts[chosen] + 1, MOST_BINS)
+    thresholds = np.where((gain > 0) & ~is_category[chosen], last_left - starts[chosen] + 1, _NEVER)
     return inputs[chosen], thresholds, gain, subsets
 
 
+def split_gains(
+    left_above: np.ndarray, left_rows: np.ndarray, all_above: np.ndarray, all_rows: np.ndarray, min_rows: int
+) -> np.ndarray:
+    """By how much each split reduces the gradient's sum of squares; 0 if it leaves a side under ``min_rows``."""
+    right_rows = all_rows - left_rows
+    imbalance = left_above * all_rows - all_above * left_rows
+    allowed = (left_rows >= min_rows) & (right_rows >= min_rows)
+    return np.divide(imbalance**2, left_rows * right_rows * all_rows, out=np.zeros_like(left_rows), where=allowed)
+
+
 def count_residuals(tree: Tree, bins: np.ndarray, residuals: np.ndarray, fitted: np.ndarray) -> np.ndarray:
     """Count the ``fitted`` rows by leaf and residual cell."""
     middle = _RESIDUAL_CELLS // 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from slotcast.operators.panel import with_position
 from slotcast.storage import checkpoint
 
 NULL_CODE = -1
+UNSEEN_CODE = -2
 PEERS = "n_peers"
 
 
@@ -24,6 +26,23 @@ def with_label_codes(rows: DataFrame, column: str, name: str) -> DataFrame:
     return coded.selectExpr(*map(quote, rows.columns), f"int(coalesce({quote(name)}, {NULL_CODE})) AS {quote(name)}")
 
 
+def text_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number the distinct texts of several columns in one pass, as (_column, _text, _code). Columns go by position."""
+    texts = ", ".join(f"string({quote(name)})" for name in columns)
+    distinct = rows.selectExpr(f"posexplode(array({texts})) AS (_column, _text)").dropna().distinct()
+    return checkpoint(with_position(distinct, ["_column"], ["_text"], "_code"))
+
+
+def with_text_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace texts by their codes. They are compared whole, so no two share one. Null and unseen have their own."""
+    for position, name in enumerate(columns):
+        known = vocabulary.where(f"_column = {position}").drop("_column")
+        matched = lookup(with_columns(rows, {"_text": f"string({quote(name)})"}), known, "_text")
+        code = f"nvl2(_text, coalesce(_code, {UNSEEN_CODE}), {NULL_CODE})"
+        rows = with_columns(matched, {name: code}).drop("_text", "_code")
+    return rows
+
+
 @dataclass(frozen=True)
 class TargetEncoder:
     """Encodes a key by the mean target of a row's peers, shrunk towards the overall mean.

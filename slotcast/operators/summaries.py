@@ -13,6 +13,7 @@ from slotcast.session import parallelism
 
 _PARTIALS = "key string, summary binary"
 _FAN_IN = 64
+_HELD_BYTES = 64 * 2**20
 
 Summaries = Iterable[tuple[Hashable, Any]]
 
@@ -23,6 +24,7 @@ def reduce_summaries(
     merge: Callable[[Any, Any], Any],
     finish: Callable[[Any, Any], Any] = lambda key, summary: summary,
     n_tasks: int | None = None,
+    growing_bytes: Callable[[Any], int] | None = None,
 ) -> dict:
     """Summarise every batch of rows under some keys, merge per key, and return each key's finished result.
 
@@ -30,22 +32,35 @@ def reduce_summaries(
     task to receive more than ``_FAN_IN`` of one key. That depends on ``n_tasks``, the most partitions that ``rows``
     can have, which is looked up unless the caller knows it. Only what ``finish`` returns is collected; keys must be
     bounded by a schema or a model, not by the data.
+
+    Summaries that grow with the rows are measured by ``growing_bytes``. A task then passes on what it holds whenever
+    that exceeds ``_HELD_BYTES``, and receives its keys in order, so that it can finish them one by one.
     """
+    size, limit = growing_bytes or (lambda summary: 0), _HELD_BYTES
 
-    def merged(summaries: Summaries) -> dict:
-        totals = {}
+    def merged(summaries: Summaries) -> Iterator[dict]:
+        totals, held, previous = {}, 0, None
         for key, summary in summaries:
-            totals[key] = merge(totals[key], summary) if key in totals else summary
-        return totals
+            if held > limit and key != previous:
+                yield totals
+                totals, held = {}, 0
+            if key in totals:
+                held, summary = held - size(totals[key]), merge(totals[key], summary)
+            totals[key], held, previous = summary, held + size(summary), key
+        yield totals
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _encode(merged(pair for batch in filter(len, batches) for pair in summarise(batch)))
+        return map(_encode, merged(pair for batch in filter(len, batches) for pair in summarise(batch)))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _encode(merged(_decode(batches)))
+        return map(_encode, merged(_decode(batches)))
 
     def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _encode({key: finish(key, total) for key, total in merged(_decode(batches)).items()})
+        for totals in merged(_decode(batches)):
+            yield _encode({key: finish(key, total) for key, total in totals.items()})
+
+    def reduced(shuffled: DataFrame, step: Callable) -> DataFrame:
+        return (shuffled.sortWithinPartitions("key") if growing_bytes else shuffled).mapInArrow(step, _PARTIALS)
 
     partials = rows.mapInArrow(start, _PARTIALS)
     width = parallelism(rows.sparkSession)
@@ -56,9 +71,9 @@ def reduce_summaries(
         n_reducers = max(n_groups, width)
         first = F.pmod(F.hash("key"), n_reducers)
         partials = partials.withColumn("task", (first + place % n_groups) % n_reducers)
-        partials = partials.repartitionById(n_reducers, "task").mapInArrow(combine, _PARTIALS)
+        partials = reduced(partials.repartitionById(n_reducers, "task"), combine)
         place = F.pmod(F.spark_partition_id() - first, n_reducers)
-    results = partials.repartition("key").mapInArrow(conclude, _PARTIALS)
+    results = reduced(partials.repartition("key"), conclude)
     return dict(pickle.loads(row.summary) for row in results.collect())
 
 
