@@ -1,4 +1,4 @@
-"""Cross-validation folds that never split a group. Each operator returns one (group, fold) row per group."""
+"""Cross-validation folds that never split a group: hashed, or balanced and returned as (group, fold) rows."""
 
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +18,15 @@ def fold_or_none(rows: DataFrame) -> str:
     return f"coalesce({FOLD}, {NO_FOLD})" if FOLD in rows.columns else str(NO_FOLD)
 
 
+def hashed_fold(group: str, seed: int, n_folds: int = N_FOLDS) -> str:
+    """SQL for a fold that follows from the seed and the group's key alone. Suits very many groups.
+
+    It needs no shuffle, and no group moves as the table grows. Folds get about equally many groups, whatever their
+    sizes. The key is hashed as text, so it does not matter which type a reader has given it.
+    """
+    return f"int(pmod(xxhash64({int(seed)}L, string({quote(group)})), {n_folds}))"
+
+
 def dealt_folds(rows: DataFrame, group: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Deal groups to the folds in turn, largest first, ties by key. Suits many groups of similar size."""
     ranked = with_position(rows.groupBy(group).count(), [], ["-count", quote(group)], "position")

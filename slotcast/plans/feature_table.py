@@ -6,6 +6,7 @@ shuffled once, by scenario, and that one pass joins, derives and fills them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.catalogue import FORMULAS, cyclic_hour
-from slotcast.functions.sql import double_array, nan_to_null, numeric_columns, quote, with_columns
-from slotcast.operators.encoding import PEERS, TargetEncoder
+from slotcast.functions.sql import double_array, nan_to_null, numeric_columns, with_columns
+from slotcast.operators.encoding import PEERS, TargetEncoder, text_vocabulary, with_text_codes
 from slotcast.operators.fill import fill_within_series
-from slotcast.operators.folds import FOLD, dealt_folds
+from slotcast.operators.folds import FOLD, dealt_folds, hashed_fold
 from slotcast.operators.impute import Imputer
-from slotcast.operators.lookup import lookup, small_table
+from slotcast.operators.lookup import lookup, require_unique, small_table
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.panel import Panel
 from slotcast.operators.series import stat_aggregates
@@ -33,6 +34,8 @@ from slotcast.sources.score_files import write_feature_lists
 from slotcast.sources.tables import stack_splits, with_split
 from slotcast.storage import checkpoint, read_document, write_document, write_table
 
+log = logging.getLogger(__name__)
+
 _WHOLE_NUMBERS = {history.TIME_INDEX: pa.int64(), GROUP: pa.int32()}
 
 
@@ -42,7 +45,7 @@ class FeatureModel:
 
     ``measures`` and ``texts`` name the slots' own numeric and text inputs. ``layouts`` and ``scenarios``
     hold the inputs per key, and ``unlisted`` the cluster and group of a layout that is not listed.
-    ``folds`` are those on which the ``encoder`` was fitted.
+    ``folds`` are those on which the ``encoder`` was fitted, and ``vocabulary`` has the code of every training text.
     """
 
     recipe: FeatureRecipe
@@ -54,6 +57,7 @@ class FeatureModel:
     encoder: TargetEncoder | None = None
     imputer: Imputer | None = None
     folds: DataFrame | None = None
+    vocabulary: DataFrame | None = None
 
     @property
     def categorical(self) -> tuple[str, ...]:
@@ -77,9 +81,14 @@ class FeatureModel:
         keys = with_split(test.select(LAYOUT).distinct(), TEST)
         return self.encoder.count_unfitted(with_layouts(keys, self.layouts, self.unlisted) if self.layouts else keys)
 
+    def count_texts(self) -> dict[str, int]:
+        """Count each text input's distinct training values, null aside."""
+        counts = dict(self.vocabulary.groupBy("_column").count().collect()) if self.texts else {}
+        return {name: counts.get(position, 0) for position, name in enumerate(self.texts)}
+
     def save(self, spark: SparkSession, folder: str) -> None:
-        peers = self.encoder and self.encoder.peers
-        tables = {"layouts": self.layouts, "scenarios": self.scenarios, "peers": peers, "folds": self.folds}
+        tables = {name: getattr(self, name) for name in ("layouts", "scenarios", "folds", "vocabulary")}
+        tables["peers"] = self.encoder and self.encoder.peers
         tables = {name: table for name, table in tables.items() if table is not None}
         for name, table in tables.items():
             write_table(table, f"{folder}/{name}")
@@ -88,6 +97,7 @@ class FeatureModel:
             "measures": self.measures,
             "texts": self.texts,
             "unlisted": self.unlisted,
+            "encoded_key": self.encoder and self.encoder.key,
             "prior": self.encoder and self.encoder.prior,
             "imputer": asdict(self.imputer),
             "tables": list(tables),
@@ -108,19 +118,20 @@ class FeatureModel:
             tables.get("layouts"),
             state["unlisted"],
             tables.get("scenarios"),
-            TargetEncoder(recipe.encoding.key, tables["peers"], state["prior"]) if "peers" in tables else None,
+            TargetEncoder(state["encoded_key"], tables["peers"], state["prior"]) if "peers" in tables else None,
             Imputer(**state["imputer"]),
             tables.get("folds"),
+            tables.get("vocabulary"),
         )
 
     def derive(self, slots: DataFrame, folds: DataFrame | None = None) -> Matrix:
         """Compute every input from unfilled values, then fill within scenarios."""
         recipe = self.recipe
-        # A text is coded by 52 bits of its hash, which a double holds exactly.
-        codes = {name: f"shiftright(xxhash64({quote(name)}), 12)" for name in self.texts}
+        if recipe.fold_seed is not None:
+            slots = with_hashed_folds(slots, _fold_group(slots), recipe.fold_seed)
         own = [*self.measures, *self.texts]
         # Packing the measures now keeps the rows narrow through the shuffle and the windows.
-        packed = with_columns(with_columns(slots, codes), {"_own_inputs": double_array(own)})
+        packed = with_columns(with_text_codes(slots, self.vocabulary, self.texts), {"_own_inputs": double_array(own)})
         panel = history.scenario_panel(packed, max([history.REACH, *recipe.spans]))
         if SCENARIO in slots.columns:
             panel = history.with_history(panel, recipe.history, recipe.lagged, recipe.rolled, recipe.spans)
@@ -178,20 +189,21 @@ def fit_features(
     texts = [name for name, kind in slots.dtypes if recipe.text_inputs and kind == "string" and name not in reserved]
 
     uses_layouts = recipe.layout_formulas and layouts is not None and LAYOUT in slots.columns
-    fold_group = SCENARIO if SCENARIO in slots.columns else ID
-    (layout_inputs, unlisted), folds = concurrently(
+    deals_folds = (with_folds or recipe.encoding) and recipe.fold_seed is None
+    (layout_inputs, unlisted), folds, vocabulary = concurrently(
         train.sparkSession,
         [
             lambda: _fit_layouts(recipe, train, layouts) if uses_layouts else (None, None),
-            lambda: dealt_folds(train, fold_group) if with_folds or recipe.encoding else None,
+            lambda: dealt_folds(train, _fold_group(slots)) if deals_folds else None,
+            lambda: text_vocabulary(slots.where(IS_TRAIN), texts) if texts else None,
         ],
     )
-    model = FeatureModel(recipe, measures, texts, layout_inputs, unlisted)
+    model = FeatureModel(recipe, measures, texts, layout_inputs, unlisted, vocabulary=vocabulary)
     summarised = [name for name in recipe.summarised if name in measures]
     if summarised and SCENARIO in slots.columns and not recipe.own_summaries:
         model = replace(model, scenarios=history.scenario_stats(train, [SCENARIO], summarised))
     if recipe.encoding:
-        model = _fit_encoder(model, train, folds)
+        model = _fit_encoder(model, slots.where(IS_TRAIN), folds)
 
     store = partial(write_table, path=f"{work_dir}/series_filled", dictionaries=False, parts=[SPLIT])
     filled = model.derive(slots, folds).transform(store)
@@ -199,6 +211,15 @@ def fit_features(
     return replace(model, imputer=imputer), imputer.complete(filled)
 
 
+def with_hashed_folds(slots: DataFrame, group: str, seed: int) -> DataFrame:
+    """Give the training slots the fold of their group, and the others none."""
+    return with_columns(slots, {FOLD: f"if({IS_TRAIN}, {hashed_fold(group, seed)}, NULL)"})
+
+
+def _fold_group(slots: DataFrame) -> str:
+    return SCENARIO if SCENARIO in slots.columns else ID
+
+
 def _fit_layouts(recipe: FeatureRecipe, train: DataFrame, layouts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Gather all per-layout inputs in one table, so that the slots are joined only once.
 
@@ -206,7 +227,7 @@ def _fit_layouts(recipe: FeatureRecipe, train: DataFrame, layouts: DataFrame) ->
     """
 
     def describe() -> DataFrame:
-        table = described = describe_layouts(layouts, recipe.layout_formulas)
+        table = described = describe_layouts(require_unique(layouts, LAYOUT), recipe.layout_formulas)
         for source, names in ((layouts, recipe.raw_factors), (described, recipe.derived_factors)):
             if names:
                 table = table.join(layout_factors(source, names), LAYOUT)
@@ -225,13 +246,20 @@ def _fit_layouts(recipe: FeatureRecipe, train: DataFrame, layouts: DataFrame) ->
     return checkpoint(table), {name: clusters.of_unlisted for name, clusters in clusterings.items()}
 
 
-def _fit_encoder(model: FeatureModel, train: DataFrame, folds: DataFrame) -> FeatureModel:
-    key = model.recipe.encoding.key
-    rows = lookup(train, folds, folds.columns[0])
-    if key not in rows.columns:
-        if model.layouts is None or key not in model.layouts.columns:
+def _fit_encoder(model: FeatureModel, train: DataFrame, folds: DataFrame | None) -> FeatureModel:
+    """Encode by the recipe's key. If that is a cluster and there are none, each layout stands for itself."""
+    key, name, _ = model.recipe.encoding
+    if key not in train.columns:
+        if LAYOUT not in train.columns:
+            log.warning("skipped %s, as the slots have no %s", name, LAYOUT)
             return model
-        rows = lookup(rows, model.layouts.select(LAYOUT, key), LAYOUT)
+        if model.layouts is not None and key in model.layouts.columns:
+            train = lookup(train, model.layouts.select(LAYOUT, key), LAYOUT)
+        else:
+            log.warning("there is no %s, so %s encodes the target by %s", key, name, LAYOUT)
+            key = LAYOUT
+    group = _fold_group(train)
+    rows = with_hashed_folds(train, group, model.recipe.fold_seed) if folds is None else lookup(train, folds, group)
     return replace(model, encoder=TargetEncoder.fit(rows, key, TARGET), folds=folds)
 
 

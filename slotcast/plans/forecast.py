@@ -20,7 +20,7 @@ from slotcast.operators.folds import FOLD, packed_folds
 from slotcast.operators.lookup import lookup
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.selection import RANK
-from slotcast.plans.feature_table import FeatureModel, fit_features
+from slotcast.plans.feature_table import FeatureModel, fit_features, with_hashed_folds
 from slotcast.plans.importance_report import SECTIONS
 from slotcast.plans.recipes import FILLED_MEASURES, FeatureRecipe, ForecastRecipe, Selection
 from slotcast.plans.serving import Forecaster
@@ -62,22 +62,35 @@ def run_forecast(
     These are named by version, so several versions can share a folder. A ``resumable`` run also stores its
     models there as they grow, and a rerun after a stop goes on from them.
     """
-    spark = train.sparkSession
+    with scratch_folder(train.sparkSession) as scratch:
+        features, inputs = inputs_with_folds(recipe.features, recipe.fold_group, train, test, layouts, scratch)
+        return forecast_from_inputs(recipe, features, inputs, test, output_dir, save_model, resumable)
+
+
+def forecast_from_inputs(
+    recipe: ForecastRecipe,
+    features: FeatureModel,
+    inputs: Matrix,
+    test: DataFrame,
+    output_dir: str,
+    save_model: bool = False,
+    resumable: bool = False,
+) -> Forecast:
+    """Do the part of ``run_forecast`` that follows ``inputs_with_folds``."""
+    spark = test.sparkSession
     train_models = partial(boost_resumably, folder=f"{output_dir}/fits") if resumable else boost
     fits = fold_fits(recipe.settings, recipe.seeds)
-    with scratch_folder(spark) as scratch:
-        features, inputs = inputs_with_folds(recipe.features, recipe.fold_group, train, test, layouts, scratch)
-        with training_set(inputs, ID, TARGET, recipe.settings.bins, features.categorical) as data:
-            ensemble = Ensemble(data.binning, train_models(data, fits))
-            trained = list(ensemble.models)
-            importance = _ranked_importance(ensemble, recipe, inputs)
-            chosen = _choose_inputs(recipe, ensemble, importance, inputs, output_dir)
-            if len(chosen) < len(inputs.names):
-                with data.narrowed(chosen) as kept:
-                    ensemble = Ensemble(kept.binning, train_models(kept, fits))
-                trained += ensemble.models
-        predictions = ensemble.predict(inputs, [SPLIT, ID, FOLD, TARGET])
-        predictions = write_table(predictions, f"{output_dir}/predictions_{recipe.name}")
+    with training_set(inputs, ID, TARGET, recipe.settings.bins, features.categorical) as data:
+        ensemble = Ensemble(data.binning, train_models(data, fits))
+        trained = list(ensemble.models)
+        importance = _ranked_importance(ensemble, recipe, inputs)
+        chosen = _choose_inputs(recipe, ensemble, importance, inputs, output_dir)
+        if len(chosen) < len(inputs.names):
+            with data.narrowed(chosen) as kept:
+                ensemble = Ensemble(kept.binning, train_models(kept, fits))
+            trained += ensemble.models
+    predictions = ensemble.predict(inputs, [SPLIT, ID, FOLD, TARGET])
+    predictions = write_table(predictions, f"{output_dir}/predictions_{recipe.name}")
 
     ranking = importance.selectExpr("*", f"array_contains({text_array(chosen)}, feature) AS kept")
     # After a top-n selection the first ranking is the one that explains it; after pruning, the last is current.
@@ -97,6 +110,8 @@ def run_forecast(
         "inputs_dropped": len(inputs.names) - len(chosen),
         "trees_per_model": [len(model.trees) for model in ensemble.models],
         "models_at_round_limit": sum(len(model.errors) > recipe.settings.max_rounds for model in trained),
+        "text_categories": features.count_texts(),
+        "target_encoded_by": features.encoder and features.encoder.key,
         "unfitted_test_keys": features.count_unfitted(test),
         "submission": f"{name}.csv",
         "dropped": sorted(set(inputs.names) - set(chosen)),
@@ -122,7 +137,9 @@ def inputs_with_folds(
     """Fit features, and give the training rows folds that hold out whole layouts or else whole scenarios."""
     by_layout = fold_group == LAYOUT and LAYOUT in train.columns
     features, inputs = fit_features(recipe, train, test, layouts, work_dir, with_folds=not by_layout)
-    if by_layout:
+    if by_layout and recipe.fold_seed is not None:
+        inputs = inputs.transform(lambda frame: with_hashed_folds(frame, LAYOUT, recipe.fold_seed))
+    elif by_layout:
         folds = with_split(packed_folds(train, LAYOUT), TRAIN)
         inputs = inputs.transform(lambda frame: lookup(frame, folds, [SPLIT, LAYOUT]))
     return features, inputs

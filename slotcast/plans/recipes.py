@@ -1,4 +1,4 @@
-"""The ten versions of the forecast, as data: which features each builds, and how it trains on them."""
+"""The versions of the forecast, as data: which features each builds, and how it trains on them."""
 
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -73,6 +73,8 @@ class FeatureRecipe:
     own_summaries: bool = False
     # From the target.
     encoding: Encoding | None = None
+    # With a seed, folds are hashed rather than balanced, and so stay the same as the tables grow.
+    fold_seed: int | None = None
     # Gaps.
     flags: bool = True
     median_rank_error: float = 0.0
@@ -200,5 +202,7 @@ FORECASTS = {
             seeds=ENSEMBLE_SEEDS,
             fold_group=LAYOUT,
         ),
+        # The slots' own columns and nothing else, with every text as a category.
+        ForecastRecipe("plain", replace(FILLED_MEASURES, text_inputs=True), _DEEP, importance="gain_share"),
     )
 }

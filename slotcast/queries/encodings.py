@@ -1,12 +1,14 @@
 """Cross-validation folds, and the out-of-fold target encodings that build on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators.encoding import PEERS, TargetEncoder
-from slotcast.operators.folds import FOLD, dealt_folds, packed_folds
+from slotcast.operators.folds import FOLD, dealt_folds, hashed_fold, packed_folds
 from slotcast.operators.lookup import lookup
 from slotcast.plans.layouts import CLUSTER, LayoutClusters, with_layouts
-from slotcast.plans.recipes import ENCODING_SMOOTHING, FEATURES_V3
+from slotcast.plans.recipes import ENCODING_SMOOTHING, ENSEMBLE_SEEDS, FEATURES_V3
 from slotcast.schema import ID, IS_TEST, IS_TRAIN, LAYOUT, SCENARIO, SLOT_KEYS, SPLIT, TARGET, TRAIN
 from slotcast.sources.tables import Warehouse, with_split
 from slotcast.storage import new_folder, write_document
@@ -24,6 +26,13 @@ def layout_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(train, packed_folds(train, LAYOUT), LAYOUT).select(ID, LAYOUT, FOLD)
 
 
+def stable_group_folds(spark: SparkSession, data_dir: str, seeds: Sequence[int] = ENSEMBLE_SEEDS) -> DataFrame:
+    """Each slot's fold under several seeds, by a hash of its scenario, which no growth of the tables changes."""
+    folds = ", ".join(f"struct({seed} AS seed, {hashed_fold(SCENARIO, seed)} AS {FOLD})" for seed in seeds)
+    slots = Warehouse(spark, data_dir).slots.selectExpr(SPLIT, ID, SCENARIO, f"inline(array({folds}))")
+    return slots.select("seed", SPLIT, ID, SCENARIO, FOLD)
+
+
 def layout_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slot's layout as its mean delay, taken out of fold for training slots."""
     slots, name = slots_with_folds(Warehouse(spark, data_dir)), "layout_id_target_enc"

@@ -1,12 +1,23 @@
+from dataclasses import replace
+from itertools import combinations
+
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from slotcast.operators.encoding import TargetEncoder, with_label_codes
-from slotcast.operators.folds import dealt_folds, packed_folds
+from slotcast.operators.folds import dealt_folds, hashed_fold, packed_folds
 from slotcast.operators.lookup import small_table
-from tests.support import to_pandas
+from slotcast.plans.feature_table import FeatureModel, fit_features
+from slotcast.plans.forecast import inputs_with_folds
+from slotcast.plans.recipes import FEATURES_V2, FEATURES_V3, FEATURES_V4
+from slotcast.queries.encodings import stable_group_folds
+from slotcast.schema import TARGET
+from slotcast.sources.tables import Warehouse
+from tests.support import physical_plan, to_pandas
+
+SLOTS = f"id long, layout_id long, scenario_id long, {TARGET} double"
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)
@@ -26,6 +37,64 @@ def test_dealing_starts_with_the_largest_group(spark):
     assert dict(dealt_folds(rows, "run", n_folds=3).collect()) == {"d": 0, "b": 1, "a": 2, "c": 0}
 
 
+@pytest.mark.parametrize("spacing", [1, 5, 2**32])
+def test_hashed_folds_are_balanced_and_independent_however_regular_the_keys(spark, spacing):
+    seeds, n_groups = (42, 10, 2026), 250_000
+    groups = spark.range(n_groups).selectExpr(f"id * {spacing} AS run")
+    folds = to_pandas(groups.selectExpr(*(f"{hashed_fold('run', seed)} AS s{seed}" for seed in seeds)))
+    sizes = [size for name in folds for size in np.bincount(folds[name])]
+    sizes += [(folds[first] == folds[second]).sum() for first, second in combinations(folds, 2)]
+    assert len(sizes) == 18
+    np.testing.assert_allclose(sizes, n_groups / 5, atol=2 * n_groups**0.5)
+
+
+def test_hashed_folds_need_no_exchange_and_follow_the_key_alone(spark, data_dir):
+    rows = stable_group_folds(spark, data_dir)
+    found = to_pandas(rows, ["seed", "split", "id"])
+    assert "Exchange" not in physical_plan(rows) and len(found) == 3 * Warehouse(spark, data_dir).slots.count()
+    assert (found.groupby(["seed", "scenario_id"]).fold.nunique() == 1).all()
+    some = found.loc[10].groupby("scenario_id").fold.first()[::7]
+    as_text = small_table(spark, zip(some.index.astype(str)), "run string")
+    assert to_pandas(as_text.selectExpr(f"{hashed_fold('run', 10)} AS fold")).fold.tolist() == some.tolist()
+
+
+@pytest.mark.parametrize("group", ["scenario_id", "layout_id"])
+def test_a_forecast_with_a_fold_seed_holds_out_and_encodes_by_hash(spark, tmp_path, group):
+    slots = small_table(spark, [(n, n % 7, n // 3, float(n)) for n in range(90)], SLOTS)
+    recipe = replace(FEATURES_V2, fold_seed=3)
+    model, inputs = inputs_with_folds(recipe, group, slots, slots, None, str(tmp_path))
+    hashes = f"{hashed_fold(group, 3)} AS held_out", f"{hashed_fold('scenario_id', 3)} AS left_out"
+    found = to_pandas(inputs.to_columns(["split", *slots.columns, "fold"]).selectExpr("*", *hashes), ["split", "id"])
+    train = found.loc["train"]
+    assert model.folds is None and found.fold["test"].isna().all() and (train.fold == train.held_out).all()
+    peers = [(train.layout_id == row.layout_id) & (train.left_out != row.left_out) for row in train.itertuples()]
+    np.testing.assert_allclose(train.layout_id_target_enc, [train[TARGET][rows].mean() for rows in peers])
+
+
+@pytest.mark.parametrize(("recipe", "sites"), [(FEATURES_V3, None), (FEATURES_V4, [(1, 9.0)])])
+def test_without_clusters_the_smoothed_encoding_goes_by_layout(spark, tmp_path, caplog, recipe, sites):
+    train = small_table(spark, [(1, 1, 1, 2.0), (2, 1, 2, 4.0), (3, 2, 3, 12.0)], SLOTS)
+    test = small_table(spark, [(4, 1, 4, None), (5, 3, 4, None)], SLOTS).drop(TARGET)
+    layouts = sites and small_table(spark, sites, "layout_id long, ceiling_height_m double")
+    model, inputs = fit_features(recipe, train, test, layouts, str(tmp_path))
+    # The overall mean is 6, and weighs as much as ten rows.
+    expected = [64 / 11, 62 / 11, 6, 66 / 12, 6]
+    np.testing.assert_allclose(to_pandas(inputs.to_columns(["id"]), "id").layout_cluster_target_enc, expected)
+    assert "encodes the target by layout_id" in caplog.text and model.count_unfitted(test) == 1
+    model.save(spark, str(tmp_path / "model"))
+    served = FeatureModel.load(spark, str(tmp_path / "model")).transform(test).to_columns(["id"])
+    np.testing.assert_allclose(to_pandas(served, "id").layout_cluster_target_enc, expected[3:])
+
+
+def test_a_layout_table_with_a_repeated_key_is_refused(spark, tmp_path):
+    (tmp_path / "layout_info.csv").write_text("layout_id,robot_total\n1,5\n2,6\n2,6\n,7\n,8\n")
+    tables, train = Warehouse(spark, tmp_path), small_table(spark, [(1, 2, 1, 2.0)], SLOTS)
+    with pytest.raises(ValueError, match=r"one row per layout_id has several for \[2\]"):
+        tables.layouts.count()
+    with pytest.raises(ValueError, match="one row per layout_id"):
+        fit_features(FEATURES_V2, train, None, tables.table("layout_info"), str(tmp_path))
+
+
 def test_label_codes_follow_sorted_order(spark):
     rows = small_table(spark, enumerate(["b", "a", None, "b"]), "id long, kind string")
     assert to_pandas(with_label_codes(rows, "kind", "code"), "id").code.tolist() == [1, 0, -1, 1]
