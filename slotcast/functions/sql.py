@@ -4,7 +4,7 @@ Wide projections are built from text because a ``Column`` costs several calls in
 operator, which adds up to seconds over a few hundred features.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
@@ -70,10 +70,10 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*columns.values()) if expressions else rows
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Make null the only marker of a missing number, so that aggregates skip it."""
+def nan_to_null(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Make null the one marker of a missing number, in all columns or ``only`` some, so that aggregates skip it."""
     floats = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    return with_columns(rows, {name: f"nanvl({quote(name)}, NULL)" for name in floats})
+    return with_columns(rows, {name: f"nanvl({quote(name)}, NULL)" for name in floats if only is None or name in only})
 
 
 def numeric_columns(rows: DataFrame, excluding: Iterable[str] = ()) -> list[str]:

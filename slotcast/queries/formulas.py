@@ -1,12 +1,14 @@
 """Row-level features, one formula family per query."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions import catalogue
 from slotcast.functions.catalogue import FORMULAS
+from slotcast.functions.column_formulas import derive_columns
+from slotcast.functions.sql import quote
 from slotcast.operators.lookup import lookup
 from slotcast.plans.history import RELATIVE_CONGESTION, relative_congestion
 from slotcast.plans.layouts import describe_layouts
@@ -75,6 +77,32 @@ def guarded_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _only_derived(messages, wanted, [MESSAGE, ID]).distinct()
 
 
+def custom_formula_features(
+    spark: SparkSession, data_dir: str, formulas: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The caller's own formulas over each slot and its layout, and the names of those that had to be skipped.
+
+    The default ones measure jams. Their two on aisles need ``total_aisle_length``, which few layout tables have.
+    """
+    tables, formulas = Warehouse(spark, data_dir), _jam_formulas() if formulas is None else formulas
+    rows, skipped = derive_columns(_at_sites(tables.slots, tables), formulas)
+    applied = (quote(name) for name in formulas if name not in skipped)
+    return rows.select(SPLIT, ID, *applied, F.lit(",".join(skipped)).alias("skipped"))
+
+
+def _jam_formulas() -> dict[str, Column]:
+    congestion = F.col(CONGESTION)
+    return {
+        "load_per_risk": F.try_divide("jam_load", F.col("jam_risk") + 1),
+        "jam_risk": congestion * (1 + F.col("low_battery_ratio")),
+        "jam_load": F.col("order_inflow_15m") * congestion / 100,
+        "area_stress": F.when(F.isnull("area_per_robot"), congestion).otherwise(F.col("area_per_robot") * congestion),
+        "area_per_robot": F.try_divide("floor_area_sqm", F.col("robot_total") + 1.0),
+        "aisle_risk": F.col("aisle_load") * F.col("jam_risk"),
+        "aisle_load": F.try_divide("robot_active", F.col("total_aisle_length") + 0.1),
+    }
+
+
 def _at_sites(rows: DataFrame, tables: Warehouse) -> DataFrame:
     return lookup(rows, tables.layouts.drop(LAYOUT_TYPE), LAYOUT)
 

@@ -121,3 +121,15 @@ SELECT message_id, id,
     staff_on_floor / nullif(robot_active + 1, 0) AS human_robot_density
 FROM prepared
 """
+
+CUSTOM_FORMULA_FEATURES = f"""
+WITH {SLOTS}, {LAYOUTS}, jams AS (
+    SELECT *, congestion_score * (1 + low_battery_ratio) AS jam_risk,
+        order_inflow_15m * congestion_score / 100 AS jam_load,
+        floor_area_sqm / nullif(robot_total + 1, 0) AS area_per_robot
+    {_AT_SITES}
+)
+SELECT split, id, jam_load / nullif(jam_risk + 1, 0) AS load_per_risk, jam_risk, jam_load,
+    coalesce(area_per_robot, 1) * congestion_score AS area_stress, area_per_robot, 'aisle_load,aisle_risk' AS skipped
+FROM jams
+"""
