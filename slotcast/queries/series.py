@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.operators.autoregression import REACH, Autoregression
 from slotcast.operators.lookup import lookup
 from slotcast.operators.panel import sum_before
 from slotcast.operators.series import with_running_stats
 from slotcast.plans import history
-from slotcast.schema import ID, INFLOW, LAGGED_SIGNALS, SCENARIO, SIGNALS, SPLIT
+from slotcast.schema import ID, INFLOW, LAGGED_SIGNALS, LAYOUT, SCENARIO, SIGNALS, SPLIT
 from slotcast.sources.tables import Warehouse
 
 
@@ -38,6 +39,16 @@ def causal_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr(SPLIT, ID, *running, "coalesce(inflow_before, 0) AS inflow_before")
 
 
+def autoregressive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four signals 15 and 30 minutes ahead, by an autoregression of their changes that is fitted per site."""
+    tables = Warehouse(spark, data_dir)
+    model = Autoregression.fit(history.scenario_panel(tables.train, REACH), LAYOUT, LAGGED_SIGNALS)
+    forecasts = model.forecast(history.scenario_panel(tables.slots, REACH), [SPLIT, ID], scope="layout")
+    names = {"coef_1": "coef_1", "coef_2": "coef_2", "next_1": "forecast_15m", "next_2": "forecast_30m"}
+    rounded = (f"round({column}, 9) AS {name}" for column, name in names.items())
+    return forecasts.selectExpr(SPLIT, ID, "feature", "fit_scope", "n_fitted", *rounded)
+
+
 def scenario_stats_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's training means and deviations, for the slots of both tables; nulls for a new scenario."""
     tables = Warehouse(spark, data_dir)

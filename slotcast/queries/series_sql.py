@@ -55,3 +55,30 @@ SCENARIO_STATS_OWN = f"""
 WITH {SLOTS}, stats AS (SELECT split, scenario_id, {each(SCENARIO_STATS, SIGNALS)} FROM slots GROUP BY ALL)
 SELECT split, id, stats.* EXCLUDE (split, scenario_id) FROM slots JOIN stats USING (split, scenario_id)
 """
+
+AUTOREGRESSIVE_FEATURES = f"""
+WITH {SLOTS}, readings AS (
+    {each("SELECT split, id, layout_id, scenario_id, '@' AS feature, @ AS x FROM slots", LAGGED_SIGNALS, " UNION ALL ")}
+), changes AS (
+    SELECT *, x - lag(x) OVER w AS d, lag(x) OVER w - lag(x, 2) OVER w AS p, lead(x) OVER w - x AS y
+    FROM readings WINDOW w AS (PARTITION BY split, scenario_id, feature ORDER BY id)
+), fits AS (
+    SELECT feature, layout_id, struct_pack(
+        fit_scope := if(layout_id IS NULL, 'pooled', 'layout'),
+        n_fitted := count(*),
+        a := (sum(d * y) - sum(d * p) * sum(p * y) / sum(p * p)) / (sum(d * d) - sum(d * p) ^ 2 / sum(p * p)),
+        b := (sum(p * y) - sum(d * p) * sum(d * y) / sum(d * d)) / (sum(p * p) - sum(d * p) ^ 2 / sum(d * d))
+    ) AS fit
+    FROM changes WHERE split = 'train' AND d + p + y IS NOT NULL GROUP BY feature, ROLLUP (layout_id)
+    HAVING count(*) >= 30 AND sum(d * p) ^ 2 < 0.999 * sum(d * d) * sum(p * p)
+), fitted AS (
+    SELECT split, id, changes.feature, x, coalesce(d, 0) AS d, coalesce(p, 0) AS p,
+        unnest(coalesce(own.fit, pooled.fit, struct_pack(fit_scope := 'none', n_fitted := 0, a := 0, b := 0)))
+    FROM changes
+    LEFT JOIN fits own ON own.feature = changes.feature AND own.layout_id = changes.layout_id
+    LEFT JOIN fits pooled ON pooled.feature = changes.feature AND pooled.layout_id IS NULL
+)
+SELECT split, id, feature, fit_scope, n_fitted, round(a, 9) AS coef_1, round(b, 9) AS coef_2,
+    round(x + a * d + b * p, 9) AS forecast_15m, round(x + (1 + a) * (a * d + b * p) + b * d, 9) AS forecast_30m
+FROM fitted
+"""
