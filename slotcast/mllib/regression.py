@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
@@ -113,6 +114,13 @@ class QuantileBoostingModel(Model, HasFeaturesCol, HasPredictionCol, DefaultPara
     def ensemble(self) -> Ensemble:
         return Ensemble.from_document(self.getOrDefault(self.document))
 
+    @property
+    def splitCounts(self) -> np.ndarray:
+        """The number of splits on each position of the vector."""
+        ensemble = self.ensemble
+        used = [index for tree in ensemble.models[0].trees for index in tree.used_inputs]
+        return np.bincount(np.array(used, np.int64), minlength=len(ensemble.binning.names))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         ensemble = self.ensemble
         binning, [model] = ensemble.binning, ensemble.models

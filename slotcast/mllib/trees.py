@@ -60,13 +60,16 @@ def read_trees(model: Transformer) -> list[Leaf | Split]:
     return [read(root) for root in nodes]
 
 
+def last_stage(model: Transformer) -> Transformer:
+    return last_stage(model.stages[-1]) if isinstance(model, PipelineModel) else model
+
+
 def split_counts(model: Transformer) -> np.ndarray:
     """Count a tree model's splits on each position of its vector. A pipeline stands for its last stage.
 
     MLlib's own ``featureImportances`` are shares of gain that add up to 1, so no threshold on usage applies to them.
     """
-    if isinstance(model, PipelineModel):
-        return split_counts(model.stages[-1])
+    model = last_stage(model)
     if hasattr(model, "splitCounts"):
         return model.splitCounts
     positions = [split.position for root in read_trees(model) for split in root.splits()]

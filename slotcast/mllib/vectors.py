@@ -1,5 +1,6 @@
 """Model inputs as MLlib vectors, whose metadata names each input and marks the categories."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -13,11 +14,17 @@ from slotcast.operators.matrix import VALUES, Matrix, to_arrays
 
 FEATURES = "features"
 
+_ROWS_PER_TASK = 20_000
+
 
 def to_vectors(
-    inputs: Matrix, keep: Sequence[str], codes: Mapping[str, Sequence[float]], column: str = FEATURES
+    inputs: Matrix,
+    keep: Sequence[str],
+    codes: Mapping[str, Sequence[float]],
+    column: str = FEATURES,
+    shown: Sequence[str] = (),
 ) -> DataFrame:
-    """Return the ``keep`` columns and the inputs as one vector.
+    """Return the ``keep`` columns, the ``shown`` inputs as they are, and all inputs as one vector.
 
     ``codes`` lists each category's known values, as ``category_codes`` finds them. They are numbered from
     1 and any other value is 0, so MLlib's trees need a ``maxBins`` above their number. Gaps become 0 too.
@@ -28,15 +35,20 @@ def to_vectors(
         encoded = np.nan_to_num(block)
         for name, known in codes.items():
             encoded[:, names.index(name)] = category_bins(block[:, names.index(name)], known)
-        return [to_arrays(encoded)]
+        return [*(block[:, names.index(name)] for name in shown), to_arrays(encoded)]
 
     attributes = {
         "numeric": [{"idx": index, "name": name} for index, name in enumerate(names) if name not in codes],
         "nominal": [{"idx": names.index(name), "name": name, "num_vals": len(codes[name]) + 1} for name in codes],
     }
     described = {"attrs": {kind: each for kind, each in attributes.items() if each}, "num_attrs": len(names)}
-    arrays = inputs.map_blocks(encode, {VALUES: pa.list_(pa.float64())}, keep)
-    return arrays.select(*keep, array_to_vector(F.col(VALUES)).alias(column, metadata={"ml_attr": described}))
+    arrays = inputs.map_blocks(encode, dict.fromkeys(shown, pa.float64()) | {VALUES: pa.list_(pa.float64())}, keep)
+    return arrays.select(*keep, *shown, array_to_vector(F.col(VALUES)).alias(column, metadata={"ml_attr": described}))
+
+
+def in_full_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge small partitions before a fit. MLlib reads them hundreds of times, and each sends whole histograms."""
+    return rows.coalesce(max(1, math.ceil(n_rows / _ROWS_PER_TASK)))
 
 
 def from_vectors(rows: DataFrame, column: str = FEATURES) -> Matrix:

@@ -1,5 +1,7 @@
 """The library's features and trees inside MLlib, and MLlib's learners inside the library."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -8,9 +10,10 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 
 from slotcast.functions.target import TargetScale
+from slotcast.learning import model as boosted_model
 from slotcast.learning.binning import category_codes
 from slotcast.learning.settings import Settings
-from slotcast.mllib import validation
+from slotcast.mllib import early_stopping, validation
 from slotcast.mllib.feature import SlotFeatures, SlotFeaturesModel
 from slotcast.mllib.regression import QuantileBoosting
 from slotcast.mllib.vectors import category_positions, from_vectors, to_vectors
@@ -124,6 +127,14 @@ def test_every_compared_learner_beats_a_constant(spark, data_dir):
     assert (found.mae.groupby("learner").median() < 0.9 * (delay - delay.median()).abs().mean()).all()
 
 
+def test_both_compared_boosters_stop_early_by_the_one_rule(spark, planted_dir, monkeypatch):
+    for module in (early_stopping, boosted_model):
+        monkeypatch.setattr(module, "best_round", lambda errors, patience: (min(1, len(errors) - 1), len(errors) > 2))
+    found = to_pandas(comparisons.learner_comparison(spark, planted_dir, replace(FEW_TREES, patience=1)))
+    # Only the library's curve begins with a round of no trees.
+    assert set(zip(found.learner, found.n_trees)) == {("linear", 0), ("quantile_boosting", 1), ("mllib_boosting", 2)}
+
+
 def test_a_forest_leans_on_correlated_measures(spark, data_dir):
     found = to_pandas(comparisons.forest_permutation_importance(spark, data_dir), "feature")
     correlated = run_sql(profiles_sql.TARGET_CORRELATION, data_dir)["feature"].to_pylist()
