@@ -11,11 +11,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from types import ModuleType
 
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame
 
 from slotcast import queries
+from slotcast.plans.blend import THIRD, WEIGHTS, run_blend, third_booster
 from slotcast.plans.forecast import run_forecast
 from slotcast.plans.importance_report import run_importance_report
+from slotcast.plans.own_learner import run_own_learner
 from slotcast.plans.profile_report import run_profile_report
 from slotcast.plans.recipes import FORECASTS, ForecastRecipe
 from slotcast.plans.serving import score_slots
@@ -28,7 +31,8 @@ from slotcast.storage import write_table
 _LOCATIONS = {
     "data": "folder of tables, each NAME.parquet or NAME.csv",
     "slots": "slot table, as Parquet or headered CSV",
-    "model": "folder that 'forecast --save-model' wrote",
+    "model": "model folder that 'forecast --save-model' or 'learner' wrote",
+    "regressor": "folder in which an unfitted MLlib regressor was saved",
     "files": "CSV file, folder or pattern, or a Parquet table of file bodies",
     "output": "folder to write to",
 }
@@ -59,20 +63,35 @@ def run_query(function: Callable[..., DataFrame], data_dir: str, output_dir: str
 
 def forecast(args: argparse.Namespace) -> None:
     """Build features, cross-validate a version of the forecast and write its submission."""
-    recipe, tables = _recipe(args), Warehouse(get_session(), args.data)
-    inputs = tables.train, tables.test, tables.layouts_if_any
-    result = run_forecast(recipe, *inputs, args.output, save_model=args.save_model, resumable=args.resumable)
+    recipe = _recipe(args)
+    result = run_forecast(recipe, *_tables(args), args.output, save_model=args.save_model, resumable=args.resumable)
+    print(json.dumps(result.report, indent=2))
+
+
+def blend(args: argparse.Namespace) -> None:
+    """Train versions 10 and 9 and MLlib's boosted trees on shared folds, and submit their weighted mean."""
+    inputs, weights = _tables(args), dict(zip(WEIGHTS, args.weights))
+    recipes = [FORECASTS[name].quick() if args.quick else FORECASTS[name] for name in weights if name != THIRD]
+    _, report = run_blend(recipes, third_booster(args.quick), weights, *inputs, args.output)
+    print(json.dumps(report, indent=2))
+
+
+def learner(args: argparse.Namespace) -> None:
+    """Cross-validate an MLlib regressor, select its inputs, refit, save and submit."""
+    inputs, regressor = _tables(args), DefaultParamsReader.loadParamsInstance(args.regressor, get_session())
+    recipe = FORECASTS[args.features].features
+    result = run_own_learner(regressor, *inputs, args.output, recipe, args.rules, args.importance)
     print(json.dumps(result.report, indent=2))
 
 
 def score(args: argparse.Namespace) -> None:
     """Forecast raw slots with a saved model."""
-    score_slots(args.model, read_table(get_session(), args.slots), f"{args.output}/submission.csv")
+    score_slots(args.model, read_table(get_session(), args.slots, args.quarantine), f"{args.output}/submission.csv")
 
 
 def profile(args: argparse.Namespace) -> None:
     """Write the profile reports of a training table."""
-    run_profile_report(read_table(get_session(), args.slots), args.output)
+    run_profile_report(read_table(get_session(), args.slots, args.quarantine), args.output)
 
 
 def importance(args: argparse.Namespace) -> None:
@@ -97,10 +116,15 @@ def catalogue(_: argparse.Namespace) -> None:
     sys.stdout.write("".join(f"{name}: {summary}\n" for name, summary in summaries.items()))
 
 
+def _tables(args: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    tables = Warehouse(get_session(), args.data, args.quarantine)
+    return tables.train, tables.test, tables.layouts_if_any
+
+
 def _recipe(args: argparse.Namespace) -> ForecastRecipe:
     recipe = FORECASTS[args.version].quick() if args.quick else FORECASTS[args.version]
     budget = {field: getattr(args, field) for field in _BUDGET if getattr(args, field) is not None}
-    features = replace(recipe.features, own_summaries=args.own_summaries)
+    features = replace(recipe.features, own_summaries=args.own_summaries, fold_seed=args.fold_seed)
     try:
         return replace(recipe, features=features, settings=replace(recipe.settings, **budget))
     except ValueError as error:
@@ -124,10 +148,19 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--save-model", action="store_true", help="also save the model, as OUTPUT/model")
     training.add_argument("--resumable", action="store_true", help="store growing models, and go on from stored ones")
     training.add_argument("--own-summaries", action="store_true", help="summarise test scenarios from their own slots")
+    training.add_argument("--fold-seed", type=int, help="hash the folds, so that they stay as the tables grow")
     for field, kind in _BUDGET.items():
         training.add_argument(f"--{field.replace('_', '-')}", type=kind, help="override the version's own value")
-    command(score, "model", "slots", "output")
-    command(profile, "slots", "output")
+    blending = command(blend, "data", "output")
+    blending.add_argument("--quick", action="store_true", help="boost shallow trees on coarse bins at a high rate")
+    blending.add_argument("--weights", type=float, nargs=3, default=list(WEIGHTS.values()), metavar=tuple(WEIGHTS))
+    own = command(learner, "regressor", "data", "output")
+    own.add_argument("--features", choices=FORECASTS, default="v3", help="version whose inputs are built")
+    own.add_argument("--rules", choices=("top", "prune"), nargs="+", default=("top", "prune"))
+    own.add_argument("--importance", choices=("splits", "gain", "permutation"), default="splits")
+    scoring, profiling = command(score, "model", "slots", "output"), command(profile, "slots", "output")
+    for reading in (training, blending, own, scoring, profiling):
+        reading.add_argument("--quarantine", help="folder for overlong CSV records, which otherwise stop the job")
     command(importance, "files", "output")
     command(ingest, "files", "output")
     named = command(query, "data", "output")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.functions.target import TargetScale
 from slotcast.learning.ensemble import PREDICTION, Ensemble
+from slotcast.mllib.vectors import FEATURES, to_vectors
 from slotcast.plans.feature_table import FeatureModel
 from slotcast.schema import SLOT_KEYS, SPLIT, TARGET
-from slotcast.sources.submissions import write_submission
-from slotcast.storage import read_document, write_document
+from slotcast.session import concurrently
+from slotcast.sources.submissions import stamped, write_submission
+from slotcast.storage import exists, read_document, write_document
 
 
 @dataclass(frozen=True)
@@ -20,8 +26,7 @@ class Forecaster:
 
     def predict(self, slots: DataFrame) -> DataFrame:
         """Forecast each slot in minutes, beside its keys and any target. Only its own scenario affects a slot."""
-        keep = [name for name in (SPLIT, *SLOT_KEYS, TARGET) if name in slots.columns]
-        return self.ensemble.predict(self.features.transform(slots), keep)
+        return self.ensemble.predict(self.features.transform(slots), _keys_and_target(slots))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.features.save(spark, folder)
@@ -35,6 +40,46 @@ class Forecaster:
         return cls(FeatureModel.load(spark, folder), Ensemble.from_document(document))
 
 
+@dataclass(frozen=True)
+class FoldForecaster:
+    """Like ``Forecaster``, for one MLlib model per fold. ``codes`` are the categories of their vectors."""
+
+    features: FeatureModel
+    codes: Mapping[str, Sequence[float]]
+    models: Sequence[Transformer]
+    scale: TargetScale
+
+    def predict(self, slots: DataFrame) -> DataFrame:
+        """Forecast each slot by the mean of the models. They are chained, so the inputs are built once."""
+        keep = _keys_and_target(slots)
+        rows = to_vectors(self.features.transform(slots), keep, self.codes).selectExpr("*", "0D AS _total")
+        for model in self.models:
+            total = f"_total + {self.scale.inverse_sql(PREDICTION)} AS _total"
+            rows = model.transform(rows).selectExpr(*keep, FEATURES, total)
+        return rows.selectExpr(*keep, f"_total / {len(self.models)} AS {PREDICTION}")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Each save writes its models to new subfolders and names them last, so none is ever overwritten."""
+        run = stamped("folds")
+        paths = [f"{run}/{fold}" for fold in range(len(self.models))]
+        saves = (partial(PipelineModel([model]).save, f"{folder}/{path}") for model, path in zip(self.models, paths))
+        concurrently(spark, [partial(self.features.save, spark, folder), *saves])
+        write_document(spark, f"{folder}/folds.json", {"codes": self.codes, "models": paths, "scale": self.scale})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FoldForecaster:
+        document = read_document(spark, f"{folder}/folds.json")
+        if document is None:
+            raise FileNotFoundError(f"no saved model in {folder}")
+        models = concurrently(spark, [partial(PipelineModel.load, f"{folder}/{path}") for path in document["models"]])
+        return cls(FeatureModel.load(spark, folder), document["codes"], models, TargetScale(document["scale"]))
+
+
 def score_slots(model_dir: str, slots: DataFrame, submission_path: str) -> DataFrame:
-    """Score raw slots with a saved model, write the submission and return it."""
-    return write_submission(Forecaster.load(slots.sparkSession, model_dir).predict(slots), PREDICTION, submission_path)
+    """Score raw slots with a saved model of either kind, write the submission and return it."""
+    kind = FoldForecaster if exists(slots.sparkSession, f"{model_dir}/folds.json") else Forecaster
+    return write_submission(kind.load(slots.sparkSession, model_dir).predict(slots), PREDICTION, submission_path)
+
+
+def _keys_and_target(slots: DataFrame) -> list[str]:
+    return [name for name in (SPLIT, *SLOT_KEYS, TARGET) if name in slots.columns]

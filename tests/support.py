@@ -10,6 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.schema import TARGET
+
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """Run a DuckDB statement over a folder of Parquet tables."""
@@ -60,6 +62,11 @@ def written_lines(folder: str | Path) -> list[str]:
     return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
 
 
+def read_submission(folder: Path) -> pd.Series:
+    parts = filter(len, map(pd.read_csv, folder.glob("part-*")))
+    return pd.concat(parts).set_index("ID", verify_integrity=True)[TARGET].sort_index()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

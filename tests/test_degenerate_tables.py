@@ -47,19 +47,28 @@ def unlabelled_dir(tmp_path_factory) -> str:
         (encodings.cluster_target_encoding, 0),
         (scores.importance_report, 0),
         (feed.stream_series_features, 0),
+        (feed.stream_scenario_stats, 0),
     ],
 )
 def test_empty_tables_give_only_the_fixed_rows(spark, empty_dir, query, n_rows):
     assert len(query(spark, empty_dir).collect()) == n_rows
 
 
-@pytest.mark.parametrize("query", [baselines.layout_median_cv, forecasts.forecast_v3_cluster_encoded])
+@pytest.mark.parametrize(
+    "query", [baselines.layout_median_cv, forecasts.forecast_v3_cluster_encoded, forecasts.forecast_weighted_blend]
+)
 def test_without_labels_every_slot_is_forecast_as_no_delay(spark, unlabelled_dir, query):
     found = to_pandas(query(spark, unlabelled_dir), ["split", "id"])
     assert set(found.prediction) == {0}
     assert set(found.fold["train"]) == {0, 1, 2}
 
 
+def test_without_labels_a_users_learner_forecasts_no_delay(spark, unlabelled_dir):
+    found = to_pandas(forecasts.forecast_own_learner(spark, unlabelled_dir), ["selector", "split", "id"])
+    assert set(found.prediction) == {0} and found.layout_cluster_target_enc.isna().all()
+    assert (set(found.n_kept["top"]), set(found.n_kept["prune"])) == ({150}, {167})
+
+
 def test_without_labels_no_learner_has_an_error(spark, unlabelled_dir):
     found = to_pandas(learner_comparison(spark, unlabelled_dir), ["learner", "fold"])
     assert len(found) == 9 and set(found.n_rows) == {0} and found.mae.isna().all()

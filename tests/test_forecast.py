@@ -14,7 +14,7 @@ from slotcast.learning.settings import Settings
 from slotcast.plans.recipes import FEATURES_V5, FEATURES_V10, WATCHLIST
 from slotcast.queries import forecasts
 from slotcast.schema import TARGET
-from tests.support import read_pandas, to_pandas, written_lines
+from tests.support import read_pandas, read_submission, to_pandas, written_lines
 
 # Each version's query, quantile, target scale and number of final models.
 VERSIONS = {
@@ -53,11 +53,6 @@ def _report(folder: Path, version: str) -> dict:
     return json.loads((folder / f"report_{version}.json").read_text())
 
 
-def _submission(path) -> pd.Series:
-    parts = filter(len, map(pd.read_csv, path.glob("part-*")))
-    return pd.concat(parts).set_index("ID", verify_integrity=True)[TARGET].sort_index()
-
-
 @pytest.mark.parametrize("version", VERSIONS)
 def test_patience_ends_an_accurate_forecast_that_writes_its_files(runs, data_dir, output, version):
     (found, report), (_, quantile, scale, n_models) = runs[version], VERSIONS[version]
@@ -72,7 +67,7 @@ def test_patience_ends_an_accurate_forecast_that_writes_its_files(runs, data_dir
     assert (errors <= 0).mean() == pytest.approx(quantile, abs=0.04)
     assert (train.groupby("layout_id" if version == "v10" else "scenario_id").fold.nunique() == 1).all()
     assert found.fold["test"].isna().all() and (found.prediction >= 0).all()
-    np.testing.assert_allclose(_submission(output / report["submission"]), found.prediction["test"])
+    np.testing.assert_allclose(read_submission(output / report["submission"]), found.prediction["test"])
 
     header, *lines = written_lines(output / f"feature_importance_{version}.csv")
     scores = [float(line.split(",")[1]) for line in lines]
@@ -137,11 +132,11 @@ def test_from_csv_files_with_text_ids_to_a_saved_model_and_reports(spark, tiny_d
 
     output = tmp_path / "run"
     cli.main(f"forecast v5 --quick --save-model --data {tmp_path} --output {output}".split())
-    submitted = _submission(output / json.loads(capsys.readouterr().out)["submission"])
+    submitted = read_submission(output / json.loads(capsys.readouterr().out)["submission"])
     assert set(submitted.index) == set(test.ID)
 
     cli.main(f"score --model {output}/model --slots {tmp_path}/one_scenario.csv --output {tmp_path}/scored".split())
-    scored = _submission(tmp_path / "scored" / "submission.csv")
+    scored = read_submission(tmp_path / "scored" / "submission.csv")
     np.testing.assert_allclose(scored, submitted[scored.index])
 
     cli.main(f"importance --files {output}/feature_importance_v5.csv --output {output}".split())
