@@ -90,6 +90,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URI that Spark means by a path. One without a scheme lies on the default file system, local or not."""
+    if ":/" in path:
+        return path
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

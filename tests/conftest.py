@@ -20,8 +20,9 @@ hypothesis.settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # A task gets a second attempt, as on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
