@@ -10,30 +10,33 @@ import numpy as np
 
 _EPSILON = 1e-7
 _COLUMNS_PER_PRICING = 128
-_GAP_GROWTH = 1.07
 
 
 @dataclass(frozen=True)
 class CuttingPlan:
-    """Patterns (the lengths in a sequence) with the number of sequences of each, and a bound that no plan can beat."""
+    """Patterns (the lengths in a sequence) with the number of sequences of each, and a bound that no plan can beat.
+
+    ``relaxed`` is the number of sequences before rounding. Its distance from the bound is the gap that was reached.
+    """
 
     patterns: list[tuple[tuple[int, ...], int]]
     lower_bound: float
+    relaxed: float
 
     @property
     def n_sequences(self) -> int:
         return sum(uses for _, uses in self.patterns)
 
 
-def plan_cuts(histogram: Mapping[int, int], capacity: int, gap: float = 1e-6) -> CuttingPlan:
+def plan_cuts(histogram: Mapping[int, int], capacity: int, gap: float = 1e-3) -> CuttingPlan:
     """Cover a {length: count} histogram exactly with few sequences of at most ``capacity``.
 
-    Columns are generated until the program is proven within ``gap`` of its optimum; as the method has a long tail,
-    the gap widens a little with every pricing round. The patterns are rounded down, then up as far as pieces
-    remain, and the few pieces left after that are placed longest first.
+    Columns are generated until the program is proven within ``gap`` of its optimum, give or take half a sequence.
+    The method has a long tail, so a much smaller gap can take minutes. The patterns are rounded down, then up as
+    far as pieces remain, and the few pieces left after that are placed longest first.
     """
     if not histogram:
-        return CuttingPlan([], 0.0)
+        return CuttingPlan([], 0.0, 0.0)
     lengths = np.array(sorted(histogram))
     if lengths[0] < 1 or lengths[-1] > capacity:
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
@@ -48,7 +51,7 @@ def plan_cuts(histogram: Mapping[int, int], capacity: int, gap: float = 1e-6) ->
             left = left - more * basis[row]
     chosen = [*zip(basis, whole.tolist()), *_first_fit(lengths, left, capacity)]
     patterns = [(tuple(np.repeat(lengths, pattern)[::-1].tolist()), times) for pattern, times in chosen if times]
-    return CuttingPlan(patterns, lower_bound)
+    return CuttingPlan(patterns, lower_bound, float(uses.sum()))
 
 
 def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -71,8 +74,7 @@ def _generate_columns(
     """Run the revised simplex method. Return the basic patterns, their fractional uses and the best lower bound."""
     # Slightly uneven demands keep the pivots from stalling on ties.
     demand = counts + np.random.default_rng(0).uniform(1e-6, 1e-5, len(counts))
-    basis = _starting_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = _starting_basis(lengths, demand, capacity)
     uses, lower_bound = inverse @ demand, float(lengths @ counts) / capacity
     while True:
         prices = inverse.sum(axis=0)
@@ -82,7 +84,6 @@ def _generate_columns(
         lower_bound = max(lower_bound, float(prices @ counts / worth.max()))
         if uses.sum() <= lower_bound * (1 + gap) + 0.5 or worth.max() <= 1 + _EPSILON:
             return basis, uses, lower_bound
-        gap *= _GAP_GROWTH
         columns = columns[np.argsort(-worth, kind="stable")[:_COLUMNS_PER_PRICING]].astype(float)
         while (worth := columns @ prices).max() > 1 + _EPSILON:
             entering = columns[worth.argmax()]
@@ -98,17 +99,24 @@ def _generate_columns(
             prices += (1 - worth.max()) * pivot_row
 
 
-def _starting_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Use greedy patterns fractionally. Each uses up one length, so together they form a triangular basis."""
-    left, supply, basis = demand.copy(), np.full(len(lengths), capacity), []
-    while supply.any():
-        pattern = _longest_first(lengths, supply, capacity)
+def _starting_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Use greedy patterns fractionally, and return them with the matrix that turns any demand into their uses.
+
+    Each pattern uses up a length that no later one holds, so that matrix follows by substitution. LAPACK must not
+    be asked for it: its threaded factorisation can deadlock in a process that has forked, as Spark's driver has.
+    """
+    left, supply, size = demand.copy(), np.full(len(lengths), capacity), len(lengths)
+    basis, inverse = np.zeros((size, size), np.int64), np.zeros((size, size))
+    for row in range(size):
+        basis[row] = pattern = _longest_first(lengths, supply, capacity)
         held = np.flatnonzero(pattern)
         scarcest = held[(left[held] / pattern[held]).argmin()]
         left -= pattern * (left[scarcest] / pattern[scarcest])
         supply[scarcest] = 0
-        basis.append(pattern)
-    return np.array(basis)
+        earlier = np.flatnonzero(basis[:row, scarcest])
+        covered = (basis[earlier, scarcest, None] * inverse[earlier]).sum(axis=0)
+        inverse[row] = ((np.arange(size) == scarcest) - covered) / pattern[scarcest]
+    return basis, inverse
 
 
 def _first_fit(lengths: np.ndarray, left: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
