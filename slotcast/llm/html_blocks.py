@@ -1,8 +1,16 @@
-"""Read a page as blocks of text inside nested containers, and score those containers. This runs inside tasks."""
+"""Read a page as blocks of text inside nested containers, and score those containers. This runs inside tasks.
+
+Tags and class names that suggest *furniture*, such as menus and comments, delete nothing by themselves. They lower a
+container's score, and it is left out only if it lies inside the container that is chosen.
+"""
+
+from __future__ import annotations
 
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -17,12 +25,19 @@ _BREAKS = _CONTAINERS | _PARAGRAPHS | {"br", "hr"}
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Elements, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
+# Elements and roles that HTML defines as something other than an article, and elements that show no prose at all.
+_LANDMARKS = set("aside banner complementary contentinfo footer menu nav navigation".split())
+_CONTROLS = set("button dialog select svg template".split())
+# Words of a class or id: for furniture, for an article, and for the shape or place of whatever the word before names.
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies
+    dialog footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies share sidebar social sponsor sponsored subscribe""".split()
+)
+_ARTICLE_WORDS = set("article content entry main post story".split())
+_LAYOUT_WORDS = _ARTICLE_WORDS | set(
+    """area articles bar block body bottom box buttons container form inner item left links list posts right section
+    signup slot stories text thread top unit widget wrap wrapper""".split()
 )
 # A class such as "has-sidebar" describes its surroundings, not the element.
 _DESCRIPTIVE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
@@ -37,39 +52,102 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 
-_DEEPEST_PATH = 24
 # A container beats the best one inside it if that holds under 60% of its prose, or lacks its headline.
 _DECAY = 0.6
 _HEADLINE_BONUS = 1.75
 _ARTICLE_BONUS = 1.5
+# What is left of a score inside an element that is named as furniture, and inside one that may be furniture.
+_FURNITURE_CREDIT = 0.02
+_DOUBTFUL_CREDIT = 0.5
+# A longer path is replaced by its digest before the next step is added, so deep nesting takes linear time.
+_SPELT_OUT_CHARS = 200
 
 
-class Block(NamedTuple):
-    """A run of text, with the generalised ``path`` of its container, such as ``/main/div.post/``."""
+@dataclass(eq=False, slots=True)
+class Container:
+    """All elements of a page that have one generalised ``path``, such as ``/main/div.post/``."""
 
     path: str
+    parent: Container | None = None
+    tag: str = ""
+    is_furniture: bool = False
+    credit: float = 1.0
+    in_article: bool = False
+
+
+class Block(NamedTuple):
+    container: Container
     text: str
     link_chars: int
     is_headline: bool
 
 
+class Page(NamedTuple):
+    """The ``containers`` by path, each after its parent, and the ``blocks`` in page order."""
+
+    containers: dict[str, Container]
+    blocks: list[Block]
+
+    def texts(self, path: str) -> list[str]:
+        """The blocks under a path, without the furniture inside it."""
+        chosen = {self.containers[path]}
+        for container in self.containers.values():
+            if container.parent in chosen and not container.is_furniture:
+                chosen.add(container)
+        return [block.text for block in self.blocks if block.container in chosen]
+
+    def scores(self) -> Counter[str]:
+        """Score each path that has ``texts`` by their prose, which counts for less the deeper it lies.
+
+        Link text counts against a container. In one that is marked as an article it counts half.
+        """
+        flat, decayed, headed = Counter(), Counter(), set()
+        for container, text, link_chars, is_headline in self.blocks:
+            flat[container] += len(text) - (0.5 if container.in_article else 1.5) * link_chars
+            headed.update([container] * is_headline)
+        decayed.update(flat)
+        for container in reversed(self.containers.values()):
+            if container in flat and container.parent and not container.is_furniture:
+                flat[container.parent] += flat[container]
+                decayed[container.parent] += _DECAY * decayed[container]
+                headed.update([container.parent] * (container in headed))
+        scores = Counter()
+        for container in flat:
+            prose = _ARTICLE_BONUS * flat[container] if container.tag == "article" else decayed[container]
+            bonus = _HEADLINE_BONUS if container.parent and container in headed else 1
+            credit = min(container.credit, _FURNITURE_CREDIT if container.is_furniture else 1)
+            scores[container.path] = prose * bonus * credit
+        return scores
+
+
 class _Element(NamedTuple):
     tag: str
-    path: str
-    furniture: str
+    container: Container
+    is_mute: bool
+
+
+class _Marks(NamedTuple):
+    """An element's step in a path, without ids and numbers, and what its tag and names say about it."""
+
+    step: str
+    is_hidden: bool
+    is_header: bool
+    is_furniture: bool
+    credit: float
+    is_article: bool
 
 
-def read_blocks(html: str) -> list[Block]:
-    """Return the blocks outside the page's furniture, in order. Broken markup is read leniently, as in a browser."""
-    stack, n_open = [_Element("", "/", "")], Counter()
-    blocks, parts, link_chars, in_link = [], [], 0, False
+def read_page(html: str) -> Page:
+    """Broken markup is read leniently, as in a browser. Hidden elements and controls have no text."""
+    page, n_open = Page({"/": Container("/")}, []), Counter()
+    stack, parts, link_chars, in_link = [_Element("", page.containers["/"], False)], [], 0, False
     for text, closing, tag, attributes in _tokens(html):
-        if text and not stack[-1].furniture:
+        if text and not stack[-1].is_mute:
             parts.append(unescape(text))
             link_chars += len(parts[-1].strip()) * in_link
         if parts and tag in _BREAKS:
             if joined := " ".join("".join(parts).split()):
-                blocks.append(Block(stack[-1].path, joined, link_chars, n_open["h1"] > 0))
+                page.blocks.append(Block(stack[-1].container, joined, min(link_chars, len(joined)), n_open["h1"] > 0))
             parts, link_chars = [], 0
         if tag == "a" or (closing and tag in _CONTAINERS):
             in_link = not closing and "href" in attributes.lower()
@@ -80,33 +158,10 @@ def read_blocks(html: str) -> list[Block]:
         elif tag not in _VOID:
             while (tag in _BREAKS and stack[-1].tag == "p") or stack[-1].tag in _ENDS.get(tag, ()):
                 n_open[stack.pop().tag] -= 1
-            element = _open(stack[-1], tag, attributes, in_article=n_open["article"] > 0)
-            if tag in _BREAKS or (element.furniture and not attributes.endswith("/")):
+            if element := _open(page, stack[-1], tag, attributes, in_code=n_open["pre"] > 0):
                 stack.append(element)
                 n_open[tag] += 1
-    return blocks
-
-
-def score_paths(blocks: list[Block]) -> Counter[str]:
-    """Score containers by the prose they hold. Link text counts against them, and deeply nested text for less."""
-    own, headed = Counter(), set()
-    for block in blocks:
-        own[block.path] += len(block.text) - 1.5 * block.link_chars
-        if block.is_headline:
-            headed.update(_enclosing(block.path)[:-1])
-    scores = Counter()
-    for path, prose in own.items():
-        for level, container in enumerate(_enclosing(path)):
-            bonus = _HEADLINE_BONUS if container in headed else 1
-            is_article = container[:-1].rpartition("/")[2].partition(".")[0] == "article"
-            scores[container] += prose * bonus * (_ARTICLE_BONUS if is_article else _DECAY**level)
-    return scores
-
-
-def _enclosing(path: str) -> list[str]:
-    """The path itself and those around it, innermost first."""
-    steps = path.split("/")
-    return ["/".join(steps[:end]) + "/" for end in range(len(steps) - 1, 0, -1)]
+    return page
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
@@ -119,29 +174,58 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
     yield html[end:], "", "br", ""
 
 
-def _open(parent: _Element, tag: str, attributes: str, in_article: bool) -> _Element:
-    step, furniture = _describe(tag, attributes)
-    if furniture == "header" and in_article:
-        furniture = ""
-    # Some sites wrap the whole page in a form, or in an element that is named after the sidebar beside the text.
-    breaks_free = tag == "main" or (tag == "article" and parent.furniture == "form")
-    deeper = tag in _CONTAINERS and parent.path.count("/") <= _DEEPEST_PATH
-    path = f"{parent.path}{step}/" if deeper else parent.path
-    return _Element(tag, path, furniture or ("" if breaks_free else parent.furniture))
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """Return an element's step in a path, without ids and numbers, and what marks it as furniture, if anything."""
-    if not _TELLING_ATTRIBUTE.search(attributes):
-        return tag, tag if tag in _FURNITURE_TAGS else ""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    classes = [name for name in values.get("class", "").split() if not name.startswith(_DESCRIPTIVE_PREFIXES)]
-    step = ".".join([tag, *sorted({re.sub(r"[\d./]+", "#", name) for name in classes})])
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return step, "hidden"
-    # The id of a heading repeats its words.
-    names = [*classes, values.get("role", ""), values.get("id", "") if tag in _CONTAINERS | {"ol", "ul"} else ""]
-    marks = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", " ".join(names))) | _FURNITURE_TAGS & {tag}
-    if tag in ("html", "body", "main"):
-        marks = set()
-    return step, min(marks - {"header", "form"} or marks, default="")
+def _open(page: Page, outer: _Element, tag: str, attributes: str, in_code: bool) -> _Element | None:
+    """Return the element that a start tag opens, unless it is an inline one that changes nothing."""
+    marks, parent = _describe(tag, attributes), outer.container
+    if tag not in _BREAKS:
+        is_mute = outer.is_mute or marks.is_hidden or (marks.is_furniture and not in_code)
+        return _Element(tag, parent, True) if is_mute and not attributes.endswith("/") else None
+    if marks.is_header and parent.in_article:
+        marks = marks._replace(is_furniture=False, credit=1.0)
+    if tag not in _CONTAINERS and not marks.is_furniture:
+        return _Element(tag, parent, outer.is_mute or marks.is_hidden)
+
+    before = parent.path
+    if len(before) > _SPELT_OUT_CHARS:
+        before = f"/#{blake2b(before.encode(), digest_size=12).hexdigest()}/"
+    path = f"{before}{marks.step}{'!' * marks.is_furniture}/"
+    if path not in page.containers:
+        credit = 1.0 if tag == "main" else min(parent.credit, marks.credit)
+        in_article = not marks.is_furniture and (parent.in_article or marks.is_article)
+        page.containers[path] = Container(path, parent, tag, marks.is_furniture, credit, in_article)
+    return _Element(tag, page.containers[path], outer.is_mute or marks.is_hidden)
+
+
+def _describe(tag: str, attributes: str) -> _Marks:
+    values, step, names = {}, tag, []
+    if _TELLING_ATTRIBUTE.search(attributes):
+        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+        classes = [name for name in values.get("class", "").split() if not name.startswith(_DESCRIPTIVE_PREFIXES)]
+        step = ".".join([tag, *sorted({re.sub(r"[\d./]+", "#", name) for name in classes})])
+        # The id of a heading repeats its words.
+        own_id = values.get("id", "") if tag in _CONTAINERS or tag in ("ol", "ul") else ""
+        names = [re.findall("[a-z]+", name) for name in (*classes, own_id) if tag not in ("html", "body", "main")]
+    subjects = {_subject(words, is_inline=tag not in _BREAKS) for words in names}
+    furniture = subjects & _FURNITURE_WORDS | {"header"} & {tag}
+    if tag in _LANDMARKS or values.get("role") in _LANDMARKS:
+        furniture, credit = {"landmark"}, 0.0
+    elif furniture:
+        credit = _FURNITURE_CREDIT
+    else:
+        is_doubtful = tag == "form" or any(not _FURNITURE_WORDS.isdisjoint(words) for words in names)
+        credit = _DOUBTFUL_CREDIT if is_doubtful else 1.0
+    is_hidden = tag in _CONTROLS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_article = tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(subjects)
+    return _Marks(step, is_hidden, furniture == {"header"}, bool(furniture) or tag == "form", credit, is_article)
+
+
+def _subject(words: list[str], is_inline: bool) -> str | None:
+    """What a name says an element is: "comment" for "post-comment-list", but "open" for "comments-open".
+
+    A wrapper of an article and something else is neither. Inline elements take their names from other uses, such as
+    the colouring of code, so these must say nothing more.
+    """
+    telling = [word for word in words if word not in _LAYOUT_WORDS] or words[:1]
+    if not telling or (is_inline and telling[1:]) or (words[0] in _ARTICLE_WORDS and words[-1].startswith("wrap")):
+        return None
+    return telling[-1]

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.html_blocks import read_blocks, score_paths
+from slotcast.llm.html_blocks import read_page
 from slotcast.llm.rows import blocks, text_or_empty
 from slotcast.operators.lookup import join_side, lookup
 from slotcast.storage import checkpoint, measured_checkpoint
@@ -34,10 +34,12 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None, paths_p
     """Return ``page_id``, ``url``, the main ``text`` and the ``path`` it came from, one row per input row.
 
     The text is every block under the most reliable winning path of the host that the page has (ties by name),
-    joined by single spaces, without menus, adverts, comments and the like. ``winners`` may come from
-    ``elect_paths`` on an earlier crawl. A page that has none of the paths, or whose url is null or names no host,
-    uses its own best container; of equally good ones, the first. Null or empty html gives an empty text and a null
-    path. Repeated rows each vote and are each returned. Other columns are ignored.
+    joined by single spaces, without the menus, adverts and comments inside it. Nesting may be of any depth.
+    ``winners`` may come from ``elect_paths`` on an earlier crawl.
+
+    A page that has none of the paths, or whose url is null or names no host, uses its own best container; of equally
+    good ones, the first. Null or empty html gives an empty text and a null path, and so does a page with only
+    furniture beside an empty winner. Repeated rows each vote and are each returned. Other columns are ignored.
 
     A page carries its host's winners along if they are ``paths_per_row`` at most. Those of a host with more are
     matched to its pages by a join, with the same result.
@@ -79,7 +81,7 @@ def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, "html"):
         ballots = []
         for row, html in enumerate(batch["html"].to_pylist()):
-            ranking = score_paths(read_blocks(html.decode(errors="replace"))).most_common()
+            ranking = read_page(html.decode(errors="replace")).scores().most_common()
             ballots += [(row, path, place == 0 and score > 0) for place, (path, score) in enumerate(ranking)]
         if ballots:
             rows, paths, won = map(pa.array, zip(*ballots))
@@ -94,8 +96,10 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _article(html: bytes, winners: list[str] | None) -> tuple[str, str | None]:
-    page = read_blocks(html.decode(errors="replace"))
-    scores = score_paths(page)
+    page, winners = read_page(html.decode(errors="replace")), winners or []
+    scores = page.scores()
     own = [path for path, score in scores.most_common(1) if score > 0]
-    path = next((path for path in [*(winners or ()), *own] if path in scores), None)
-    return " ".join(block.text for block in page if path and block.path.startswith(path)), path
+    if not page.containers.keys().isdisjoint(winners):
+        own = [path for path in own if page.containers[path].credit == 1]
+    path = next((path for path in [*winners, *own] if path in scores), None)
+    return " ".join(page.texts(path)) if path else "", path
