@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.llm.rows import blocks, bound_batches, row_key, surviving_rows, text_or_empty
+from slotcast.llm.rows import blocks, row_key, small_batches, surviving_rows, text_or_empty
 from slotcast.storage import checkpoint
 
 # Every run of white space but a single space, which would be replaced by itself.
@@ -29,7 +29,6 @@ def find_copies(docs: DataFrame) -> DataFrame:
     Each range is sorted externally, and only full comparisons of neighbours declare texts equal. The runs at the
     two ends of the ranges are then compared in the same way, which reunites a group that was cut.
     """
-    bound_batches(docs.sparkSession)
     content = F.regexp_replace(text_or_empty(), _IRREGULAR_SPACE, " ").cast("binary")
     normalised = docs.select(row_key().alias("key"), content.alias("content"))
     keyed = normalised.withColumns(
@@ -37,12 +36,12 @@ def find_copies(docs: DataFrame) -> DataFrame:
     )
     ordered = keyed.repartitionByRange("lead", "digest", "key").sortWithinPartitions("lead", "digest", "content", "key")
     key_type = keyed.schema["key"].dataType.simpleString()
-    runs = checkpoint(
-        ordered.select("key", "digest", "content", F.monotonically_increasing_id().alias("place")).mapInArrow(
-            _compare_neighbours,
-            f"key {key_type}, digest binary, place long, run long, first {key_type}, size long, edge binary",
-        )
+    compared = ordered.select("key", "digest", "content", F.monotonically_increasing_id().alias("place")).mapInArrow(
+        _compare_neighbours,
+        f"key {key_type}, digest binary, place long, run long, first {key_type}, size long, edge binary",
     )
+    with small_batches(docs.sparkSession):
+        runs = checkpoint(compared)
 
     equal_edges = Window.partitionBy("edge")
     reunited = runs.where("edge IS NOT NULL").select(

@@ -1,6 +1,7 @@
 """Column expressions and row bookkeeping that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +61,17 @@ def surviving_rows(rows: DataFrame, verdicts: DataFrame, key: Column) -> DataFra
     return marked.where(F.col(kept).isNull()).drop(name, kept).union(repeated.select("row.*"))
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python a block at a time, unless the session's owner has chosen a size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(BLOCK_BYTES * 15 // 16))
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the actions inside send texts to Python a block at a time, unless the session's owner has chosen a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, str(BLOCK_BYTES * 15 // 16))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

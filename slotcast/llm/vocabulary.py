@@ -7,8 +7,6 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from slotcast.llm.rows import bound_batches
-
 Machine = TypeVar("Machine")
 
 
@@ -20,9 +18,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], Machine]) -> Callable[[], Machine]:
     """Broadcast a tokenizer's definition. Each Python worker builds from it once, and keeps that between tasks.
 
-    Such workers are large, so the batches that they receive are kept small.
+    Such workers are large, so the actions that use them are best run in ``small_batches``.
     """
-    bound_batches(spark)
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
 
     def machine() -> Machine:
