@@ -54,6 +54,12 @@ class TensoredMinHash:
                 .append_column("bitmap", pa.array(map(_parity_bitmap, sets), pa.binary()))
             )
 
+    def list_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ``content`` by the hashes of its distinct ``shingles``."""
+        for batch in blocks(batches, "content"):
+            sets = [self._shingle_hashes(content).view(np.int64) for content in batch["content"].to_pylist()]
+            yield batch.drop_columns("content").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Join the components that a tile's two blocks link, and return one (node, parent) row per merger.
 
@@ -79,7 +85,7 @@ class TensoredMinHash:
 
     def allowed_difference(self, total_size: int | np.ndarray) -> int | np.ndarray:
         """The most shingles that may lie in only one of two linked sets whose sizes add up to ``total_size``."""
-        top, bottom = self._ratio
+        top, bottom = self.ratio
         return total_size * (bottom - top) // (bottom + top)
 
     def plausible_partners(self, rows: pa.Table, others: pa.Table) -> np.ndarray:
@@ -102,7 +108,8 @@ class TensoredMinHash:
         return distances
 
     @cached_property
-    def _ratio(self) -> tuple[int, int]:
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
     @cached_property

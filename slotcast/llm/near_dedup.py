@@ -5,19 +5,22 @@ Identical texts become one *node* first. Each bucket of each table is led by its
 compared with its best leader alone, which joins a large group of near copies in linear time. Only circles that
 still span several components are then searched in full. Both steps work on tiles of bounded size, which return
 the links that join components and never a list of pairs.
+
+Pages of one template share buckets without being near copies, and searching their circles in full would take
+quadratic time. So the members of *crowded* circles are regrouped by their rarest shingles, which loses no link.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.llm.components import LINKS, connected_components
 from slotcast.llm.minhash import TensoredMinHash
-from slotcast.llm.rows import bound_batches, row_key, surviving_rows, text_or_empty
+from slotcast.llm.rows import row_key, small_batches, surviving_rows, text_or_empty
 from slotcast.operators.lookup import join_side, salted_join
-from slotcast.storage import checkpoint
+from slotcast.storage import checkpoint, measured_checkpoint
 
 # A long text counts as one more row of a block for this many shingles.
 _SHINGLES_PER_ROW = 500
@@ -35,17 +38,17 @@ def find_near_copies(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(
     different documents, and if they tie for a component one of them is kept. A null id ranks last. Other columns
     are ignored. ``tile_rows`` bounds the blocks that a task compares and does not change the result.
     """
-    bound_batches(docs.sparkSession)
     content = text_or_empty().cast("binary")
     texts = docs.select(row_key().alias("key"), F.unhex(F.sha2(content, 256)).alias("digest"), content.alias("content"))
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, digest binary, size long, halves array<long>, bitmap binary"
-    sketches = checkpoint(texts.mapInArrow(scheme.sketch, schema))
+    with small_batches(docs.sparkSession):
+        sketches = checkpoint(texts.mapInArrow(scheme.sketch, schema))
 
     first = F.min(F.struct("key", "size", "halves", "bitmap")).alias("first")
     distinct = sketches.groupBy("digest").agg(first, F.count("*").alias("count"))
     nodes = checkpoint(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "count", "first.*"))
-    with _spent_shuffles_dropped(docs.sparkSession):
+    with small_batches(docs.sparkSession), _spent_shuffles_dropped(docs.sparkSession):
         stars = _link(nodes, texts, scheme, tile_rows)
 
     members = nodes.join(stars, "node", "left").select("digest", "key", F.coalesce("parent", "node").alias("root"))
@@ -100,8 +103,57 @@ def _link(nodes: DataFrame, texts: DataFrame, scheme: TensoredMinHash, tile_rows
     homes = stars.selectExpr("node AS leader", "parent AS home")
     members = circles.join(stars, "node", "left").join(homes, "leader", "left")
     outside = "coalesce(parent, node) NOT IN (leader, coalesce(home, leader)) AS outside"
-    bridges = confirmed(members.selectExpr("leader", "node", "size", "coalesce(parent, node) AS component", outside))
-    return connected_components(stars.union(bridges))
+    members = checkpoint(members.selectExpr("leader", "node", "size", "coalesce(parent, node) AS component", outside))
+
+    crowded = members.where("outside").groupBy("leader").count().where(F.col("count") > tile_rows)
+    crowd = members.join(join_side(crowded), "leader", "left_semi").select("node", "component").distinct()
+    crowd, n_crowd = measured_checkpoint(crowd)
+    if n_crowd:
+        # The circles are then needed only for the pairs with a node that is not in the crowd.
+        marked = members.join(crowd.select("node", F.lit(True).alias("in_crowd")), "node", "left")
+        remaining = _fewer_outside(marked, ["leader"], F.col("outside"), F.isnull("in_crowd")).drop("in_crowd")
+        regrouped = _prefix_circles(crowd.join(candidates.select("node", "content"), "node"), scheme)
+        members = remaining.unionByName(regrouped)
+    return connected_components(stars.union(confirmed(members)))
+
+
+def _prefix_circles(crowd: DataFrame, scheme: TensoredMinHash) -> DataFrame:
+    """Return circles in which every two linked nodes of different components meet, one of them ``outside``.
+
+    With the rarest shingles first, two linked sets share one within the first (1 - t) / (1 + t) of the smaller and
+    the first 1 - t of the larger (Xiao et al., 2008). A shingle's nodes go to the circle of the least of them, so
+    that a pair is not compared once per shingle.
+    """
+    listed = checkpoint(crowd.mapInArrow(scheme.list_shingles, "node long, component long, shingles array<long>"))
+    entries = listed.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    shared = checkpoint(entries.groupBy("shingle").count().where("count > 1"))
+    # A node's unshared shingles are its rarest, so this is the number of all its shingles from one on.
+    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
+    (top, bottom), size = scheme.ratio, F.col("size").cast("long")
+    ranked = salted_join(entries, shared, ["shingle"], counts=shared).withColumn("rest", rest).drop("count")
+    prefixes = checkpoint(ranked.where(F.col("rest") * bottom >= size * top))
+
+    # The median component is the one that holds most of a shingle's nodes, if any does.
+    usual = F.percentile_approx("component", 0.5, 100).alias("usual")
+    buckets = prefixes.groupBy("shingle").agg(F.min("node").alias("leader"), usual, F.count("*").alias("count"))
+    buckets = checkpoint(buckets.where("count > 1"))
+    led = salted_join(prefixes, buckets.drop("count"), ["shingle"], counts=buckets)
+    is_early = F.col("rest") * (bottom + top) >= size * 2 * top
+    marked = _fewer_outside(led, ["shingle"], is_early, F.col("component") != F.col("usual"))
+    return marked.groupBy("leader", "node", size.alias("size"), "component").agg(F.max("outside").alias("outside"))
+
+
+def _fewer_outside(members: DataFrame, keys: list[str], first: Column, second: Column) -> DataFrame:
+    """Given two sets that each hold a member of every pair that matters, mark each group's smaller as ``outside``.
+
+    Groups in which that set is empty have no such pair, and are dropped.
+    """
+    members = checkpoint(members.withColumns({"first": first, "second": second}))
+    n_first, n_second = F.count_if("first"), F.count_if("second")
+    by_first = F.when(F.least(n_first, n_second) > 0, n_first <= n_second).alias("by_first")
+    choices = checkpoint(members.groupBy(*keys).agg(by_first, F.count("*").alias("count")))
+    chosen = salted_join(members, choices.drop("count").dropna(), keys, counts=choices)
+    return chosen.withColumn("outside", F.expr("if(by_first, first, second)")).drop("first", "second", "by_first")
 
 
 def _circles(nodes: DataFrame) -> DataFrame:

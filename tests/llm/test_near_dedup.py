@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 
 from slotcast.llm import components
+from slotcast.llm import near_dedup as near_dedup_module
 from slotcast.llm.components import LINKS, connected_components
 from slotcast.llm.minhash import TensoredMinHash
 from slotcast.llm.near_dedup import drop_near_copies, find_near_copies
 from slotcast.llm.queries import near_dedup
+from slotcast.storage import checkpoint
 from tests.llm.corpus import ODD_ROWS, documents, id_order, prose, tally, with_clashing_columns, words
 from tests.support import read_pandas, settings_changed
 
@@ -62,6 +64,23 @@ def test_groups_around_the_threshold_match_all_pairs_in_tiny_tiles(spark):
     assert 10 < len({component for *_, component in expected}) < 150
 
 
+def test_pages_of_one_template_are_not_tiled_against_each_other_and_lose_no_link(spark, monkeypatch):
+    def counting_tiles(*arguments):
+        tiles = checkpoint(make_tiles(*arguments))
+        n_copies.append(tiles.count())
+        return tiles
+
+    make_tiles, n_copies, template = near_dedup_module._tiles, [], prose(0, 150, 10**6)
+    monkeypatch.setattr(near_dedup_module, "_tiles", counting_tiles)
+    own = [prose(seed, 40, 10**6) for seed in range(1, 1201)]
+    # Some pages share about enough more to be linked, and a few are nearly the bare template.
+    own += [" ".join(text.split()[: 14 + seed % 10]) + " " + prose(-seed, 20) for seed, text in enumerate(own[:60])]
+    rows = list(enumerate([*(f"{template} {text}" for text in own), template[:-20], template[20:]]))
+    expected = by_all_pairs(rows, 2)
+    assert tally(find_near_copies(documents(spark, rows), TensoredMinHash(2), tile_rows=64), *COLUMNS) == expected
+    assert 1210 < len({component for *_, component in expected}) < 1250 and sum(n_copies) < 2 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_only_a_to_z_is_lowered(spark):
     rows = [(1, "a b c d"), (2, "A B C D e"), (3, "p q r"), (4, "p q r s"), (5, "É"), (6, "é"), (7, "é\n")]
     result = find_near_copies(documents(spark, rows), TensoredMinHash(shingle_words=1))
