@@ -6,39 +6,60 @@ from collections.abc import Callable
 import numpy as np
 
 _MEMORY = 12
+_NEGLIGIBLE = 1e-6
 
 
 def fit_cumulative_logit(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, l2: float, values: np.ndarray | int = 1
+    rows: np.ndarray,
+    features: np.ndarray,
+    grades: np.ndarray,
+    n_features: int,
+    l2: float,
+    values: np.ndarray | int = 1,
+    l1: float | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the weights and rising thresholds of greatest penalised likelihood.
 
     Example ``rows[i]`` has ``values[i]`` in feature ``features[i]``. ``grades`` run from 0, and each of them occurs.
+    With an ``l1`` penalty no weight is negative. Weights are then fitted as squares, which keeps the loss smooth.
     """
-    n_grades = int(grades.max()) + 1
+    n_grades, power = int(grades.max()) + 1, 1 if l1 is None else 2
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         # Gaps are fitted as logarithms, which keeps the thresholds in order.
         return np.cumsum([parameters[n_features], *np.exp(parameters[n_features + 1 :])])
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = parameters[:n_features]
+        weights = parameters[:n_features] ** power
         scores = np.bincount(rows, weights[features] * values, len(grades))
-        edges = np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
-        upper, lower = edges[grades + 1] - scores, edges[grades] - scores
-        # P(grade) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper)), which loses no digits.
-        losses = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(-np.expm1(lower - upper))
-        squeeze = 1 / np.expm1(upper - lower)
-        by_upper, by_lower = -_sigmoid(-upper) - squeeze, _sigmoid(lower) + squeeze
+        losses, by_upper, by_lower = _losses(scores, grades, thresholds_of(parameters))
         by_edge = np.bincount(grades + 1, by_upper, n_grades + 1) + np.bincount(grades, by_lower, n_grades + 1)
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * [1, *np.exp(parameters[n_features + 1 :])]
-        by_weight = l2 * weights - np.bincount(features, (by_upper + by_lower)[rows] * values, n_features)
-        return losses.sum() + l2 * weights @ weights / 2, np.concatenate([by_weight, by_gap])
+        by_weight = (l1 or 0) + l2 * weights - np.bincount(features, (by_upper + by_lower)[rows] * values, n_features)
+        penalty = ((l1 or 0) * weights + l2 * weights**2 / 2).sum()
+        return losses.sum() + penalty, np.r_[by_weight * power * parameters[:n_features] ** (power - 1), by_gap]
 
     below = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     logits = np.log(below / (1 - below))
-    best = _minimise(loss_and_gradient, np.concatenate([np.zeros(n_features), logits[:1], np.log(np.diff(logits))]))
-    return best[:n_features], thresholds_of(best)
+    best = _minimise(loss_and_gradient, np.r_[np.full(n_features, 0.3), logits[:1], np.log(np.diff(logits))])
+    weights = best[:n_features] ** power
+    return np.where(abs(weights) > _NEGLIGIBLE, weights, 0), thresholds_of(best)
+
+
+def pulls_on_scores(scores: np.ndarray, grades: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The derivative of each example's log-likelihood by its score. It is below 1, and negative at grade 0."""
+    _, by_upper, by_lower = _losses(scores, grades, thresholds)
+    return by_upper + by_lower
+
+
+def _losses(scores: np.ndarray, grades: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each example's negative log-likelihood, and its derivatives by the thresholds above and below its grade."""
+    edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    upper, lower = edges[grades + 1] - scores, edges[grades] - scores
+    # P(grade) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(lower - upper)), which loses no digits.
+    losses = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(-np.expm1(lower - upper))
+    squeeze = 1 / np.expm1(upper - lower)
+    return losses, -_sigmoid(-upper) - squeeze, _sigmoid(lower) + squeeze
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -1,0 +1,109 @@
+"""The terms of labelled texts as a sparse matrix that stays in the cluster, and an ordinal fit on all of them."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from slotcast.llm.ordinal import fit_cumulative_logit, pulls_on_scores
+from slotcast.llm.rows import small_batches
+from slotcast.operators.summaries import Summaries, reduce_summaries
+from slotcast.storage import checkpoint
+
+STEM_LENGTHS = (4, 6)
+
+_EXAMPLES_PER_TASK = 4000
+_FIRST_TERMS = 512
+
+
+@dataclass(frozen=True)
+class TermMatrix:
+    """Blocks of (example, term, occurrences). A term is a word, or the beginning of a longer word and a dash."""
+
+    blocks: DataFrame
+    n_terms: int
+    n_tasks: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, ids: pa.Array, terms: pa.Array) -> TermMatrix:
+        """Count ``terms`` in a table of ``doc_id`` and ``words``. Examples are numbered by their place in ``ids``."""
+        shared = examples.sparkSession.sparkContext.broadcast((ids, terms))
+
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"block": [pickle.dumps(_count_terms(batch, *shared.value))]})
+
+        n_tasks = math.ceil(len(ids) / _EXAMPLES_PER_TASK)
+        with small_batches(examples.sparkSession):
+            return cls(checkpoint(examples.coalesce(n_tasks).mapInArrow(count, "block binary")), len(terms), n_tasks)
+
+    def fit(self, grades: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
+        """Return the weights of all terms, and the thresholds, of greatest penalised likelihood.
+
+        The L1 penalty leaves most weights at 0. So only a working set of terms is collected and fitted, and one pass
+        then finds the terms outside it whose gradient overcomes the penalty. The clearest of them join, until none is
+        left, which proves that no other term would get a weight.
+        """
+        working = np.zeros(0, np.int64)
+        while True:
+            rows, features, values = self.columns(working)
+            weights, thresholds = fit_cumulative_logit(rows, features, grades, len(working), l2, values, l1)
+            scores = np.bincount(rows, weights[features] * values, len(grades))
+            gradient, variance = self._gradient(pulls_on_scores(scores, grades, thresholds))
+            wanting = np.setdiff1d(np.flatnonzero(gradient > l1), working)
+            if not len(wanting):
+                return np.bincount(working, weights, self.n_terms), thresholds
+            clearest = wanting[np.argsort(-gradient[wanting] / np.sqrt(variance[wanting]), kind="stable")]
+            working = np.union1d(working, clearest[: max(_FIRST_TERMS, len(working))])
+
+    def columns(self, terms: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Collect some terms' entries: the example, the place among ``terms``, and 1 + ln n for n occurrences."""
+        places = np.full(self.n_terms, -1, np.int32)
+        places[terms] = np.arange(len(terms))
+
+        def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, codes, values in (entries for batch in batches for entries in _entries(batch)):
+                kept = places[codes] >= 0
+                yield pa.record_batch({"row": rows[kept], "place": places[codes[kept]], "value": values[kept]})
+
+        found = self.blocks.mapInArrow(choose, "row int, place int, value double").toArrow()
+        return tuple(column.to_numpy() for column in found.sort_by([("row", "ascending"), ("place", "ascending")]))
+
+    def _gradient(self, pulls: np.ndarray) -> np.ndarray:
+        """Per term, the gradient of the log-likelihood and the sum of the squares of its parts."""
+        n_terms = self.n_terms
+
+        def add_up(batch: pa.RecordBatch) -> Summaries:
+            for rows, codes, values in _entries(batch):
+                parts = pulls[rows] * values
+                yield "sums", np.array([np.bincount(codes, each, n_terms) for each in (parts, parts**2)], float)
+
+        return reduce_summaries(self.blocks, add_up, np.add, n_tasks=self.n_tasks)["sums"]
+
+
+def _count_terms(batch: pa.RecordBatch, ids: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
+    """Return the batch's examples, the number of entries of each, and the entries' terms and occurrences."""
+    words = pc.list_flatten(batch["words"]).dictionary_encode()
+    forms = [words.dictionary]
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, length), "-", "")
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(words.dictionary), length), stems, None))
+    codes = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy()
+    codes = codes.reshape(len(forms), len(words.dictionary))[:, words.indices.to_numpy()]
+    cells = pc.list_parent_indices(batch["words"]).to_numpy() << 32 | codes
+    cells, counts = np.unique(cells[codes >= 0], return_counts=True)
+    sizes, narrow = np.bincount(cells >> 32, minlength=len(batch)), np.min_scalar_type(counts.max(initial=0))
+    return pc.index_in(batch["doc_id"], ids).to_numpy(), sizes, cells.astype(np.uint32), counts.astype(narrow)
+
+
+def _entries(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for block in batch["block"]:
+        examples, sizes, codes, counts = pickle.loads(block.as_buffer())
+        yield np.repeat(examples, sizes), codes, 1 + np.log(counts, dtype=float)

@@ -1,15 +1,17 @@
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from slotcast.llm.ordinal import fit_cumulative_logit
-from slotcast.llm.queries import SEVERITY_STEPS, toxicity_grades
+from slotcast.llm.queries import severity_model, toxicity_grades
 from slotcast.llm.toxicity import SeverityModel
 from slotcast.sources.tables import Warehouse
 from tests.llm.corpus import ODD_ROWS, documents, prose, tally, with_clashing_columns
-from tests.support import physical_plan, to_pandas
+from tests.support import physical_plan, read_pandas, to_pandas
 
 LABELS = "doc_id long, grade int"
 # Made-up insults, one list for each grade above 0.
@@ -77,10 +79,30 @@ def test_too_few_labels_give_a_constant_grade(spark, labels, grade):
     assert tally(scored, "grade", "toxic") == {(grade, grade > 0): len(ODD_ROWS)}
 
 
+def test_a_score_that_ties_with_a_threshold_gets_the_lower_grade(spark):
+    scored = SeverityModel(("ox",), (2.0,), (0, 1), (2.0,)).score(documents(spark, [(1, "ox")]))
+    assert scored.select("severity", "grade", "toxic").first() == (0.5, 0, False)
+
+
+def test_labels_of_absent_documents_change_nothing(spark):
+    docs = documents(spark, [(doc_id, graded_text(doc_id)) for doc_id in range(200)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "int(id % 4) AS grade")
+    fitted = SeverityModel.fit(docs, labels, max_examples=500)
+    assert fitted == SeverityModel.fit(docs, labels.where("doc_id < 200")) and "snarkle" in fitted.terms
+
+
+def test_each_of_5000_insults_counts(spark):
+    insult = "if(id < 15000, concat(' q', conv(id % 5000, 10, 36)), '')"
+    docs = spark.range(50_000).selectExpr("id AS doc_id", f"concat(conv(id, 10, 20), {insult}) AS text")
+    fitted = SeverityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 15000) AS grade"))
+    assert sum(term.startswith("q") for term in fitted.terms) == 5000
+    assert tally(fitted.score(docs.where("doc_id % 10 = 0")), "toxic") == {(True,): 1500, (False,): 3500}
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     tables = Warehouse(spark, Path(data_dir).with_name("sf0.1"))
     docs, labels = tables.table("documents"), tables.table("labels")
-    fitted = SeverityModel.fit(docs, labels.where("doc_id % 4 > 0"), "toxic", escalate_at=SEVERITY_STEPS)
+    fitted = SeverityModel.fit(docs, labels.where("doc_id % 4 > 0"), "toxic", escalate_at=(4, 8))
     assert fitted.grades == (0, 1, 2, 3)
     held_out = docs.join(labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
     counts = tally(fitted.score(held_out), "truth", "toxic")
@@ -88,6 +110,26 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     assert counts[False, True] < 0.01 * counts[False, False]
 
 
-def test_the_query_grades_every_document(spark, data_dir):
+def test_the_query_scores_by_the_optimum_over_all_terms(spark, data_dir):
+    def features(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        terms = words + [f"{word[:length]}-" for length in (4, 6) for word in words if len(word) > length]
+        return {term: 1 + np.log(count) for term, count in Counter(terms).items()}
+
+    docs = read_pandas(data_dir, "documents").merge(read_pandas(data_dir, "labels"), "left").set_index("doc_id")
+    texts, labels = docs.text.sort_index().map(features), docs.dropna(subset="toxic").drop_duplicates("text").toxic
+    model = severity_model(spark, Warehouse(spark, data_dir).table("documents"), data_dir)
+    weights = Counter(dict(zip(model.terms, model.weights)))
+    scores = texts.map(lambda values: sum(weights[term] * value for term, value in values.items()))
+    severity = 1 / (1 + np.exp(model.thresholds[0] - scores))
     frame = to_pandas(toxicity_grades(spark, data_dir), "doc_id")
-    assert len(frame) == 1000 and frame.severity.between(0, 3).all() and 0.05 < frame.toxic.mean() < 0.2
+    assert frame.severity.tolist() == pytest.approx(severity.tolist(), abs=1e-4) and 0.05 < frame.toxic.mean() < 0.2
+
+    # The penalised likelihood is strictly concave, so these conditions hold at its maximum and nowhere else.
+    misses, gradient = (labels - severity).dropna(), Counter()
+    for doc_id, miss in misses.items():
+        gradient.update({term: miss * value for term, value in texts[doc_id].items()})
+    assert misses.sum() == pytest.approx(0, abs=1e-3)
+    assert [gradient[term] for term in weights] == pytest.approx([1 + 0.1 * w for w in weights.values()], abs=0.01)
+    n_toxic = Counter(term for values in texts[labels.index[labels == 1]] for term in values)
+    assert max(gradient[term] for term in n_toxic.keys() - weights.keys() if n_toxic[term] > 1) < 1.01
