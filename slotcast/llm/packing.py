@@ -1,28 +1,29 @@
 """Pack pieces of tokenised documents into training sequences with little padding."""
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.sql import quote
-from slotcast.llm.cutting_stock import CuttingPlan, plan_cuts
 from slotcast.llm.ranking import shard_of, shard_starts, with_rank
+from slotcast.llm.recutting import places, plan_with_cuts
+from slotcast.llm.rows import small_batches
 from slotcast.llm.token_pieces import ID_BYTES
-from slotcast.operators.lookup import small_table
+from slotcast.operators.lookup import join_side, small_table
 from slotcast.storage import checkpoint
 
+_PLACES = "length from_rank to_rank skip part first_slot first_sequence per_sequence first_offset".split()
+
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024, max_padding: float = 0.01) -> DataFrame:
     """Give each row of ``token_pieces`` a ``sequence_id`` and an ``offset`` there, both gapless from 0.
 
     Only the histogram of ``length`` is collected. A cutting-stock program turns it into patterns, and the pieces of
     each length are ranked to take the places that the patterns have for it. Ranks follow a hash of the row, which
-    breaks ties and mixes the corpus. Every row gets a place of its own, also one that is repeated or has a null id.
-    A length that is null or outside 1 to ``capacity`` is refused. Other columns are passed on, unless they have the
-    name of a result.
+    breaks ties and mixes the corpus. If whole pieces would leave more than ``max_padding`` of the sequences empty,
+    some are cut to fill the gaps, and become several rows with their own ``length``, ``start`` and ``ids``.
+
+    Every row gets a place of its own, also one that is repeated or has a null id. A length that is null or outside
+    1 to ``capacity`` is refused. Other columns are passed on, unless they have the name of a result.
     """
     row = F.struct(*map(quote, pieces.columns))
     drawn = pieces.select(
@@ -30,29 +31,32 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         F.coalesce("length", F.lit(0)).alias("length"),
         F.xxhash64(*(quote(name) for name, kind in pieces.dtypes if "map<" not in kind)).alias("draw"),
     )
-    drawn = checkpoint(drawn.withColumn("shard", shard_of(pieces, F.col("draw"))))
+    with small_batches(pieces.sparkSession):
+        drawn = checkpoint(drawn.withColumn("shard", shard_of(pieces, F.col("draw"))))
     starts = checkpoint(shard_starts(drawn, ["length"]))
-    plan = plan_cuts(dict(starts.groupBy("length").sum("count").collect()), capacity)
-
-    # A plan has a few patterns per length, so this table is bounded by the capacity.
-    places = small_table(
-        pieces.sparkSession,
-        _places(plan),
-        "length long, from_rank long, to_rank long, first_sequence long, per_sequence long, first_offset long",
-    )
+    histogram = dict(starts.groupBy("length").sum("count").collect())
+    lots = places(histogram, *plan_with_cuts(histogram, capacity, max_padding))
+    lots = small_table(pieces.sparkSession, lots, ", ".join(f"{name} long" for name in _PLACES))
     placed = (
         with_rank(drawn, starts, ["length"])
-        .join(F.broadcast(places), "length")
+        .join(join_side(lots), "length")
         .where("rank >= from_rank AND rank < to_rank")
+        .selectExpr("*", "first_slot + rank - from_rank AS slot")
     )
-    row = (
-        F.col("row")
-        .withField("sequence_id", F.expr("first_sequence + (rank - from_rank) DIV per_sequence"))
-        .withField("offset", F.expr("first_offset + (rank - from_rank) % per_sequence * length"))
-    )
+    row, skip, part = F.col("row"), F.col("skip"), F.col("part")
+    for name, cut in {"length": part, "start": row["start"] + skip, "ids": slice_ids(row, skip, part)}.items():
+        row = row.withField(name, cut) if name in pieces.columns else row
+    row = row.withField("sequence_id", F.expr("first_sequence + slot DIV per_sequence"))
+    row = row.withField("offset", F.expr("first_offset + slot % per_sequence * part"))
     return placed.select(row.alias("row")).select("row.*")
 
 
+def slice_ids(piece: Column, skip: Column, count: Column) -> Column:
+    """Some of the ``ids`` of a struct that also has their number as ``length``."""
+    width = (F.length(piece["ids"]) / piece["length"]).cast("int")
+    return F.substring(piece["ids"], skip.cast("int") * width + 1, count.cast("int") * width)
+
+
 def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
     """Join the ``ids`` of packed pieces into one row per sequence, with its ``n_tokens`` and its ``pieces``.
 
@@ -60,25 +64,12 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded = F.rpad(ids, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return sequences.select(
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    ids, width = F.col("ids"), (F.length("ids") / F.col("n_tokens")).cast("int")
+    padded = F.rpad(ids, capacity * width, F.substring(F.lit(pad_id.to_bytes(ID_BYTES, "little")), 1, width))
+    return sequences.withColumn("ids", joined).select(
         "sequence_id",
         "n_tokens",
         F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded).alias("ids"),
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
     )
-
-
-def _places(plan: CuttingPlan) -> Iterator[tuple[int, ...]]:
-    """For each pattern and length in it, the range of ranks that it takes and where they go."""
-    taken: Counter[int] = Counter()
-    sequence = 0
-    for pattern, uses in plan.patterns:
-        offset = 0
-        for length, copies in groupby(pattern):
-            per_sequence = len(list(copies))
-            yield length, taken[length], taken[length] + uses * per_sequence, sequence, per_sequence, offset
-            taken[length] += uses * per_sequence
-            offset += length * per_sequence
-        sequence += uses

@@ -11,24 +11,24 @@ from slotcast.llm.line_dedup import remove_repeated_lines
 from slotcast.llm.minhash import TensoredMinHash
 from slotcast.llm.mixing import plan_mix, repeating_weights
 from slotcast.llm.near_dedup import find_near_copies
-from slotcast.llm.packing import pack_pieces
+from slotcast.llm.packing import assemble_sequences, pack_pieces, slice_ids
 from slotcast.llm.page_archive import archive_pages, base32_of_sha1, read_pages
 from slotcast.llm.pii import fit_detector
 from slotcast.llm.pii_candidates import BASE_KINDS
 from slotcast.llm.pii_examples import planted_examples
 from slotcast.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, apply_cascade, plan_cascade
+from slotcast.llm.rows import small_batches
 from slotcast.llm.token_counts import count_tokens
-from slotcast.llm.token_pieces import token_pieces
+from slotcast.llm.token_pieces import ID_BYTES, token_pieces
 from slotcast.llm.toxicity import SeverityModel
 from slotcast.llm.vocabulary import tokenizer_file
+from slotcast.operators.lookup import join_side, lookup
 from slotcast.sources.tables import Warehouse
-from slotcast.storage import checkpoint, scratch_folder
+from slotcast.storage import checkpoint, measured_checkpoint, scratch_folder
 
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 SEQUENCE_TOKENS = 1024
 TOKEN_LIMIT = 2048
-# A toxic document is mild (1), or strong (2) and severe (3) from these numbers of different abusive terms.
-SEVERITY_STEPS = (4, 8)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def article_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context limit."""
     counts = count_tokens(_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    with small_batches(spark):
+        return checkpoint(counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
 
 
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,15 +132,38 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> SeverityModel:
-    """Fit the toxicity model on those of ``docs`` that the folder's ``labels`` judge in the column ``toxic``."""
-    return SeverityModel.fit(docs, Warehouse(spark, data_dir).table("labels"), "toxic", escalate_at=SEVERITY_STEPS)
+    """Fit the toxicity model on those of ``docs`` that the folder's ``labels`` give a ``grade``, or else call toxic."""
+    labels = Warehouse(spark, data_dir).table("labels")
+    return SeverityModel.fit(docs, labels, "grade" if "grade" in labels.columns else "toxic")
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """Pack documents into padded sequences of 16-bit ids, each with the list of its pieces."""
+    return assemble_sequences(pack_pieces(_pieces(docs, id_bytes=2), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents, and describe each piece by a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(summed, SEQUENCE_TOKENS)
+    """Pack documents, and describe each piece by a checksum in place of its ids.
+
+    The ids are neither stored nor shuffled. If the packing cuts some pieces further, their texts are encoded again.
+    """
+    described = {"ids_crc32": F.crc32("ids"), "whole": F.struct("start", "length"), "digest": F.xxhash64("ids")}
+    packed = pack_pieces(_pieces(docs).withColumns(described).drop("ids"), SEQUENCE_TOKENS)
+    packed, n_parts = measured_checkpoint(packed, "count_if(length < whole.length)")
+    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    if not n_parts:
+        return packed.select(*columns)
+    parts = packed.where("length < whole.length")
+    owners = join_side(parts.select(F.col("doc_id").alias("owner")).distinct())
+    again = _pieces(docs.select("doc_id", "text").join(owners, F.expr("doc_id <=> owner"), "left_semi"))
+    sources = again.groupBy(described["digest"].alias("digest")).agg(F.first(F.struct("ids", "length")).alias("source"))
+    ids = slice_ids(F.col("source"), F.col("start") - F.col("whole.start"), F.col("length"))
+    summed = lookup(parts, sources, "digest").withColumn("ids_crc32", F.crc32(ids))
+    return packed.where("length = whole.length").select(*columns).union(summed.select(*columns))
+
+
+def _pieces(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
+    return token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, id_bytes=id_bytes)
 
 
 def _spelt_out(spans: Column) -> Column:

@@ -16,7 +16,6 @@ from slotcast.llm.rows import blocks, text_or_empty
 from slotcast.llm.vocabulary import once_per_worker
 
 ID_BYTES = 4
-_ID_TYPE = "<u4"
 _WORDS_AT_ONCE = 1000
 # The table of known words: its slots, and the most bytes and ids that a slot holds.
 _SLOTS = 2**20
@@ -24,32 +23,34 @@ _SLOT_BYTES = 20
 _SLOT_IDS = 9
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0, id_bytes: int = ID_BYTES
+) -> DataFrame:
     """Encode each text without special tokens, append ``end_id``, and cut only what exceeds ``capacity``.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and
-    ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds ``end_id``. Every
-    row is encoded, whether its id is null or repeated. Other columns are ignored.
+    ``ids``, as little-endian unsigned numbers of ``id_bytes`` each. A null or empty text is one piece that holds
+    ``end_id``. Every row is encoded, whether its id is null or repeated. Other columns are ignored.
     """
     encoder = once_per_worker(docs.sparkSession, tokenizer_path, WordEncoder)
-    ending = np.array([end_id], _ID_TYPE).tobytes()
+    ending = end_id.to_bytes(id_bytes, "little")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "content"):
-            encoded = [ids + ending for ids in encoder().encode(batch["content"].to_pylist())]
-            pieces = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), capacity * ID_BYTES)]
+            encoded = [ids + ending for ids in encoder().encode(batch["content"].to_pylist(), id_bytes)]
+            pieces = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), capacity * id_bytes)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take([row for row, _ in pieces]),
-                    "start": [at // ID_BYTES for _, at in pieces],
-                    "doc_tokens": [len(encoded[row]) // ID_BYTES for row, _ in pieces],
-                    "ids": [encoded[row][at : at + capacity * ID_BYTES] for row, at in pieces],
+                    "start": [at // id_bytes for _, at in pieces],
+                    "doc_tokens": [len(encoded[row]) // id_bytes for row, _ in pieces],
+                    "ids": [encoded[row][at : at + capacity * id_bytes] for row, at in pieces],
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("content"))
     pieces = texts.mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
-    return pieces.selectExpr("doc_id", "start", f"length(ids) DIV {ID_BYTES} AS length", "doc_tokens", "ids")
+    return pieces.selectExpr("doc_id", "start", f"length(ids) DIV {id_bytes} AS length", "doc_tokens", "ids")
 
 
 class WordEncoder:
@@ -69,7 +70,9 @@ class WordEncoder:
         fields = [("word", f"S{_SLOT_BYTES}"), ("n_bytes", "u1"), ("n_ids", "u1"), ("ids", id_type, _SLOT_IDS)]
         self.known = np.zeros(_SLOTS, fields)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes], id_bytes: int = ID_BYTES) -> list[bytes]:
+        if id_bytes < self.known["ids"].itemsize:
+            raise ValueError(f"the ids of this tokenizer do not fit {id_bytes} bytes")
         content = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_bound = _word_bounds(content) if self.by_word else np.zeros(len(content) + 1, bool)
@@ -81,7 +84,7 @@ class WordEncoder:
         words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         flat, cuts = ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)].tolist()
-        return [flat[start:end].astype(_ID_TYPE).tobytes() for start, end in zip(cuts, cuts[1:])]
+        return [flat[start:end].astype(f"<u{id_bytes}").tobytes() for start, end in zip(cuts, cuts[1:])]
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """Look distinct words up. New ones go to the library, and replace whatever their slots held."""

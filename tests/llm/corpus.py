@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,5 +61,15 @@ def tally(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, rows.select(*columns).collect()))
 
 
+def unpacked(sequences: DataFrame) -> Counter:
+    """Count each (doc_id, position, id) in sequences of 16-bit ids."""
+    found = Counter()
+    for sequence in sequences.collect():
+        ids = np.frombuffer(sequence.ids, "<u2").tolist()
+        for offset, doc_id, start, length in sequence.pieces:
+            found.update((doc_id, *entry) for entry in enumerate(ids[offset : offset + length], start))
+    return found
+
+
 def id_order(doc_id: int | None) -> tuple[bool, int]:
     return doc_id is None, doc_id or 0

@@ -1,5 +1,7 @@
 import json
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
@@ -13,10 +15,11 @@ from tokenizers import Tokenizer
 
 from slotcast.llm.cutting_stock import best_patterns, plan_cuts
 from slotcast.llm.packing import assemble_sequences, pack_pieces
-from slotcast.llm.queries import sequence_packing
+from slotcast.llm.queries import packing_manifest, sequence_packing, training_sequences
+from slotcast.llm.recutting import places, plan_with_cuts
 from slotcast.llm.token_pieces import WordEncoder, token_pieces
 from slotcast.llm.vocabulary import tokenizer_file
-from tests.llm.corpus import ODD_ROWS, documents, prose, tally, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, prose, tally, unpacked, with_clashing_columns
 from tests.support import read_pandas
 
 PATH = tokenizer_file("byte_bpe_50k.json")
@@ -88,6 +91,51 @@ def test_plans_cover_the_histogram_exactly_and_come_near_their_bound(most):
     assert plan.lower_bound * (1 - 1e-9) <= plan.n_sequences <= plan.lower_bound * 1.002 + 3
 
 
+@pytest.mark.parametrize("gap", [1e-2, 1e-6])
+def test_the_gap_that_is_asked_for_is_reached(gap):
+    plan = plan_cuts({length: random.Random(length).randint(1, 10**9) for length in range(40, 130)}, 256, gap)
+    assert plan.lower_bound <= plan.relaxed <= plan.lower_bound * (1 + gap) + 0.5
+
+
+def test_planning_returns_in_a_process_that_has_forked():
+    # Starting Spark's JVM forks in this way, after which threaded LAPACK routines can deadlock.
+    script = (
+        "import subprocess; from slotcast.llm.cutting_stock import plan_cuts\n"
+        "for size in (100, 120, 200, 250, 500):\n"
+        "    subprocess.run(['true'], preexec_fn=lambda: None)\n"
+        "    plan_cuts({2 * length + 1: 1 for length in range(size)}, 1024)"
+    )
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=120)
+
+
+@pytest.mark.parametrize(("lengths", "most"), [(range(33, 45), 4), ([63], 70), ([22, 64], 50), (range(1, 65), 2)])
+def test_further_cuts_give_every_token_one_place_and_waste_a_sequence_at_most(lengths, most):
+    histogram = {length: most - length % most for length in lengths} | {max(lengths): most}
+    sources, targets = [], defaultdict(list)
+    for lot in places(histogram, *plan_with_cuts(histogram, 64, max_padding=0)):
+        length, from_rank, to_rank, skip, part, first_slot, sequence, per_sequence, offset = lot
+        for slot, rank in enumerate(range(from_rank, to_rank), first_slot):
+            sources += [(length, rank, skip + at) for at in range(part)]
+            targets[sequence + slot // per_sequence] += [offset + slot % per_sequence * part + at for at in range(part)]
+    assert sorted(sources) == [(n, rank, at) for n in lengths for rank in range(histogram[n]) for at in range(n)]
+    assert all(sorted(taken) == list(range(len(taken))) and len(taken) <= 64 for taken in targets.values())
+    assert sorted(targets) == list(range(len(targets))) and len(targets) <= -(-len(sources) // 64) + 1
+
+
+def test_texts_of_over_half_a_sequence_are_cut_to_pad_little_and_stay_whole(spark):
+    rows = [(doc_id or None, " ".join(map(str, range(doc_id % 9, 520 + doc_id % 11 * 6)))) for doc_id in range(90)]
+    docs, encoded = with_clashing_columns(documents(spark, rows)), {doc_id: ids_of(text) for doc_id, text in rows}
+    assert 512 < min(map(len, encoded.values())) < max(map(len, encoded.values())) < 700
+    pieces = packing_manifest(docs).collect()
+    assert assert_gapless(pieces, 1024) * 1024 < 1.02 * sum(map(len, encoded.values()))
+    for doc_id, start, length, checksum, *_ in pieces:
+        assert checksum == zlib.crc32(np.array(encoded[doc_id][start : start + length], "<u4").tobytes())
+    assert sum(piece.length for piece in pieces) == sum(map(len, encoded.values()))
+    assert unpacked(training_sequences(docs)) == Counter(
+        (doc_id, *entry) for doc_id, ids in encoded.items() for entry in enumerate(ids)
+    )
+
+
 def test_odd_rows_survive_the_round_trip_through_sequences(spark):
     pieces = token_pieces(with_clashing_columns(documents(spark, ODD_ROWS)), PATH, capacity=100)
     packed = pack_pieces(pieces.selectExpr("*", "1 AS draw", "2 AS rank", "3 AS row", "4 AS offset"), capacity=100)

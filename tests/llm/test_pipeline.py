@@ -1,9 +1,11 @@
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose, tally, with_clashing_columns
+from slotcast.llm.vocabulary import tokenizer_file
+from tests.llm.corpus import ODD_ROWS, documents, prose, tally, unpacked, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -43,10 +45,12 @@ def test_documents_keep_their_columns_and_values(stages):
         assert tally(stages[name], *columns).keys() <= tally(stages["input"], *columns).keys()
 
 
-def test_every_copy_of_the_mix_is_packed(stages):
-    mixed = tally(stages["mixing"], "doc_id")
-    assert mixed != tally(stages["near_dedup"], "doc_id")
-    assert tally(stages["packing"].where("start = 0"), "doc_id") == mixed
+def test_the_sequences_hold_the_ids_of_every_copy_of_the_mix(stages):
+    assert tally(stages["mixing"], "doc_id") != tally(stages["near_dedup"], "doc_id")
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), Counter()
+    for doc_id, text in stages["mixing"].select("doc_id", "text").collect():
+        expected.update((doc_id, *entry) for entry in enumerate([*tokenizer.encode(text or "").ids, 0]))
+    assert unpacked(stages["packing"]) == expected
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
