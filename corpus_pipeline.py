@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage is a function of (spark, docs, data_dir) that works on all that its predecessor kept. All but the last
-return the columns of ``documents``. Every stage reads a null text as empty, accepts null and repeated ids, and turns
-an empty table into an empty result. Further columns pass through unchanged, whatever their names, until packing.
+return the columns of ``documents``. Every stage reads a null text as empty and a very long one whole, accepts null and
+repeated ids, and turns an empty table into an empty result. Further columns pass through unchanged, whatever their
+names, until packing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,13 @@ from slotcast.llm.exact_dedup import drop_copies
 from slotcast.llm.minhash import TensoredMinHash
 from slotcast.llm.mixing import mix
 from slotcast.llm.near_dedup import drop_near_copies
-from slotcast.llm.queries import SOURCE_WEIGHTS, packing_manifest, severity_model
+from slotcast.llm.queries import SOURCE_WEIGHTS, severity_model, training_sequences
 from slotcast.sources.tables import Warehouse
 from slotcast.storage import checkpoint, scratch_folder
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model of the folder's ``labels`` calls toxic. Without labelled documents, all stay."""
+    """Drop what a model of the folder's ``labels`` calls toxic. At even odds a text stays; without labels, all do."""
     return severity_model(spark, docs, data_dir).drop_toxic(docs)
 
 
@@ -37,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every row, so each copy that the mix made, in a training sequence."""
-    return packing_manifest(docs)
+    """Encode every row, so each copy that the mix made, into training sequences. A hash orders pieces that tie.
+
+    A sequence has its ``ids`` as little-endian 16-bit numbers, ``n_tokens`` before padding, and its ``pieces``.
+    A long text goes on in further sequences.
+    """
+    return training_sequences(docs)
 
 
 STAGES = [
