@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from slotcast.llm.rows import BLOCK_BYTES
 from slotcast.llm.warc_records import HEADER_COLUMNS, HTTP_COLUMNS, Record, read_records, serialise
 from slotcast.session import parallelism
+from slotcast.storage import qualified
 
 COLUMNS = {
     **dict.fromkeys(HEADER_COLUMNS, "string"),
@@ -62,7 +63,8 @@ def read_warc(
     """
     _register(spark)
     schema = ", ".join(f"`{name}` {COLUMNS[name]}" for name in columns)
-    records = spark.read.format("warc").schema(schema).option("minPartitions", parallelism(spark)).load(path)
+    reader = spark.read.format("warc").schema(schema).option("minPartitions", parallelism(spark))
+    records = reader.load(qualified(spark, path))
     records = records if where is None else records.where(where)
     # Spark keeps one reader per load, so filters pushed by one query would also apply to the next. It moves no
     # filter past a non-deterministic one, which leaves ``where`` as the only condition that the reader ever sees.
@@ -72,7 +74,8 @@ def read_warc(
 def write_warc(records: DataFrame, folder: str, compress: bool = True, file_bytes: int = FILE_BYTES) -> None:
     """Add archives to a folder, from rows with any of ``COLUMNS``. A new file is begun after ``file_bytes``."""
     _register(records.sparkSession)
-    records.write.format("warc").options(compress=compress, fileBytes=file_bytes).mode("append").save(folder)
+    writer = records.write.format("warc").options(compress=compress, fileBytes=file_bytes).mode("append")
+    writer.save(qualified(records.sparkSession, folder))
 
 
 class WarcDataSource(datasource.DataSource):
@@ -179,6 +182,12 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         for path in (path for message in messages if message for path in message.paths):
             system.move(path, path.removesuffix(".open"))
 
+    def abort(self, messages: list[Files | None]) -> None:
+        """Remove what the successful tasks of a failed job have written."""
+        system, _ = fs.FileSystem.from_uri(self.path)
+        for path in (path for message in messages if message for path in message.paths):
+            system.delete_file(path)
+
     def _members(self, batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
