@@ -7,7 +7,7 @@ import pytest
 from slotcast.llm import queries, queries_sql
 from slotcast.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.corpus import ODD_ROWS, documents, id_order, prose, tally, with_clashing_columns
-from tests.support import assert_same_rows, run_sql, settings_changed
+from tests.support import assert_same_rows, read_pandas, run_sql, settings_changed
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "digest")
 
@@ -57,5 +57,8 @@ def test_an_empty_table_stays_empty(spark):
     assert find_copies(documents(spark, [])).collect() == drop_copies(documents(spark, [])).collect() == []
 
 
-def test_the_query_matches_its_sql(spark, data_dir):
-    assert_same_rows(queries.exact_dedup(spark, data_dir), run_sql(queries_sql.EXACT_DEDUP, data_dir))
+def test_the_query_matches_its_sql_and_a_dictionary(spark, data_dir):
+    result = queries.exact_dedup(spark, data_dir)
+    assert_same_rows(result, run_sql(queries_sql.EXACT_DEDUP, data_dir))
+    expected = by_dictionary(read_pandas(data_dir, "documents")[["doc_id", "text"]].values)
+    assert tally(result, *result.columns) == Counter((*row, digest.hex()) for *row, digest in expected)

@@ -48,7 +48,8 @@ def rows():
 
 
 def test_capped_targets_are_met_by_exponentially_tilted_rates(spark, rows):
-    planned = plan_mix(documents(spark, rows, SCHEMA), WEIGHTS)
+    clashing = (f"'mine' AS {name}" for name in ("size", "source_size", "target", "rate", "copies"))
+    planned = plan_mix(documents(spark, rows, SCHEMA).selectExpr("*", *clashing), WEIGHTS)
     assert_meets_targets(planned.collect(), rows, tolerance=0.01)
     frame = to_pandas(planned.where("size > 0"))
     assert (frame[frame.source == "B"].copies == 3).all()
@@ -82,5 +83,7 @@ def test_an_empty_table_stays_empty_and_negative_weights_are_refused(spark):
 def test_the_sample_corpus_meets_its_targets_without_python(spark, data_dir):
     rows = read_pandas(data_dir, "documents")[["doc_id", "text", "source"]].values.tolist()
     result = source_mix(spark, data_dir)
-    assert_meets_targets(result.collect(), rows, tolerance=0.01)
+    planned, sizes = result.collect(), {doc_id: len(words(text)) for doc_id, text, _ in rows}
+    assert_meets_targets(planned, rows, tolerance=0.01)
+    assert all((row.size, row.taken) == (sizes[row.doc_id], row.copies * sizes[row.doc_id]) for row in planned)
     assert "Python" not in physical_plan(result) and "Arrow" not in physical_plan(result)

@@ -74,7 +74,7 @@ def held_out(spark):
     return planted_examples(corpus(spark, 1000), n_examples=3000, seed=1).withColumnRenamed("spans", "truth").collect()
 
 
-FRAGMENTS = [*"@@..-+ ()_%aé٣:=\"", "0", "1.", "255", "256", "0007", "4111", "1111 ", "18", "+1", "b.c", " at ", " DOT "]
+FRAGMENTS = [*"@@..-+ ()_%aé٣:=\"", "0", "1.", "255", "256", "007", "4111", "1111 ", "18", "+1", "b.c", " at ", " DOT "]
 
 
 @settings(max_examples=3000, deadline=None)

@@ -8,7 +8,7 @@ from slotcast.llm import queries, queries_sql
 from slotcast.llm.quality_rules import RULES, TOO_SHORT, Rule, RuleProfile, apply_cascade, order_rules, plan_cascade
 from slotcast.sources.tables import Warehouse
 from tests.llm.corpus import ODD_ROWS, documents, prose, tally, with_clashing_columns, words
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, read_pandas, run_sql
 
 REPORT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -75,6 +75,11 @@ def test_the_sample_puts_a_cheap_rule_that_rejects_most_first(spark):
     assert costs["repeated_phrases"] > 2 * costs["too_short"]
 
 
+def test_null_texts_are_sampled_as_too_short(spark):
+    first, *later = plan_cascade(documents(spark, [(1, None), (None, None), (3, prose(3, 60))]), RULES[::-1])
+    assert (first.rule, first.rejection, {step.rejection for step in later}) == (TOO_SHORT, 2 / 3, {0})
+
+
 def test_an_empty_table_keeps_the_given_order_and_stays_empty(spark):
     cascade = plan_cascade(documents(spark, []))
     assert [step.rule for step in cascade] == list(RULES)
@@ -84,6 +89,9 @@ def test_an_empty_table_keeps_the_given_order_and_stays_empty(spark):
 def test_the_query_matches_its_sql_without_python_or_a_shuffle(spark, data_dir):
     result = queries.quality_filter(spark, data_dir)
     assert_same_rows(result, run_sql(queries_sql.QUALITY_FILTER, data_dir))
+    measured = ((row.doc_id, *by_hand(row.text)) for row in read_pandas(data_dir, "documents").itertuples())
+    expected = Counter((*row, row[1] < 50 or 100 * row[-1] > 50 * row[1]) for row in measured)
+    assert tally(result, "doc_id", *REPORT, "base_failed") == expected
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))
 
 
