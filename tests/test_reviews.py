@@ -1,6 +1,7 @@
 import json
 import math
 from dataclasses import replace
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -15,6 +16,7 @@ from slotcast.plans.error_report import run_error_report
 from slotcast.plans.tuning import grid
 from slotcast.queries import profiles_sql, reviews
 from slotcast.schema import MEASURES, TARGET
+from slotcast.session import concurrently
 from slotcast.sources.tables import Warehouse
 from tests.support import read_pandas, run_sql, to_pandas, written_lines
 
@@ -101,6 +103,14 @@ def test_the_ledger_agrees_with_each_versions_own_files(spark, odd_dir, tmp_path
     assert ledger.n_unfitted[10].isna().all() and (ledger.n_unfitted[3] > 0).all()
 
 
+def test_the_reviews_are_accurate_on_the_settings_that_they_ship_with(spark, data_dir):
+    queries = reviews.forecast_error_report, reviews.forecast_run_ledger, reviews.hyperparameter_search
+    errors, ledger, trials = map(to_pandas, concurrently(spark, [partial(query, spark, data_dir) for query in queries]))
+    delay = read_pandas(data_dir, "train_slots")[TARGET]
+    found = [*errors.mae[errors.dimension == "overall"], *ledger.oof_mae.unique(), *trials.trial_mae.unique()]
+    assert len(found) == 1 + 4 + 8 and max(found) < 0.65 * (delay - delay.median()).abs().mean()
+
+
 def test_the_search_submits_the_trial_that_errs_least(spark, planted_dir, tmp_path):
     trials = grid(STUMPS, learning_rate=(0.1, 0.8), depth=(2, 1))
     searched = reviews.hyperparameter_search(spark, planted_dir, str(tmp_path), trials)
