@@ -72,6 +72,8 @@ class FeatureModel:
         absent = {name: "double(NULL)" for name in (*self.measures, *self.texts) if name not in slots.columns}
         slots = with_columns(nan_to_null(slots), absent)
         slots = slots if SPLIT in slots.columns else with_split(slots, TEST)
+        if self.encoder and self.recipe.fold_seed is not None:
+            slots = with_hashed_folds(slots, _fold_group(slots), self.recipe.fold_seed)
         return self.imputer.complete(self.derive(slots if self.folds is None else slots.drop(FOLD), self.folds))
 
     def count_unfitted(self, test: DataFrame) -> int | None:
@@ -127,8 +129,6 @@ class FeatureModel:
     def derive(self, slots: DataFrame, folds: DataFrame | None = None) -> Matrix:
         """Compute every input from unfilled values, then fill within scenarios."""
         recipe = self.recipe
-        if recipe.fold_seed is not None:
-            slots = with_hashed_folds(slots, _fold_group(slots), recipe.fold_seed)
         own = [*self.measures, *self.texts]
         # Packing the measures now keeps the rows narrow through the shuffle and the windows.
         packed = with_columns(with_text_codes(slots, self.vocabulary, self.texts), {"_own_inputs": double_array(own)})
@@ -188,6 +188,8 @@ def fit_features(
     measures = numeric_columns(slots, excluding=reserved)
     texts = [name for name, kind in slots.dtypes if recipe.text_inputs and kind == "string" and name not in reserved]
 
+    if recipe.fold_seed is not None:
+        slots = with_hashed_folds(slots, _fold_group(slots), recipe.fold_seed)
     uses_layouts = recipe.layout_formulas and layouts is not None and LAYOUT in slots.columns
     deals_folds = (with_folds or recipe.encoding) and recipe.fold_seed is None
     (layout_inputs, unlisted), folds, vocabulary = concurrently(
@@ -258,8 +260,7 @@ def _fit_encoder(model: FeatureModel, train: DataFrame, folds: DataFrame | None)
         else:
             log.warning("there is no %s, so %s encodes the target by %s", key, name, LAYOUT)
             key = LAYOUT
-    group = _fold_group(train)
-    rows = with_hashed_folds(train, group, model.recipe.fold_seed) if folds is None else lookup(train, folds, group)
+    rows = train if folds is None else lookup(train, folds, _fold_group(train))
     return replace(model, encoder=TargetEncoder.fit(rows, key, TARGET), folds=folds)
 
 
