@@ -1,4 +1,4 @@
-"""Preparation of text corpora for language-model training: extraction, filtering, deduplication, mixing, packing.
+"""Preparation of text corpora for language-model training: extraction, cleaning, selection, mixing and packing.
 
 A document table has a whole-number ``doc_id`` and a ``text``; a page table has ``page_id``, ``url`` and ``html``.
 Unless an operator says otherwise:

@@ -82,10 +82,10 @@ def planted_examples(docs: DataFrame, n_examples: int = 20_000, n_passages: int
     drawn = F.broadcast(sample_keys(docs, "doc_id", n_passages, seed))
     text = text_or_empty()
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1)))
-    passage = F.regexp_replace(F.substring(text, start.cast("int"), _PASSAGE_CHARS), "[0-9@]", "").alias("passage")
+    passage = F.regexp_replace(F.substring(text, start.cast("int"), _PASSAGE_CHARS), "[0-9@]", "")
     blank = small_table(docs.sparkSession, [("",)], "passage string")
-    passages = docs.join(drawn, "doc_id", "left_semi").select(passage).union(blank)
-    passages, n_found = measured_checkpoint(passages.distinct())
+    passages = docs.join(drawn, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(passage).alias("passage"))
+    passages, n_found = measured_checkpoint(passages.select("passage").union(blank))
     uses = math.ceil(n_examples / n_found)
 
     def plant_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
