@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from slotcast.llm.pii_candidates import ANY_CUE, KINDS, Span, base_spans, features, propose
 from slotcast.llm.rows import per_text, text_or_empty
 from slotcast.mllib.trees import Leaf, Split, read_trees
-from slotcast.storage import checkpoint
+from slotcast.mllib.vectors import in_full_tasks
+from slotcast.storage import measured_checkpoint
 
 EVEN_ODDS = 0.5
 
@@ -99,7 +100,7 @@ def fit_detector(examples: DataFrame, n_trees: int = 20, depth: int = 7, seed: i
     calibrates = F.pmod(F.xxhash64(text, F.lit(seed)), _CALIBRATION_EVERY) == 0
     annotated = examples.select(text.alias("text"), "spans", calibrates.alias("calibrates"))
     labelled = annotated.mapInArrow(_label_proposals, "features array<double>, label double, calibrates boolean")
-    proposals = checkpoint(labelled.withColumn("features", array_to_vector(F.col("features"))))
+    proposals = in_full_tasks(*measured_checkpoint(labelled.withColumn("features", array_to_vector(F.col("features")))))
     if proposals.select("label", "calibrates").distinct().count() < 4:
         return PiiDetector((), (), (0.0,), (0.0,))
 
