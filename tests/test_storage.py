@@ -81,3 +81,8 @@ def test_arrays_of_texts_are_measured_by_their_bytes(spark):
 
     with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert is_broadcast(100) and not is_broadcast(1000)
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark):
+    assert storage.qualified(spark, "/data/new crawl") == "file:///data/new%20crawl"
+    assert storage.qualified(spark, "hdfs://nodes/data") == "hdfs://nodes/data"
