@@ -69,10 +69,13 @@ def test_rules_are_ordered_by_what_they_add_per_cost():
 
 def test_the_sample_puts_a_cheap_rule_that_rejects_most_first(spark):
     docs = documents(spark, [(doc_id, prose(doc_id, 40 if doc_id % 2 else 2000)) for doc_id in range(200)])
-    cascade = plan_cascade(docs, RULES[::-1])
+    # This rule rejects the same texts, but sleeps for 100 ms first.
+    nap = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(100).cast("long"))
+    dawdler = Rule("dawdler", lambda measures: (F.hash(nap) != 0) & TOO_SHORT.rejects(measures))
+    cascade = plan_cascade(docs, [dawdler, *RULES[::-1]])
     costs = {step.rule.name: step.cost for step in cascade}
     assert (cascade[0].rule, cascade[0].rejection) == (TOO_SHORT, 0.5)
-    assert costs["repeated_phrases"] > 2 * costs["too_short"]
+    assert costs["dawdler"] >= 10**8 > costs["too_short"]
 
 
 def test_null_texts_are_sampled_as_too_short(spark):

@@ -145,3 +145,12 @@ def test_the_sample_pages_read_back_with_their_digests(spark, data_dir):
     pages = read_pandas(data_dir, "pages").itertuples()
     expected = [(page.page_id, len(page.html.encode()), digest(page.html), "response", None) for page in pages]
     assert sorted(warc_round_trip(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_a_failed_write_removes_its_own_files_and_no_others(tmp_path):
+    writer = WarcWriter(str(tmp_path), True, 2**20)
+    batch = pa.record_batch({"record_type": ["resource"], "payload": [b"x"]})
+    writer.commit([writer.write(iter([batch]))])
+    earlier = set(tmp_path.iterdir())
+    writer.abort([writer.write(iter([batch])), None])
+    assert set(tmp_path.iterdir()) == earlier and len(earlier) == 1
