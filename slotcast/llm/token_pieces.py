@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from slotcast.llm.rows import blocks, text_or_empty
 from slotcast.llm.vocabulary import once_per_worker
 
 ID_BYTES = 4
-_WORDS_AT_ONCE = 1000
+_WORDS_AT_ONCE = 64
 # The table of known words: its slots, and the most bytes and ids that a slot holds.
 _SLOTS = 2**20
 _SLOT_BYTES = 20
@@ -66,13 +67,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token has one character per byte.
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        id_type = np.min_scalar_type(len(self.token_bytes) - 1)
         fields = [("word", f"S{_SLOT_BYTES}"), ("n_bytes", "u1"), ("n_ids", "u1"), ("ids", id_type, _SLOT_IDS)]
         self.known = np.zeros(_SLOTS, fields)
 
     def encode(self, texts: list[bytes], id_bytes: int = ID_BYTES) -> list[bytes]:
         if id_bytes < self.known["ids"].itemsize:
             raise ValueError(f"the ids of this tokenizer do not fit {id_bytes} bytes")
+        texts = [text.decode(errors="replace").encode() for text in texts]
         content = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_bound = _word_bounds(content) if self.by_word else np.zeros(len(content) + 1, bool)
@@ -94,13 +100,7 @@ class WordEncoder:
         [new] = np.nonzero((entries["word"] != short) | (entries["n_bytes"] != n_bytes))
         remembered = _lists(entries["n_ids"], entries["ids"][np.arange(_SLOT_IDS) < entries["n_ids"][:, None]])
 
-        answers = []
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            asked = [word.decode(errors="replace") for word in spelt[new[start : start + _WORDS_AT_ONCE]]]
-            answers += [encoding.ids for encoding in self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)]
-        n_ids = np.fromiter(map(len, answers), np.int64)
-        flat = np.fromiter(chain.from_iterable(answers), entries["ids"].dtype)
-
+        n_ids, flat = self._ask(b"".join(spelt[new]), np.r_[0, n_bytes[new].cumsum()])
         fits = (n_bytes[new] <= _SLOT_BYTES) & (n_ids <= _SLOT_IDS)
         learnt = np.zeros(fits.sum(), self.known.dtype)
         learnt["word"], learnt["n_bytes"], learnt["n_ids"] = short[new[fits]], n_bytes[new[fits]], n_ids[fits]
@@ -111,6 +111,23 @@ class WordEncoder:
         rows[new] = len(words) + np.arange(len(new))
         return pa.concat_arrays([remembered, _lists(n_ids, flat)]).take(rows)
 
+    def _ask(self, content: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Have the library encode words that lie end to end. Return the number of ids of each, and all ids.
+
+        A call costs more than a word does. So words that a space leads go together, and their ids are told apart
+        again by the bytes that they stand for.
+        """
+        follows = np.zeros(len(bounds), bool)
+        if self.by_word:
+            follows[:-1] = _leading_spaces(content)[bounds[:-1]] & (np.diff(bounds) > 1)
+            follows[::_WORDS_AT_ONCE] = False
+        asked = [content[start:end].decode() for start, end in pairwise(bounds[~follows].tolist())]
+        answers = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in asked]
+        flat = np.fromiter(chain.from_iterable(answers), self.known["ids"].dtype)
+        if not self.by_word:
+            return np.fromiter(map(len, answers), np.int64), flat
+        return np.diff(np.searchsorted(self.token_bytes[flat].cumsum(), bounds, "right")), flat
+
 
 def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], lengths]).cumsum(dtype=np.int32), values)
@@ -127,11 +144,17 @@ _LETTER = _byte_class(byte for byte in range(128) if chr(byte).isalpha())
 _STOP = _byte_class(b".,!?\n")
 
 
+def _leading_spaces(content: bytes) -> np.ndarray:
+    """Mark the places before a space that leads a word."""
+    no_word, marks = np.frombuffer(content.translate(_MAYBE_NO_WORD), bool), np.zeros(len(content) + 1, bool)
+    marks[:-2] = (np.frombuffer(content, np.uint8)[:-1] == ord(" ")) & ~no_word[1:]
+    return marks
+
+
 def _word_bounds(content: bytes) -> np.ndarray:
     """Mark places that no token can span: before the space that leads a word, and between a letter and a stop."""
-    no_word, letter, stop = (np.frombuffer(content.translate(kind), bool) for kind in (_MAYBE_NO_WORD, _LETTER, _STOP))
-    is_bound = np.zeros(len(content) + 1, bool)
-    is_bound[:-2] = (np.frombuffer(content, np.uint8)[:-1] == ord(" ")) & ~no_word[1:]
+    letter, stop = (np.frombuffer(content.translate(kind), bool) for kind in (_LETTER, _STOP))
+    is_bound = _leading_spaces(content)
     is_bound[1:-1] |= letter[:-1] & stop[1:]
     return is_bound
 
@@ -143,7 +166,9 @@ def _splits_like_words(spec: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(token["content"].startswith("<") for token in spec["added_tokens"])
+        and set(ByteLevel.alphabet()) <= dict(spec["model"]["vocab"]).keys()
+        and not (spec["model"].get("continuing_subword_prefix") or spec["model"].get("end_of_word_suffix"))
+        and all(token["content"].startswith("<") and token["content"].isascii() for token in spec["added_tokens"])
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" .,!?\n")
             for token in spec["added_tokens"]
