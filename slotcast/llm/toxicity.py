@@ -6,15 +6,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.sql import number_array, quote, text_array
+from slotcast.llm.ordinal import fit_cumulative_logit
 from slotcast.llm.rows import indices, let, text_or_empty
-from slotcast.llm.term_matrix import STEM_LENGTHS, TermMatrix
 from slotcast.operators.sampling import sample_keys
 from slotcast.storage import checkpoint
 
+_STEM_LENGTHS = (4, 6)
+# The chi-square quantile for p = 0.001 at one degree of freedom.
+_SIGNIFICANT = 10.83
+_LEAST_ODDS_RATIO = 8
 _ABUSIVE_WEIGHT = 0.5
 
 
@@ -37,40 +42,45 @@ class SeverityModel:
         labels: DataFrame,
         grade: str = "grade",
         max_examples: int = 50_000,
-        l1: float = 1.0,
-        l2: float = 0.1,
+        l2: float = 0.3,
         escalate_at: Sequence[int] = (),
     ) -> SeverityModel:
         """Learn from ``labels``, a table of ``doc_id`` and a whole-number ``grade`` that is 0 for a clean document.
 
-        At most ``max_examples`` labelled documents are drawn, uniformly. Every word or stem that two unclean ones
-        share is a feature, under an elastic-net penalty that allows no negative weight. A label with a null id or
-        grade, or of an absent document, is skipped. An id or a text that is labelled twice counts once, at its highest
-        grade. With fewer than two grades there is nothing to learn, and every text gets the one there is, or 0.
+        At most ``max_examples`` labelled documents are drawn, uniformly. Spark counts their terms and keeps all that
+        clearly go with a raised grade; only that sparse matrix is collected. A label with a null id or grade, or of an
+        absent document, is skipped. An id or a text that is labelled twice counts once, at its highest grade.
+        With fewer than two grades there is nothing to learn, and every text gets the one there is, or 0.
 
         Labels that only say yes or no can be refined. A first fit finds the abusive terms, and an example that is
         not clean rises one grade for each number in ``escalate_at`` that its count of them reaches.
         """
-        examples = _examples(docs, labels, grade, max_examples)
-        listed = examples.select("doc_id", "grade").toArrow().sort_by("doc_id")
-        grades, ranks = np.unique(listed["grade"], return_inverse=True)
+        graded = labels.groupBy("doc_id").agg(F.max(quote(grade)).cast("int").alias("grade")).dropna()
+        graded = checkpoint(graded.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        drawn = graded.join(sample_keys(graded, "doc_id", max_examples), "doc_id")
+        texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
+        examples = checkpoint(texts.groupBy("text").agg(F.max("grade").alias("grade"), F.min("doc_id").alias("doc_id")))
+        tally = dict(examples.groupBy("grade").count().collect())
+        if len(tally) < 2:
+            return cls((), (), tuple(tally) or (0,), ())
+
+        terms = _telling_terms(examples, tally)
+        numbered = _features(F.col("text"), terms).alias("features")
+        # An id with several texts gives one example, so the bound holds for any table.
+        per_id = examples.groupBy("doc_id").agg(F.max(F.struct("grade", numbered)).alias("example"))
+        matrix = per_id.select("doc_id", "example.*").toArrow().sort_by("doc_id").combine_chunks()
+        grades, ranks = np.unique(matrix["grade"], return_inverse=True)
         if len(grades) < 2:
-            return cls((), (), tuple(grades.tolist()) or (0,), ())
-
-        # Only examples above the lowest grade pull a weight up, and a term of just one would only memorise it.
-        words = _words_of(F.col("text"))
-        term = F.explode(F.array_distinct(_with_stems(F.array_distinct(words)))).alias("term")
-        raised = examples.where(F.col("grade") > int(grades[0])).select(term)
-        terms = raised.groupBy("term").count().where("count > 1").toArrow()["term"].combine_chunks().sort()
-        matrix = TermMatrix.of(examples.select("doc_id", words.alias("words")), listed["doc_id"], terms)
-        weights, thresholds = matrix.fit(ranks, l1, l2)
+            return cls((), (), tuple(grades.tolist()), ())
+        rows = pc.list_parent_indices(matrix["features"]).to_numpy()
+        features, values = (field.to_numpy() for field in pc.list_flatten(matrix["features"]).flatten())
+        weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2, values)
         if escalate_at and len(grades) == 2:
-            rows, _, _ = matrix.columns(np.flatnonzero(weights >= _ABUSIVE_WEIGHT))
-            steps = np.searchsorted(sorted(escalate_at), np.bincount(rows, minlength=len(ranks)), "right")
-            grades, ranks = np.unique(grades[ranks] + ranks * steps, return_inverse=True)
-            weights, thresholds = matrix.fit(ranks, l1, l2)
-        fields = terms.filter(weights > 0), weights[weights > 0], grades, thresholds
-        return cls(*(tuple(field.tolist()) for field in fields))
+            n_abusive = np.bincount(rows, weights[features] >= _ABUSIVE_WEIGHT, len(ranks))
+            refined = grades[ranks] + ranks * np.searchsorted(sorted(escalate_at), n_abusive, "right")
+            grades, ranks = np.unique(refined, return_inverse=True)
+            weights, thresholds = fit_cumulative_logit(rows, features, ranks, len(terms), l2, values)
+        return cls(tuple(terms), tuple(weights.tolist()), tuple(grades.tolist()), tuple(thresholds.tolist()))
 
     def score(self, docs: DataFrame, reject_from: int = 1) -> DataFrame:
         """Add ``severity`` (the expected grade), ``grade`` (the median one), and ``toxic`` from ``reject_from`` up.
@@ -114,7 +124,7 @@ def _with_stems(words: Column) -> Column:
         longer = F.filter(words, lambda word: F.length(word) > length)
         return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("-")))
 
-    return let(words, lambda words: F.concat(words, *(stems(words, length) for length in STEM_LENGTHS)))
+    return let(words, lambda words: F.concat(words, *(stems(words, length) for length in _STEM_LENGTHS)))
 
 
 def _features(text: Column, terms: Sequence[str]) -> Column:
@@ -123,7 +133,7 @@ def _features(text: Column, terms: Sequence[str]) -> Column:
     Only words that begin like one of the terms are taken apart into stems.
     """
     number_of = F.map_from_arrays(F.expr(text_array(terms)), indices(F.lit(len(terms))))
-    shortest = min(STEM_LENGTHS)
+    shortest = min(_STEM_LENGTHS)
     openings = sorted({term[:shortest] for term in terms})
     suspects = F.filter(_words_of(text), lambda word: F.substring(word, 1, shortest).isin(openings))
 
@@ -138,12 +148,25 @@ def _features(text: Column, terms: Sequence[str]) -> Column:
     return let(F.sort_array(F.filter(_with_stems(suspects), lambda term: term.isin(list(terms)))), counted)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int) -> DataFrame:
-    """Draw (doc_id, grade, text) rows in which neither an id nor a text is repeated."""
-    graded = labels.groupBy("doc_id").agg(F.max(quote(grade)).cast("int").alias("grade")).dropna()
-    present = checkpoint(graded.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    drawn = present.join(sample_keys(present, "doc_id", max_examples), "doc_id")
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    per_id = checkpoint(texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
-    per_text = per_id.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
-    return per_id.drop("grade").join(F.broadcast(checkpoint(per_text.select("doc_id", "grade"))), "doc_id")
+def _telling_terms(examples: DataFrame, tally: dict[int, int]) -> list[str]:
+    """Rank terms by the likelihood-ratio test of whether texts with them lie above the lowest grade more often."""
+    lowest, n = min(tally), sum(tally.values())
+    n_clean, n_raised = tally[lowest], n - tally[lowest]
+    present = F.array_distinct(_with_stems(F.array_distinct(_words_of(F.col("text")))))
+    counts = (
+        examples.select("grade", F.explode(present).alias("term"))
+        .groupBy("term")
+        .agg(F.count_if(F.col("grade") > lowest).alias("raised"), F.count_if(F.col("grade") == lowest).alias("clean"))
+    )
+    raised, clean = F.col("raised"), F.col("clean")
+    share = (raised + clean) / n
+    cells = [
+        (raised, n_raised * share),
+        (clean, n_clean * share),
+        (n_raised - raised, n_raised * (1 - share)),
+        (n_clean - clean, n_clean * (1 - share)),
+    ]
+    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
+    odds_ratio = (raised + 0.5) * (n_clean - clean + 0.5) / ((clean + 0.5) * (n_raised - raised + 0.5))
+    telling = counts.where((odds_ratio >= _LEAST_ODDS_RATIO) & (evidence >= _SIGNIFICANT))
+    return [row.term for row in telling.orderBy(evidence.desc(), "term").collect()]

@@ -92,11 +92,11 @@ def test_labels_of_absent_documents_change_nothing(spark):
 
 
 def test_each_of_5000_insults_counts(spark):
-    insult = "if(id < 15000, concat(' q', conv(id % 5000, 10, 36)), '')"
-    docs = spark.range(50_000).selectExpr("id AS doc_id", f"concat(conv(id, 10, 20), {insult}) AS text")
-    fitted = SeverityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 15000) AS grade"))
+    insult = "if(id < 30000, concat(' q', conv(id % 5000, 10, 36)), '')"
+    docs = spark.range(80_000).selectExpr("id AS doc_id", f"concat(conv(id, 10, 20), {insult}) AS text")
+    fitted = SeverityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id < 30000) AS grade"), max_examples=80_000)
     assert sum(term.startswith("q") for term in fitted.terms) == 5000
-    assert tally(fitted.score(docs.where("doc_id % 10 = 0")), "toxic") == {(True,): 1500, (False,): 3500}
+    assert tally(fitted.score(docs.where("doc_id % 10 = 0")), "toxic") == {(True,): 3000, (False,): 5000}
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
@@ -110,7 +110,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     assert counts[False, True] < 0.01 * counts[False, False]
 
 
-def test_the_query_scores_by_the_optimum_over_all_terms(spark, data_dir):
+def test_the_query_scores_by_the_optimum_of_its_likelihood(spark, data_dir):
     def features(text):
         words = re.findall(r"[^\W_]+", text.lower())
         terms = words + [f"{word[:length]}-" for length in (4, 6) for word in words if len(word) > length]
@@ -130,6 +130,4 @@ def test_the_query_scores_by_the_optimum_over_all_terms(spark, data_dir):
     for doc_id, miss in misses.items():
         gradient.update({term: miss * value for term, value in texts[doc_id].items()})
     assert misses.sum() == pytest.approx(0, abs=1e-3)
-    assert [gradient[term] for term in weights] == pytest.approx([1 + 0.1 * w for w in weights.values()], abs=0.01)
-    n_toxic = Counter(term for values in texts[labels.index[labels == 1]] for term in values)
-    assert max(gradient[term] for term in n_toxic.keys() - weights.keys() if n_toxic[term] > 1) < 1.01
+    assert [gradient[term] for term in weights] == pytest.approx([0.3 * w for w in weights.values()], abs=0.01)
