@@ -95,16 +95,20 @@ RULES = (
 
 
 def plan_cascade(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, seed: int = 42
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, seed: int = 42, report: Sequence[str] = ()
 ) -> list[RuleProfile]:
     """Time and try every rule on about ``sample_rows`` documents, and order the rules by rejection per cost.
 
     Rules overlap, so each next one is judged on the sampled documents that the earlier ones let through. The order
     changes what a cascade costs and which rule is blamed, never what is kept. An empty table keeps the given order.
+    No rule is charged for the measures in ``report``, which ``apply_cascade`` computes for every row anyway.
     """
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = _with_words(docs.select("text").sample(fraction=share, seed=seed))
     measures = _measures()
+    # A generator keeps the optimiser from moving the reported measures into the timed rules.
+    reported = F.explode(F.array(F.array(*(measures[name] for name in report))))
+    sample = _with_words(docs.select("text").sample(fraction=share, seed=seed)).withColumn("reported", reported)
+    measures |= {name: F.col("reported")[i] for i, name in enumerate(report)}
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
     def timed(rule: Rule) -> Column:

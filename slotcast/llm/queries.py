@@ -92,7 +92,7 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     report = {name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
     base_failed = TOO_SHORT.rejects(report) | REPEATED_PHRASES.rejects(report)
-    judged = apply_cascade(docs, plan_cascade(docs), list(report))
+    judged = apply_cascade(docs, plan_cascade(docs, report=list(report)), list(report))
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 

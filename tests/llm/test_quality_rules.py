@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from slotcast.llm import queries, queries_sql
+from slotcast.llm import quality_rules, queries, queries_sql
 from slotcast.llm.quality_rules import RULES, TOO_SHORT, Rule, RuleProfile, apply_cascade, order_rules, plan_cascade
 from slotcast.sources.tables import Warehouse
 from tests.llm.corpus import ODD_ROWS, documents, prose, tally, with_clashing_columns, words
@@ -78,6 +78,21 @@ def test_the_sample_puts_a_cheap_rule_that_rejects_most_first(spark):
     assert costs["dawdler"] >= 10**8 > costs["too_short"]
 
 
+def test_a_rule_is_not_charged_for_a_measure_that_is_reported_anyway(spark, monkeypatch):
+    def slow_count(text, words):
+        nap = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), F.lit(100).cast("long"))
+        return F.when(F.hash(nap) != 0, F.size(words))
+
+    names = "unreported", "reported"
+    for name in names:
+        monkeypatch.setitem(quality_rules.MEASURES, name, slow_count)
+    rules = [Rule(name, lambda measures, name=name: measures[name] < 50) for name in names]
+    docs = documents(spark, [(doc_id, prose(doc_id, 40 + doc_id)) for doc_id in range(20)])
+    first, second = plan_cascade(docs, rules, report=["reported"])
+    assert (first.rule.name, first.rejection) == ("reported", 0.5)
+    assert second.cost >= 10**8 > first.cost
+
+
 def test_null_texts_are_sampled_as_too_short(spark):
     first, *later = plan_cascade(documents(spark, [(1, None), (None, None), (3, prose(3, 60))]), RULES[::-1])
     assert (first.rule, first.rejection, {step.rejection for step in later}) == (TOO_SHORT, 2 / 3, {0})
