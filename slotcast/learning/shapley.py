@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from slotcast.learning.model import Model
-from slotcast.learning.training_set import TrainingSet, read_blocks
+from slotcast.learning.training_set import Block, TrainingSet
 from slotcast.learning.tree import Tree
-from slotcast.operators.summaries import Summaries, reduce_summaries
+from slotcast.operators.summaries import Summaries, reduce_pairs
 
 
 class _Leaf(NamedTuple):
@@ -37,13 +36,12 @@ class Explainer:
 
     @classmethod
     def fit(cls, model: Model, data: TrainingSet) -> Explainer:
-        def count(batch: pa.RecordBatch) -> Summaries:
-            for block in read_blocks(batch):
-                fitted = ~block.held_out(model.fit.holdout)
-                for tree in model.trees:
-                    yield tree.number, np.bincount(tree.route(block.bins)[fitted], minlength=len(tree.leaves))
+        def count(block: Block) -> Summaries:
+            fitted = ~block.held_out(model.fit.holdout)
+            for tree in model.trees:
+                yield tree.number, np.bincount(tree.route(block.bins)[fitted], minlength=len(tree.leaves))
 
-        covers = reduce_summaries(data.blocks, count, np.add)
+        covers = reduce_pairs(data.each_block().flatMap(count), np.add)
         return cls(model, [covers[tree.number] for tree in model.trees])
 
     @property
