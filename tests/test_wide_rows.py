@@ -1,8 +1,23 @@
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
+from slotcast.operators import panel
 from slotcast.operators.lookup import small_table
 from slotcast.operators.matrix import Matrix
-from tests.support import assert_same_rows, physical_plan
+from slotcast.plans.feature_table import fit_features
+from slotcast.plans.recipes import FeatureRecipe
+from slotcast.schema import TARGET
+from slotcast.sources.tables import stack_splits
+from tests.support import assert_same_rows, physical_plan, settings_changed
+
+RECIPE = FeatureRecipe(lagged=("x",), summarised=("x",))
+
+
+@pytest.fixture(scope="module")
+def slots(spark) -> DataFrame:
+    columns = "id DIV 10 AS scenario_id", "if(id % 7 = 0, NULL, double(id % 13)) AS x", f"id / 9 AS {TARGET}"
+    return spark.range(400).selectExpr("id", *columns)
 
 
 def test_columns_leave_python_as_one_array_per_type(spark):
@@ -13,3 +28,16 @@ def test_columns_leave_python_as_one_array_per_type(spark):
     assert_same_rows(found, rows)
     [step] = [line for line in physical_plan(found).splitlines() if "MapInArrow" in line]
     assert step.rpartition("[")[2].count("#") == 4
+
+
+def test_wide_rows_are_sorted_once_in_tasks_that_grow_in_number(spark, slots, tmp_path, monkeypatch):
+    model, inputs = fit_features(RECIPE, slots, slots, None, str(tmp_path))
+    # Writing to subfolders would take another sort.
+    assert not any("split=" in file for file in inputs.frame.inputFiles())
+    monkeypatch.setattr(panel, "_ROWS_PER_TASK", 25)
+    with settings_changed(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        filled = model.derive(stack_splits(slots, slots)).frame
+        assert sum("Sort [" in line and " id#" in line for line in physical_plan(filled).splitlines()) == 1
+        assert physical_plan(filled).partition("Range (")[0].count("Exchange") == 1
+        assert filled.rdd.getNumPartitions() >= 800 / 25
+        assert_same_rows(filled, inputs.frame)
