@@ -1,3 +1,4 @@
+from dataclasses import replace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -72,3 +73,13 @@ def test_growing_pairs_that_one_task_passes_on_in_parts_are_merged(spark, monkey
     monkeypatch.setattr(summaries, "_HELD_BYTES", 0)
     pairs = spark.sparkContext.parallelize([(value % 2, {value}) for value in range(6)], 1)
     assert summaries.reduce_pairs(pairs, set.union, growing_bytes=len) == {0: {0, 2, 4}, 1: {1, 3, 5}}
+
+
+def test_models_start_at_the_exact_quantile_without_reading_the_blocks(inputs):
+    fits = [Fit(SMALL), Fit(replace(SMALL, quantile=0.55, scale=TargetScale.LOG), holdout=2)]
+    with training_set(inputs, "id", "y", SMALL.bins) as data:
+        models = boosting.untrained_models(replace(data, blocks=None), fits)
+    ids = np.arange(900)
+    y = ids % 31 + ids % 7
+    expected = np.median(y), np.quantile(np.log1p(y[ids % 5 != 2]), 0.55)
+    assert [model.start for model in models] == pytest.approx(expected)
