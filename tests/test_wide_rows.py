@@ -1,11 +1,12 @@
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from slotcast.operators import panel
 from slotcast.operators.lookup import small_table
 from slotcast.operators.matrix import Matrix
-from slotcast.plans.feature_table import fit_features
+from slotcast.plans.feature_table import fit_features, write_feature_tables
 from slotcast.plans.recipes import FeatureRecipe
 from slotcast.schema import TARGET
 from slotcast.sources.tables import stack_splits
@@ -41,3 +42,12 @@ def test_wide_rows_are_sorted_once_in_tasks_that_grow_in_number(spark, slots, tm
         assert physical_plan(filled).partition("Range (")[0].count("Exchange") == 1
         assert filled.rdd.getNumPartitions() >= 800 / 25
         assert_same_rows(filled, inputs.frame)
+
+
+def test_filled_rows_and_feature_tables_are_stored_compactly(slots, tmp_path):
+    write_feature_tables(*fit_features(RECIPE, slots, slots, None, str(tmp_path)), str(tmp_path))
+    for name, n_rows in (("series_filled", 800), ("train", 400), ("test", 400)):
+        files = [pq.read_metadata(file) for file in (tmp_path / name).glob("part-*")]
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+        assert len(pq.read_table(tmp_path / name)) == n_rows
+    assert pq.read_table(tmp_path / "train")["x_is_missing"].to_numpy().sum() == len(range(0, 400, 7))
