@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from slotcast.functions.target import TargetScale
-from slotcast.learning import boosting
+from slotcast.learning import boosting, tree
 from slotcast.learning.settings import Fit, Settings
 from slotcast.learning.training_set import BLOCK, Block, _packed, cached_table, read_blocks, training_set
 from slotcast.operators import summaries
@@ -83,3 +83,21 @@ def test_models_start_at_the_exact_quantile_without_reading_the_blocks(inputs):
     y = ids % 31 + ids % 7
     expected = np.median(y), np.quantile(np.log1p(y[ids % 5 != 2]), 0.55)
     assert [model.start for model in models] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("holdout", [0, 2, 4, None])
+def test_histograms_are_exact_and_do_not_visit_the_held_out_fold(holdout, monkeypatch):
+    rng, widths, ids = np.random.default_rng(2), np.array([32, 2, 300]), np.arange(1000)
+    bins, leaves, above = rng.integers(0, widths[:, None], (3, 1000)), ids % 4, ids % 3 == 0
+    expected = np.zeros((4, 2, widths.sum()))
+    for row in ids[ids % 5 != holdout]:
+        expected[leaves[row], int(above[row]), widths.cumsum() - widths + bins[:, row]] += 1
+
+    [block] = read_blocks(_packed(Block(bins, ids * 1.0, ids % 5, ids)))
+    frontiers, fitted = [tree.Frontier(leaves[block.row_hash], 4, np.arange(3))], ~block.held_out(holdout)
+    bincount, sizes, shared = np.bincount, [], {}
+    monkeypatch.setattr(np, "bincount", lambda cells, **options: sizes.append(len(cells)) or bincount(cells, **options))
+    for _ in range(2):
+        [counts] = tree.count_sides(frontiers, block.bins, widths, above[block.row_hash], fitted, shared)
+        np.testing.assert_array_equal(counts, expected)
+    assert sizes[-1] == fitted.sum() and list(shared) == [1]
