@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -55,14 +56,18 @@ class Explainer:
         totals = np.zeros(bins.shape)
         for tree, cover in zip(self.model.trees, self.covers):
             sides = {node: tree.goes_right(node, bins) for node in np.flatnonzero(tree.gains > 0).tolist()}
+            bits = (1 << np.arange(tree.depth)).astype(np.min_scalar_type(2**tree.depth))
             for leaf in _leaves(tree, cover) if sides else ():
-                missed = np.bitwise_or.reduce([(sides[node] != side) << bit for node, side, bit in leaf.turns])
-                totals[leaf.inputs] += leaf.credits.T[:, missed]
+                misses = [(sides[node] != bool(side)) * bits[bit] for node, side, bit in leaf.turns]
+                missed = np.bitwise_or.reduce(misses).astype(np.intp)
+                for index, credits in zip(leaf.inputs, leaf.credits.T):
+                    totals[index] += credits.take(missed)
         return totals
 
 
 def _leaves(tree: Tree, cover: np.ndarray) -> Iterator[_Leaf]:
     rows = np.concatenate([cover.reshape(2**depth, -1).sum(axis=1) for depth in range(tree.depth + 1)])
+    rule = cache(np.polynomial.legendre.leggauss)
     for leaf in np.flatnonzero(cover).tolist():
         node, turns, shares = len(tree.inputs) + leaf, [], {}
         while node:
@@ -72,12 +77,12 @@ def _leaves(tree: Tree, cover: np.ndarray) -> Iterator[_Leaf]:
                 shares[index] = shares.get(index, 1.0) * rows[node] / rows[parent]
                 turns.append((parent, side, list(shares).index(index)))
             node = parent
-        yield _Leaf(turns, list(shares), tree.leaves[leaf] * _credits(np.array(list(shares.values()))))
+        credits = _credits(np.array(list(shares.values())), *rule(len(shares) // 2 + 1))
+        yield _Leaf(turns, list(shares), tree.leaves[leaf] * credits)
 
 
-def _credits(shares: np.ndarray) -> np.ndarray:
+def _credits(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The Shapley value of each factor of a product, for each pattern of factors that are 0 when known."""
-    points, weights = np.polynomial.legendre.leggauss(len(shares) // 2 + 1)
     gains = 1 - (np.arange(2 ** len(shares))[:, None] >> np.arange(len(shares)) & 1) - shares
     factors = shares + (points[:, None, None] + 1) / 2 * gains
     return gains * np.tensordot(weights / 2, factors.prod(axis=2, keepdims=True) / factors, axes=1)

@@ -41,7 +41,7 @@ def run_explanations(train: DataFrame, test: DataFrame, settings: Settings, outp
             "contributions",
             f"{inputs.name_at('top')} AS top_feature",
         )
-        explained = write_table(explained, f"{output_dir}/contributions")
+        explained = write_table(explained, f"{output_dir}/contributions", dictionaries=False)
     effects = explained.selectExpr("posexplode(contributions)").groupBy("pos").agg(F.avg(F.abs("col")).alias("score"))
     ranked = rank_features(effects.selectExpr(f"{inputs.name_at('pos')} AS feature", "score"))
     write_score_files(ranked, RANK, f"{output_dir}/mean_contribution.csv", "mean_abs_contribution")

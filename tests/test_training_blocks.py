@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from urllib.parse import urlparse
 
@@ -8,7 +9,9 @@ from pyspark import TaskContext
 
 from slotcast.functions.target import TargetScale
 from slotcast.learning import boosting, tree
+from slotcast.learning.model import Model
 from slotcast.learning.settings import Fit, Settings
+from slotcast.learning.shapley import Explainer
 from slotcast.learning.training_set import BLOCK, Block, _packed, cached_table, read_blocks, training_set
 from slotcast.operators import summaries
 from slotcast.operators.matrix import Matrix
@@ -101,3 +104,18 @@ def test_histograms_are_exact_and_do_not_visit_the_held_out_fold(holdout, monkey
         [counts] = tree.count_sides(frontiers, block.bins, widths, above[block.row_hash], fitted, shared)
         np.testing.assert_array_equal(counts, expected)
     assert sizes[-1] == fitted.sum() and list(shared) == [1]
+
+
+def test_contributions_are_added_in_place_and_sum_to_the_score():
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 32, (15, 50_000)).astype(np.uint8)
+    full = tree.Tree(0, np.arange(15), np.full(15, 16), np.ones(15), rng.random(16))
+    explainer = Explainer(Model(Fit(SMALL), 0.0, 1.0, (full,)), [np.bincount(full.route(bins))])
+    tracemalloc.start()
+    try:
+        values = explainer.contributions(bins)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(explainer.base_value + values.sum(axis=0), explainer.model.score(bins))
+    assert peak - values.nbytes < 50 * bins.shape[1]
