@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from slotcast import cli
+from slotcast.sources import csv_records
 from slotcast.sources.csv_records import cells_of, read_records
 from slotcast.sources.headered_csv import scan_csv
 from slotcast.sources.tables import Warehouse, read_table
@@ -112,3 +113,14 @@ def test_a_runaway_quote_is_refused_before_its_lines_are_gathered(spark, tmp_pat
     (tmp_path / "slots.csv").write_text('ID,note\n1,"open\n' + "2,b\n" * 100 + '3,"\n')
     with pytest.raises(ValueError, match="joins 412 bytes"):
         read_records(spark, f"{tmp_path}/slots.csv", longest=400)
+
+
+def test_only_the_cells_from_the_first_quote_on_are_matched_by_pattern(spark, monkeypatch):
+    def cells() -> list[list[str]]:
+        return [row[0] for row in records.selectExpr(csv_records.cells_of("text")).collect()]
+
+    texts = ['ü,,"a,""b""",c', '"a",b', ',""', 'a,5" pipe,', "a,b"]
+    records = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert cells() == [["ü", "", 'a,"b"', "c"], ["a", "b"], ["", ""], ["a", '5" pipe', ""], ["a", "b"]]
+    monkeypatch.setattr(csv_records, "_quoted_cells", lambda text: f"array({text})")
+    assert [found[-1] for found in cells()[:4]] == ['"a,""b""",c', '"a",b', '""', '5" pipe,']
