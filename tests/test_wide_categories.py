@@ -1,6 +1,7 @@
 """Categories with more codes than a histogram holds, and the texts that give rise to them."""
 
 import json
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -123,3 +124,27 @@ def test_a_forecast_learns_from_texts_and_null_but_not_from_an_identifier(spark,
     served = to_pandas(Forecaster.load(spark, f"{tmp_path}/model").predict(test), "id")
     np.testing.assert_allclose(served.prediction, served[TARGET], atol=0.7)
     np.testing.assert_allclose(served.prediction, to_pandas(forecast.predictions, "id").prediction[2000:])
+
+
+def _peak_bytes(function, *arguments) -> int:
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_binning_a_batch_does_not_copy_the_codes():
+    binning = Binning(["tag", "none"], [list(range(0, 1_000_000, 2)), []], ["tag", "none"]).with_arrays()
+    block = np.array([[-1, 0, 3, 999_998, 2e6, np.nan]] * 2).T
+    assert binning.apply(block).tolist() == [[0, 1, 0, 500_000, 0, 0], [0] * 6]
+    assert _peak_bytes(binning.apply, block) < 100_000
+
+
+def test_codes_with_equal_counts_are_weighed_together():
+    codes = np.arange(600_000) // 3
+    counts = _counts(codes, codes % 2 == 0)
+    gain, parted = best_subset(counts, 1)
+    assert gain == 150_000 and parted.tolist() == list(range(0 if parted[0] == 0 else 1, 200_000, 2))
+    assert _peak_bytes(best_subset, counts, 1) < 50 * 200_000
