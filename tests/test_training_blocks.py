@@ -9,12 +9,15 @@ from pyspark import TaskContext
 
 from slotcast.functions.target import TargetScale
 from slotcast.learning import boosting, tree
+from slotcast.learning.binning import Binning
+from slotcast.learning.ensemble import Ensemble
 from slotcast.learning.model import Model
 from slotcast.learning.settings import Fit, Settings
 from slotcast.learning.shapley import Explainer
 from slotcast.learning.training_set import BLOCK, Block, _packed, cached_table, read_blocks, training_set
 from slotcast.operators import summaries
 from slotcast.operators.matrix import Matrix
+from tests.support import settings_changed
 
 SMALL = Settings(scale=TargetScale.RAW, learning_rate=0.5, depth=2, min_leaf_rows=10, max_rounds=3, bins=16)
 
@@ -119,3 +122,16 @@ def test_contributions_are_added_in_place_and_sum_to_the_score():
         tracemalloc.stop()
     np.testing.assert_allclose(explainer.base_value + values.sum(axis=0), explainer.model.score(bins))
     assert peak - values.nbytes < 50 * bins.shape[1]
+
+
+def test_a_model_predicts_many_batches_in_one_call(spark, inputs):
+    class Tracing(Model):
+        def predict(self, bins: np.ndarray) -> np.ndarray:
+            return 1000.0 * bins.shape[1] + 100 * self.fit.holdout + bins[0]
+
+    stump = tree.Tree(0, np.zeros(1, int), np.ones(1, int), np.ones(1), np.zeros(2))
+    models = [Tracing(Fit(SMALL, fold), 0.0, 1.0, (stump,)) for fold in range(5)]
+    ensemble = Ensemble(Binning(["x"], [range(30)], []), models)
+    with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "35"}):
+        found = dict(ensemble.predict(inputs, ["id"]).collect())
+    assert found == {row: 1000 * 60 + 100 * (row % 5) + row % 31 for row in range(900)}
