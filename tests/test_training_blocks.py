@@ -135,3 +135,20 @@ def test_a_model_predicts_many_batches_in_one_call(spark, inputs):
     with settings_changed(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "35"}):
         found = dict(ensemble.predict(inputs, ["id"]).collect())
     assert found == {row: 1000 * 60 + 100 * (row % 5) + row % 31 for row in range(900)}
+
+
+def test_a_shallow_tree_routes_rows_without_gathering_their_bins():
+    bins = np.random.default_rng(4).integers(0, 32, (15, 5000)).astype(np.uint8)
+    thresholds, subsets = np.r_[8:22, 2**32], {2: [0, 5, 9, 30], 9: [31]}
+    full, nodes = tree.Tree(0, np.arange(15), thresholds, subsets=subsets), np.zeros(5000, int)
+    for _ in range(4):
+        own = zip(nodes, bins[nodes, np.arange(5000)])
+        nodes = 2 * nodes + 1 + [at in subsets[node] if node in subsets else at >= thresholds[node] for node, at in own]
+    tracemalloc.start()
+    try:
+        leaves = full.route(bins)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(leaves, nodes - 15)
+    assert peak < 16 * 5000
