@@ -152,3 +152,20 @@ def test_a_shallow_tree_routes_rows_without_gathering_their_bins():
         tracemalloc.stop()
     np.testing.assert_array_equal(leaves, nodes - 15)
     assert peak < 16 * 5000
+
+
+def test_only_one_copy_of_the_blocks_is_cached_during_a_pass(spark, inputs, monkeypatch):
+    def cached() -> set[int]:
+        return {each.id() for each in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    run_pass, of_other_runs, other_copies = boosting._run_pass, cached(), []
+
+    def look_then_run(blocks, *arguments):
+        other_copies.extend(cached() - of_other_runs - {blocks.rdd.id()})
+        return run_pass(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_run_pass", look_then_run)
+    with training_set(inputs, "id", "y", SMALL.bins) as data:
+        boosting.boost(data, [Fit(SMALL)])
+        assert data.blocks.rdd.is_cached and data.blocks.rdd.id() not in other_copies
