@@ -1,4 +1,5 @@
 import tracemalloc
+from collections import Counter
 from dataclasses import replace
 from urllib.parse import urlparse
 
@@ -169,3 +170,14 @@ def test_only_one_copy_of_the_blocks_is_cached_during_a_pass(spark, inputs, monk
     with training_set(inputs, "id", "y", SMALL.bins) as data:
         boosting.boost(data, [Fit(SMALL)])
         assert data.blocks.rdd.is_cached and data.blocks.rdd.id() not in other_copies
+
+
+def test_uneven_blocks_are_dealt_so_that_every_core_reads_as_much(spark, monkeypatch):
+    monkeypatch.setattr("slotcast.learning.training_set._MANY_BYTES_PER_CORE", 0)
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(3 * n_cores, numPartitions=1)
+    blocks = rows.selectExpr(f"binary(rpad(string(id), int(100 + id % 3 * 100), '.')) AS {BLOCK}")
+    with cached_table(blocks, even_out=True) as table:
+        shares = table.rdd.map(lambda row: bytes(row[0])).glom().collect()
+    assert [sum(map(len, share)) for share in shares] == [600] * n_cores
+    assert Counter(block for share in shares for block in share) == Counter(bytes(row[0]) for row in blocks.collect())
