@@ -51,3 +51,12 @@ def test_filled_rows_and_feature_tables_are_stored_compactly(slots, tmp_path):
         assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
         assert len(pq.read_table(tmp_path / name)) == n_rows
     assert pq.read_table(tmp_path / "train")["x_is_missing"].to_numpy().sum() == len(range(0, 400, 7))
+
+
+def test_the_history_passes_the_joins_as_one_column(slots, tmp_path):
+    model, _ = fit_features(RECIPE, slots, None, None, str(tmp_path))
+    inputs = model.transform(slots)
+    after_the_join, join, _ = physical_plan(inputs.frame).partition("Join")
+    assert join and "x_lag1" not in after_the_join
+    row = inputs.to_columns(["id"]).where("id = 33").first()
+    assert (row.x, row.x_lag1, row.x_lag2, row.x_diff1, row.x_scenario_mean) == (7, 6, 5, 1, 7)
