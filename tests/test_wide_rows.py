@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.operators import panel
 from slotcast.operators.lookup import small_table
-from slotcast.operators.matrix import Matrix
+from slotcast.operators.matrix import Matrix, each_column
 from slotcast.plans.feature_table import fit_features, write_feature_tables
 from slotcast.plans.recipes import FeatureRecipe
 from slotcast.schema import TARGET
@@ -60,3 +61,11 @@ def test_the_history_passes_the_joins_as_one_column(slots, tmp_path):
     assert join and "x_lag1" not in after_the_join
     row = inputs.to_columns(["id"]).where("id = 33").first()
     assert (row.x, row.x_lag1, row.x_lag2, row.x_diff1, row.x_scenario_mean) == (7, 6, 5, 1, 7)
+
+
+@pytest.mark.parametrize("positions", [range(70), [69, 3, 3, 40], []])
+def test_a_wide_block_is_turned_into_columns_a_strip_at_a_time(positions):
+    block = np.random.default_rng(1).random((1100, 70))
+    columns = list(each_column(block, positions))
+    np.testing.assert_equal(columns, [block[:, position] for position in positions])
+    assert all(column.flags.c_contiguous and column.base.nbytes < block.nbytes / 2 for column in columns)
