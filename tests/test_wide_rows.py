@@ -69,3 +69,12 @@ def test_a_wide_block_is_turned_into_columns_a_strip_at_a_time(positions):
     columns = list(each_column(block, positions))
     np.testing.assert_equal(columns, [block[:, position] for position in positions])
     assert all(column.flags.c_contiguous and column.base.nbytes < block.nbytes / 2 for column in columns)
+
+
+def test_a_large_table_shuffles_each_measure_once(slots, tmp_path, monkeypatch):
+    model, inputs = fit_features(RECIPE, slots, None, None, str(tmp_path))
+    monkeypatch.setattr(panel, "_ROWS_PER_TASK", 300)
+    filled = model.derive(stack_splits(slots, None)).frame
+    after, before = physical_plan(filled).partition("Range (")[0].split("Exchange")
+    assert "AS _own_inputs" in after and "_own_inputs" not in before
+    assert_same_rows(filled, inputs.frame)
