@@ -78,3 +78,13 @@ def test_a_large_table_shuffles_each_measure_once(slots, tmp_path, monkeypatch):
     after, before = physical_plan(filled).partition("Range (")[0].split("Exchange")
     assert "AS _own_inputs" in after and "_own_inputs" not in before
     assert_same_rows(filled, inputs.frame)
+
+
+def test_training_slots_alone_are_shuffled_once_into_bounded_tasks(slots, tmp_path, monkeypatch):
+    model, inputs = fit_features(RECIPE, slots, None, None, str(tmp_path))
+    monkeypatch.setattr(panel, "_ROWS_PER_TASK", 10)
+    for no_test in (None, slots.limit(0)):
+        filled = model.derive(stack_splits(slots, no_test)).frame
+        assert physical_plan(filled).partition("Range (")[0].count("Exchange") == 1
+        assert filled.rdd.getNumPartitions() >= 400 / 10
+        assert_same_rows(filled, inputs.frame)
