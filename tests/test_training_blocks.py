@@ -181,3 +181,15 @@ def test_uneven_blocks_are_dealt_so_that_every_core_reads_as_much(spark, monkeyp
         shares = table.rdd.map(lambda row: bytes(row[0])).glom().collect()
     assert [sum(map(len, share)) for share in shares] == [600] * n_cores
     assert Counter(block for share in shares for block in share) == Counter(bytes(row[0]) for row in blocks.collect())
+
+
+@pytest.mark.parametrize("n_rows", [0, 7, 3001])
+def test_many_trees_share_their_tests_and_reach_their_own_leaves(n_rows, monkeypatch):
+    rng, packbits, made = np.random.default_rng(6), np.packbits, []
+    bins = rng.integers(0, 32, (4, n_rows)).astype(np.uint8)
+    sizes = [0, 1, 3, 15, 31, 63] * 25
+    trees = [tree.Tree(0, rng.integers(0, 4, size), rng.choice([8, 16, 2**32], size)) for size in sizes]
+    trees[3] = replace(trees[3], subsets={1: [3, 4, 20]})
+    monkeypatch.setattr(np, "packbits", lambda right: made.append(1) or packbits(right))
+    np.testing.assert_equal(list(tree.route_all(trees, bins)), [each.route(bins) for each in trees])
+    assert len(made) <= 2 * 4 * 3
