@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 
 from slotcast.functions.target import TargetScale
 from slotcast.learning import boosting, tree
@@ -193,3 +193,16 @@ def test_many_trees_share_their_tests_and_reach_their_own_leaves(n_rows, monkeyp
     monkeypatch.setattr(np, "packbits", lambda right: made.append(1) or packbits(right))
     np.testing.assert_equal(list(tree.route_all(trees, bins)), [each.route(bins) for each in trees])
     assert len(made) <= 2 * 4 * 3
+
+
+def test_the_counting_code_is_pickled_once_for_all_passes(inputs, monkeypatch):
+    reducer, pickled = cloudpickle.Pickler.reducer_override, []
+
+    def watched(pickler, value):
+        pickled.append(value is Model)
+        return reducer(pickler, value)
+
+    with training_set(inputs, "id", "y", SMALL.bins) as data:
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", watched)
+        [model] = boosting.boost(data, [Fit(replace(SMALL, seed=918))])
+    assert (len(model.trees), sum(pickled)) == (3, 1)
