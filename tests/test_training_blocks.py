@@ -206,3 +206,18 @@ def test_the_counting_code_is_pickled_once_for_all_passes(inputs, monkeypatch):
         monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", watched)
         [model] = boosting.boost(data, [Fit(replace(SMALL, seed=918))])
     assert (len(model.trees), sum(pickled)) == (3, 1)
+
+
+def test_trees_are_added_in_order_without_a_whole_column_of_predictions_each():
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 32, (7, 200_001)).astype(np.uint8)
+    thresholds = rng.choice([8, 16], (11, 7))
+    trees = [tree.Tree(0, np.arange(7), each, np.ones(7), rng.random(8)) for each in thresholds]
+    tracemalloc.start()
+    try:
+        scores = Model(Fit(SMALL), 0.1, 1.0, tuple(trees)).score(bins)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(scores[::250], sum((each.predict(bins[:, ::250]) for each in trees), 0.1))
+    assert peak < 3 * scores.nbytes
