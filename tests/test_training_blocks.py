@@ -221,3 +221,12 @@ def test_trees_are_added_in_order_without_a_whole_column_of_predictions_each():
         tracemalloc.stop()
     np.testing.assert_array_equal(scores[::250], sum((each.predict(bins[:, ::250]) for each in trees), 0.1))
     assert peak < 3 * scores.nbytes
+
+
+@pytest.mark.parametrize("sizes", [[75_000], [60_000, 25_000], [60_000, 61_000]], ids=sum)
+def test_a_short_rest_joins_the_block_before_it(spark, sizes):
+    rows = spark.range(sum(sizes), numPartitions=1).selectExpr("id", "id % 31 AS x", "id AS y")
+    with training_set(Matrix.pack(rows, ["x"], ["id", "y"]), "id", "y", SMALL.bins) as data:
+        targets = data.each_block().map(lambda block: block.target).collect()
+    assert list(map(len, targets)) == sizes
+    np.testing.assert_array_equal(np.concatenate(targets), np.arange(sum(sizes)))
