@@ -88,3 +88,15 @@ def test_training_slots_alone_are_shuffled_once_into_bounded_tasks(slots, tmp_pa
         assert physical_plan(filled).partition("Range (")[0].count("Exchange") == 1
         assert filled.rdd.getNumPartitions() >= 400 / 10
         assert_same_rows(filled, inputs.frame)
+
+
+@pytest.mark.parametrize("n_rows", [1, 50])
+def test_flags_leave_python_as_the_bits_of_a_few_numbers(spark, n_rows):
+    flags = [f"flag_{number}" for number in range(130)]
+    bits = np.random.default_rng(2).integers(0, 2, (n_rows, len(flags))).tolist()
+    schema = f"id long, x double, {', '.join(f'{flag} tinyint' for flag in flags)}"
+    rows = small_table(spark, [(number, number / 3, *own) for number, own in enumerate(bits)], schema)
+    found = Matrix.pack(rows, rows.columns[1:], ["id"]).to_columns(["id"], flags=flags)
+    assert found.dtypes == rows.dtypes and sorted(found.collect()) == sorted(rows.collect())
+    [step] = [line for line in physical_plan(found).splitlines() if "MapInArrow" in line]
+    assert step.rpartition("[")[2].count("#") == 2 + 3
