@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from slotcast.operators import summaries
 from slotcast.operators.matrix import Matrix
 from slotcast.operators.quantiles import Quantile, column_quantiles, group_quantiles
 from tests.support import to_pandas
@@ -55,3 +56,18 @@ def test_group_quantiles_are_exact(spark, either_size):
     assert found["median"].equals(table.groupby("key").x.median())
     assert found.of_even.equals(table[table.id % 2 == 0].groupby("key").x.median())
     assert found.quartile.equals(table.groupby("key").x.agg(np.quantile, 0.25, method="inverted_cdf"))
+
+
+def test_a_task_passes_on_the_cells_of_closely_spaced_values_instead_of_holding_all(spark, monkeypatch):
+    merged, most_held = summaries._merged, 200_000
+
+    def watched(*arguments, **options):
+        for totals in merged(*arguments, **options):
+            assert sum(part.nbytes for _, cells in totals.values() for part in cells) < 3 * most_held
+            yield totals
+
+    monkeypatch.setattr(summaries, "_HELD_BYTES", most_held)
+    monkeypatch.setattr(summaries, "_merged", watched)
+    rows = spark.range(10_001, numPartitions=1).selectExpr(*(f"{1000 + n} + id / 1e5 AS x{n}" for n in range(12)))
+    found = column_quantiles(Matrix.pack(rows, rows.columns), [0.5])
+    np.testing.assert_array_equal(found[:, 0], 1000 + np.arange(12) + 5000 / 1e5)
